@@ -1,0 +1,44 @@
+"""Starting centres for clustering, chosen from a sample of bounded size."""
+
+from __future__ import annotations
+
+import numpy as np
+
+_ROWS_PER_BLOCK = 8192
+
+
+def fit_centres(points: np.ndarray, weights: np.ndarray, count: int, attempts: int = 1, steps: int = 25) -> np.ndarray:
+    """Weighted k-means with k-means++ seeding, the best of several attempts. Equal input gives equal centres.
+
+    There are fewer than ``count`` centres if there are fewer distinct points.
+    """
+    random = np.random.default_rng(0)
+    fits = [_refine(points, weights, _seed(points, weights, count, random), steps) for _ in range(attempts)]
+    return min(fits, key=lambda centres: weights @ ((points - centres[_nearest(points, centres)]) ** 2).sum(axis=1))
+
+
+def _seed(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    centres, gaps, odds = [], np.full(len(points), np.inf), weights
+    while len(centres) < count and odds.sum() > 0:
+        centres.append(points[random.choice(len(points), p=odds / odds.sum())])
+        gaps = np.minimum(gaps, ((points - centres[-1]) ** 2).sum(axis=1))
+        odds = weights * gaps
+    return np.array(centres)
+
+
+def _refine(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
+    for _ in range(steps):
+        members = _nearest(points, centres)
+        masses = np.bincount(members, weights, len(centres))[:, None]
+        sums = np.stack([np.bincount(members, weights * axis, len(centres)) for axis in points.T], axis=1)
+        moved = np.divide(sums, masses, out=centres.copy(), where=masses > 0)
+        if np.allclose(moved, centres):
+            break
+        centres = moved
+    return centres
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    halved_norms = (centres**2).sum(axis=1) / 2
+    blocks = (points[start : start + _ROWS_PER_BLOCK] for start in range(0, len(points), _ROWS_PER_BLOCK))
+    return np.concatenate([(block @ centres.T - halved_norms).argmax(axis=1) for block in blocks])
