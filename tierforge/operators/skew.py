@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tierforge.functions.names import column
 from tierforge.session import task_slots
@@ -19,6 +20,10 @@ SAMPLES_PER_SLICE = 32
 
 SLICE_COUNT = "_slices"
 
+# The most memory that a broadcast set of keys may take, and what an entry takes besides the key itself.
+MAX_BROADCAST_BYTES = 256 * 2**20
+HASH_ENTRY_BYTES = 64
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -39,6 +44,24 @@ def lookup(
     return rows.join(table, same_key, how).drop(*own_names.values())
 
 
+def keep_keys_of(batch: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of a large table's rows whose key occurs in a batch, null being a key too.
+
+    The batch is measured first. The range of its keys goes to the scan, which skips files outside it, and if
+    the keys are small enough to broadcast the table is not shuffled at all.
+    """
+    key_columns = [column(key) for key in keys]
+    entry_bytes = F.octet_length(F.concat_ws("", *(key.cast("string") for key in key_columns))) + HASH_ENTRY_BYTES
+    ranges = (F.struct(F.min(key), F.max(key), F.bool_or(key.isNull())) for key in key_columns)
+    size, *ranges = batch.agg(F.sum(entry_bytes), *ranges).first()
+    for key, field, (low, high, has_nulls) in zip(key_columns, batch.select(key_columns).schema, ranges, strict=True):
+        if isinstance(field.dataType, (IntegralType, StringType)) and not has_nulls:
+            rows = rows.where(key.between(low, high))
+    wanted = batch.select(key_columns).distinct()
+    wanted = F.broadcast(wanted) if (size or 0) <= MAX_BROADCAST_BYTES else wanted
+    return lookup(rows, wanted, keys, "left_semi", nulls_match=True)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use all cores for CPU-heavy work on an input that has fewer files than the cluster has cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

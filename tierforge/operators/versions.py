@@ -25,6 +25,11 @@ def usable(rows: DataFrame, keys: Sequence[str], version: str = VERSION) -> Data
     return rows.where(all_present([*keys, version]))
 
 
+def count_rows(rows: DataFrame, keys: Sequence[str], version: str = VERSION) -> tuple[int, int]:
+    """The number of all rows, and of those that are not ``usable``."""
+    return tuple(rows.agg(F.count("*"), F.count_if(~all_present([*keys, version]))).first())
+
+
 def precedence(
     rows: DataFrame, keys: Sequence[str], version: str = VERSION, columns: Sequence[str] | None = None
 ) -> list[str]:

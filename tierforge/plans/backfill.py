@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.dates import month_of
 from tierforge.operators.merge import INSERTED, KEPT, UPDATED
 from tierforge.operators.versions import current
-from tierforge.plans.merging import merge_into
+from tierforge.plans.merging import MergeTarget
 from tierforge.sources.schemas import VERSION
 from tierforge.sources.scratch import stage
 from tierforge.sources.table import Keys, Table
@@ -30,14 +30,12 @@ def replay_by_month(raw: DataFrame, table: Table, history: Table, keys: Keys, to
         figures = (F.lit(counts.get(action)).cast("bigint").alias(action) for action in (INSERTED, UPDATED, KEPT))
         return table.read().agg(F.lit(month).cast("date").alias(MONTH), *figures, F.count("*").alias("table_rows"), *totals)
 
-    if not table.exists():
-        table.replace(raw.limit(0), keys)
+    target = MergeTarget(table.create(raw.schema, keys), keys)
     batches = stage(current(raw.withColumn(MONTH, month_of(F.col(VERSION))), [*keys.primary, MONTH]), MONTH)
     for (month,) in sorted(batches.select(MONTH).distinct().collect()):
         label = f"{history.name}-{month}"
         if history.find(label):
             continue
-        batch = batches.where(F.col(MONTH) == month).drop(MONTH)
-        counts = merge_into(table, batch, keys, source_is_unique=True, label=label)
+        counts = target.merge_unique(batches.where(F.col(MONTH) == month).drop(MONTH), label)
         history.append(history_row(month, counts), label)
     return history.read() if history.exists() else history_row(None, {}).limit(0)

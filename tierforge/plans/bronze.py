@@ -6,14 +6,12 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierforge.functions.names import by_normalized_name
-from tierforge.functions.rows import all_present
 from tierforge.operators.merge import INSERTED, KEPT, UPDATED
-from tierforge.operators.versions import current
+from tierforge.operators.versions import count_rows, current
 from tierforge.plans.control import bronze_name, keys_of
-from tierforge.plans.merging import merge_into
+from tierforge.plans.merging import MergeTarget
 from tierforge.plans.outcomes import ERROR, SKIPPED, Outcome, run_per_table
 from tierforge.session import run_each
 from tierforge.sources.frames import small_frame
@@ -82,11 +80,10 @@ def sync_tables(raw: Layer, bronze: Layer, control: DataFrame, run_id: str | Non
             return Outcome(name, NO_KEY, message=_KEY_NOT_GIVEN)
         rows = raw.read(name)
         primary, version = _merge_columns(rows, keys[name])
-        total, dropped = rows.agg(F.count("*"), F.count_if(~all_present([*primary, version]))).first()
         table = bronze.adopt(bronze_name(name))
         declared = replace(table.keys, primary=primary) if table.exists() else Keys(primary)
-        counts = merge_into(table, current(rows, primary, version), declared, source_is_unique=True, label=run_id)
-        figures = total, dropped, counts[INSERTED], counts[UPDATED], counts[KEPT]
+        counts = MergeTarget(table, declared).merge_unique(current(rows, primary, version), run_id)
+        figures = *count_rows(rows, primary, version), counts[INSERTED], counts[UPDATED], counts[KEPT]
         return Outcome(name, MERGED, *figures, f"merged into {table.name} on {', '.join(primary)}")
 
     return _run_enabled(raw, names, keys, sync)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,28 +22,34 @@ def with_audit(merged: DataFrame) -> DataFrame:
     return merged
 
 
-def merge_into(
-    table: Table,
-    source: DataFrame,
-    keys: Keys,
-    *,
-    newer_by: str | None = None,
-    source_is_unique: bool = False,
-    stored_form: Callable[[DataFrame], DataFrame] = without_audit,
-    label: str | None = None,
-) -> dict[str, int]:
-    """Upsert a source into a table, which is created if absent, and return the row counts per action.
-
-    The table changes all at once or not at all. A source that repeats a key fails the merge; pass
-    ``source_is_unique`` to skip that check for one that was just reduced to a row per key. ``stored_form``
-    decides what becomes of the merge's audit columns.
+@dataclass
+class MergeTarget:
+    """A table that sources are upserted into. It is created if absent, and changes all at once or not at all.
+
+    ``stored_form`` decides what becomes of a merge's audit columns. With ``newer_by``, a stored row is only
+    overwritten by one with a greater value in that column.
     """
-    if not source_is_unique:
-        source = require_unique(source, keys.primary)
-    if table.exists():
-        target = table.read()
-        merged = merge(target, source, keys.primary, newer_by, find_hot_keys(target, keys.primary))
-    else:
-        merged = source.withColumns({ACTION: F.lit(INSERTED), CHANGED: F.lit(False)})
-    counts = Observation()
-    return table.replace(stored_form(merged.observe(counts, *action_counts())), keys, label, counts).counts
+
+    table: Table
+    keys: Keys
+    stored_form: Callable[[DataFrame], DataFrame] = without_audit
+    newer_by: str | None = None
+
+    def merge(self, source: DataFrame, label: str | None = None) -> dict[str, int]:
+        """Upsert a source and return the row counts per action. A source that repeats a key fails the merge."""
+        return self.merge_unique(require_unique(source, self.keys.primary), label)
+
+    def merge_unique(self, source: DataFrame, label: str | None = None) -> dict[str, int]:
+        """``merge`` without the check, for a source that was just reduced to one row per key."""
+        if self.table.exists():
+            merged = merge(self.table.read(), source, self.keys.primary, self.newer_by, self._hot_keys)
+        else:
+            merged = source.withColumns({ACTION: F.lit(INSERTED), CHANGED: F.lit(False)})
+        counts = Observation()
+        rows = self.stored_form(merged.observe(counts, *action_counts()))
+        return self.table.replace(rows, self.keys, label, counts).counts
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame | None:
+        """Merges neither add nor remove repeats of a key, so one look serves a whole series of them."""
+        return find_hot_keys(self.table.read(), self.keys.primary)

@@ -17,7 +17,7 @@ from tierforge.operators.merge import ACTION, AUDIT_COLUMNS, CHANGED, INSERTED,
 from tierforge.operators.skew import lookup
 from tierforge.operators.versions import newest
 from tierforge.plans.mapping import Target, read_targets, transformed
-from tierforge.plans.merging import merge_into
+from tierforge.plans.merging import MergeTarget
 from tierforge.plans.outcomes import BROKEN_KEYS, ERROR, Outcome, run_per_table
 from tierforge.sources.frames import small_frame, union_all
 from tierforge.sources.layer import Layer
@@ -149,7 +149,7 @@ class SilverBuild:
         if not keys.primary:
             return self._add_distinct_rows(source.select(*map(column, target.column_names)), table, keys, run_id)
         rows = newest(source.where(all_present(keys.primary)), keys.primary, columns=target.column_names)
-        counts = merge_into(table, rows, keys, source_is_unique=True, stored_form=_with_insert_flag, label=run_id)
+        counts = MergeTarget(table, keys, _with_insert_flag).merge_unique(rows, run_id)
         return {"status": LOADED, **{action: counts[action] for action in (INSERTED, UPDATED, KEPT)}}
 
     @staticmethod

@@ -15,7 +15,7 @@ from tierforge.operators.skew import lookup
 from tierforge.operators.versions import newest
 from tierforge.plans.control import CONTROL_SCHEMA, ENABLED, bronze_name
 from tierforge.plans.mapping import FOREIGN_KEY_MARK, MAPPING_SCHEMA, PRIMARY_KEY_MARK
-from tierforge.plans.merging import merge_into, with_audit
+from tierforge.plans.merging import MergeTarget, with_audit
 from tierforge.sources.frames import small_frame
 from tierforge.sources.layer import Layer
 from tierforge.sources.scratch import stage
@@ -86,8 +86,7 @@ class Star:
 
 def load_dimension(silver: Layer, dimension: StarTable, wide: DataFrame) -> dict[str, int]:
     """Upsert a batch's newest row per key. Each row keeps the audit columns of this load."""
-    table, rows = silver.table(dimension.name), dimension.rows_from(wide)
-    return merge_into(table, rows, dimension.keys, source_is_unique=True, stored_form=with_audit)
+    return MergeTarget(silver.table(dimension.name), dimension.keys, with_audit).merge_unique(dimension.rows_from(wide))
 
 
 def load_numbered_dimension(silver: Layer, dimension: StarTable, wide: DataFrame, load_number: int) -> None:
@@ -132,4 +131,4 @@ def load_fact(silver: Layer, star: Star, wide: DataFrame) -> dict[str, int]:
     """Upsert a batch's newest row per key into the fact, with its ids resolved against the stored dimensions."""
     dimensions = {dimension: silver.read(dimension.name) for dimension in star.dimensions}
     facts = resolve_ids(star.fact.rows_from(wide), dimensions)
-    return merge_into(silver.table(star.fact.name), facts, star.fact.keys, source_is_unique=True)
+    return MergeTarget(silver.table(star.fact.name), star.fact.keys).merge_unique(facts)

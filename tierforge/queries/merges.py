@@ -9,7 +9,7 @@ from tierforge.operators.merge import CHANGED, merge
 from tierforge.operators.versions import current, newest
 from tierforge.plans.backfill import replay_by_month
 from tierforge.plans.bronze import mirror_tables, sync_tables
-from tierforge.plans.merging import merge_into, with_audit
+from tierforge.plans.merging import MergeTarget, with_audit
 from tierforge.plans.outcomes import report
 from tierforge.queries.inputs import (
     CURRENT_BRONZE,
@@ -40,7 +40,7 @@ def _bronze_copy(spark: SparkSession, data_dir: str) -> Table:
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newest raw transactions into bronze, flagging each row as inserted, updated or kept."""
     table = _bronze_copy(spark, data_dir)
-    merge_into(table, current_transactions(spark, data_dir), SALES.keys, source_is_unique=True, stored_form=with_audit)
+    MergeTarget(table, SALES.keys, with_audit).merge_unique(current_transactions(spark, data_dir))
     return table.read().drop(CHANGED)
 
 
@@ -67,9 +67,9 @@ def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load machine readings by machine and time: first those that arrived before mid-December, then the rest."""
     readings, table = read(spark, data_dir, "raw_readings"), scratch_layer(spark, "bronze").table("bronze_readings")
     early = F.col(VERSION) < midnight("2024-12-15")
+    target = MergeTarget(table, Keys(tuple(READING_KEY)), with_audit)
     for arrivals in (early, ~early):
-        source = current(readings.where(arrivals), READING_KEY)
-        merge_into(table, source, Keys(tuple(READING_KEY)), source_is_unique=True, stored_form=with_audit)
+        target.merge_unique(current(readings.where(arrivals), READING_KEY))
     return table.read().drop(CHANGED)
 
 
@@ -85,7 +85,7 @@ def merge_narrow_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge only quantities and amounts into bronze, leaving its other columns as they are."""
     table = _bronze_copy(spark, data_dir)
     source = current_transactions(spark, data_dir, "transaction_id", "quantity", "amount", VERSION)
-    merge_into(table, source, SALES.keys, source_is_unique=True)
+    MergeTarget(table, SALES.keys).merge_unique(source)
     return table.read()
 
 

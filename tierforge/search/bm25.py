@@ -4,16 +4,16 @@ Joining queries to chunks on every shared term would pair nearly all of them, th
 Instead the search runs in two passes, after MaxScore (Turtle and Flood, 1995):
 
 1. Each query scores the few chunks in which its terms weigh most. Its k-th best score sets a bar.
-2. Of all other chunks it scores those whose upper bound reaches the bar. Common terms weigh too little to
-   lift a chunk over it, so they never produce candidates.
+2. It then scores the other chunks of those terms that could still lift one over the bar. Common terms weigh
+   too little for that.
 
-Every score is the full BM25 score, and a chunk is only passed over if it provably cannot matter.
+Every score is the full BM25 score, and a chunk is only passed over if a bound proves that it cannot matter.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,25 +21,23 @@ from tierforge.functions.text import term_counts, terms
 from tierforge.operators.ordering import top_per_group
 from tierforge.operators.skew import lookup
 from tierforge.search.chunks import CHUNK_KEY, HITS
-from tierforge.session import task_slots
-from tierforge.sources.scratch import stage
+from tierforge.search.tiles import SCORE_DECIMALS, TILE_SIDE, Scorer, TileSearch
+from tierforge.sources.scratch import stage, stage_all
 
 K1, B = 1.2, 0.75
 
-# Hits are ranked by their score at this precision, so that summation order cannot reorder them.
-SCORE_DECIMALS = 6
-
-# Chunks per term in the first pass, and the width of the weight bands that the second pass joins on.
-# Both only affect speed.
-SEED_DEPTH = 24
-BAND_WIDTH = 0.25
-
-# Queries that agree in these have the same hits and are searched once.
-_SEARCH = ["terms", "scope"]
+# Chunks per term in the first pass. This only moves work between the passes.
+SEED_DEPTH = 32
 
 
 def search_chunks(
-    chunks: DataFrame, queries: DataFrame, key: str, k: int = HITS, tolerance: float = 1.0, seed_depth: int = SEED_DEPTH
+    chunks: DataFrame,
+    queries: DataFrame,
+    key: str,
+    k: int = HITS,
+    tolerance: float = 1.0,
+    seed_depth: int = SEED_DEPTH,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """The ``k`` best chunks for each query: ``key``, ``hit_rank``, ``doc_id``, ``chunk_index`` and ``score``.
 
@@ -48,86 +46,101 @@ def search_chunks(
     rank scores at least that share of the best possible one.
     """
     scope = F.col("category") if "category" in queries.columns else F.lit(None).cast("string")
-    asked = queries.select(key, scope.alias("scope"), F.explode(F.array_distinct(terms("query_text"))).alias("term"))
-    asked = stage(asked)
-    profiles = stage(_weight_profiles(chunks, asked.select("term").distinct(), k))
-    postings = profiles.select("*", F.explode("weights").alias("term", "weight"))
-    leaders = stage(top_per_group(postings, ["term"], [F.desc("weight"), *CHUNK_KEY], seed_depth + 1, rank_as="depth"))
-
-    known = lookup(asked, leaders.where(F.col("depth") == 1), ["term"], "left_semi")
-    keyed = known.groupBy(key, "scope").agg(F.sort_array(F.collect_list("term")).alias("terms"))
-    keyed = stage(keyed.withColumn("search", F.unhex(F.sha2(F.to_json(F.struct(*_SEARCH)), 256))))
-    searches = keyed.select("search", *_SEARCH).distinct().repartition(task_slots(chunks.sparkSession), "search")
-    probes = searches.select("*", F.explode("terms").alias("term"))
-
-    seeds = leaders.where(F.col("depth") <= seed_depth)
-    found = stage(_best(_scored(probes.join(seeds, "term")), k))
-    ceilings = leaders.where(F.col("depth") > seed_depth).select("term", F.col("weight").alias("ceiling"))
-    rest = _scored(_remaining_candidates(probes, postings, ceilings, _bars(found, k, tolerance)))
-    hits = _best(found.unionByName(rest.where(F.col("score") >= F.col("floor")), allowMissingColumns=True), k)
-    return lookup(keyed, hits, ["search"], "inner").select(key, "hit_rank", *CHUNK_KEY, "score")
-
-
-def _weight_profiles(chunks: DataFrame, vocabulary: DataFrame, k: int) -> DataFrame:
-    """Each chunk's BM25 ``weights`` for the terms that any query uses. Statistics cover all chunks.
-
-    Chunks with the same category and weights, such as copies, tie for every query, so only the first ``k`` of
-    them can ever be hits.
-    """
-    counted = chunks.select(*CHUNK_KEY, "category", term_counts("chunk").alias("counts"))
-    counted = stage(counted.withColumn("length", F.aggregate("counts.occurrences", F.lit(0), lambda a, b: a + b)))
+    asked, counted = stage_all(
+        queries.select(key, scope, F.explode(F.array_distinct(terms("query_text")))).toDF("query", "scope", "term"),
+        chunks.select(*CHUNK_KEY, "category", term_counts("chunk").alias("counts")).withColumn("length", _length()),
+    )
     total, mean_length = counted.agg(F.count("*"), F.avg("length")).first()
-
     occurrences = counted.select("*", F.inline("counts"))
-    holders = lookup(occurrences, vocabulary, ["term"], "left_semi").groupBy("term").agg(F.count("*").alias("holders"))
-    n, tf = F.col("holders"), F.col("occurrences")
-    idf = F.log(1 + (total - n + 0.5) / (n + 0.5))
-    weight = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("length") / (mean_length or 1.0)))
-    entries = F.sort_array(F.collect_list(F.struct("term", weight.alias("weight"))))
-    profiles = lookup(occurrences, holders, ["term"], "inner").groupBy(*CHUNK_KEY, "category").agg(entries.alias("weights"))
-    distinct = top_per_group(profiles, ["category", "weights"], CHUNK_KEY, k)
-    return distinct.withColumn("weights", F.map_from_entries("weights"))
+    vocabulary = stage(_vocabulary(occurrences, asked))
+    postings = lookup(occurrences, vocabulary, ["term"], "inner").withColumn("weight", _weight(total, mean_length))
+    leaders = top_per_group(postings, ["term_id"], [F.desc("weight"), *CHUNK_KEY], seed_depth, rank_as="depth")
+    profiles, keyed, leaders = stage_all(
+        _profiles(postings),
+        _searches(lookup(asked, vocabulary, ["term"], "inner")),
+        leaders.select("term_id", "search_count", "candidate_count", "depth", "weight", *CHUNK_KEY),
+    )
+    searches = keyed.drop("query").distinct()
+    probes = lookup(searches.withColumn("term_id", F.explode("terms")), vocabulary.drop("term"), ["term_id"])
+    tiles = TileSearch(_sum_of_shared_weights(), CHUNK_KEY, k, tile_side)
+
+    def best(hits: DataFrame) -> DataFrame:
+        once = hits.repartition("search_id").groupBy("search_id", *CHUNK_KEY).agg(F.max("score").alias("score"))
+        return top_per_group(once, ["search_id"], tiles.ranking(), k, rank_as="hit_rank")
+
+    seeds = lookup(leaders, profiles, CHUNK_KEY)
+    first = [side.withColumn("candidate_count", F.lit(seed_depth)) for side in (probes, seeds)]
+    found = stage(best(tiles.within_groups(*first, ["term_id"])))
+
+    last_leaders = leaders.where((F.col("depth") == seed_depth) & (F.col("candidate_count") > seed_depth))
+    open_probes = stage(_open_probes(probes, last_leaders, found.where(F.col("hit_rank") == k), tolerance))
+    rest = tiles.within_groups(open_probes, _needed_postings(profiles, open_probes), ["term_id"])
+    hits = best(found.drop("hit_rank").unionByName(rest))
+    return lookup(keyed, hits, ["search_id"], "inner").select(F.col("query").alias(key), "hit_rank", *CHUNK_KEY, "score")
 
 
-def _scored(pairs: DataFrame) -> DataFrame:
-    """Score pairs of a search and a chunk where they meet, without another shuffle."""
-    in_scope = F.col("scope").isNull() | (F.col("scope") == F.col("category"))
-    score = F.aggregate("terms", F.lit(0.0), lambda total, term: total + F.coalesce(F.col("weights")[term], F.lit(0.0)))
-    return pairs.where(in_scope).withColumn("score", score)
+def _length() -> Column:
+    return F.aggregate("counts.occurrences", F.lit(0), lambda total, count: total + count)
 
 
-def _best(scored: DataFrame, k: int) -> DataFrame:
-    """Each search's best chunks. One that was reached through several terms counts once."""
-    order = Window.partitionBy("search").orderBy(F.round("score", SCORE_DECIMALS).desc(), *CHUNK_KEY)
-    ranked = scored.select("search", *CHUNK_KEY, "score", F.dense_rank().over(order).alias("hit_rank"))
-    return ranked.where(F.col("hit_rank") <= k).distinct()
+def _weight(total: int, mean_length: float | None) -> Column:
+    holders, frequency = F.col("candidate_count"), F.col("occurrences")
+    idf = F.log(1 + (total - holders + 0.5) / (holders + 0.5))
+    return idf * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * F.col("length") / (mean_length or 1.0)))
 
 
-def _bars(found: DataFrame, k: int, tolerance: float) -> DataFrame:
-    """Per search with ``k`` hits: the ``floor`` below which a chunk is no hit, and the ``bar`` for looking at one."""
-    floor = F.col("score") - 2 * 10.0**-SCORE_DECIMALS
-    return found.where(F.col("hit_rank") == k).select("search", floor.alias("floor"), (floor / tolerance).alias("bar"))
+def _vocabulary(occurrences: DataFrame, asked: DataFrame) -> DataFrame:
+    """The terms that both sides use, numbered, with how many queries and chunks hold each."""
+    uses = asked.groupBy("term").agg(F.count("*").alias("search_count"))
+    holders = occurrences.groupBy("term").agg(F.count("*").alias("candidate_count"))
+    return uses.join(holders, "term").withColumn("term_id", F.monotonically_increasing_id())
 
 
-def _remaining_candidates(probes: DataFrame, postings: DataFrame, ceilings: DataFrame, bars: DataFrame) -> DataFrame:
-    """Pair each search with the chunks outside the first pass that might still reach its bar.
+def _profiles(postings: DataFrame) -> DataFrame:
+    """Each chunk's asked ``terms`` and their ``weights``."""
+    entries = F.collect_list(F.struct("term_id", "weight"))
+    return postings.groupBy(*CHUNK_KEY, "category").agg(entries["term_id"].alias("terms"), entries["weight"].alias("weights"))
 
-    In such a chunk no term weighs more than its ``ceiling``. If a term has the highest ceiling of those that
-    the chunk shares with the search, it must supply what the terms below it cannot. Joining on bands of
-    weight skips the chunks where it does not, and shards spread a popular band over many tasks.
+
+def _searches(asked: DataFrame) -> DataFrame:
+    """Each query's known ``terms``. Queries that agree in these and in scope share a ``search_id`` and its work."""
+    known = asked.groupBy("query", "scope").agg(F.sort_array(F.collect_list("term_id")).alias("terms"))
+    return known.withColumn("search_id", F.unhex(F.sha2(F.to_json(F.struct("scope", "terms")), 256)))
+
+
+def _open_probes(probes: DataFrame, last_leaders: DataFrame, last_hits: DataFrame, tolerance: float) -> DataFrame:
+    """The terms through which a search could still find a chunk that reaches its bar, and the weight each ``needs``.
+
+    Outside the first pass no chunk has more of a term than its last leader. A chunk is looked for through the
+    strongest term that it shares with the search, which must supply what all weaker terms together cannot.
     """
-    below = Window.partitionBy("search").orderBy("ceiling", "term").rowsBetween(Window.unboundedPreceding, -1)
-    probes = lookup(probes, ceilings, ["term"], "inner").join(bars, "search", "left").fillna(0.0, ["floor", "bar"])
-    needed = F.greatest(F.col("bar") - F.coalesce(F.sum("ceiling").over(below), F.lit(0.0)), F.lit(0.0))
-    probes = probes.withColumn("needed", needed).where(F.col("needed") <= F.col("ceiling"))
+    ceilings = last_leaders.select("term_id", F.col("weight").alias("ceiling"))
+    bars = last_hits.select("search_id", ((F.col("score") - 2 * 10.0**-SCORE_DECIMALS) / tolerance).alias("bar"))
+    probes = lookup(probes, ceilings, ["term_id"], "inner").join(bars, "search_id", "left")
+    weaker = Window.partitionBy("search_id").orderBy("ceiling", "term_id").rowsBetween(Window.unboundedPreceding, -1)
+    needs = F.coalesce("bar", F.lit(0.0)) - F.coalesce(F.sum("ceiling").over(weaker), F.lit(0.0))
+    return probes.withColumn("needs", needs).where(F.col("needs") <= F.col("ceiling"))
+
+
+def _needed_postings(profiles: DataFrame, open_probes: DataFrame) -> DataFrame:
+    least = open_probes.groupBy("term_id", "search_count", "candidate_count").agg(F.min("needs").alias("needs"))
+    postings = profiles.select(*CHUNK_KEY, F.inline(F.arrays_zip("terms", "weights")).alias("term_id", "weight"))
+    return lookup(postings, least, ["term_id"], "inner").where(F.col("weight") >= F.col("needs")).join(profiles, CHUNK_KEY)
+
+
+def _sum_of_shared_weights() -> Scorer:
+    def score(searches: pa.Table, chunks: pa.Table) -> np.ndarray:
+        asked, held = searches["terms"].combine_chunks(), chunks["terms"].combine_chunks()
+        shared = np.intersect1d(asked.flatten(), held.flatten())
 
-    shards = math.isqrt(task_slots(postings.sparkSession))
-    probes = probes.withColumn("band", F.explode(F.sequence(_band("needed"), _band("ceiling"))))
-    probes = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    postings = postings.withColumns({"band": _band("weight"), "shard": F.pmod(F.hash(*CHUNK_KEY), F.lit(shards))})
-    postings = lookup(postings, probes.select("term", "band").distinct(), ["term", "band"], "left_semi")
-    return probes.join(postings, ["term", "band", "shard"]).where(F.col("weight").between(F.col("needed"), F.col("ceiling")))
+        def by_shared_term(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
+            ids, matrix = lists.flatten().to_numpy(), np.zeros((len(lists), len(shared)))
+            places = np.searchsorted(shared, ids).clip(max=len(shared) - 1)
+            known = shared[places] == ids
+            matrix[lists.value_parent_indices().to_numpy()[known], places[known]] = values[known]
+            return matrix
 
+        weights = chunks["weights"].combine_chunks().flatten().to_numpy()
+        return by_shared_term(asked, np.ones(len(asked.flatten()))) @ by_shared_term(held, weights).T
 
-def _band(weight: str) -> Column:
-    return F.floor(F.col(weight) / BAND_WIDTH)
+    return score

@@ -2,28 +2,18 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.numbers import is_finite
 from tierforge.operators.ordering import top_per_group
 from tierforge.search.chunks import HITS
+from tierforge.search.tiles import TILE_SIDE, TileSearch
 
 DIMENSIONS = 32
 
-# Hits are ranked by their similarity at this precision, so that summation order cannot reorder them.
-SIMILARITY_DECIMALS = 6
-
-# A tile of the similarity matrix has about this many searches and documents. One block of searches is
-# what may be broadcast.
-SEARCHES_PER_BLOCK = 2_000
-DOCUMENTS_PER_SHARD = 10_000
-
 
 def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
@@ -43,65 +33,16 @@ def with_directions(rows: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
 
 
 def nearest_documents(
-    documents: DataFrame,
-    searches: DataFrame,
-    k: int = HITS,
-    dimensions: int = DIMENSIONS,
-    searches_per_block: int = SEARCHES_PER_BLOCK,
+    documents: DataFrame, searches: DataFrame, k: int = HITS, dimensions: int = DIMENSIONS, tile_side: int = TILE_SIDE
 ) -> DataFrame:
-    """Each search's ``k`` most similar documents, among those of its ``category`` if it has one.
-
-    Similarities are computed tile by tile as matrix products, and only each tile's best rows leave it. If the
-    searches fit in one block they go to the documents, which are not shuffled at all.
-    """
-    documents = with_directions(documents.select("doc_id", "relative_path", "category", "embedding"), dimensions)
-    searches = with_directions(searches.select("search_id", "category", "embedding"), dimensions)
-    schema = "search_id bigint, doc_id bigint, relative_path string, similarity double"
-    best_in_tile = _tile_search(k)
-    blocks = math.ceil(searches.count() / searches_per_block)
-    if blocks <= 1:
-        block = documents.sparkSession.sparkContext.broadcast(searches.toArrow().to_pandas())
-
-        def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            return (best_in_tile(batch, block.value) for batch in batches)
+    """Each search's ``k`` most similar documents, among those of its ``category`` if it has one."""
 
-        shortlist = documents.mapInPandas(scan, schema)
-    else:
-        shards = max(1, math.ceil(documents.count() / DOCUMENTS_PER_SHARD))
-        tiles = _tiled(documents, "doc_id", ("shard", shards), ("block", blocks)).groupBy("block", "shard")
-        tiles = tiles.cogroup(_tiled(searches, "search_id", ("block", blocks), ("shard", shards)).groupBy("block", "shard"))
-        shortlist = tiles.applyInPandas(best_in_tile, schema)
-    order = [F.round("similarity", SIMILARITY_DECIMALS).desc(), "doc_id"]
-    hits = top_per_group(shortlist, ["search_id"], order, k, rank_as="hit_rank")
-    return hits.select("search_id", "hit_rank", "doc_id", "relative_path", "similarity")
+    def cosines(*sides: pa.Table) -> np.ndarray:
+        asked, held = (side["direction"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions) for side in sides)
+        return asked @ held.T
 
-
-def _tiled(rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Give each row one place along its own axis of the tile grid and every place along the other."""
-    (own_axis, own_count), (other_axis, other_count) = own, other
-    placed = rows.withColumn(own_axis, F.pmod(F.hash(key), F.lit(own_count)))
-    return placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-
-
-def _tile_search(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """The kernel is a closure, so that executors need not have this package installed."""
-
-    def best_in_tile(documents: pd.DataFrame, searches: pd.DataFrame) -> pd.DataFrame:
-        if documents.empty or searches.empty:
-            return documents.iloc[:0][["doc_id", "relative_path"]].assign(search_id=0, similarity=0.0)
-        documents = documents.sort_values("doc_id")
-        similarity = np.stack(searches["direction"]) @ np.stack(documents["direction"]).T
-        codes, _ = pd.factorize(np.concatenate([searches["category"], documents["category"]]))
-        wanted, held = codes[: len(searches), None], codes[len(searches) :]
-        merit = np.where((wanted < 0) | (wanted == held), similarity.round(SIMILARITY_DECIMALS), -np.inf)
-
-        rows, hits = np.arange(len(searches)), []
-        for _ in range(k):
-            best = merit.argmax(axis=1)
-            hit = documents.iloc[best][["doc_id", "relative_path"]]
-            hit = hit.assign(search_id=searches["search_id"].to_numpy(), similarity=similarity[rows, best])
-            hits.append(hit[merit[rows, best] > -np.inf])
-            merit[rows, best] = -np.inf
-        return pd.concat(hits)
-
-    return best_in_tile
+    documents = with_directions(documents.select("doc_id", "relative_path", "category", "embedding"), dimensions)
+    searches = with_directions(searches.select("search_id", F.col("category").alias("scope"), "embedding"), dimensions)
+    tiles = TileSearch(cosines, ["doc_id", "relative_path"], k, tile_side)
+    hits = top_per_group(tiles.among_all(searches, documents), ["search_id"], tiles.ranking(), k, rank_as="hit_rank")
+    return hits.select("search_id", "hit_rank", "doc_id", "relative_path", F.col("score").alias("similarity"))

@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierforge.session import run_each
 from tierforge.sources.layer import Layer
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -34,6 +35,11 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """Stage independent frames side by side."""
+    return run_each(frames[0].sparkSession, stage, frames)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tierforge.functions.names import column
 from tierforge.operators.conform import align
-from tierforge.operators.skew import lookup
+from tierforge.operators.skew import keep_keys_of, lookup
 from tierforge.sources.files import Folder
 from tierforge.sources.frames import as_struct, small_frame
 
@@ -101,13 +101,11 @@ class Table:
         return rows.where(last.isNull() | (F.col(LOAD_NUMBER) >= last)).drop(LOAD_NUMBER, "_last")
 
     def read_matching(self, batch: DataFrame) -> DataFrame:
-        """The stored row of each primary key that occurs in a batch.
-
-        The keys filter the scan first. If they are few enough to broadcast, the table is not shuffled.
-        """
-        keys = self.keys.primary
-        wanted = batch.select(*map(column, keys)).distinct()
-        matches = lookup(self._scan_numbered(self._current()), wanted, keys, "left_semi", nulls_match=True)
+        """The stored row of each primary key that occurs in a batch. The keys filter the scan first."""
+        loads, keys = self._current(), self.keys.primary
+        if loads[-1].kind == "create":
+            return self.read()
+        matches = keep_keys_of(batch, self._scan_numbered(loads), keys)
         latest_first = Window.partitionBy(*map(column, keys)).orderBy(F.desc(LOAD_NUMBER))
         return matches.withColumn(LOAD_NUMBER, F.row_number().over(latest_first)).where(F.col(LOAD_NUMBER) == 1).drop(LOAD_NUMBER)
 

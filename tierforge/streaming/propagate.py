@@ -11,7 +11,7 @@ from tierforge.plans.star import Star, StarTable
 from tierforge.session import run_each
 from tierforge.sources.layer import Layer
 from tierforge.streaming.runner import start_batches
-from tierforge.streaming.upsert import upsert_newer, upsert_versions
+from tierforge.streaming.upsert import upsert_versions
 
 # What a dimension row remembers of the raw row it came from, to tell whether a later arrival is newer.
 SOURCE_VERSION = "source_version"
@@ -30,7 +30,7 @@ def propagate(versions: DataFrame, star: Star, bronze: Layer, silver: Layer, int
     def write(batch: DataFrame, label: str) -> None:
         accepted = upsert_versions(wide, batch, label)
         rows = usable(batch, [star.fact.key])
-        run_each(silver.spark, lambda d: upsert_newer(dimensions[d], _members(d, rows), [SOURCE_VERSION], label), dimensions)
+        run_each(silver.spark, lambda d: upsert_versions(dimensions[d], _members(d, rows), label, SOURCE_VERSION), dimensions)
         fact.upsert(wide.read_load(accepted).select(star.fact.columns), star.fact.keys, label)
 
     return start_batches(versions, silver, star.fact.name, write, interval)
@@ -38,6 +38,4 @@ def propagate(versions: DataFrame, star: Star, bronze: Layer, silver: Layer, int
 
 def _members(dimension: StarTable, versions: DataFrame) -> DataFrame:
     version = F.struct(*precedence(versions, [dimension.key], columns=dimension.columns))
-    members = versions.where(F.col(dimension.key).isNotNull()).groupBy(dimension.key)
-    members = members.agg(F.max(version).alias(SOURCE_VERSION))
-    return members.select(dimension.key, *(f"{SOURCE_VERSION}.{name}" for name in dimension.attributes), SOURCE_VERSION)
+    return versions.select(*dimension.columns, version.alias(SOURCE_VERSION))

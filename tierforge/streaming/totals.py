@@ -1,8 +1,8 @@
 """Running totals that stay right under corrections and repeated delivery.
 
-Each job keeps a ledger of what it has counted, next to the totals. A batch is compared with the ledger, and
-only the differences are added, to only the totals they touch. The totals are written before the ledger: a
-batch that is retried in between finds the same differences, and its label keeps them from being added twice.
+Each job keeps a ledger of what it has counted, next to the totals. A batch is first written to the ledger,
+each row with the difference that it makes. Those differences are then added to the totals that they touch.
+A batch that is retried in between finds them in the ledger, and its label keeps them from being added twice.
 """
 
 from __future__ import annotations
@@ -17,10 +17,8 @@ from tierforge.functions.dates import period_start
 from tierforge.functions.numbers import MONEY_TOTAL, finite, sum_or_zero
 from tierforge.functions.rows import all_present
 from tierforge.functions.text import canonical
-from tierforge.operators.versions import current, precedence
 from tierforge.sources.layer import Layer
 from tierforge.sources.schemas import DOWN_STATUSES, READING_KEY
-from tierforge.sources.scratch import stage
 from tierforge.sources.table import Keys, Table
 from tierforge.streaming.runner import start_batches
 from tierforge.streaming.upsert import REPLACED, newer_rows
@@ -36,25 +34,25 @@ HOURLY_READINGS_SCHEMA = """
 
 def track_daily_revenue(versions: DataFrame, layer: Layer, interval: str | None = None) -> StreamingQuery:
     """Keep transactions and revenue per day and state. A correction takes back its earlier version's share."""
-    key = ["transaction_id"]
-    ledger = layer.table(f"_{DAILY_REVENUE}_ledger").create(versions.schema, Keys(tuple(key)))
-    totals = layer.table(DAILY_REVENUE).create(DAILY_REVENUE_SCHEMA, Keys(("transaction_date", "state")))
 
-    def share(row: Column, sign: Column) -> Column:
+    def share(row: Column, sign: int) -> Column:
         return F.struct(
             row["transaction_date"].alias("transaction_date"),
             canonical(row["state"]).alias("state"),
-            sign.alias("transactions"),
+            F.lit(sign).alias("transactions"),
             (row["amount"] * sign).alias("revenue"),
         )
 
+    new, old = F.struct("transaction_date", "state", "amount"), F.col(REPLACED)
+    entries = versions.withColumn("taken_back", share(new, -1))
+    ledger = layer.table(f"_{DAILY_REVENUE}_ledger").create(entries.schema, Keys(("transaction_id",)))
+    totals = layer.table(DAILY_REVENUE).create(DAILY_REVENUE_SCHEMA, Keys(("transaction_date", "state")))
+
     def write(batch: DataFrame, label: str) -> None:
-        changes = stage(newer_rows(ledger, current(batch, key), precedence(batch, key)))
-        new, old = F.struct("transaction_date", "state", "amount"), F.col(REPLACED)
-        shares = F.array_compact(F.array(share(new, F.lit(1)), F.when(old.isNotNull(), share(old, F.lit(-1)))))
-        sums = [sum_or_zero(name).alias(name) for name in ("transactions", "revenue")]
-        add_to_totals(totals, changes.select(F.inline(shares)), sums, label)
-        ledger.upsert(changes.drop(REPLACED), ledger.keys, label)
+        changes = newer_rows(ledger, batch).withColumn("taken_back", F.when(old.isNotNull(), share(old, -1)))
+        booked = ledger.read_load(ledger.upsert(changes.drop(REPLACED), ledger.keys, label))
+        differences = booked.select(F.inline(F.array(share(new, 1), "taken_back"))).dropna(subset="transactions")
+        add_to_totals(totals, differences, [sum_or_zero(name).alias(name) for name in ("transactions", "revenue")], label)
 
     return start_batches(versions, layer, DAILY_REVENUE, write, interval)
 
@@ -66,7 +64,7 @@ def daily_revenue(layer: Layer) -> DataFrame:
 
 def track_hourly_readings(readings: DataFrame, layer: Layer, interval: str | None = None) -> StreamingQuery:
     """Keep per machine and hour its distinct readings, how many were down, and its highest sensor values."""
-    ledger_schema = "machine_id bigint, ts timestamp_ntz, is_down boolean"
+    ledger_schema = f"ts timestamp_ntz, is_down boolean, {HOURLY_READINGS_SCHEMA}"
     ledger = layer.table(f"_{HOURLY_READINGS}_ledger").create(ledger_schema, Keys(tuple(READING_KEY)))
     totals = layer.table(HOURLY_READINGS).create(HOURLY_READINGS_SCHEMA, Keys(("machine_id", "hour_start")))
     peaks = {"max_temperature": "temperature", "max_vibration": "vibration"}
@@ -77,17 +75,18 @@ def track_hourly_readings(readings: DataFrame, layer: Layer, interval: str | Non
             (F.count_if(F.col("status").isin(DOWN_STATUSES)) > 0).alias("is_down"),
             *(F.max(finite(sensor)).alias(name) for name, sensor in peaks.items()),
         )
-        counted = ledger.read_matching(batch).withColumnRenamed("is_down", "was_down")
-        is_new, went_down = F.col("was_down").isNull(), F.col("is_down") & ~F.col("was_down").eqNullSafe(True)
-        differences = {
-            "hour_start": period_start(F.col("ts"), "hour"),
-            "readings": is_new.cast("bigint"),
-            "down_readings": went_down.cast("bigint"),
-        }
-        changes = stage(instants.join(counted, READING_KEY, "left").withColumns(differences))
+        counted = ledger.read_matching(batch).select(*READING_KEY, F.col("is_down").alias("was_down"))
+        is_down, was_down = F.col("is_down"), F.col("was_down").eqNullSafe(True)
+        entries = instants.join(counted, READING_KEY, "left").select(
+            *READING_KEY,
+            *peaks,
+            (is_down | was_down).alias("is_down"),
+            period_start(F.col("ts"), "hour").alias("hour_start"),
+            F.col("was_down").isNull().cast("bigint").alias("readings"),
+            (is_down & ~was_down).cast("bigint").alias("down_readings"),
+        )
         combined = [F.sum(name).alias(name) for name in ("readings", "down_readings")] + [F.max(n).alias(n) for n in peaks]
-        add_to_totals(totals, changes, combined, label)
-        ledger.upsert(changes.where(is_new | went_down).select(*READING_KEY, "is_down"), ledger.keys, label)
+        add_to_totals(totals, ledger.read_load(ledger.upsert(entries, ledger.keys, label)), combined, label)
 
     return start_batches(readings, layer, HOURLY_READINGS, write, interval)
 

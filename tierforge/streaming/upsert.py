@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierforge.functions.names import column
-from tierforge.functions.rows import all_present
 from tierforge.operators.merge import INSERTED, UPDATED
-from tierforge.operators.versions import current, precedence
+from tierforge.operators.versions import count_rows, newest, precedence, usable
 from tierforge.sources.frames import small_frame
 from tierforge.sources.layer import Layer
 from tierforge.sources.schemas import VERSION
@@ -26,31 +25,29 @@ REPLACED = "_replaced"
 BATCH_LOG_SCHEMA = "batch string, source_rows bigint, dropped bigint, inserted bigint, updated bigint"
 
 
-def newer_rows(table: Table, candidates: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Of candidates with one row per key, those that are new or rank above the stored row by ``order``.
+def newer_rows(table: Table, versions: DataFrame, version: str = VERSION) -> DataFrame:
+    """Each key's newest usable row in a batch, if the table lacks the key or holds an older row for it.
 
     The stored row comes along as ``_replaced``, null for a new key.
     """
     keys = list(table.keys.primary)
-    stored = table.read_matching(candidates).select(*map(column, keys), F.struct("*").alias(REPLACED))
+    versions, order = usable(versions, keys, version), precedence(versions, keys, version)
+    stored = table.read_matching(versions).select(*map(column, keys), F.struct("*").alias(REPLACED))
     ours, theirs = F.struct(*map(column, order)), F.struct(*(F.col(REPLACED)[name].alias(name) for name in order))
-    return candidates.join(stored, keys, "left").where(F.col(REPLACED).isNull() | (ours > theirs))
+    return newest(versions, keys, version).join(stored, keys, "left").where(F.col(REPLACED).isNull() | (ours > theirs))
 
 
-def upsert_newer(table: Table, candidates: DataFrame, order: Sequence[str], label: str) -> Load:
-    """Write the ``newer_rows``. The receipt counts those inserted and updated."""
+def upsert_versions(table: Table, versions: DataFrame, label: str, version: str = VERSION) -> Load:
+    """Write the ``newer_rows``, so arrival order, batch boundaries and repeats do not affect the outcome.
+
+    The receipt counts the rows inserted and updated.
+    """
     is_new, counts = F.col(REPLACED).isNull(), Observation()
-    changes = newer_rows(table, candidates, order)
+    changes = newer_rows(table, versions, version)
     counted = changes.observe(counts, F.count_if(is_new).alias(INSERTED), F.count_if(~is_new).alias(UPDATED))
     return table.upsert(counted.drop(REPLACED), table.keys, label, counts)
 
 
-def upsert_versions(table: Table, versions: DataFrame, label: str) -> Load:
-    """Apply a batch of raw versions. Arrival order, batch boundaries and repeats do not affect the outcome."""
-    keys = table.keys.primary
-    return upsert_newer(table, current(versions, keys), precedence(versions, keys), label)
-
-
 def batch_log(layer: Layer, name: str) -> Table:
     return layer.table(f"_{name}_batches")
 
@@ -63,9 +60,8 @@ def keep_current(
     log = batch_log(bronze, name)
 
     def write(batch: DataFrame, label: str) -> None:
-        total, dropped = batch.agg(F.count("*"), F.count_if(~all_present([*keys, VERSION]))).first()
         counts = upsert_versions(table, batch, label).counts
-        entry = label, total, dropped, counts[INSERTED], counts[UPDATED]
+        entry = label, *count_rows(batch, keys), counts[INSERTED], counts[UPDATED]
         log.append(small_frame(bronze.spark, [entry], BATCH_LOG_SCHEMA), label)
 
     return start_batches(versions, bronze, name, write, interval)
