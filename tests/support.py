@@ -6,11 +6,17 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from tierforge import Table
+
 
 def at(hours: float) -> datetime:
     """A time that many hours into December 2024."""
@@ -71,6 +77,36 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the process being killed. No job catches it."""
+
+
+@contextmanager
+def stop_before_writing(table_name: str, skip: int = 0) -> Iterator[None]:
+    """Stop the job when it has written rows for this table but not yet published them, after ``skip`` such writes."""
+    publish, writes = Table._publish, count()
+
+    def publish_or_stop(table: Table, kind: str, *details):
+        if table.name == table_name and kind not in ("create", "attach") and next(writes) == skip:
+            raise Stopped
+        return publish(table, kind, *details)
+
+    with patch.object(Table, "_publish", publish_or_stop), pytest.raises((Stopped, StreamingQueryException)):
+        yield
+
+
+def item(item_type: str | None, value: object = None) -> dict:
+    """A message's content item of the given type."""
+    field = {"suggestions": "suggestions", "sql": "statement"}.get(item_type, "text")
+    return {"type": item_type, field: value}
+
+
+def message(conv_id: int, turn: int, content: str | list | None, role: str | None = None, hours: float = 0) -> tuple:
+    """A chat message. Users have the even turns unless a role is given."""
+    content = [item("text", content)] if isinstance(content, str) else content
+    return conv_id, turn, role or ("analyst" if turn % 2 else "user"), content, None, None, at(hours), None
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))

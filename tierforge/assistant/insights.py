@@ -84,7 +84,7 @@ def choose_axes(schema: T.StructType) -> Axes:
 
 def axis_label(name: str, model: SemanticModel) -> str:
     """A column name in words, with the unit of the measure it mentions."""
-    parts = name.lower().split("_")
+    parts = ["time"] if name == model.time else name.lower().split("_")
     unit = next((m.unit for m in model.measures if m.word in parts and m.unit not in ("", *parts)), None)
     return " ".join(parts).capitalize() + (f" ({unit})" if unit else "")
 
@@ -126,19 +126,19 @@ def _figures(points: DataFrame) -> Row:
 
 
 def _observations(kind: str, figures: Row, x_label: str, label: str) -> list[str]:
-    left_out = f"{figures.left_out:,} without a usable value"
+    gaps = f"{figures.left_out:,} rows have no usable value." if figures.left_out else "No value is missing."
     if not figures.drawn:
-        return ["There is nothing to draw.", f"The result has {left_out}.", f"{label} is missing throughout."]
+        return [f"{label} is missing throughout.", gaps, "There is nothing to draw."]
     if figures.drawn == 1:
-        return [f"{label} is {_shown(figures.mean)}.", "It is a single figure.", f"The result has {left_out}."]
+        return [f"{label}: {_shown(figures.mean)}.", "The result is a single figure, with nothing to compare it to.", gaps]
 
     def extreme(word: str, point: Row) -> str:
-        where = "" if kind == HISTOGRAM else f", where {x_label} is {point.place}"
-        return f"The {word} {label} is {_shown(point.value)}{where}."
+        where = "" if kind == HISTOGRAM else f" ({x_label}: {point.place})"
+        return f"{label}: the {word} value is {_shown(point.value)}{where}."
 
-    unit = "categories" if kind == BAR else "points"
-    gaps = f", leaving out {left_out}" if figures.left_out else ""
-    average = f"{label} averages {_shown(figures.mean)} over {figures.drawn:,} {unit}{gaps}."
+    counted = f"{figures.drawn:,} {'categories' if kind == BAR else 'points'}"
+    omitted = f", leaving out {figures.left_out:,} without a usable value" if figures.left_out else ""
+    average = f"The average over {counted} is {_shown(figures.mean)}{omitted}."
     return [extreme("highest", figures.highest), extreme("lowest", figures.lowest), average, _pattern(kind, figures, x_label)]
 
 
@@ -146,11 +146,11 @@ def _pattern(kind: str, figures: Row, x_label: str) -> str:
     if kind in (LINE, SCATTER):
         r, along = figures.correlation or 0.0, "over time" if kind == LINE else f"with {x_label}"
         strength = next((word for least, word in STRENGTHS if abs(r) >= least), None)
-        movement = f"{'rises' if r > 0 else 'falls'} {strength}" if strength else "shows no steady change"
-        return f"It {movement} {along} (r = {r:.2f})."
+        movement = f"{'rise' if r > 0 else 'fall'} {strength}" if strength else "show no steady change"
+        return f"The values {movement} {along} (r = {r:.2f})."
     if kind == BAR and figures.lowest.value >= 0 and figures.total > 0:
-        return f"{figures.highest.place} accounts for {figures.highest.value / figures.total:.0%} of the total."
-    return f"Its standard deviation is {_shown(figures.deviation)}."
+        return f"The largest category accounts for {figures.highest.value / figures.total:.0%} of the total."
+    return f"The standard deviation is {_shown(figures.deviation)}."
 
 
 def _shown(number: float) -> str:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.assistant.messages import HISTORY_LENGTH, MESSAGE_KEY, user_questions
-from tierforge.assistant.rules import CHART_CUES, HISTOGRAM, LINE, PIE, SCATTER, first_cued
+from tierforge.assistant.rules import CHART_CUES, HISTOGRAM, LINE, PIE, SCATTER, first_cued, whole_phrase
 from tierforge.assistant.semantics import SemanticModel
+from tierforge.functions.arrays import let
 from tierforge.functions.text import terms
 from tierforge.operators.ordering import SlicedOrder
-from tierforge.operators.skew import lookup, spread
+from tierforge.operators.skew import keep_keys_of, lookup, spread
 from tierforge.sources.scratch import stage
 
 TREND, RELATION, SPREAD, SHARE, RANKING, FREQUENCY, LISTING, SUMMARY = (
@@ -34,9 +35,8 @@ DIRECTION_CUES = {"lowest": ("lowest", "least", "fewest")}
 FOLLOW_UP = r"^and |(^| )(again|same|that|what about|how about)( |$)"
 TOP_COUNT = r"(?:^| )(?:top|the) ([1-9][0-9]{0,5}) "
 
-# Words this long are recognised despite one wrong letter, and values may have up to this many words.
+# Words this long are recognised with a letter missing, or run together with a neighbour.
 TYPO_TOLERANT_LENGTH = 6
-LONGEST_VALUE = 3
 
 SLOTS = ("measures", "shape", "grain", "group_by", "top", "direction", "period", "shift", "filters")
 
@@ -48,9 +48,8 @@ def interpret(messages: DataFrame, model: SemanticModel, values: DataFrame) -> D
     a question is not about the table.
     """
     worded = spread(user_questions(messages, "sent_at")).withColumn("_terms", terms("question"))
-    worded = stage(worded.withColumn("_wording", F.array_join("_terms", " ")))
-    own = worded.withColumns(_slots_from_words(model)).join(_mentioned_values(worded, values), MESSAGE_KEY, "left")
-    own = own.select(*MESSAGE_KEY, "question", "sent_at", *SLOTS, F.col("_wording").rlike(FOLLOW_UP).alias("_follows"))
+    worded = stage(worded.withColumn("_wording", F.array_join("_terms", " ")).withColumns(_slots_from_words(model)))
+    own = worded.join(_mentioned_values(worded, values), MESSAGE_KEY, "left").drop("_terms", "_wording")
     order = SlicedOrder(worded, ["conv_id"], "turn")
     return _with_defaults(_inherit(order.preceding(own, "_earlier", F.struct(*SLOTS), HISTORY_LENGTH)), model)
 
@@ -67,33 +66,38 @@ def _slots_from_words(model: SemanticModel) -> dict[str, Column]:
         "direction": first_cued(wording, DIRECTION_CUES),
         "period": first_cued(wording, PERIOD_CUES),
         "shift": first_cued(wording, SHIFT_CUES),
+        "_follows": wording.rlike(FOLLOW_UP),
     }
 
 
 def _mentioned_measures(model: SemanticModel) -> Column:
     """The measures that a question names, in order. Synonyms only count if it names none outright."""
 
-    def named(term: Column) -> Column:
-        allowed = {measure.word: int(len(measure.word) >= TYPO_TOLERANT_LENGTH) for measure in model.measures}
-        return F.coalesce(*(F.when(F.levenshtein(term, F.lit(w), typos) >= 0, w) for w, typos in allowed.items()))
+    def in_order(patterns: dict[str, str]) -> Column:
+        places = (F.struct(F.regexp_instr("_wording", F.lit(p)).alias("place"), F.lit(w).alias("word")) for w, p in patterns.items())
+        return F.filter(F.sort_array(F.array(*places)), lambda mention: mention["place"] > 0)["word"]
 
-    def implied(term: Column) -> Column:
-        return F.coalesce(*(F.when(term.isin(*measure.synonyms), measure.word) for measure in model.measures))
+    outright = in_order({measure.word: _with_typos(measure.word) for measure in model.measures})
+    by_synonym = in_order({measure.word: whole_phrase((measure.word, *measure.synonyms)) for measure in model.measures})
+    return let(outright, lambda named: F.when(F.size(named) > 0, named).otherwise(by_synonym))
 
-    outright, by_synonym = (F.array_compact(F.array_distinct(F.transform("_terms", f))) for f in (named, implied))
-    return F.when(F.size(outright) > 0, outright).otherwise(by_synonym)
+
+def _with_typos(word: str) -> str:
+    if len(word) < TYPO_TOLERANT_LENGTH:
+        return f"(^| ){word}|{word}( |$)"
+    return "|".join([word, whole_phrase(word[:gap] + word[gap + 1 :] for gap in range(len(word)))])
 
 
 def _mentioned_values(worded: DataFrame, values: DataFrame) -> DataFrame:
-    """Per message, the dimension values among its phrases as ``filters``. A join, so there may be any number."""
-    phrases = F.concat(*(_phrases(length) for length in range(1, LONGEST_VALUE + 1)))
-    known = values.withColumn("phrase", F.array_join(terms("value"), " "))
-    mentions = lookup(worded.select(*MESSAGE_KEY, F.explode(phrases).alias("phrase")), known, ["phrase"], "inner")
-    return mentions.groupBy(MESSAGE_KEY).agg(F.sort_array(F.collect_set(F.struct("dimension", "value"))).alias("filters"))
+    """Per message, the dimension values that it spells out, as ``filters``. A join, so there may be any number."""
 
+    def padded(words: Column | str) -> Column:
+        return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
-def _phrases(length: int) -> Column:
-    return F.transform("_terms", lambda _, start: F.array_join(F.slice("_terms", start + 1, length), " "))
+    known = values.withColumns({"term": F.get(terms("value"), 0), "phrase": padded(terms("value"))})
+    words = worded.select(*MESSAGE_KEY, padded("_terms").alias("text"), F.explode("_terms").alias("term"))
+    mentions = lookup(keep_keys_of(known, words, ["term"]), known, ["term"], "inner").where(F.contains("text", "phrase"))
+    return mentions.groupBy(MESSAGE_KEY).agg(F.sort_array(F.collect_set(F.struct("dimension", "value"))).alias("filters"))
 
 
 def _inherit(questions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +27,14 @@ CHART_CUES = {
 }
 
 
+def whole_phrase(phrases: Iterable[str]) -> str:
+    """A pattern for any of the phrases, which may be patterns themselves, among space-separated terms."""
+    return f"(^| )({'|'.join(phrases)})( |$)"
+
+
 def first_cued(wording: Column, cues: Mapping[str, tuple[str, ...]]) -> Column:
-    """The first name with a phrase, or pattern, among the space-separated terms of ``wording``; else null."""
-    matches = (F.when(wording.rlike(f"(^| )({'|'.join(phrases)})( |$)"), name) for name, phrases in cues.items())
+    """The first name with one of its phrases in the ``wording``; else null."""
+    matches = (F.when(wording.rlike(whole_phrase(phrases)), name) for name, phrases in cues.items())
     return F.coalesce(*matches)
 
 

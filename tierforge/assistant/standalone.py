@@ -23,25 +23,32 @@ FILLER = """
     a about across after again against all an and any are as at be between by can cant could did do does each for
     from give had has have here heres hi how i in is it its list me most my near need of often ok on one or our out
     per please plot quick re same say should show since so than thanks that the their then there these this to until
-    us was we were what whats when where which while who why will with would you your""".split()
+    us was we were what whats when where which while who why will with would you your"""
+
+# Bare numbers and single letters mean nothing out of their sentence. Codes such as e2807 do.
+WORD_OR_CODE = r"\p{L}.|.\p{L}"
 
 
 def standalone_queries(messages: DataFrame, model: SemanticModel = FACTORY, count: int = CONTEXT_TERMS) -> DataFrame:
     """Give each user question a ``search_query`` that can be understood without the conversation.
 
     The question is followed by the ``count`` most telling terms of the messages before it that it lacks. A
-    term tells more the more recent it is and the fewer of all messages use it.
+    term tells more the more recent it is and the fewer of all messages use it. Replies are mostly set phrases,
+    so they only contribute the semantic model's words.
     """
-    text = without(F.when(F.col("role") == USER, own_question()).otherwise(message_text()), "'")
+    topics = [m.word for m in model.measures] + [value.lower() for d in model.dimensions for value in d.values]
+    is_question = F.col("role") == USER
+    text = without(F.when(is_question, own_question()).otherwise(message_text()), "'")
     texts = spread(messages.select(*MESSAGE_KEY, "role", text.alias("question")).distinct())
-    texts = stage(texts.withColumn("terms", F.array_except(terms("question"), F.lit(FILLER))))
+    telling = F.filter(F.array_except(terms("question"), F.split(F.lit(FILLER), r"\s+")), lambda term: term.rlike(WORD_OR_CODE))
+    on_topic = F.array_intersect(terms("question"), F.lit(topics))
+    texts = stage(texts.withColumn("terms", F.when(is_question, telling).otherwise(on_topic)))
     usage = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("used_by"))
 
     questions = SlicedOrder(texts, ["conv_id"], "turn").preceding(texts, "history", F.col("terms"), HISTORY_LENGTH)
-    earlier = questions.where(F.col("role") == USER).select("*", F.posexplode(F.reverse("history")).alias("age", "said"))
+    earlier = questions.where(is_question).select("*", F.posexplode(F.reverse("history")).alias("age", "said"))
     mentions = earlier.select(*MESSAGE_KEY, "age", F.explode(F.array_except("said", "terms")).alias("term"))
 
-    topics = [m.word for m in model.measures] + [value.lower() for d in model.dimensions for value in d.values]
     rarity = F.log1p(texts.count() / F.col("used_by"))
     weight = F.pow(F.lit(DECAY), "age") * rarity * F.when(F.col("term").isin(topics), TOPIC_BOOST).otherwise(1.0)
     weighed = lookup(mentions, usage, ["term"]).groupBy(*MESSAGE_KEY, "term").agg(F.max(weight).alias("weight"))
@@ -49,6 +56,6 @@ def standalone_queries(messages: DataFrame, model: SemanticModel = FACTORY, coun
     context = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"], " ")
     contexts = chosen.groupBy(MESSAGE_KEY).agg(context.alias("context"))
 
-    extended = texts.where(F.col("role") == USER).join(contexts, MESSAGE_KEY, "left")
+    extended = texts.where(is_question).join(contexts, MESSAGE_KEY, "left")
     search_query = F.concat_ws(" ", words("question"), F.concat(F.lit("(about "), "context", F.lit(")")))
     return extended.select(*MESSAGE_KEY, "question", "context", search_query.alias("search_query"))

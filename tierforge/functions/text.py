@@ -21,9 +21,14 @@ def words(text: Column | str, separators: str = ASCII_WHITE_SPACE) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{separators}]+"), 0)
 
 
+def cased_terms(text: Column | str) -> Column:
+    """The runs of letters and numbers, in any script, in order and with repeats."""
+    return F.regexp_extract_all(text, F.lit(_TERM), 0)
+
+
 def terms(text: Column | str) -> Column:
-    """The lower-cased runs of letters and numbers, in any script, in order and with repeats."""
-    return F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), lambda term: F.lower(term))
+    """``cased_terms`` in lower case. Lower-casing the text first could change where terms end."""
+    return F.transform(cased_terms(text), lambda term: F.lower(term))
 
 
 def term_counts(text: Column | str) -> Column:

@@ -38,6 +38,11 @@ class SlicedOrder:
         if self._cuts is not None:
             self._most_cuts = max(count for (count,) in self._cuts.select(F.size("_cuts")).collect())
 
+    @property
+    def is_sliced(self) -> bool:
+        """True if any key is cut. Each calculation then evaluates its input twice, so stage one that is costly."""
+        return self._cuts is not None
+
     def annotate(
         self,
         rows: DataFrame,

@@ -33,7 +33,7 @@ def lookup(
     Adaptive execution broadcasts the table if it turns out small and otherwise splits oversized partitions
     of ``rows``, but only if both sides come straight from a shuffle. A table fresh from an aggregation on
     the same keys would be joined in place, leaving each hot key to a single task. A null-safe comparison
-    hashes the keys differently from any aggregation, so the shuffle, and with it the split, is always there.
+    hashes the keys differently from any aggregation, which brings the shuffle, and with it the split, back.
     """
     own_names = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
     table = table.withColumnsRenamed(own_names)

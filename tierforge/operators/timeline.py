@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tierforge.functions.names import column
 from tierforge.functions.numbers import sum_or_zero
 from tierforge.functions.rows import all_present
 from tierforge.operators.ordering import SlicedOrder
 from tierforge.operators.skew import lookup
+from tierforge.sources.scratch import stage
 
 
 def validity_periods(observations: DataFrame, keys: Sequence[str], attribute: str, time: str) -> DataFrame:
@@ -26,6 +26,7 @@ def validity_periods(observations: DataFrame, keys: Sequence[str], attribute: st
     order = SlicedOrder(observations, keys, time)
     instants = observations.groupBy(*key_columns, at).agg(F.max(value).alias(attribute))
     starts = order.annotate(instants, previous={"_before": value}).where(~F.col("_before").eqNullSafe(value))
+    starts = stage(starts) if order.is_sliced else starts
     periods = order.annotate(starts, following={"valid_to": at}, running_sum={"period_no": F.lit(1)})
     is_current = F.col("valid_to").isNull().alias("is_current")
     return periods.select(*key_columns, "period_no", value, at.alias("valid_from"), "valid_to", is_current)

@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 ERROR = "error"
 SKIPPED = "skipped"
 BROKEN_KEYS = "broken_keys"
+FAILURES = (ERROR, BROKEN_KEYS)
 
 REPORT_SCHEMA = """
     table_name string, status string, source_rows bigint, dropped bigint, inserted bigint, updated bigint,
@@ -54,6 +55,6 @@ def report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
 
 
 def raise_on_failure(outcomes: Iterable[Outcome]) -> None:
-    failures = [f"{o.table_name}: {o.message}" for o in outcomes if o.status in (ERROR, BROKEN_KEYS)]
+    failures = [f"{o.table_name}: {o.message}" for o in outcomes if o.status in FAILURES]
     if failures:
         raise RuntimeError("; ".join(failures))

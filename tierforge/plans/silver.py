@@ -48,10 +48,13 @@ class SilverBuild:
         self._spark = silver.spark
         self._silver = silver.create()
         self._sources = {prefix + normalize(name): bronze.read(name) for name in sources}
+        self._tables: dict[Target, Table] = {}
         self.targets = read_targets(mapping, self._sources)
 
     def table(self, target: Target) -> Table:
-        return self._silver.adopt(target.stored_as)
+        if target not in self._tables:
+            self._tables[target] = self._silver.adopt(target.stored_as)
+        return self._tables[target]
 
     def create_tables(self) -> list[Outcome]:
         """Create each absent table, empty, with its source's types and its keys recorded."""
@@ -78,7 +81,6 @@ class SilverBuild:
 
         Besides its declared foreign keys, a fact must find its row in every dimension whose key it holds.
         """
-        tables = {target: self.table(target).read() for target in targets}
         checks = [
             findings.agg(
                 F.lit(target.stored_as).alias("table_name"),
@@ -87,7 +89,7 @@ class SilverBuild:
                 sum_or_zero("row_count").alias("violating_rows"),
             )
             for target in targets
-            for keys, parent, findings in self._findings(target, tables)
+            for keys, parent, findings in self._findings(target)
         ]
         return union_all([small_frame(self._spark, [], CHECK_SCHEMA), *checks])
 
@@ -160,15 +162,16 @@ class SilverBuild:
         kept = stored.count()
         return {"status": LOADED, INSERTED: table.read().count() - kept, UPDATED: 0, KEPT: kept}
 
-    def _findings(self, target: Target, tables: dict[Target, DataFrame]) -> Iterator[tuple]:
-        rows, keys = tables[target], target.keys
+    def _findings(self, target: Target) -> Iterator[tuple[Sequence[str], str | None, DataFrame]]:
+        rows, keys = self.table(target).read(), target.keys
         if keys.primary:
             yield keys.primary, None, key_violations(rows.select(*map(column, keys.primary)), keys.primary)
         for name, parent in keys.foreign.items():
             yield [name], parent, orphans(rows, self._sources[parent], [name])
-        for dimension in tables:
-            if target.points_at(dimension):
-                yield dimension.keys.primary, dimension.stored_as, orphans(rows, tables[dimension], dimension.keys.primary)
+        for dimension in filter(target.points_at, self.targets):
+            members, key = self.table(dimension), dimension.keys.primary
+            usable = members.exists() and set(key) <= set(members.schema.names)
+            yield key, dimension.stored_as, orphans(rows, members.read() if usable else rows.limit(0), key)
 
     def _measure(self, target: Target) -> DataFrame:
         measures = [

@@ -21,7 +21,9 @@ ROWS, EMPTY, ERROR, REFUSED = "rows", "empty", "error", "refused"
 
 _STARTS_AS_QUERY = re.compile(r"\W*(select|with)\b", re.IGNORECASE)
 _QUOTED_OR_COMMENT = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/""", re.DOTALL)
-_WRITES = re.compile(r"[;)]\s*(insert|update|delete|merge|drop|create|alter|truncate)\b", re.IGNORECASE)
+_WRITES = re.compile(
+    r"\binsert\s+(into|overwrite)\b|[;)]\s*(update|delete|merge|drop|create|alter|truncate)\b", re.IGNORECASE
+)
 
 # How these show in the JSON form of an analyzed plan: shell scripts and JVM calls, and tables of a catalog.
 _RUNS_CODE = re.compile(r'"class":"[\w.]*\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')

@@ -4,3 +4,30 @@ Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Tho
 fresh scratch folder and leave ``data_dir`` untouched. Where plain SQL can state a result, the constant
 ``<NAME>_SQL`` next to the query does, in DuckDB's dialect, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of this package by name."""
+    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {name: value for module in modules for name, value in vars(module).items() if _is_query(name, value)}
+
+
+def sql_of(query: Query) -> str | None:
+    """The SQL that states a query's result, if there is any."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
+def _is_query(name: str, value: object) -> bool:
+    is_public_function = inspect.isfunction(value) and not name.startswith("_")
+    return is_public_function and list(inspect.signature(value).parameters) == ["spark", "data_dir"]

@@ -151,7 +151,7 @@ LAYER_RECONCILIATION_SQL = f"""
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each change log's rows arrive, to judge how far back an incremental load must look."""
+    """How late each change log's rows arrive, to tell how far back an incremental load must look."""
     return _per_table({name: arrival_delays(read(spark, data_dir, name), day, VERSION) for name, day in _CHANGE_LOGS.items()})
 
 

@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierforge.functions.text import term_counts, terms
+from tierforge.functions.text import cased_terms, terms
 from tierforge.operators.ordering import top_per_group
-from tierforge.operators.skew import lookup
+from tierforge.operators.skew import keep_keys_of, lookup
 from tierforge.search.chunks import CHUNK_KEY, HITS
 from tierforge.search.tiles import SCORE_DECIMALS, TILE_SIDE, Scorer, TileSearch
+from tierforge.sources.frames import small_frame
 from tierforge.sources.scratch import stage, stage_all
 
 K1, B = 1.2, 0.75
@@ -29,6 +30,13 @@ K1, B = 1.2, 0.75
 # Chunks per term in the first pass. This only moves work between the passes.
 SEED_DEPTH = 32
 
+# Every chunk is given this term, so that the corpus can be measured from the occurrences of asked terms alone.
+_EVERY_CHUNK = ""
+
+# A term with how many queries and chunks hold it, and what queries must agree in to be searched only once.
+_TERM = ["term_id", "search_count", "candidate_count"]
+_SAME_SEARCH = ["scope", "terms"]
+
 
 def search_chunks(
     chunks: DataFrame,
@@ -46,41 +54,47 @@ def search_chunks(
     rank scores at least that share of the best possible one.
     """
     scope = F.col("category") if "category" in queries.columns else F.lit(None).cast("string")
-    asked, counted = stage_all(
-        queries.select(key, scope, F.explode(F.array_distinct(terms("query_text")))).toDF("query", "scope", "term"),
-        chunks.select(*CHUNK_KEY, "category", term_counts("chunk").alias("counts")).withColumn("length", _length()),
-    )
-    total, mean_length = counted.agg(F.count("*"), F.avg("length")).first()
-    occurrences = counted.select("*", F.inline("counts"))
+    asked = queries.select(key, scope, F.explode(F.array_distinct(terms("query_text"))))
+    asked = stage(asked.toDF("query", "scope", "term"))
+    occurrences = stage(_occurrences(chunks, asked))
+    total, mean_length = occurrences.where(F.col("term") == _EVERY_CHUNK).agg(F.count("*"), F.avg("length")).first()
     vocabulary = stage(_vocabulary(occurrences, asked))
+
     postings = lookup(occurrences, vocabulary, ["term"], "inner").withColumn("weight", _weight(total, mean_length))
-    leaders = top_per_group(postings, ["term_id"], [F.desc("weight"), *CHUNK_KEY], seed_depth, rank_as="depth")
-    profiles, keyed, leaders = stage_all(
+    postings = postings.select(*_TERM, *CHUNK_KEY, "category", "weight")
+    known = lookup(asked, vocabulary, ["term"], "inner").groupBy("query", "scope")
+    profiles, known, leaders = stage_all(
         _profiles(postings),
-        _searches(lookup(asked, vocabulary, ["term"], "inner")),
-        leaders.select("term_id", "search_count", "candidate_count", "depth", "weight", *CHUNK_KEY),
+        known.agg(F.sort_array(F.collect_list("term_id")).alias("terms")),
+        top_per_group(postings.drop("category"), ["term_id"], [F.desc("weight"), *CHUNK_KEY], seed_depth, "depth"),
     )
-    searches = keyed.drop("query").distinct()
-    probes = lookup(searches.withColumn("term_id", F.explode("terms")), vocabulary.drop("term"), ["term_id"])
+    searches = known.groupBy(_SAME_SEARCH).agg(F.min("query").alias("search_id"))
+    probes = searches.withColumn("term_id", F.explode("terms"))
     tiles = TileSearch(_sum_of_shared_weights(), CHUNK_KEY, k, tile_side)
 
     def best(hits: DataFrame) -> DataFrame:
         once = hits.repartition("search_id").groupBy("search_id", *CHUNK_KEY).agg(F.max("score").alias("score"))
-        return top_per_group(once, ["search_id"], tiles.ranking(), k, rank_as="hit_rank")
+        return top_per_group(once, ["search_id"], tiles.ranking(), k, "hit_rank")
 
-    seeds = lookup(leaders, profiles, CHUNK_KEY)
-    first = [side.withColumn("candidate_count", F.lit(seed_depth)) for side in (probes, seeds)]
-    found = stage(best(tiles.within_groups(*first, ["term_id"])))
+    sides = lookup(probes, vocabulary.select(_TERM), ["term_id"]), leaders.join(profiles, CHUNK_KEY)
+    found = stage(best(tiles.within_groups(*(s.withColumn("candidate_count", F.lit(seed_depth)) for s in sides), ["term_id"])))
 
     last_leaders = leaders.where((F.col("depth") == seed_depth) & (F.col("candidate_count") > seed_depth))
     open_probes = stage(_open_probes(probes, last_leaders, found.where(F.col("hit_rank") == k), tolerance))
     rest = tiles.within_groups(open_probes, _needed_postings(profiles, open_probes), ["term_id"])
-    hits = best(found.drop("hit_rank").unionByName(rest))
-    return lookup(keyed, hits, ["search_id"], "inner").select(F.col("query").alias(key), "hit_rank", *CHUNK_KEY, "score")
+    hits = best(found.drop("hit_rank").unionByName(rest)).join(searches, "search_id")
+    answered = lookup(known, hits, _SAME_SEARCH, "inner", nulls_match=True)
+    return answered.select(F.col("query").alias(key), "hit_rank", *CHUNK_KEY, "score")
 
 
-def _length() -> Column:
-    return F.aggregate("counts.occurrences", F.lit(0), lambda total, count: total + count)
+def _occurrences(chunks: DataFrame, asked: DataFrame) -> DataFrame:
+    """How often each asked term occurs in each chunk, with the chunk's ``length``. Other terms are not shuffled."""
+    # As a generator the text is split once, not again for each use of the result.
+    split = chunks.select(*CHUNK_KEY, "category", F.explode(F.array(cased_terms("chunk"))).alias("cased"))
+    tokens = split.withColumn("length", F.size("cased")).withColumn("term", F.explode(F.array_append("cased", _EVERY_CHUNK)))
+    wanted = asked.select("term").union(small_frame(chunks.sparkSession, [(_EVERY_CHUNK,)], "term string")).distinct()
+    kept = keep_keys_of(wanted, tokens.withColumn("term", F.lower("term")), ["term"])
+    return kept.groupBy(*CHUNK_KEY, "category", "length", "term").agg(F.count("*").alias("occurrences"))
 
 
 def _weight(total: int, mean_length: float | None) -> Column:
@@ -102,19 +116,13 @@ def _profiles(postings: DataFrame) -> DataFrame:
     return postings.groupBy(*CHUNK_KEY, "category").agg(entries["term_id"].alias("terms"), entries["weight"].alias("weights"))
 
 
-def _searches(asked: DataFrame) -> DataFrame:
-    """Each query's known ``terms``. Queries that agree in these and in scope share a ``search_id`` and its work."""
-    known = asked.groupBy("query", "scope").agg(F.sort_array(F.collect_list("term_id")).alias("terms"))
-    return known.withColumn("search_id", F.unhex(F.sha2(F.to_json(F.struct("scope", "terms")), 256)))
-
-
 def _open_probes(probes: DataFrame, last_leaders: DataFrame, last_hits: DataFrame, tolerance: float) -> DataFrame:
     """The terms through which a search could still find a chunk that reaches its bar, and the weight each ``needs``.
 
     Outside the first pass no chunk has more of a term than its last leader. A chunk is looked for through the
     strongest term that it shares with the search, which must supply what all weaker terms together cannot.
     """
-    ceilings = last_leaders.select("term_id", F.col("weight").alias("ceiling"))
+    ceilings = last_leaders.select(*_TERM, F.col("weight").alias("ceiling"))
     bars = last_hits.select("search_id", ((F.col("score") - 2 * 10.0**-SCORE_DECIMALS) / tolerance).alias("bar"))
     probes = lookup(probes, ceilings, ["term_id"], "inner").join(bars, "search_id", "left")
     weaker = Window.partitionBy("search_id").orderBy("ceiling", "term_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -123,7 +131,7 @@ def _open_probes(probes: DataFrame, last_leaders: DataFrame, last_hits: DataFram
 
 
 def _needed_postings(profiles: DataFrame, open_probes: DataFrame) -> DataFrame:
-    least = open_probes.groupBy("term_id", "search_count", "candidate_count").agg(F.min("needs").alias("needs"))
+    least = open_probes.groupBy(_TERM).agg(F.min("needs").alias("needs"))
     postings = profiles.select(*CHUNK_KEY, F.inline(F.arrays_zip("terms", "weights")).alias("term_id", "weight"))
     return lookup(postings, least, ["term_id"], "inner").where(F.col("weight") >= F.col("needs")).join(profiles, CHUNK_KEY)
 

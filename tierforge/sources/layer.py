@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierforge.functions.names import normalize, quote
 from tierforge.sources.files import Folder
-from tierforge.sources.table import RECEIPTS, Table
+from tierforge.sources.table import LOADS, Table
 
 PARQUET_SUFFIX = ".parquet"
 
@@ -80,4 +80,4 @@ class Layer:
         }
 
     def _is_unfinished(self, entry: str) -> bool:
-        return self._folder.exists(f"{entry}/{RECEIPTS}") and not self._folder.exists(f"{entry}/{RECEIPTS}/0.json")
+        return self._folder.exists(f"{entry}/{LOADS}") and not self._folder.exists(f"{entry}/{LOADS}/0.json")

@@ -17,11 +17,11 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tierforge.functions.names import column
 from tierforge.operators.conform import align
-from tierforge.operators.skew import keep_keys_of, lookup
+from tierforge.operators.skew import keep_keys_of
 from tierforge.sources.files import Folder
 from tierforge.sources.frames import as_struct, small_frame
 
-RECEIPTS = "_loads"
+LOADS = "_loads"
 LOAD_NUMBER = "_load"
 
 # An upserted table is rewritten once it has this many loads on top, if they have reached this share of
@@ -82,7 +82,7 @@ class Table:
 
     def loads(self) -> list[Load]:
         """All receipts, oldest first."""
-        while self._folder.exists(receipt := f"{RECEIPTS}/{len(self._receipts)}.json"):
+        while self._folder.exists(receipt := f"{LOADS}/{len(self._receipts)}.json"):
             self._receipts.append(Load(**json.loads(self._folder.read_text(receipt))))
         return self._receipts
 
@@ -95,10 +95,10 @@ class Table:
         upserts = [load for load in loads if load.kind == "upsert"]
         if not upserts:
             return self._scan(loads, self.schema)
-        keys, last = self.keys.primary, F.col("_last")
-        last_upsert = self._scan_numbered(upserts).groupBy(*map(column, keys)).agg(F.max(LOAD_NUMBER).alias("_last"))
-        rows = lookup(self._scan_numbered(loads), last_upsert, keys, nulls_match=True)
-        return rows.where(last.isNull() | (F.col(LOAD_NUMBER) >= last)).drop(LOAD_NUMBER, "_last")
+        key = F.struct(*map(column, self.keys.primary))
+        upserted = self._scan_numbered(upserts).groupBy(key.alias("_key")).agg(F.max(LOAD_NUMBER).alias("_last"))
+        superseded = (key == F.col("_key")) & (F.coalesce(LOAD_NUMBER, F.lit(0)) < F.col("_last"))
+        return self._scan_numbered(loads).join(upserted, superseded, "left_anti").drop(LOAD_NUMBER)
 
     def read_matching(self, batch: DataFrame) -> DataFrame:
         """The stored row of each primary key that occurs in a batch. The keys filter the scan first."""
@@ -158,8 +158,9 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention job to clear while no load is running."""
-        in_use = {load.location for load in self._current()}
-        return [self._folder.path_of(name) for name in self._folder.entries() if name not in in_use]
+        in_use, folder = set(map(self._path, self._current())), Folder(self.spark, self._folder.path_of(LOADS))
+        written = (folder.path_of(name) for name in folder.entries() if folder.is_folder(name))
+        return [path for path in written if path not in in_use]
 
     def _current(self) -> list[Load]:
         loads = self.loads()
@@ -201,8 +202,7 @@ class Table:
     def _write(
         self, kind: str, rows: DataFrame, schema: StructType, keys: Keys, label: str | None, counts: Observation | None
     ) -> Load:
-        location = f"load-{len(self.loads())}-{uuid.uuid4().hex[:12]}"
-        self._folder.create(RECEIPTS)
+        location = f"{LOADS}/{len(self.loads())}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(self._folder.path_of(location))
         return self._publish(kind, location, label, counts.get if counts else {}, schema, keys)
 
@@ -210,6 +210,6 @@ class Table:
         self, kind: str, location: str, label: str | None, counts: dict[str, int], schema: StructType, keys: Keys
     ) -> Load:
         load = Load(len(self.loads()), kind, location, label, counts, schema.toNullable().jsonValue(), asdict(keys))
-        self._folder.publish_text(f"{RECEIPTS}/{load.number}.json", json.dumps(asdict(load)))
+        self._folder.publish_text(f"{LOADS}/{load.number}.json", json.dumps(asdict(load)))
         self._receipts.append(load)
         return load
