@@ -108,7 +108,8 @@ def test_memory_keeps_the_highest_turns_whatever_their_order(feed, layer):
 
 
 def test_any_text_survives_the_landing_folder_and_files_are_read_once(spark, frame, layer, tmp_path):
-    texts = ["a,b", 'say "hi"', '"', '""', "back\\", '\\"', "two\nlines", "crlf\r\nend\r", "  padded\t", "#no comment", "é🙂", "\0"]
+    texts = ["a,b", 'say "hi"', '"', '""', "back\\", '\\"', "two\nlines", "crlf\r\nend\r", "  padded\t", "#no comment"]
+    texts += ["é🙂", "\0", "lone\rreturn", "return\r", " ", "", None]
     rows, folder, schema = list(enumerate(texts)), str(tmp_path / "landing"), "id bigint, text string"
     for wave in (rows[:5], rows[5:]):
         drop_csv(frame(schema, wave), folder)

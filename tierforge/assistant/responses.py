@@ -52,7 +52,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             F.when(is_ok | is_error, F.try_variant_get(body, "$.request_id", "string")).alias("request_id"),
             items.alias("items"),
             F.when(is_error, F.try_variant_get(body, "$.error_code", "string")).alias("error_code"),
-            F.when(is_error, F.try_variant_get(body, "$.message", "string")).alias("error_message"),
+            F.when(is_error, F.get_json_object("content", "$.message")).alias("error_message"),
         )
 
     # As a generator the body is parsed once, whatever filters are later put on its fields.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -18,6 +20,13 @@ def normalized(name: Column | str) -> Column:
     return F.lower(F.trim(name))
 
 
+def safe_name(name: str) -> str:
+    """The name itself if it is fit for a folder, else a likeness of it that no other name shares."""
+    if re.fullmatch(r"[a-z0-9][a-z0-9_]{0,127}", name):
+        return name
+    return "_".join([*re.findall("[a-z0-9]+", name[:64]), hashlib.sha256(name.encode()).hexdigest()[:12]])
+
+
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

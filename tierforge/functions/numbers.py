@@ -12,7 +12,8 @@ MONEY_TOTAL = "decimal(28,2)"
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN, which Spark orders above infinity, and for infinities. Null stays null."""
-    return F.abs(value) < math.inf
+    value = F.col(value) if isinstance(value, str) else value
+    return F.abs(value.cast("double")) < math.inf
 
 
 def finite(value: Column | str) -> Column:

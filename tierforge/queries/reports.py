@@ -24,6 +24,7 @@ from tierforge.queries.inputs import (
     newest_sql,
     read,
 )
+from tierforge.sources.frames import small_frame, union_all
 from tierforge.sources.schemas import DOWN_STATUSES, MAINTENANCE
 
 
@@ -77,16 +78,16 @@ def star_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("revenue"))
     )
     grain = F.when(F.grouping("state") == 1, "total").when(F.grouping("month_start") == 1, "state").otherwise("state_month")
-    report = (
-        monthly.join(states, "customer_id", "left")
-        .rollup("state", "month_start")
-        .agg(
-            grain.alias("grain"),
-            F.sum("transactions").alias("transactions"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
-        )
+    figures = (
+        sum_or_zero("transactions").alias("transactions"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
     )
+    # A rollup of nothing has no total either. One blank row gives it one, and is dropped from the other grains.
+    blank = small_frame(spark, [(0,)], "transactions bigint")
+    placed = union_all([monthly.join(states, "customer_id", "left"), blank])
+    report = placed.rollup("state", "month_start").agg(grain.alias("grain"), *figures)
+    report = report.where((F.col("transactions") > 0) | (F.col("grain") == "total"))
     return report.select("grain", "state", "month_start", "transactions", "customers", "revenue")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,14 @@ def parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_batc
 
 def csv_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The lines of the CSV files that appear in a folder. A header that differs from the schema is an error."""
-    return spark.readStream.schema(schema).options(**CSV_OPTIONS, enforceSchema="false", mode="FAILFAST").csv(folder)
+    # Spark reads a quoted empty string as null too, unless null is given a spelling that no value has.
+    options = {**CSV_OPTIONS, "nullValue": uuid.uuid4().hex, "enforceSchema": "false", "mode": "FAILFAST"}
+    return spark.readStream.schema(schema).options(**options).csv(folder)
 
 
 def drop_csv(rows: DataFrame, folder: str) -> None:
     """Add rows to a landing folder as CSV files that ``csv_stream`` reads back unchanged."""
-    rows.write.mode("append").options(**CSV_OPTIONS, quoteAll="true").csv(folder)
+    rows.write.mode("append").options(**CSV_OPTIONS).csv(folder)
 
 
 def replay(spark: SparkSession, location: str, schema: str, batches: int = 3) -> DataFrame:
