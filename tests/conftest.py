@@ -6,9 +6,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import settings
 from tierforge import Layer, build_session
 from tierforge.operators.skew import MIN_SLICE_ROWS
+from tierforge.session import overridden
 from tierforge.sources.frames import small_frame
 
 
@@ -50,5 +50,5 @@ def layer(new_layer: Callable[[str], Layer]) -> Layer:
 @pytest.fixture
 def small_slices(spark: SparkSession) -> Iterator[None]:
     """Treat keys with a few dozen rows as hot, so that small inputs take the paths meant for huge ones."""
-    with settings(spark, {MIN_SLICE_ROWS: "1"}):
+    with overridden(spark, {MIN_SLICE_ROWS: "1"}):
         yield

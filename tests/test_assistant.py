@@ -33,7 +33,10 @@ def test_only_whole_json_objects_of_the_right_shape_are_read(frame):
         (200, '{"message": {"content": [1, null, {"suggestions": "x"}]}}', "ok"),
         (400, good, "error"),
         (500, "{}", "error"),
-        *[(200, body, "malformed") for body in (good[:-1], good + "x", good + good, good + "]", f"{good},{good}", f"[{good}]")],
+        *[
+            (200, body, "malformed")
+            for body in (good[:-1], good + "x", good + good, good + "]", f"{good},{good}", f"[{good}]")
+        ],
         *[(200, body, "malformed") for body in ('{"message": "accepted"}', '{"message": {"content": "[]"}}')],
         *[(500, body, "malformed") for body in (None, "", "null", "7", '"{}"', "[]", "{'a': 1}", "<html></html>")],
     ]
@@ -55,7 +58,9 @@ def test_the_latest_response_answers_each_open_question_once(layer, frame):
     ]
     for _ in range(2):
         append_replies(history, frame(RESPONSES, responses), layer.table("unreadable"))
-    added = history.read().where("origin IS NOT NULL").selectExpr("conv_id", "turn", "origin", "content.text", "content.statement")
+    added = history.read().where("origin IS NOT NULL").selectExpr(
+        "conv_id", "turn", "origin", "content.text", "content.statement"
+    )
     complaint = "response code: 429; request-id: ; error code: ; message: Slow down."
     assert_rows(added, [(1, 1, "reply", ["yes", None], [None, "SELECT 1"]), (2, 1, "error", [complaint], [None])])
     assert_rows(layer.read("unreadable").select("response_id", "body"), [(31, "<html>")])
@@ -68,7 +73,9 @@ def test_each_statement_runs_once_and_its_result_is_kept(spark, new_layer, frame
     monkeypatch.setattr(runner, "run", lambda text, into: ran.append(text) or SqlRunner.run(runner, text, into=into))
     statements = ["SELECT * FROM t", "SELECT a FROM t", "SELECT c FROM t", "DELETE FROM t"]
     body = success(item("text", "see"), *(item("sql", text) for text in statements), item("sql"))
-    responses, cache = frame(RESPONSES, [(i, i, 0, 200, body, at(0)) for i in (1, 2, 2)]), ResultCache(new_layer("cache"), runner)
+    responses, cache = frame(RESPONSES, [(i, i, 0, 200, body, at(0)) for i in (1, 2, 2)]), ResultCache(
+        new_layer("cache"), runner
+    )
 
     for _ in range(2):
         answers = answer_responses(responses, cache)
@@ -103,7 +110,9 @@ def test_requests_parse_back_to_their_conversations(spark, data_dir):
         turns = [entry for _, entry in sorted(stored[row.conv_id].items())]
         model = next((entry["semantic_model"] for entry in reversed(turns) if entry["semantic_model"]), None)
         listed = [{name: entry[name] for name in ("role", "content", "request_id")} for entry in turns]
-        assert json.loads(row.request) == without_nulls({"messages": listed, "semantic_model_file": model and f"@{model}"})
+        assert json.loads(row.request) == without_nulls(
+            {"messages": listed, "semantic_model_file": model and f"@{model}"}
+        )
         assert row[1:4] == (len(turns), ",".join(entry["role"] for entry in turns), model and model.split("/")[-1])
 
 
@@ -115,7 +124,10 @@ def test_the_page_size_does_not_show_in_a_request(frame):
 def test_odd_items_are_flattened_by_their_type(frame):
     items = [None, item("chart", "x"), item("text"), item("suggestions", ["a", None, "a"]), item("suggestions", [])]
     flat = conversations.content_items(frame(MESSAGES, [message(1, 0, items), message(1, 1, None), message(1, 2, [])]))
-    assert_rows(flat.select("item_index", "suggestion_index", "item_value"), [(2, 0, None), (3, 0, "a"), (3, 1, None), (3, 2, "a")])
+    assert_rows(
+        flat.select("item_index", "suggestion_index", "item_value"),
+        [(2, 0, None), (3, 0, "a"), (3, 1, None), (3, 2, "a")],
+    )
 
 
 @pytest.mark.parametrize(

@@ -16,7 +16,13 @@ from tierforge.queries.merges import bronze_mirror, bronze_sync
 from tierforge.sources.frames import as_struct
 
 SCHEMA = "id bigint, part int, price decimal(5,2), date_inserted int"
-VERSIONS = [(1, 1, Decimal("1.25"), 1), (1, 1, Decimal("2.50"), 2), (1, 2, None, 1), (None, 1, None, 1), (2, 1, None, None)]
+VERSIONS = [
+    (1, 1, Decimal("1.25"), 1),
+    (1, 1, Decimal("2.50"), 2),
+    (1, 2, None, 1),
+    (None, 1, None, 1),
+    (2, 1, None, None),
+]
 
 CONTROL = [
     (" RAW_Parts ", "ID, PART", "Y"),
@@ -61,7 +67,12 @@ def test_sync_reports_each_table_and_can_be_repeated(layers):
     _, bronze, _ = layers
     first = {o.table_name: (o.status, o.source_rows, o.dropped, o.inserted, o.updated) for o in sync_tables(*layers)}
     assert first["raw_parts"] == ("merged", 5, 2, 2, 0)
-    assert [first[f"raw_{name}"][0] for name in ("off", "unlisted", "keyless", "wrong_key")] == ["skipped", "skipped", "no_key", "error"]
+    assert [first[f"raw_{name}"][0] for name in ("off", "unlisted", "keyless", "wrong_key")] == [
+        "skipped",
+        "skipped",
+        "no_key",
+        "error",
+    ]
     second = {o.table_name: (o.inserted, o.updated, o.kept) for o in sync_tables(*layers)}
     assert second["raw_parts"] == (0, 2, 0)
     assert_rows(bronze.read("bronze_parts"), VERSIONS[1:3])
@@ -106,7 +117,11 @@ def test_a_stopped_backfill_continues_with_the_first_unfinished_month(layer, fra
 
     with stop_before_writing(stopped_at, skip=1):
         replay()
-    expected = [(date(2024, 1, 1), 2, 0, 0, 2, 30), (date(2024, 3, 1), 0, 1, 1, 2, 31), (date(2024, 4, 1), 1, 0, 2, 3, 61)]
+    expected = [
+        (date(2024, 1, 1), 2, 0, 0, 2, 30),
+        (date(2024, 3, 1), 0, 1, 1, 2, 31),
+        (date(2024, 4, 1), 1, 0, 2, 3, 61),
+    ]
     assert_rows(replay(), expected)
 
 
@@ -114,17 +129,32 @@ def test_a_stopped_backfill_continues_with_the_first_unfinished_month(layer, fra
 @pytest.mark.parametrize(
     ("type_name", "valid", "invalid"),
     [
-        ("bigint", {" +7 ": 7, "-9223372036854775808": -(2**63)}, ["9223372036854775808", "2.0", "1e3", "٣", "7\n", "\t7"]),
+        (
+            "bigint",
+            {" +7 ": 7, "-9223372036854775808": -(2**63)},
+            ["9223372036854775808", "2.0", "1e3", "٣", "7\n", "\t7"],
+        ),
         (
             "decimal(18,2)",
-            {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "0." + "1" * 60: Decimal("0.11"), "007": Decimal("7.00")},
+            {
+                "1.005": Decimal("1.01"),
+                "-1.005": Decimal("-1.01"),
+                "0." + "1" * 60: Decimal("0.11"),
+                "007": Decimal("7.00"),
+            },
             ["1,5", ".5", "5.", "1e2", "NaN", "9999999999999999.995"],
         ),
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024-02-09 junk", "09.02.2024"]),
         (
             "timestamp_ntz",
             {"2024-03-31 02:30:00": datetime(2024, 3, 31, 2, 30)},
-            ["2024-03-31", "2024-03-31T02:30:00", "2024-03-31 24:00:00", "2024-03-31 23:59:60", "2024-03-31 02:30:00.5"],
+            [
+                "2024-03-31",
+                "2024-03-31T02:30:00",
+                "2024-03-31 24:00:00",
+                "2024-03-31 23:59:60",
+                "2024-03-31 02:30:00.5",
+            ],
         ),
     ],
 )

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, duck, settings
+from tests.support import assert_rows, duck
 from tierforge.operators import charts
 from tierforge.operators.profiling import frequent_values
 from tierforge.queries.charts import chart_box_approx, chart_scatter_sample
 from tierforge.queries.quality import key_profile_approx
+from tierforge.session import overridden
 
 SCHEMA = "kind string, x double, y double"
 UNDRAWABLE = [("a", None, 1.0), ("a", math.nan, 1.0), ("a", math.inf, 1.0), (None, -math.inf, None)]
@@ -42,7 +43,7 @@ def test_tied_bars_are_ordered_by_category_with_null_last(frame):
 
 def test_an_hour_that_the_session_s_zone_skips_is_still_an_hour(spark, frame):
     rows = frame("ts timestamp_ntz, y double", [(datetime(2024, 3, 31, 2, 30), 1.0)])
-    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         assert charts.line(rows, "ts", "y", "hour").first().hour_start == datetime(2024, 3, 31, 2)
 
 
@@ -71,18 +72,21 @@ def test_estimated_quartiles_are_within_a_percent_of_their_rank(spark, data_dir)
     boxes, sql = chart_box_approx(spark, data_dir).collect(), duck(data_dir)
     assert len(boxes) == 5 * len({box.machine_type for box in boxes})
     for box in boxes:
-        group = f"SELECT {box.sensor} FROM raw_readings WHERE machine_type IS NOT DISTINCT FROM ? AND isfinite({box.sensor})"
-        values = np.array(sql.execute(group, [box.machine_type]).fetchall())
+        group = f"raw_readings WHERE machine_type IS NOT DISTINCT FROM ? AND isfinite({box.sensor})"
+        values = np.array(sql.execute(f"SELECT {box.sensor} FROM {group}", [box.machine_type]).fetchall())
         assert (box.value_count, box.minimum, box.maximum) == (len(values), values.min(), values.max())
         for share, estimate in {0.25: box.q1, 0.5: box.median, 0.75: box.q3}.items():
-            assert estimate in values and (values < estimate).mean() - 0.01 <= share <= (values <= estimate).mean() + 0.01
+            assert estimate in values
+            assert (values < estimate).mean() - 0.01 <= share <= (values <= estimate).mean() + 0.01
 
 
 def test_column_profiles_are_exact_in_nulls_and_close_in_distinct_values(spark, data_dir):
     profiles, sql = key_profile_approx(spark, data_dir).collect(), duck(data_dir)
     assert len(profiles) == 12 + 11 + 15
     for table, name, rows, nulls, estimate in profiles:
-        [(total, filled, distinct)] = sql.execute(f"SELECT count(*), count({name}), count(DISTINCT {name}) FROM {table}").fetchall()
+        [(total, filled, distinct)] = sql.execute(
+            f"SELECT count(*), count({name}), count(DISTINCT {name}) FROM {table}"
+        ).fetchall()
         assert (rows, nulls) == (total, total - filled)
         assert estimate == pytest.approx(distinct, rel=0.05, abs=2)
 

@@ -15,7 +15,9 @@ def test_the_layers_can_be_refreshed_and_queried(spark, frame, tmp_path, capsys)
     assert "dim_person" in capsys.readouterr().out
 
     sql, output = ["sql", f"--layer={tmp_path / 'silver'}"], str(tmp_path / "answer")
-    assert main([*sql, "SELECT id FROM dim_person WHERE name = :name", "--bind", "name", "new", "--output", output]) == 0
+    assert main(
+        [*sql, "SELECT id FROM dim_person WHERE name = :name", "--bind", "name", "new", "--output", output]
+    ) == 0
     assert_rows(spark.read.parquet(output), [(1,)])
     assert main([*sql, "DROP TABLE dim_person"]) == 1
 

@@ -56,7 +56,9 @@ def test_ties_are_broken_by_the_remaining_columns(frame):
 
 
 def test_any_column_names_and_types_can_be_merged(spark):
-    rows = spark.sql("SELECT * FROM VALUES (1, map('a', 1), 1), (1, map('a', 2), 1) t(`my.id`, `odd``name`, date_inserted)")
+    rows = spark.sql(
+        "SELECT * FROM VALUES (1, map('a', 1), 1), (1, map('a', 2), 1) t(`my.id`, `odd``name`, date_inserted)"
+    )
     merged = merge(rows, current(rows, ["my.id"]), ["MY.ID"])
     assert sorted(merged.collect(), key=lambda row: row[-1]) == [(1, {"a": 2}, 1, "updated", c) for c in (False, True)]
 
@@ -86,7 +88,9 @@ def test_hot_target_keys_are_spread_over_tasks_with_the_same_result(frame, small
 
 
 def test_reducing_and_merging_shuffles_each_side_once(spark):
-    rows = spark.range(100).select((F.col("id") % 7).alias("id"), F.lit("v").alias("value"), F.col("id").alias("date_inserted"))
+    rows = spark.range(100).select(
+        (F.col("id") % 7).alias("id"), F.lit("v").alias("value"), F.col("id").alias("date_inserted")
+    )
     assert final_plan(merge(rows, current(rows, ["id"]), ["id"])).count("Exchange") == 2
 
 

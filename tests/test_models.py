@@ -33,7 +33,11 @@ def test_intents_are_right_on_held_out_questions(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("labels", "predicted"),
-    [(("data", "suggestion"), ["data", "suggestion"]), (("action", "action"), ["action"] * 2), ((None, "other"), ["data"] * 2)],
+    [
+        (("data", "suggestion"), ["data", "suggestion"]),
+        (("action", "action"), ["action"] * 2),
+        ((None, "other"), ["data"] * 2),
+    ],
 )
 def test_a_stored_intent_model_scores_new_questions(frame, layer, labels, predicted):
     # These questions are made up for the test. The late, contrary label must not be learned.
@@ -57,7 +61,9 @@ def test_a_stored_risk_model_scores_alike_and_ignores_a_spike(frame, layer):
     draw = np.random.default_rng(5)
     heats = draw.normal(size=900).tolist()
     rows = [(at(i % 48), [None, "a"][i % 2], heat, int(heat + draw.normal() > 0)) for i, heat in enumerate(heats)]
-    store, readings = ModelStore(layer, "risk"), frame(READINGS, [*rows, (at(0), "a", 1e9, 0), (at(0), "new", 0.0, None)])
+    store, readings = ModelStore(layer, "risk"), frame(
+        READINGS, [*rows, (at(0), "a", 1e9, 0), (at(0), "new", 0.0, None)]
+    )
     scored = train_defect_risk(readings, ["heat"], midnight(SECOND_DAY), store)
     assert store.quality()["roc_area"] == pytest.approx(roc_area(scored.where("fold = 'test'").collect()), abs=1e-3)
     assert store.quality()["roc_area"] > 0.75
@@ -72,8 +78,11 @@ def test_without_both_labels_the_risk_is_the_base_rate(frame, layer, rows, risk)
 
 def test_regimes_are_tight_and_settled(spark, data_dir):
     regimes = {row[:2]: row[2:] for row in machine_regimes(spark, data_dir).collect()}
-    running = f"FROM {CURRENT_READINGS} WHERE status = 'Operational' AND isfinite(temperature + vibration + power_usage + pressure)"
-    readings = duck(data_dir).execute(f"SELECT machine_id, ts, temperature, vibration, power_usage, pressure {running}").fetchall()
+    all_finite = "isfinite(temperature + vibration + power_usage + pressure)"
+    running = f"FROM {CURRENT_READINGS} WHERE status = 'Operational' AND {all_finite}"
+    readings = duck(data_dir).execute(
+        f"SELECT machine_id, ts, temperature, vibration, power_usage, pressure {running}"
+    ).fetchall()
     assert len(readings) == len(regimes)
     values = np.array([row[2:] for row in readings])
     values = (values - values.mean(axis=0)) / values.std(axis=0)
@@ -85,15 +94,26 @@ def test_regimes_are_tight_and_settled(spark, data_dir):
 
 
 def test_clusters_do_not_depend_on_partitioning(spark):
-    rows = spark.range(6_000).select("id", F.sin("id").alias("x"), F.cos(F.col("id") * 7).alias("y"), F.lit(0.1).alias("z"))
+    rows = spark.range(6_000).select(
+        "id", F.sin("id").alias("x"), F.cos(F.col("id") * 7).alias("y"), F.lit(0.1).alias("z")
+    )
     assert_rows(cluster(rows, ["id"], ["x", "y", "z"], 4), cluster(rows.repartition(3), ["id"], ["x", "y", "z"], 4))
     assert_rows(cluster(rows.limit(2), ["id"], ["z"], 4), [(0, 0, 0.0), (1, 0, 0.0)])
 
 
 def test_weather_effects_equal_least_squares_and_are_null_if_not_unique(frame):
     draw = np.random.default_rng(6)
-    days = {"free": draw.integers(0, 30, (6, 2)), "dry": [(t, 0) for t in range(6)], "tied": [(t, 3 * t) for t in range(6)], "few": [(1, 2)]}
-    weather = [(state, date(2024, 1, day + 1), Decimal(int(t)), Decimal(int(p))) for state in days for day, (t, p) in enumerate(days[state])]
+    days = {
+        "free": draw.integers(0, 30, (6, 2)),
+        "dry": [(t, 0) for t in range(6)],
+        "tied": [(t, 3 * t) for t in range(6)],
+        "few": [(1, 2)],
+    }
+    weather = [
+        (state, date(2024, 1, day + 1), Decimal(int(t)), Decimal(int(p)))
+        for state in days
+        for day, (t, p) in enumerate(days[state])
+    ]
     sales = [(*row, int(draw.integers(1, 9))) for i, row in enumerate(weather) for _ in range(2 + i % 3)]
     design = np.array([(1, *row[2:]) for row in sales if row[0] == "free"], dtype=float)
     fits = fit_weather_effects(

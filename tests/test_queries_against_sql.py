@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 from tierforge.queries import all_queries, sql_of
+from tierforge.session import overridden
 
 QUERIES = all_queries()
 
@@ -13,13 +14,17 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
 
 
-@pytest.mark.parametrize("name", ["change_feed", "chart_box", "customer_history", "downtime_episodes", "history_window"])
+@pytest.mark.parametrize(
+    "name", ["change_feed", "chart_box", "customer_history", "downtime_episodes", "history_window"]
+)
 def test_cutting_hot_keys_into_slices_changes_nothing(spark, data_dir, small_slices, name):
-    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "100"}):
         assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
 
 
-@pytest.mark.parametrize("name", ["bronze_as_of", "chart_line", "conform_types", "late_arrival_report", "response_parse"])
+@pytest.mark.parametrize(
+    "name", ["bronze_as_of", "chart_line", "conform_types", "late_arrival_report", "stream_reply_match"]
+)
 def test_time_zone_and_ansi_mode_change_nothing(spark, data_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Australia/Lord_Howe", "spark.sql.ansi.enabled": "false"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "Australia/Lord_Howe", "spark.sql.ansi.enabled": "false"}):
         assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)

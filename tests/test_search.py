@@ -8,7 +8,12 @@ import regex
 
 from tests.support import assert_rows, at, duck
 from tierforge.assistant.conversations import open_questions
-from tierforge.queries.search import CHUNK_DOCUMENTS_SQL, SEARCH_VECTOR_TOPK_SQL, question_context_retrieval, search_vector_approx
+from tierforge.queries.search import (
+    CHUNK_DOCUMENTS_SQL,
+    SEARCH_VECTOR_TOPK_SQL,
+    question_context_retrieval,
+    search_vector_approx,
+)
 from tierforge.search.bm25 import search_chunks
 from tierforge.search.chunks import chunk
 from tierforge.search.term_index import refresh_term_index, term_statistics
@@ -38,7 +43,9 @@ class BruteForceBm25:
         return scores
 
 
-@pytest.mark.parametrize(("words", "sizes"), [(0, []), (1, [1]), (100, [100]), (101, [100, 21]), (180, [100, 100]), (181, [100, 100, 21])])
+@pytest.mark.parametrize(
+    ("words", "sizes"), [(0, []), (1, [1]), (100, [100]), (101, [100, 21]), (180, [100, 100]), (181, [100, 100, 21])]
+)
 def test_a_chunk_exists_only_if_it_adds_a_word(frame, words, sizes):
     body = " \t" + "\r\n".join(f"w {i}" for i in range(words))
     chunks = chunk(frame(DOCUMENTS, [(1, "a", None, body, None), (2, "b", None, None, None)])).collect()
@@ -56,14 +63,18 @@ def test_pruned_search_finds_exactly_what_scoring_everything_finds(frame, seed_d
     texts = {(doc, 0): text(draw.randrange(15)) for doc in range(120)}
     texts |= {(doc, 1): texts[7, 0] for doc in range(60)}
     categories = {key: draw.choice(["a", "a", "b", None]) for key in texts}
-    queries = [(i, text(draw.randrange(8)), draw.choice([None, None, "b", "z"])) for i in range(60)] + [(60, None, None)]
+    queries = [
+        (i, text(draw.randrange(8)), draw.choice([None, None, "b", "z"])) for i in range(60)
+    ] + [(60, None, None)]
 
     brute, expected = BruteForceBm25(texts), []
     for key, query, scope in queries:
         scores = {place: score for place, score in brute.scores(query).items() if scope in (None, categories[place])}
         best = sorted(scores, key=lambda place: (-round(scores[place], 6), place))[:3]
         expected += [(key, rank, *place, scores[place]) for rank, place in enumerate(best, start=1)]
-    chunks = frame("doc_id bigint, chunk_index int, category string, chunk string", [(*k, categories[k], texts[k]) for k in texts])
+    chunks = frame(
+        "doc_id bigint, chunk_index int, category string, chunk string", [(*k, categories[k], texts[k]) for k in texts]
+    )
     queries = frame("id int, query_text string, category string", queries)
     assert_rows(search_chunks(chunks, queries, "id", seed_depth=seed_depth, tile_side=tile_side), expected)
 
@@ -83,8 +94,17 @@ def test_every_context_has_true_scores_within_the_tolerance_of_the_best(spark, d
 
 def test_refreshing_the_index_in_any_order_equals_indexing_at_once(frame, layer):
     waves = [
-        [(1, "a", None, "old OLD shared", at(1)), (2, "b", None, "gone", at(1)), (5, "c", None, "Shared, new new", at(9))],
-        [(3, "a", None, "loser", at(2)), (4, "a", None, "shared Ünï", at(2)), (6, "b", None, None, at(2)), (7, "c", None, "late", at(3))],
+        [
+            (1, "a", None, "old OLD shared", at(1)),
+            (2, "b", None, "gone", at(1)),
+            (5, "c", None, "Shared, new new", at(9)),
+        ],
+        [
+            (3, "a", None, "loser", at(2)),
+            (4, "a", None, "shared Ünï", at(2)),
+            (6, "b", None, None, at(2)),
+            (7, "c", None, "late", at(3)),
+        ],
     ]
     for wave in (0, 1, 1, 0):
         refresh_term_index(layer.table("index"), frame(DOCUMENTS, waves[wave]))
@@ -98,10 +118,18 @@ def embedded(frame):
     vectors = draw.normal(size=(150, 4)).astype("float32")
     vectors[100:] = vectors[0] * 2
     targets = np.vstack([draw.normal(size=(20, 4)).astype("float32"), vectors[0]])
-    categories, scopes = [["a", "b", None][i % 3] for i in range(149)] + ["rare"], [None, "b", None, "rare", "none"] * 4 + [None]
+    categories, scopes = [["a", "b", None][i % 3] for i in range(149)] + ["rare"], [
+        None,
+        "b",
+        None,
+        "rare",
+        "none",
+    ] * 4 + [None]
     unusable = [None, [0.0] * 4, [1.0] * 3, [1.0, None, 1.0, 1.0], [1.0, math.nan, 1.0, 1.0], [math.inf] * 4]
 
-    units, expected = [side / np.linalg.norm(side, axis=1, keepdims=True) for side in (targets.astype(float), vectors.astype(float))], []
+    units, expected = [
+        side / np.linalg.norm(side, axis=1, keepdims=True) for side in (targets.astype(float), vectors.astype(float))
+    ], []
     for search, similarities in enumerate((units[0] @ units[1].T).tolist()):
         allowed = [doc for doc, category in enumerate(categories) if scopes[search] in (None, category)]
         best = sorted(allowed, key=lambda doc: (-round(similarities[doc], 6), doc))[:3]
@@ -118,7 +146,9 @@ def embedded(frame):
 @pytest.mark.parametrize("tile_side", [8, 1_000])
 def test_exact_vector_search_with_and_without_a_broadcast(embedded, tile_side):
     documents, searches, expected = embedded
-    assert_rows(nearest_documents(documents, searches, dimensions=4, tile_side=tile_side).drop("relative_path"), expected)
+    assert_rows(
+        nearest_documents(documents, searches, dimensions=4, tile_side=tile_side).drop("relative_path"), expected
+    )
 
 
 def test_the_vector_index_is_exact_at_full_reach(embedded, layer):
@@ -128,7 +158,9 @@ def test_the_vector_index_is_exact_at_full_reach(embedded, layer):
 
 
 def test_the_vector_index_finds_nine_in_ten_true_hits(spark, data_dir):
-    exact = duck(data_dir).execute(f"SELECT search_id, count(*), min(similarity) FROM ({SEARCH_VECTOR_TOPK_SQL}) GROUP BY 1").fetchall()
+    exact = duck(data_dir).execute(
+        f"SELECT search_id, count(*), min(similarity) FROM ({SEARCH_VECTOR_TOPK_SQL}) GROUP BY 1"
+    ).fetchall()
     hits, bars = search_vector_approx(spark, data_dir).collect(), {search: bar for search, _, bar in exact}
     assert Counter(row.search_id for row in hits) == {search: count for search, count, _ in exact}
     assert np.mean([row.similarity >= bars[row.search_id] - 1e-6 for row in hits]) >= 0.9

@@ -75,7 +75,11 @@ def test_loading_again_changes_nothing_and_a_change_clears_the_insert_flag(build
 def test_a_failing_dimension_keeps_its_rows_and_shows_in_the_fact_s_keys(build, silver, frame):
     silver.table("dim_buyer").replace(frame("buyer_id string", [("old",)]))
     outcomes = {outcome.table_name: outcome for outcome in build().load()}
-    assert [outcomes[name].status for name in ("dim_buyer", "dim_name", "fct_sale")] == ["error", "loaded", "broken_keys"]
+    assert [outcomes[name].status for name in ("dim_buyer", "dim_name", "fct_sale")] == [
+        "error",
+        "loaded",
+        "broken_keys",
+    ]
     assert outcomes["fct_sale"].message == "2 rows have no buyer_id in dim_buyer"
     assert_rows(silver.read("dim_buyer"), [("old",)])
 
@@ -142,7 +146,9 @@ def test_unresolved_facts_are_kept_and_resolve_on_a_later_run(silver, frame):
     for members, status in [(sales.limit(0), "unresolved"), (sales, "resolved")]:
         load_dimension(silver, BUYERS, members)
         load_fact(silver, STAR, sales)
-        assert_rows(silver.read("fct_sale").select("sale_id", "buyer_status"), [(1, status), (2, status), (3, "missing")])
+        assert_rows(
+            silver.read("fct_sale").select("sale_id", "buyer_status"), [(1, status), (2, status), (3, "missing")]
+        )
 
 
 def test_the_load_query_measures_what_sql_measures(spark, data_dir):
@@ -154,7 +160,9 @@ def test_the_load_query_measures_what_sql_measures(spark, data_dir):
         ("dim_area", "region"): "(SELECT DISTINCT state, region FROM raw_weather)",
     }
     for (target, name), rows in sources.items():
-        measured = duck(data_dir).execute(f"SELECT 'loaded', count(*), count({name}), count(DISTINCT {name}) FROM {rows}")
+        measured = duck(data_dir).execute(
+            f"SELECT 'loaded', count(*), count({name}), count(DISTINCT {name}) FROM {rows}"
+        )
         assert [profile[target, name]] == measured.fetchall()
     assert profile["dim_customer", "email"] == ("missing", None, None, None)
 

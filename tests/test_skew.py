@@ -6,11 +6,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, final_plan, settings
+from tests.support import assert_rows, final_plan
 from tierforge import Keys
 from tierforge.operators.components import group_by_shared_values
 from tierforge.operators.ordering import SlicedOrder, number_rows, top_per_group
 from tierforge.operators.skew import lookup
+from tierforge.session import overridden
 
 LARGE_TABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -51,7 +52,9 @@ def test_sliced_windows_equal_plain_sequences(frame, small_slices, sequences, ke
 
 def test_no_slice_holds_much_of_a_hot_key(spark, small_slices):
     rows = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"), "id")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+    with overridden(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    ):
         annotated = SlicedOrder(rows, ["key"], "id").annotate(rows, running_sum={"n": F.lit(1)})
         tasks = annotated.groupBy(F.spark_partition_id()).agg(F.count("n").alias("rows"), F.max("n").alias("n"))
         fullest, last = tasks.agg(F.max("rows"), F.max("n")).first()
@@ -63,7 +66,7 @@ def test_a_lookup_into_an_aggregate_or_an_upserted_table_splits_the_hot_key(spar
     totals = rows.groupBy("key").count()
     for _ in range(2):
         layer.table("totals").upsert(totals, Keys(("key",)))
-    with settings(spark, LARGE_TABLE_SETTINGS):
+    with overridden(spark, LARGE_TABLE_SETTINGS):
         assert "skew=true" not in final_plan(rows.join(totals, "key", "left"))
         assert "skew=true" in final_plan(lookup(rows, totals, ["key"]))
         assert "skew=true" in final_plan(lookup(rows, layer.read("totals"), ["key"]))
@@ -81,7 +84,7 @@ def test_the_top_rows_are_cut_before_the_shuffle(spark):
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(spark.range(0, 3_000, 3), [F.desc("id")], "number", start=11)
     assert_rows(numbered, [(2_997 - 3 * i, 11 + i) for i in range(1_000)])
     assert number_rows(spark.range(0), ["id"], "number").isEmpty()

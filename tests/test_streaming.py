@@ -12,7 +12,13 @@ from tierforge.sources.streams import csv_stream, drop_csv, parquet_stream, repl
 from tierforge.streaming.chat import memories, remember_conversations, timely_replies
 from tierforge.streaming.propagate import propagate
 from tierforge.streaming.runner import append_stream, start_batches
-from tierforge.streaming.totals import DAILY_REVENUE, HOURLY_READINGS, daily_revenue, track_daily_revenue, track_hourly_readings
+from tierforge.streaming.totals import (
+    DAILY_REVENUE,
+    HOURLY_READINGS,
+    daily_revenue,
+    track_daily_revenue,
+    track_hourly_readings,
+)
 from tierforge.streaming.upsert import batch_log, keep_current
 
 
@@ -48,7 +54,8 @@ def test_bronze_ends_with_the_newest_rows_and_logs_each_batch_once(feed, layer):
 @pytest.mark.parametrize("stopped_at", ["dim_buyer", "fct_sale"])
 def test_a_star_survives_a_stop_between_its_tables(feed, new_layer, stopped_at):
     star = Star("raw_sales", StarTable("fct_sale", "id", ("buyer",)), (StarTable("dim_buyer", "buyer", ("name",)),))
-    raw, bronze, silver = feed("id int, buyer string, name string, date_inserted int"), new_layer("bronze"), new_layer("silver")
+    raw = feed("id int, buyer string, name string, date_inserted int")
+    bronze, silver = new_layer("bronze"), new_layer("silver")
     raw.deliver((1, "a", "Ann", 5), (2, "b", "Bob", 1))
     raw.deliver((1, "b", "Bobby", 3), (3, "a", "Annie", 2), (None, "a", "Dropped", 9))
     with stop_before_writing(stopped_at, skip=1):
@@ -71,7 +78,9 @@ def test_a_correction_moves_its_revenue_exactly_once(feed, layer):
 
 def test_a_reading_counts_once_however_often_it_arrives(feed, layer):
     raw = feed("machine_id bigint, ts timestamp_ntz, status string, temperature double, vibration double")
-    raw.deliver((1, at(0.1), "Operational", 5.0, None), (1, at(0.2), "Offline", float("nan"), None), (1, None, None, 9.0, 9.0))
+    raw.deliver(
+        (1, at(0.1), "Operational", 5.0, None), (1, at(0.2), "Offline", float("nan"), None), (1, None, None, 9.0, 9.0)
+    )
     raw.deliver((1, at(0.1), "Maintenance", 4.0, None), (1, at(0.2), None, 6.0, None))
     with stop_before_writing(HOURLY_READINGS, skip=1):
         track_hourly_readings(raw.stream, layer).awaitTermination()
@@ -86,7 +95,9 @@ def test_replies_match_in_either_order_across_a_restart(feed, layer, lateness):
         return response_id, conv_id, 0, status, None, at(0) + timedelta(**delay)
 
     def run() -> None:
-        append_stream(timely_replies(messages.stream, responses.stream, lateness=lateness), layer, "matches").awaitTermination()
+        append_stream(
+            timely_replies(messages.stream, responses.stream, lateness=lateness), layer, "matches"
+        ).awaitTermination()
 
     messages, responses = feed(MESSAGES, "messages"), feed(RESPONSES, "responses")
     messages.deliver(message(1, 0, "first"), message(3, 0, "not a question", role="analyst"))

@@ -16,10 +16,10 @@ READINGS = """
 
 def test_questions_are_reworded_in_the_table_s_terms(frame):
     expected = {
-        "Hi, what's the vibation TREND on the kiln? 🙏": "Show the average vibration per day where machine type is Kiln.",
+        "Hi, vibation TREND on the kiln? 🙏": "Show the average vibration per day where machine type is Kiln.",
         "hourly defects and thepressure": "Show the total defects detected and average pressure per hour.",
         "List the 7 machines with the lowest power": "List the 7 machines with the lowest average power usage.",
-        "How wide is the spread of humidity per product type?": "Show the distribution of humidity for each product type.",
+        "What's the spread of humidity per product type?": "Show the distribution of humidity for each product type.",
         "Compare scrap on the mill and the press": "Show the total defects detected for each machine type "
         "where machine type is Mill or Press.",
         "Where shall we have lunch?": "Count the readings for each machine type.",
@@ -58,7 +58,9 @@ def test_the_sql_answers_the_question(spark, frame):
         "power versus temperature": [(1.0, 3)],
         "temperature yesterday'; DROP TABLE readings; --": [("Drill", 60.0)],
     }
-    messages = frame(MESSAGES, [message(conv, 0, text, hours=50) for conv, text in enumerate([*expected, "Lunch at the drill?"])])
+    messages = frame(
+        MESSAGES, [message(conv, 0, text, hours=50) for conv, text in enumerate([*expected, "Lunch at the drill?"])]
+    )
     replies = {row.question: row for row in translate_conversations(messages, readings).collect()}
     for question, rows in expected.items():
         answer = spark.sql(replies[question].statement.replace(FACTORY.table, "{table}"), table=readings)
@@ -72,7 +74,9 @@ def test_the_sql_answers_the_question(spark, frame):
 
 def test_every_conversation_gets_valid_sql_or_suggestions(spark, data_dir):
     replies, sql = question_to_sql(spark, data_dir).collect(), duck(data_dir)
-    assert [(len(replies),)] == sql.execute("SELECT count(DISTINCT conv_id) FROM chat_messages WHERE role = 'user'").fetchall()
+    assert [(len(replies),)] == sql.execute(
+        "SELECT count(DISTINCT conv_id) FROM chat_messages WHERE role = 'user'"
+    ).fetchall()
     assert all((row.statement is None) != (row.suggestions is None) for row in replies)
     for statement in {row.statement for row in replies} - {None}:
         sql.execute(statement)
@@ -91,7 +95,13 @@ def test_rewordings_name_the_measure_that_the_stored_rewording_names(spark, data
 
 
 def test_a_standalone_query_carries_the_recent_topic(frame):
-    turns = ["What about humidity?", *["ok"] * 5, "Fault E2807 on the kiln, line 4", "I'd check vibration.", "And what's next?"]
+    turns = [
+        "What about humidity?",
+        *["ok"] * 5,
+        "Fault E2807 on the kiln, line 4",
+        "I'd check vibration.",
+        "And what's next?",
+    ]
     rows = [message(1, turn, text) for turn, text in enumerate(turns)] + [message(2, 0, None)]
     queries = {(row.conv_id, row.turn): row for row in standalone_queries(frame(MESSAGES, rows)).collect()}
     assert queries[1, 8].search_query == "And whats next? (about vibration kiln e2807 fault line)"

@@ -47,7 +47,9 @@ def split_questions(messages: DataFrame) -> DataFrame:
     texts = messages.where(F.col("role") == USER).select(*MESSAGE_KEY, opening_text().alias("text")).distinct()
     asked, inferred = before_marker(F.col("text")), after_marker(F.col("text"))
     search_text = F.trim(without(F.coalesce(inferred, asked), "'"))
-    return texts.select(*MESSAGE_KEY, asked.alias("asked"), inferred.alias("inferred"), search_text.alias("search_text"))
+    return texts.select(
+        *MESSAGE_KEY, asked.alias("asked"), inferred.alias("inferred"), search_text.alias("search_text")
+    )
 
 
 def questions_with_history(messages: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
@@ -57,7 +59,12 @@ def questions_with_history(messages: DataFrame, length: int = HISTORY_LENGTH) ->
     return (
         order.preceding(texts, "lines", transcript_line("question"), length)
         .where(F.col("role") == USER)
-        .select(*MESSAGE_KEY, "question", F.size("lines").alias("history_count"), F.array_join("lines", "\n").alias("history"))
+        .select(
+            *MESSAGE_KEY,
+            "question",
+            F.size("lines").alias("history_count"),
+            F.array_join("lines", "\n").alias("history"),
+        )
     )
 
 
@@ -66,7 +73,9 @@ def open_questions(messages: DataFrame, length: int = HISTORY_LENGTH) -> DataFra
     texts = messages.select(*MESSAGE_KEY, "role", message_text().alias("text")).distinct()
     recent = top_per_group(texts, ["conv_id"], [F.desc("turn")], length + 1)
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("turn", "text")))["text"], " ")
-    endings = recent.groupBy("conv_id").agg(F.max_by("role", "turn").alias("role"), without(joined, "'").alias("query_text"))
+    endings = recent.groupBy("conv_id").agg(
+        F.max_by("role", "turn").alias("role"), without(joined, "'").alias("query_text")
+    )
     return endings.where(F.col("role") == USER).drop("role")
 
 

@@ -130,7 +130,11 @@ def _observations(kind: str, figures: Row, x_label: str, label: str) -> list[str
     if not figures.drawn:
         return [f"{label} is missing throughout.", gaps, "There is nothing to draw."]
     if figures.drawn == 1:
-        return [f"{label}: {_shown(figures.mean)}.", "The result is a single figure, with nothing to compare it to.", gaps]
+        return [
+            f"{label}: {_shown(figures.mean)}.",
+            "The result is a single figure, with nothing to compare it to.",
+            gaps,
+        ]
 
     def extreme(word: str, point: Row) -> str:
         where = "" if kind == HISTOGRAM else f" ({x_label}: {point.place})"
@@ -139,7 +143,12 @@ def _observations(kind: str, figures: Row, x_label: str, label: str) -> list[str
     counted = f"{figures.drawn:,} {'categories' if kind == BAR else 'points'}"
     omitted = f", leaving out {figures.left_out:,} without a usable value" if figures.left_out else ""
     average = f"The average over {counted} is {_shown(figures.mean)}{omitted}."
-    return [extreme("highest", figures.highest), extreme("lowest", figures.lowest), average, _pattern(kind, figures, x_label)]
+    return [
+        extreme("highest", figures.highest),
+        extreme("lowest", figures.lowest),
+        average,
+        _pattern(kind, figures, x_label),
+    ]
 
 
 def _pattern(kind: str, figures: Row, x_label: str) -> str:

@@ -74,7 +74,10 @@ def _mentioned_measures(model: SemanticModel) -> Column:
     """The measures that a question names, in order. Synonyms only count if it names none outright."""
 
     def in_order(patterns: dict[str, str]) -> Column:
-        places = (F.struct(F.regexp_instr("_wording", F.lit(p)).alias("place"), F.lit(w).alias("word")) for w, p in patterns.items())
+        places = (
+            F.struct(F.regexp_instr("_wording", F.lit(p)).alias("place"), F.lit(w).alias("word"))
+            for w, p in patterns.items()
+        )
         return F.filter(F.sort_array(F.array(*places)), lambda mention: mention["place"] > 0)["word"]
 
     outright = in_order({measure.word: _with_typos(measure.word) for measure in model.measures})
@@ -96,8 +99,12 @@ def _mentioned_values(worded: DataFrame, values: DataFrame) -> DataFrame:
 
     known = values.withColumns({"term": F.get(terms("value"), 0), "phrase": padded(terms("value"))})
     words = worded.select(*MESSAGE_KEY, padded("_terms").alias("text"), F.explode("_terms").alias("term"))
-    mentions = lookup(keep_keys_of(known, words, ["term"]), known, ["term"], "inner").where(F.contains("text", "phrase"))
-    return mentions.groupBy(MESSAGE_KEY).agg(F.sort_array(F.collect_set(F.struct("dimension", "value"))).alias("filters"))
+    mentions = lookup(keep_keys_of(known, words, ["term"]), known, ["term"], "inner").where(
+        F.contains("text", "phrase")
+    )
+    return mentions.groupBy(MESSAGE_KEY).agg(
+        F.sort_array(F.collect_set(F.struct("dimension", "value"))).alias("filters")
+    )
 
 
 def _inherit(questions: DataFrame) -> DataFrame:

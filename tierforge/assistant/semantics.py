@@ -80,7 +80,9 @@ FACTORY = SemanticModel(
         Measure("downtime", "downtime_minutes", "SUM", "minutes", ("stop", "stops", "stoppages")),
     ),
     dimensions=(
-        Dimension("machine_type", "machine type", "machine types?", ("Coater", "Cutter", "Grinder", "Kiln", "Mill", "Press")),
+        Dimension(
+            "machine_type", "machine type", "machine types?", ("Coater", "Cutter", "Grinder", "Kiln", "Mill", "Press")
+        ),
         Dimension(
             "product_type",
             "product type",

@@ -40,7 +40,9 @@ def standalone_queries(messages: DataFrame, model: SemanticModel = FACTORY, coun
     is_question = F.col("role") == USER
     text = without(F.when(is_question, own_question()).otherwise(message_text()), "'")
     texts = spread(messages.select(*MESSAGE_KEY, "role", text.alias("question")).distinct())
-    telling = F.filter(F.array_except(terms("question"), F.split(F.lit(FILLER), r"\s+")), lambda term: term.rlike(WORD_OR_CODE))
+    telling = F.filter(
+        F.array_except(terms("question"), F.split(F.lit(FILLER), r"\s+")), lambda term: term.rlike(WORD_OR_CODE)
+    )
     on_topic = F.array_intersect(terms("question"), F.lit(topics))
     texts = stage(texts.withColumn("terms", F.when(is_question, telling).otherwise(on_topic)))
     usage = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("used_by"))

@@ -93,7 +93,9 @@ def _sentence(model: SemanticModel) -> Column:
         return model.of_measure(word, "label")
 
     def figure(word: Column) -> Column:
-        return F.concat(F.when(model.of_measure(word, "aggregate") == "SUM", "total ").otherwise("average "), label(word))
+        return F.concat(
+            F.when(model.of_measure(word, "aggregate") == "SUM", "total ").otherwise("average "), label(word)
+        )
 
     grouping = model.dimension_label(F.col("group_by"))
     return _by_shape(
@@ -171,7 +173,9 @@ def _in_period(model: SemanticModel) -> Column:
 
     pattern = f"CAST({model.time} AS DATE) BETWEEN DATE '%s' AND DATE '%s'"
     periods = PERIOD_DAYS.items()
-    return F.coalesce(*(F.when(F.col("period") == name, F.format_string(pattern, *map(days_back, days))) for name, days in periods))
+    return F.coalesce(
+        *(F.when(F.col("period") == name, F.format_string(pattern, *map(days_back, days))) for name, days in periods)
+    )
 
 
 def _suggestions(model: SemanticModel) -> Column:

@@ -55,7 +55,9 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
 def _silver(spark: SparkSession, options: argparse.Namespace) -> int:
     """Create, split or load the silver tables of some bronze sources."""
     bronze, silver = Layer(spark, options.bronze), Layer(spark, options.silver)
-    build = SilverBuild(_metadata(spark, options.mapping), options.source or bronze.names(), bronze, silver, options.schema)
+    build = SilverBuild(
+        _metadata(spark, options.mapping), options.source or bronze.names(), bronze, silver, options.schema
+    )
     jobs = {"create": build.create_tables, "split": lambda: build.split(options.transform), "load": build.load}
     return _show_outcomes(report(spark, jobs[options.step]()))
 

@@ -69,7 +69,8 @@ def score_defect_risk(readings: DataFrame, store: ModelStore) -> DataFrame:
 def roc_area(scored: DataFrame) -> DataFrame:
     """One row: the chance that a reading with a defect has a higher risk than one without, ties counting half."""
     steps = scored.groupBy(F.round(F.col("risk") * RISK_STEPS).alias("step")).agg(
-        F.count_if("has_defect").cast("double").alias("bad"), F.count_if(~F.col("has_defect")).cast("double").alias("good")
+        F.count_if("has_defect").cast("double").alias("bad"),
+        F.count_if(~F.col("has_defect")).cast("double").alias("good"),
     )
     # The window sees one row per step, not per reading.
     outranked = F.sum("good").over(Window.orderBy("step")) - F.col("good") / 2

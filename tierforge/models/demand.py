@@ -21,7 +21,9 @@ def fit_weather_effects(transactions: DataFrame, weather: DataFrame, min_example
     """
     purchases = transactions.where(F.col("quantity") > 0).groupBy(_DAY)
     purchases = purchases.agg(F.count("*").alias("n"), F.sum(F.col("quantity").cast("double")).alias("bought"))
-    days = purchases.join(weather.groupBy(_DAY).agg(_mean("temperature").alias("t"), _mean("precipitation").alias("p")), _DAY)
+    days = purchases.join(
+        weather.groupBy(_DAY).agg(_mean("temperature").alias("t"), _mean("precipitation").alias("p")), _DAY
+    )
 
     n, state = F.col("n"), Window.partitionBy("state")
     totals = {"t": n * F.col("t"), "p": n * F.col("p"), "q": F.col("bought")}

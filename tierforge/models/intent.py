@@ -23,7 +23,9 @@ def train_intents(messages: DataFrame, test_from: Column, store: ModelStore) ->
     The model and its accuracy on the later labelled questions are stored.
     """
     labelled = F.col("intent_label").isin(list(INTENTS))
-    questions = stage(user_questions(messages, "intent_label", fold(labelled, F.col("sent_at") < test_from).alias("fold")))
+    questions = stage(
+        user_questions(messages, "intent_label", fold(labelled, F.col("sent_at") < test_from).alias("fold"))
+    )
     train = questions.where(F.col("fold") == TRAIN)
     labels = sorted(label for (label,) in train.select("intent_label").distinct().collect())
     model = path = None
@@ -36,7 +38,9 @@ def train_intents(messages: DataFrame, test_from: Column, store: ModelStore) ->
 
     predictions = _predict(questions, model, labels)
     right = (F.col("predicted_intent") == F.col("intent_label")).cast("double")
-    store.report(predictions.where(F.col("fold") == TEST).agg(F.count("*").alias("test_rows"), F.avg(right).alias("accuracy")))
+    store.report(
+        predictions.where(F.col("fold") == TEST).agg(F.count("*").alias("test_rows"), F.avg(right).alias("accuracy"))
+    )
     return predictions
 
 

@@ -57,7 +57,9 @@ def cluster(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], count
     return assigned.select(*keys, "regime", distance.alias("distance"))
 
 
-def _seed_centres(points: DataFrame, keys: Sequence[str], measures: Sequence[str], total: int, count: int) -> np.ndarray:
+def _seed_centres(
+    points: DataFrame, keys: Sequence[str], measures: Sequence[str], total: int, count: int
+) -> np.ndarray:
     squared_norm = sum(F.col(name) * F.col(name) for name in measures)
     chance = F.least(F.lit(1.0), CORESET_ROWS / (2 * total) * (1 + squared_norm / len(measures)))
     drawn = points.withColumn("_chance", chance).where(uniform_draw(*keys) < F.col("_chance"))

@@ -31,7 +31,9 @@ class ModelStore:
 
     def save(self, settings: dict) -> None:
         """Make these the model's current settings: its weights, or where they are, and whatever scoring needs."""
-        self._layer.table(self._name).replace(small_frame(self._layer.spark, [(json.dumps(settings),)], "settings string"))
+        self._layer.table(self._name).replace(
+            small_frame(self._layer.spark, [(json.dumps(settings),)], "settings string")
+        )
 
     def load(self) -> dict:
         return json.loads(self._layer.read(self._name).first().settings)

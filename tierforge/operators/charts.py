@@ -40,7 +40,9 @@ def thin_line(rows: DataFrame, time: str, y: str, grain: str, series: Sequence[s
     """
     at, value = column(time), column(y)
     point = F.struct(at, value)
-    chosen = F.array(F.min(point), F.max(point), F.min_by(point, F.struct(value, at)), F.min_by(point, F.struct(-value, at)))
+    chosen = F.array(
+        F.min(point), F.max(point), F.min_by(point, F.struct(value, at)), F.min_by(point, F.struct(-value, at))
+    )
     points = rows.where(all_present([*series, time]) & is_finite(value))
     periods = points.groupBy(*map(column, series), period_start(at, grain)).agg(chosen.alias("_points"))
     return periods.select(*map(column, series), F.inline(F.array_distinct("_points")))
@@ -78,7 +80,9 @@ def histogram(rows: DataFrame, x: str, bins: int = 20) -> DataFrame:
         return low + position * (high - low) / bins
 
     position = F.col("bin")
-    return counts.select("bin", edge(position).alias("lower_edge"), edge(position + 1).alias("upper_edge"), "value_count")
+    return counts.select(
+        "bin", edge(position).alias("lower_edge"), edge(position + 1).alias("upper_edge"), "value_count"
+    )
 
 
 def density_grid(rows: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
@@ -86,7 +90,9 @@ def density_grid(rows: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
     xs, ys = F.col("x"), F.col("y")
     points = rows.select(column(x).cast("double").alias("x"), column(y).cast("double").alias("y"))
     points = points.where(all_finite(["x", "y"]))
-    x_low, x_high, y_low, y_high, r = points.agg(F.min(xs), F.max(xs), F.min(ys), F.max(ys), correlation(xs, ys)).first()
+    x_low, x_high, y_low, y_high, r = points.agg(
+        F.min(xs), F.max(xs), F.min(ys), F.max(ys), correlation(xs, ys)
+    ).first()
     cell = bin_index(xs, x_low, x_high, bins).alias("x_bin"), bin_index(ys, y_low, y_high, bins).alias("y_bin")
     return (
         points.select(*cell, xs, ys)
@@ -115,7 +121,9 @@ def sample_points(rows: DataFrame, groups: Sequence[str], size: int, seed: int =
     sample = top_per_group(timed, groups, ["_time", *values], size, rank_as="sample_no")
     sizes = rows.groupBy(*map(column, groups)).agg(F.count("*").alias("group_points"))
     others = [column(name) for name in rows.columns if name not in groups]
-    return lookup(sample, sizes, groups, nulls_match=True).select(*map(column, groups), "sample_no", "group_points", *others)
+    return lookup(sample, sizes, groups, nulls_match=True).select(
+        *map(column, groups), "sample_no", "group_points", *others
+    )
 
 
 def box(rows: DataFrame, group: str, y: str) -> DataFrame:
@@ -165,7 +173,9 @@ def correlations(rows: DataFrame, group: str, measures: Sequence[str]) -> DataFr
         x, y = (F.when(both, column(name).cast("double")) for name in (first, second))
         return F.struct(F.lit(first).alias("measure_a"), F.lit(second).alias("measure_b"), x.alias("_x"), y.alias("_y"))
 
-    points = rows.select(column(group), F.inline(F.array(*(paired(*pair) for pair in combinations(sorted(measures), 2)))))
+    points = rows.select(
+        column(group), F.inline(F.array(*(paired(*pair) for pair in combinations(sorted(measures), 2))))
+    )
     return points.groupBy(column(group), "measure_a", "measure_b").agg(
         F.count("_x").alias("pair_count"), correlation(F.col("_x"), F.col("_y")).alias("correlation")
     )

@@ -20,7 +20,9 @@ def group_by_shared_values(rows: DataFrame, member: str, value: str) -> DataFram
     Members that ever shared a non-null value belong to one group. The holders of a value are linked to the
     least of them instead of to each other, so a value shared by millions gives millions of links, not pairs.
     """
-    holdings = stage(rows.select(column(member).alias("node"), column(value).alias("value")).dropna(subset="node").distinct())
+    holdings = stage(
+        rows.select(column(member).alias("node"), column(value).alias("value")).dropna(subset="node").distinct()
+    )
     least_holders = holdings.groupBy("value").agg(F.min("node").alias("parent"), F.count("*").alias("holders"))
     shared = lookup(holdings, least_holders.where(F.col("holders") > 1), ["value"], "inner")
     roots = component_roots(shared.where(F.col("node") != F.col("parent")).select("node", "parent"))

@@ -23,7 +23,9 @@ def align(rows: DataFrame, schema: StructType, fill_missing: bool = True) -> Dat
     unknown = [name for key, name in present.items() if key not in declared]
     if unknown:
         raise ValueError(f"the target has no column {', '.join(unknown)}")
-    values = {field.name: column(present[normalize(field.name)]) for field in schema if normalize(field.name) in present}
+    values = {
+        field.name: column(present[normalize(field.name)]) for field in schema if normalize(field.name) in present
+    }
     fields = [field for field in schema.toNullable() if fill_missing or field.name in values]
     return rows.select([values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields])
 

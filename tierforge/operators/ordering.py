@@ -69,7 +69,10 @@ class SlicedOrder:
             **{name: F.lead(F.min_by(value, self._order)).over(across) for name, value in following.items()},
             **{name: F.sum(F.sum(value)).over(earlier_slices) for name, value in running_sum.items()},
         }
-        edges = {"_opens": F.lag(self._order).over(within).isNull(), "_closes": F.lead(self._order).over(within).isNull()}
+        edges = {
+            "_opens": F.lag(self._order).over(within).isNull(),
+            "_closes": F.lead(self._order).over(within).isNull(),
+        }
         carry = F.col("_carry")
         mended = {
             **{name: F.when(F.col("_opens"), carry[name]).otherwise(F.col(name)) for name in previous},

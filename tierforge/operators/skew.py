@@ -24,6 +24,8 @@ SLICE_COUNT = "_slices"
 MAX_BROADCAST_BYTES = 256 * 2**20
 HASH_ENTRY_BYTES = 64
 
+SPREAD_BELOW_BYTES_PER_CORE = 32 * 2**20
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -63,9 +65,11 @@ def keep_keys_of(batch: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Data
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Use all cores for CPU-heavy work on an input that has fewer files than the cluster has cores."""
+    """Use all cores for CPU-heavy work on an input so small that Spark would read it in a few tasks."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(inputs.apply(position).stats().sizeInBytes() for position in range(inputs.size()))
+    return rows.repartition(cores) if size < cores * SPREAD_BELOW_BYTES_PER_CORE else rows
 
 
 def slice_sample(rows: DataFrame) -> DataFrame | None:

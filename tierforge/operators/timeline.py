@@ -45,7 +45,9 @@ def episodes(
         events.withColumn("_active", active), previous={"_was_active": is_active}, running_sum={"_calm": calm}
     )
     # The events of a run and the one that ends it have the same number of calm events before them.
-    runs = events.where(is_active | F.col("_was_active")).groupBy(*map(column, keys), (F.col("_calm") - calm).alias("_run"))
+    runs = events.where(is_active | F.col("_was_active")).groupBy(
+        *map(column, keys), (F.col("_calm") - calm).alias("_run")
+    )
     return runs.agg(
         F.min(at).alias("started_at"),
         F.max(F.when(~is_active, at)).alias("resumed_at"),
@@ -56,7 +58,7 @@ def episodes(
 def known_at_day_start(
     facts: DataFrame, observations: DataFrame, key: str, day: str, attribute: str, time: str
 ) -> DataFrame:
-    """Attach to each fact the attribute as last observed before its day began, as ``known_<attribute>`` and ``known_at``.
+    """Give each fact ``known_<attribute>`` and ``known_at``: the last observation before its day began.
 
     Only a day's last observation can ever be the answer. So the as-of join runs on one row per key and day,
     which the calendar bounds however many rows a key has.

@@ -18,7 +18,9 @@ from tierforge.sources.table import Keys, Table
 MONTH = "batch_month"
 
 
-def replay_by_month(raw: DataFrame, table: Table, history: Table, keys: Keys, totals: Sequence[Column] = ()) -> DataFrame:
+def replay_by_month(
+    raw: DataFrame, table: Table, history: Table, keys: Keys, totals: Sequence[Column] = ()
+) -> DataFrame:
     """Merge each month of versions in time order, and return the history with one row per month.
 
     A history row has the merge's counts and the aggregates ``totals`` of the table after it. The log is
@@ -28,7 +30,9 @@ def replay_by_month(raw: DataFrame, table: Table, history: Table, keys: Keys, to
 
     def history_row(month, counts: dict[str, int]) -> DataFrame:
         figures = (F.lit(counts.get(action)).cast("bigint").alias(action) for action in (INSERTED, UPDATED, KEPT))
-        return table.read().agg(F.lit(month).cast("date").alias(MONTH), *figures, F.count("*").alias("table_rows"), *totals)
+        return table.read().agg(
+            F.lit(month).cast("date").alias(MONTH), *figures, F.count("*").alias("table_rows"), *totals
+        )
 
     target = MergeTarget(table.create(raw.schema, keys), keys)
     batches = stage(current(raw.withColumn(MONTH, month_of(F.col(VERSION))), [*keys.primary, MONTH]), MONTH)

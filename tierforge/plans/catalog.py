@@ -132,5 +132,7 @@ def layer_drift(catalog: DataFrame) -> DataFrame:
         .when(F.col("raw_type") != F.col("bronze_type"), "type_changed")
     )
     changed = compared.select(*_TABLE, "column_name", drift.alias("drift"), "raw_type", "bronze_type")
-    unpaired = raw_tables.join(bronze_tables, pair, "left_anti").select(*_TABLE, F.lit("no_bronze_table").alias("drift"))
+    unpaired = raw_tables.join(bronze_tables, pair, "left_anti").select(
+        *_TABLE, F.lit("no_bronze_table").alias("drift")
+    )
     return changed.where(F.col("drift").isNotNull()).unionByName(unpaired, allowMissingColumns=True)

@@ -6,31 +6,26 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.names import column, normalize
-from tierforge.functions.numbers import sum_or_zero
 from tierforge.functions.rows import all_present
 from tierforge.operators.checks import key_violations, orphans
 from tierforge.operators.merge import ACTION, AUDIT_COLUMNS, CHANGED, INSERTED, KEPT, UPDATED
-from tierforge.operators.skew import lookup
 from tierforge.operators.versions import newest
 from tierforge.plans.mapping import Target, read_targets, transformed
 from tierforge.plans.merging import MergeTarget
-from tierforge.plans.outcomes import BROKEN_KEYS, ERROR, Outcome, run_per_table
-from tierforge.sources.frames import small_frame, union_all
+from tierforge.plans.outcomes import BROKEN_KEYS, Outcome, run_per_table
+from tierforge.session import run_each
+from tierforge.sources.frames import union_all
 from tierforge.sources.layer import Layer
 from tierforge.sources.table import Keys, Table
 
 # True while a silver row is as it was inserted, false once a later load has changed it.
 INSERT_FLAG = "insert_flag"
-LOADED = "loaded"
 
-_COLUMN = "source_table string, target_table string, column_name string"
-DEFINITION_SCHEMA = f"{_COLUMN}, column_position int, data_type string, is_primary_key boolean, parent_table string"
-PROFILE_SCHEMA = f"{_COLUMN}, status string, row_count bigint, filled bigint, distinct_count bigint"
-CHECK_SCHEMA = "table_name string, key_columns string, parent_table string, violating_rows bigint"
+LOADED = "loaded"
 
 
 class SilverBuild:
@@ -45,16 +40,10 @@ class SilverBuild:
         self, mapping: DataFrame, sources: Sequence[str], bronze: Layer, silver: Layer, schema: str | None = None
     ):
         prefix = f"{normalize(schema)}." if schema else ""
-        self._spark = silver.spark
-        self._silver = silver.create()
+        self.spark = silver.create().spark
         self._sources = {prefix + normalize(name): bronze.read(name) for name in sources}
-        self._tables: dict[Target, Table] = {}
         self.targets = read_targets(mapping, self._sources)
-
-    def table(self, target: Target) -> Table:
-        if target not in self._tables:
-            self._tables[target] = self._silver.adopt(target.stored_as)
-        return self._tables[target]
+        self.tables: dict[Target, Table] = {target: silver.adopt(target.stored_as) for target in self.targets}
 
     def create_tables(self) -> list[Outcome]:
         """Create each absent table, empty, with its source's types and its keys recorded."""
@@ -70,135 +59,83 @@ class SilverBuild:
         A table that was loaded but fails a check has the status ``broken_keys``. A target without a key takes
         its distinct rows. Loading the same data again changes nothing.
         """
+        dimensions = [target for target in self.targets if not target.is_fact]
+        facts = [target for target in self.targets if target.is_fact]
         job = partial(self._load, run_id=run_id)
-        outcomes = self._for_each([target for target in self.targets if not target.is_fact], job)
-        outcomes += self._for_each([target for target in self.targets if target.is_fact], job)
-        broken = self.check_keys(self._among(outcomes, LOADED)).where(F.col("violating_rows") > 0).collect()
-        return [_with_violations(outcome, broken) for outcome in outcomes]
+        outcomes = self._for_each(dimensions, job) + self._for_each(facts, job)
+        return run_each(self.spark, lambda pair: self._checked(*pair), zip(dimensions + facts, outcomes, strict=True))
 
-    def check_keys(self, targets: Sequence[Target]) -> DataFrame:
-        """Count the rows that break each primary key (``parent_table`` null) and each foreign key.
+    def broken_keys(self, target: Target) -> dict[str, int]:
+        """What is wrong with a stored table's keys, and in how many rows. Empty if they all hold.
 
-        Besides its declared foreign keys, a fact must find its row in every dimension whose key it holds.
+        Besides its declared keys, a fact must find its row in every dimension whose key it holds.
         """
-        checks = [
-            findings.agg(
-                F.lit(target.stored_as).alias("table_name"),
-                F.lit(",".join(keys)).alias("key_columns"),
-                F.lit(parent).cast("string").alias("parent_table"),
-                sum_or_zero("row_count").alias("violating_rows"),
-            )
-            for target in targets
-            for keys, parent, findings in self._findings(target)
-        ]
-        return union_all([small_frame(self._spark, [], CHECK_SCHEMA), *checks])
-
-    def definitions(self) -> DataFrame:
-        """The columns, types and keys of the stored tables. A target without a table gives one row of nulls."""
-        rows = []
-        for target in self.targets:
-            if not (target.columns and self._silver.has(target.stored_as)):
-                rows.append((target.source, target.name, None, None, None, None, None))
-                continue
-            table = self.table(target)
-            for position, field in enumerate(table.schema, start=1):
-                described = normalize(field.name), position, field.dataType.simpleString()
-                roles = field.name in table.keys.primary, table.keys.foreign.get(field.name)
-                rows.append((target.source, target.name, *described, *roles))
-        return small_frame(self._spark, rows, DEFINITION_SCHEMA)
-
-    def profile(self, outcomes: Sequence[Outcome]) -> DataFrame:
-        """Per mapped column, the rows, non-null values and distinct values that its table holds after a load."""
-        unmeasured = [(target, name, "missing") for target in self.targets for name in target.missing]
-        unmeasured += [(target, name, ERROR) for target in self._among(outcomes, ERROR) for name in target.column_names]
-        rows = [(target.source, target.name, name, status, None, None, None) for target, name, status in unmeasured]
-        measured = map(self._measure, self._among(outcomes, LOADED, BROKEN_KEYS))
-        return union_all([small_frame(self._spark, rows, PROFILE_SCHEMA), *measured])
-
-    def _for_each(self, targets: Sequence[Target], job: Callable[[Target], dict]) -> list[Outcome]:
+        findings = [rows.select(F.lit(fault).alias("fault"), "row_count") for fault, rows in self._findings(target)]
+        return dict(sorted(union_all(findings).groupBy("fault").sum("row_count").collect())) if findings else {}
+
+    def _for_each(self, targets: Sequence[Target], job: Callable[[Target], Outcome]) -> list[Outcome]:
         def run(target: Target) -> Outcome:
-            message = f"{target.source} has no column {', '.join(target.missing)}" if target.missing else ""
-            result = job(target) if target.columns else {"status": "no_columns"}
-            return Outcome(target.stored_as, message=message, **result)
-
-        return run_per_table(self._spark, {target.stored_as: partial(run, target) for target in targets})
-
-    def _among(self, outcomes: Sequence[Outcome], *statuses: str) -> list[Target]:
-        names = {outcome.table_name for outcome in outcomes if outcome.status in statuses}
-        return [target for target in self.targets if target.stored_as in names]
-
-    def _create(self, target: Target) -> dict:
-        table = self.table(target)
-        if table.exists():
-            return {"status": "exists"}
-        table.replace(self._sources[target.source].select(*map(column, target.column_names)).limit(0), target.keys)
-        return {"status": "created"}
-
-    def _project(self, target: Target, transform: bool) -> dict:
-        source = self._sources[target.source]
-        texts = {name for name, type_name in source.dtypes if type_name == "string"} if transform else set()
-        outputs = target.outputs()
+            outcome = job(target) if target.columns else Outcome(target.stored_as, "no_columns")
+            message = f"{target.source} has no column {', '.join(target.missing)}"
+            return replace(outcome, message=message) if target.missing else outcome
+
+        return run_per_table(self.spark, {target.stored_as: partial(run, target) for target in targets})
+
+    def _mapped_rows(self, target: Target) -> DataFrame:
+        return self._sources[target.source].select(*map(column, target.column_names))
+
+    def _create(self, target: Target) -> Outcome:
+        if self.tables[target].exists():
+            return Outcome(target.stored_as, "exists")
+        self.tables[target].replace(self._mapped_rows(target).limit(0), target.keys)
+        return Outcome(target.stored_as, "created")
+
+    def _project(self, target: Target, transform: bool) -> Outcome:
+        rows, outputs = self._mapped_rows(target), target.outputs()
+        texts = {name for name, type_name in rows.dtypes if type_name == "string"} if transform else set()
         values = [
             transformed(column(mapped.name), mapped.transformations if mapped.name in texts else ()).alias(name)
             for name, mapped in outputs.items()
         ]
         primary = tuple(name for name, mapped in outputs.items() if mapped.is_primary_key)
-        self.table(target).replace(source.select(values), Keys(primary))
-        return {"status": LOADED}
+        self.tables[target].replace(rows.select(values), Keys(primary))
+        return Outcome(target.stored_as, LOADED)
 
-    def _load(self, target: Target, run_id: str | None) -> dict:
-        source, table, keys = self._sources[target.source], self.table(target), target.keys
+    def _load(self, target: Target, run_id: str | None) -> Outcome:
+        keys = target.keys
         if not keys.primary:
-            return self._add_distinct_rows(source.select(*map(column, target.column_names)), table, keys, run_id)
-        rows = newest(source.where(all_present(keys.primary)), keys.primary, columns=target.column_names)
-        counts = MergeTarget(table, keys, _with_insert_flag).merge_unique(rows, run_id)
-        return {"status": LOADED, **{action: counts[action] for action in (INSERTED, UPDATED, KEPT)}}
-
-    @staticmethod
-    def _add_distinct_rows(rows: DataFrame, table: Table, keys: Keys, run_id: str | None) -> dict:
-        stored = table.read() if table.exists() else rows.limit(0)
-        added = lookup(rows.distinct(), stored, rows.columns, "left_anti", nulls_match=True)
-        table.replace(union_all([stored, added]).withColumn(INSERT_FLAG, F.lit(True)), keys, run_id)
+            return self._add_distinct_rows(target, run_id)
+        keyed = self._sources[target.source].where(all_present(keys.primary))
+        rows = newest(keyed, keys.primary, columns=target.column_names)
+        counts = MergeTarget(self.tables[target], keys, _with_insert_flag).merge_unique(rows, run_id)
+        return Outcome(target.stored_as, LOADED, inserted=counts[INSERTED], updated=counts[UPDATED], kept=counts[KEPT])
+
+    def _add_distinct_rows(self, target: Target, run_id: str | None) -> Outcome:
+        table, rows = self.tables[target], self._mapped_rows(target)
+        stored = table.create(rows.schema, target.keys).read()
+        table.replace(union_all([stored, rows]).withColumn(INSERT_FLAG, F.lit(True)).distinct(), target.keys, run_id)
         kept = stored.count()
-        return {"status": LOADED, INSERTED: table.read().count() - kept, UPDATED: 0, KEPT: kept}
+        return Outcome(target.stored_as, LOADED, inserted=table.read().count() - kept, updated=0, kept=kept)
+
+    def _checked(self, target: Target, outcome: Outcome) -> Outcome:
+        faults = self.broken_keys(target) if outcome.status == LOADED else {}
+        notes = [outcome.message, *(f"{rows} rows have {fault}" for fault, rows in faults.items())]
+        return replace(outcome, status=BROKEN_KEYS, message="; ".join(filter(None, notes))) if faults else outcome
 
-    def _findings(self, target: Target) -> Iterator[tuple[Sequence[str], str | None, DataFrame]]:
-        rows, keys = self.table(target).read(), target.keys
+    def _findings(self, target: Target) -> Iterator[tuple[str, DataFrame]]:
+        rows, keys = self.tables[target].read(), target.keys
         if keys.primary:
-            yield keys.primary, None, key_violations(rows.select(*map(column, keys.primary)), keys.primary)
+            key_values = rows.select(*map(column, keys.primary))
+            yield f"a null or repeated {', '.join(keys.primary)}", key_violations(key_values, keys.primary)
         for name, parent in keys.foreign.items():
-            yield [name], parent, orphans(rows, self._sources[parent], [name])
+            yield f"no {name} in {parent}", orphans(rows, self._sources[parent], [name])
         for dimension in filter(target.points_at, self.targets):
-            members, key = self.table(dimension), dimension.keys.primary
-            usable = members.exists() and set(key) <= set(members.schema.names)
-            yield key, dimension.stored_as, orphans(rows, members.read() if usable else rows.limit(0), key)
-
-    def _measure(self, target: Target) -> DataFrame:
-        measures = [
-            F.struct(
-                F.lit(normalize(name)).alias("column_name"),
-                F.count(column(name)).alias("filled"),
-                F.count_distinct(column(name)).alias("distinct_count"),
-            )
-            for name in target.column_names
-        ]
-        measured = self.table(target).read().agg(F.count("*").alias("row_count"), F.array(*measures).alias("measures"))
-        names = {"source_table": F.lit(target.source), "target_table": F.lit(target.name), "status": F.lit(LOADED)}
-        return measured.select("row_count", F.inline("measures")).withColumns(names)
+            table, key = self.tables[dimension], dimension.keys.primary
+            members = table.read() if table.exists() and set(key) <= set(table.schema.names) else rows.limit(0)
+            yield f"no {', '.join(key)} in {dimension.stored_as}", orphans(rows, members, key)
 
 
 def _with_insert_flag(merged: DataFrame) -> DataFrame:
     was_unchanged = F.col(INSERT_FLAG) if INSERT_FLAG in merged.columns else F.lit(True)
     flag = (F.col(ACTION) == INSERTED) | (was_unchanged & ~F.col(CHANGED))
     return merged.withColumn(INSERT_FLAG, flag).drop(*AUDIT_COLUMNS)
-
-
-def _with_violations(outcome: Outcome, checks: Sequence[Row]) -> Outcome:
-    complaints = [
-        f"{rows} rows have no {keys} in {parent}" if parent else f"{rows} rows have a null or repeated {keys}"
-        for table, keys, parent, rows in checks
-        if table == outcome.table_name
-    ]
-    if not complaints:
-        return outcome
-    return replace(outcome, status=BROKEN_KEYS, message="; ".join(filter(None, [outcome.message, *complaints])))

@@ -68,7 +68,9 @@ class SqlRunner:
         Layer(self._session, layer.path).register_views(names)
         return self
 
-    def run(self, text: str, values: Mapping[str, Any] | Sequence | None = None, into: Table | None = None) -> SqlResult:
+    def run(
+        self, text: str, values: Mapping[str, Any] | Sequence | None = None, into: Table | None = None
+    ) -> SqlResult:
         """Run a query with ``values`` bound to its ``:name`` or ``?`` markers, and store the whole result.
 
         Storing it, in ``into`` or in scratch space, is what brings errors in late rows to light.

@@ -120,7 +120,8 @@ def resolve_ids(facts: DataFrame, dimensions: Mapping[StarTable, DataFrame]) ->
     statuses = []
     for dimension, members in dimensions.items():
         fetched = [name for name in (dimension.key, f"{dimension.subject}_key") if name in members.columns]
-        status = F.when(F.col(dimension.key).isNull(), "missing").when(F.col("_found"), "resolved").otherwise("unresolved")
+        is_missing = F.col(dimension.key).isNull()
+        status = F.when(is_missing, "missing").when(F.col("_found"), "resolved").otherwise("unresolved")
         statuses.append(f"{dimension.subject}_status")
         facts = lookup(facts, members.select(*fetched, F.lit(True).alias("_found")), [dimension.key])
         facts = facts.withColumn(statuses[-1], status).drop("_found")

@@ -95,7 +95,8 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCHEMA_DRIFT_SQL = """
     WITH typed AS (
-        SELECT *, concat(data_type, '(' || numeric_precision || ',' || numeric_scale || ')') AS type FROM column_catalog),
+        SELECT *, concat(data_type, '(' || numeric_precision || ',' || numeric_scale || ')') AS type
+        FROM column_catalog),
     raw AS (SELECT table_catalog, table_name, column_name, type AS raw_type FROM typed WHERE table_schema = 'RAW'),
     tables AS (SELECT DISTINCT table_catalog, table_name FROM raw),
     bronze AS (

@@ -26,7 +26,8 @@ def chart_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHART_LINE_SQL = """
     SELECT machine_type, date_trunc('hour', ts) AS hour_start, count(*) AS point_count,
-           avg(temperature) AS mean_temperature, min(temperature) AS min_temperature, max(temperature) AS max_temperature
+           avg(temperature) AS mean_temperature, min(temperature) AS min_temperature,
+           max(temperature) AS max_temperature
     FROM raw_readings WHERE ts IS NOT NULL AND isfinite(temperature) GROUP BY ALL"""
 
 
@@ -62,7 +63,8 @@ def chart_share(spark: SparkSession, data_dir: str) -> DataFrame:
 CHART_SHARE_SQL = """
     SELECT machine_type, minutes AS downtime_minutes, minutes / nullif(sum(minutes) OVER (), 0) AS share
     FROM (SELECT machine_type,
-                 coalesce(sum(downtime_minutes) FILTER (isfinite(downtime_minutes) AND downtime_minutes > 0), 0) AS minutes
+                 coalesce(sum(downtime_minutes) FILTER (isfinite(downtime_minutes) AND downtime_minutes > 0), 0)
+                     AS minutes
           FROM raw_readings GROUP BY 1)"""
 
 
@@ -72,7 +74,8 @@ def chart_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHART_HISTOGRAM_SQL = f"""
-    WITH binned AS (SELECT power_usage AS x, {_bin_sql("power_usage")} AS bin FROM raw_readings WHERE isfinite(power_usage)),
+    WITH binned AS (
+        SELECT power_usage AS x, {_bin_sql("power_usage")} AS bin FROM raw_readings WHERE isfinite(power_usage)),
     bins AS (
         SELECT CAST(unnest(range(if(low = high, 1, 20))) AS INTEGER) AS bin, low, high
         FROM (SELECT min(x) AS low, max(x) AS high FROM binned) WHERE low IS NOT NULL)
@@ -114,7 +117,8 @@ CHART_BOX_SQL = """
 
 def chart_box_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated box plots for all sensors and machine types, from one scan."""
-    return charts.approximate_boxes(_readings(spark, data_dir), "machine_type", SENSORS).withColumnRenamed("measure", "sensor")
+    boxes = charts.approximate_boxes(_readings(spark, data_dir), "machine_type", SENSORS)
+    return boxes.withColumnRenamed("measure", "sensor")
 
 
 def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

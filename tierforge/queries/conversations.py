@@ -91,10 +91,13 @@ def intent_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.classify_by_description(user_questions(_messages(spark, data_dir))).drop("question")
 
 
-_INTENT_SCORES = ", ".join(f"len(list_intersect(terms, {[name, *text.split()]}))" for name, text in rules.INTENTS.items())
+_INTENT_SCORES = ", ".join(
+    f"len(list_intersect(terms, {[name, *text.split()]}))" for name, text in rules.INTENTS.items()
+)
 
 INTENT_CLASSIFY_SQL = f"""
-    SELECT conv_id, turn, CASE WHEN score > 0 THEN {list(rules.INTENTS)}[list_position(scores, score)] END AS intent, score
+    SELECT conv_id, turn,
+           CASE WHEN score > 0 THEN {list(rules.INTENTS)}[list_position(scores, score)] END AS intent, score
     FROM (SELECT *, [{_INTENT_SCORES}] AS scores, CAST(list_max(scores) AS INTEGER) AS score FROM {_QUESTION_TERMS})"""
 
 

@@ -128,7 +128,9 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer ids that are linked by chains of shared phone numbers, to find duplicates."""
     rows = union_all(read(spark, data_dir, name).select("customer_id", "phone_number") for name in _LOADS)
     number = digits("phone_number")
-    return group_by_shared_values(rows.withColumn("phone", F.when(F.length(number) == PHONE_DIGITS, number)), "customer_id", "phone")
+    return group_by_shared_values(
+        rows.withColumn("phone", F.when(F.length(number) == PHONE_DIGITS, number)), "customer_id", "phone"
+    )
 
 
 CUSTOMER_IDENTITY_GROUPS_SQL = """

@@ -16,7 +16,9 @@ WEATHER_KEY = ["weather_id"]
 
 CUSTOMERS = StarTable("dim_customer", "customer_id", ("customer_name", "phone_number", "state"))
 PRODUCTS = StarTable("dim_product", "product_id", ("product_name", "product_description"))
-SALES = StarTable("fct_sales", "transaction_id", ("product_id", "customer_id", "transaction_date", "quantity", "amount"))
+SALES = StarTable(
+    "fct_sales", "transaction_id", ("product_id", "customer_id", "transaction_date", "quantity", "amount")
+)
 RETAIL_STAR = Star("raw_transactions", SALES, (CUSTOMERS, PRODUCTS))
 
 WEATHER_STAR = Star(

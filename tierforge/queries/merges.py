@@ -99,7 +99,9 @@ MERGE_NARROW_SOURCE_SQL = f"""
 
 def bronze_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill a bronze table for each enabled raw table that has none, and describe the outcome."""
-    raw, bronze = layer_of(spark, data_dir, "raw", *RAW_TABLES), layer_of(spark, data_dir, "bronze", "bronze_transactions")
+    raw, bronze = layer_of(spark, data_dir, "raw", *RAW_TABLES), layer_of(
+        spark, data_dir, "bronze", "bronze_transactions"
+    )
     return mirror_tables(raw, bronze, read(spark, data_dir, "load_control"))
 
 
@@ -133,7 +135,7 @@ BRONZE_BACKFILL_REPLAY_SQL = f"""
         FULL JOIN (SELECT transaction_id, amount, true AS was_stored,
                           unnest((SELECT list(batch_month) FROM months)) AS batch_month
                    FROM bronze_transactions) b USING (batch_month, transaction_id))
-    SELECT batch_month, count(*) FILTER (action = 'inserted') AS inserted, count(*) FILTER (action = 'updated') AS updated,
-           count(*) FILTER (action = 'kept') AS kept, count(*) AS table_rows,
-           CAST(sum(amount) AS DECIMAL(28, 2)) AS table_amount
+    SELECT batch_month, count(*) FILTER (action = 'inserted') AS inserted,
+           count(*) FILTER (action = 'updated') AS updated, count(*) FILTER (action = 'kept') AS kept,
+           count(*) AS table_rows, CAST(sum(amount) AS DECIMAL(28, 2)) AS table_amount
     FROM states GROUP BY 1"""

@@ -62,11 +62,13 @@ def weather_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEATHER_DEMAND_MODEL_SQL = f"""
     WITH days AS (
-        SELECT state, transaction_date, avg(temperature) AS t, avg(precipitation) AS p FROM {CURRENT_WEATHER} GROUP BY ALL),
+        SELECT state, transaction_date, avg(temperature) AS t, avg(precipitation) AS p
+        FROM {CURRENT_WEATHER} GROUP BY ALL),
     moments AS (
         SELECT state, count(*) AS examples, avg(t) AS mt, avg(p) AS mp, avg(quantity) AS mq, var_pop(t) AS tt,
                var_pop(p) AS pp, covar_pop(t, p) AS tp, covar_pop(t, quantity) AS tq, covar_pop(p, quantity) AS pq,
-               CASE WHEN min(t) < max(t) AND min(p) < max(p) AND 1 - corr(t, p) ** 2 > 1e-12 THEN tt * pp - tp * tp END AS d
+               CASE WHEN min(t) < max(t) AND min(p) < max(p) AND 1 - corr(t, p) ** 2 > 1e-12
+                    THEN tt * pp - tp * tp END AS d
         FROM {CURRENT_TRANSACTIONS} JOIN days USING (state, transaction_date)
         WHERE quantity > 0 AND t IS NOT NULL AND p IS NOT NULL GROUP BY state HAVING count(*) >= 10)
     SELECT state, examples, mq - a * mt - b * mp AS intercept, a AS temperature_effect, b AS precipitation_effect

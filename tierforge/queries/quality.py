@@ -36,7 +36,9 @@ def pk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = {"raw_readings": READING_KEY, "raw_weather": WEATHER_KEY, "bronze_transactions": TRANSACTION_KEY}
     return _per_table(
         {
-            name: key_violations(read(spark, data_dir, name), keys).withColumnsRenamed(dict(zip(keys, ["key_id", "key_ts"])))
+            name: key_violations(read(spark, data_dir, name), keys).withColumnsRenamed(
+                dict(zip(keys, ["key_id", "key_ts"]))
+            )
             for name, keys in declared.items()
         }
     )
@@ -49,7 +51,8 @@ PK_VIOLATIONS_SQL = """
           FROM raw_readings r GROUP BY machine_id, ts
           UNION ALL SELECT 'raw_weather', weather_id, NULL, weather_id IS NULL, count(*), count(DISTINCT r)
           FROM raw_weather r GROUP BY weather_id
-          UNION ALL SELECT 'bronze_transactions', transaction_id, NULL, transaction_id IS NULL, count(*), count(DISTINCT r)
+          UNION ALL SELECT 'bronze_transactions', transaction_id, NULL, transaction_id IS NULL, count(*),
+                           count(DISTINCT r)
           FROM bronze_transactions r GROUP BY transaction_id)
     WHERE has_null OR row_count > 1"""
 
@@ -61,7 +64,9 @@ def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = []
     for table, columns in children.items():
         child = read(spark, data_dir, table)
-        findings += [orphans(child, parent, [name]).select(F.lit(table), F.lit(name), name, "row_count") for name in columns]
+        findings += [
+            orphans(child, parent, [name]).select(F.lit(table), F.lit(name), name, "row_count") for name in columns
+        ]
     return union_all(rows.toDF("child_table", "column_name", "orphan_value", "row_count") for rows in findings)
 
 
@@ -119,8 +124,13 @@ def audit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides of a merge after it ran: what happened to each bronze row, and what became of each raw row."""
     merged = merge_upsert(spark, data_dir)
     raw = with_transfer_status(read(spark, data_dir, "raw_transactions"), merged, TRANSACTION_KEY)
-    sides = {"bronze": merged.withColumnRenamed(ACTION, "flag"), "raw": raw.withColumnRenamed("transfer_status", "flag")}
-    return union_all(rows.select(F.lit(name).alias("layer"), *TRANSACTION_KEY, VERSION, "flag") for name, rows in sides.items())
+    sides = {
+        "bronze": merged.withColumnRenamed(ACTION, "flag"),
+        "raw": raw.withColumnRenamed("transfer_status", "flag"),
+    }
+    return union_all(
+        rows.select(F.lit(name).alias("layer"), *TRANSACTION_KEY, VERSION, "flag") for name, rows in sides.items()
+    )
 
 
 AUDIT_FLAGS_SQL = f"""
@@ -152,7 +162,9 @@ LAYER_RECONCILIATION_SQL = f"""
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each change log's rows arrive, to tell how far back an incremental load must look."""
-    return _per_table({name: arrival_delays(read(spark, data_dir, name), day, VERSION) for name, day in _CHANGE_LOGS.items()})
+    return _per_table(
+        {name: arrival_delays(read(spark, data_dir, name), day, VERSION) for name, day in _CHANGE_LOGS.items()}
+    )
 
 
 LATE_ARRIVAL_REPORT_SQL = """

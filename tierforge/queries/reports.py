@@ -35,7 +35,9 @@ def revenue_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     day = ["state", "transaction_date"]
     weather = current_weather(spark, data_dir, *day, "weather_condition")
-    observed = weather.groupBy(canonical("state").alias("state"), "transaction_date", canonical("weather_condition").alias("sky"))
+    observed = weather.groupBy(
+        canonical("state").alias("state"), "transaction_date", canonical("weather_condition").alias("sky")
+    )
     skies = observed.count().groupBy(day).agg(commonest("sky", "count").alias("sky"))
     sales = (
         current_transactions(spark, data_dir, *day, "quantity", "amount")
@@ -77,7 +79,8 @@ def star_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("customer_id", month_of(F.col("transaction_date")).alias("month_start"))
         .agg(F.count("*").alias("transactions"), F.sum("amount").alias("revenue"))
     )
-    grain = F.when(F.grouping("state") == 1, "total").when(F.grouping("month_start") == 1, "state").otherwise("state_month")
+    all_states, all_months = F.grouping("state") == 1, F.grouping("month_start") == 1
+    grain = F.when(all_states, "total").when(all_months, "state").otherwise("state_month")
     figures = (
         sum_or_zero("transactions").alias("transactions"),
         F.count_distinct("customer_id").alias("customers"),
@@ -166,8 +169,8 @@ DOWNTIME_EPISODES_SQL = f"""
         SELECT *, status IN ('Maintenance', 'Offline') AS down FROM {CURRENT_READINGS} WHERE status IS NOT NULL),
     runs AS (
         SELECT *, lead(ts) OVER (PARTITION BY machine_id ORDER BY ts) AS next_ts,
-               rank() OVER (PARTITION BY machine_id ORDER BY ts) - rank() OVER (PARTITION BY machine_id, down ORDER BY ts)
-                   AS run
+               rank() OVER (PARTITION BY machine_id ORDER BY ts)
+                   - rank() OVER (PARTITION BY machine_id, down ORDER BY ts) AS run
         FROM flagged)
     SELECT machine_id, min(ts) AS started_at, last(next_ts ORDER BY ts) AS resumed_at, count(*) AS readings,
            count(*) FILTER (status = 'Maintenance') AS maintenance_readings,

@@ -32,7 +32,9 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readings_cache(spark: SparkSession, data_dir: str) -> ResultCache:
-    return ResultCache(scratch_layer(spark, "answers"), SqlRunner(spark).expose(Layer(spark, data_dir), ["raw_readings"]))
+    return ResultCache(
+        scratch_layer(spark, "answers"), SqlRunner(spark).expose(Layer(spark, data_dir), ["raw_readings"])
+    )
 
 
 def response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,8 @@ def response_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESPONSE_ERROR_RATES_SQL = f"""
     WITH coded AS (
-        SELECT CAST(received_at AS DATE) AS response_day, if(status >= 400, coalesce(error_code, 'unknown'), NULL) AS code,
+        SELECT CAST(received_at AS DATE) AS response_day,
+               if(status >= 400, coalesce(error_code, 'unknown'), NULL) AS code,
                count(code) OVER (PARTITION BY response_day, code) AS n
         FROM {_PARSED})
     SELECT response_day, count(*) AS responses, count(code) AS errors, errors / responses AS error_rate,
@@ -97,7 +100,8 @@ ANALYST_REPLY_APPEND_SQL = f"""
     UNION ALL
     SELECT conv_id, turn + 1, 'analyst', if(outcome = 'ok', 'reply', 'error'), CAST(coalesce(len(items), 1) AS INTEGER),
            if(outcome = 'ok',
-              coalesce(list_aggregate([i ->> 'text' FOR i IN items IF (i ->> 'type') = 'text'], 'string_agg', chr(10)), ''),
+              coalesce(list_aggregate([i ->> 'text' FOR i IN items IF (i ->> 'type') = 'text'],
+                                      'string_agg', chr(10)), ''),
               concat('response code: ', status, '; request-id: ', request_id, '; error code: ', error_code,
                      '; message: ', error_message))
     FROM latest r

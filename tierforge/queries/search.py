@@ -44,7 +44,8 @@ SEARCH_TEXT_TOPK_SQL = f"""
         SELECT *, len(terms) AS length, count(*) OVER () AS total, avg(len(terms)) OVER () AS mean_length
         FROM (SELECT *, {terms_sql("chunk")} AS terms FROM ({CHUNK_DOCUMENTS_SQL}))),
     counted AS (
-        SELECT *, count(*) AS tf FROM (SELECT * EXCLUDE (chunk, terms), unnest(terms) AS term FROM chunks) GROUP BY ALL),
+        SELECT *, count(*) AS tf
+        FROM (SELECT * EXCLUDE (chunk, terms), unnest(terms) AS term FROM chunks) GROUP BY ALL),
     postings AS (SELECT *, count(*) OVER (PARTITION BY term) AS n FROM counted),
     asked AS (
         SELECT DISTINCT search_id, category AS scope, unnest({terms_sql("query_text")}) AS term FROM search_requests),
@@ -65,7 +66,8 @@ def search_vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_documents(read(spark, data_dir, "manuals"), read(spark, data_dir, "search_requests"))
 
 
-_USABLE_EMBEDDING = "len(embedding) = 32 AND len([x FOR x IN embedding IF isfinite(x)]) = 32 AND list_unique(embedding || [0]) > 1"
+_USABLE_EMBEDDING = """
+    len(embedding) = 32 AND len([x FOR x IN embedding IF isfinite(x)]) = 32 AND list_unique(embedding || [0]) > 1"""
 
 SEARCH_VECTOR_TOPK_SQL = f"""
     SELECT search_id,

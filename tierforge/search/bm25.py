@@ -77,7 +77,9 @@ def search_chunks(
         return top_per_group(once, ["search_id"], tiles.ranking(), k, "hit_rank")
 
     sides = lookup(probes, vocabulary.select(_TERM), ["term_id"]), leaders.join(profiles, CHUNK_KEY)
-    found = stage(best(tiles.within_groups(*(s.withColumn("candidate_count", F.lit(seed_depth)) for s in sides), ["term_id"])))
+    found = stage(
+        best(tiles.within_groups(*(s.withColumn("candidate_count", F.lit(seed_depth)) for s in sides), ["term_id"]))
+    )
 
     last_leaders = leaders.where((F.col("depth") == seed_depth) & (F.col("candidate_count") > seed_depth))
     open_probes = stage(_open_probes(probes, last_leaders, found.where(F.col("hit_rank") == k), tolerance))
@@ -91,7 +93,9 @@ def _occurrences(chunks: DataFrame, asked: DataFrame) -> DataFrame:
     """How often each asked term occurs in each chunk, with the chunk's ``length``. Other terms are not shuffled."""
     # As a generator the text is split once, not again for each use of the result.
     split = chunks.select(*CHUNK_KEY, "category", F.explode(F.array(cased_terms("chunk"))).alias("cased"))
-    tokens = split.withColumn("length", F.size("cased")).withColumn("term", F.explode(F.array_append("cased", _EVERY_CHUNK)))
+    tokens = split.withColumn("length", F.size("cased")).withColumn(
+        "term", F.explode(F.array_append("cased", _EVERY_CHUNK))
+    )
     wanted = asked.select("term").union(small_frame(chunks.sparkSession, [(_EVERY_CHUNK,)], "term string")).distinct()
     kept = keep_keys_of(wanted, tokens.withColumn("term", F.lower("term")), ["term"])
     return kept.groupBy(*CHUNK_KEY, "category", "length", "term").agg(F.count("*").alias("occurrences"))
@@ -113,7 +117,9 @@ def _vocabulary(occurrences: DataFrame, asked: DataFrame) -> DataFrame:
 def _profiles(postings: DataFrame) -> DataFrame:
     """Each chunk's asked ``terms`` and their ``weights``."""
     entries = F.collect_list(F.struct("term_id", "weight"))
-    return postings.groupBy(*CHUNK_KEY, "category").agg(entries["term_id"].alias("terms"), entries["weight"].alias("weights"))
+    return postings.groupBy(*CHUNK_KEY, "category").agg(
+        entries["term_id"].alias("terms"), entries["weight"].alias("weights")
+    )
 
 
 def _open_probes(probes: DataFrame, last_leaders: DataFrame, last_hits: DataFrame, tolerance: float) -> DataFrame:
@@ -133,7 +139,8 @@ def _open_probes(probes: DataFrame, last_leaders: DataFrame, last_hits: DataFram
 def _needed_postings(profiles: DataFrame, open_probes: DataFrame) -> DataFrame:
     least = open_probes.groupBy(_TERM).agg(F.min("needs").alias("needs"))
     postings = profiles.select(*CHUNK_KEY, F.inline(F.arrays_zip("terms", "weights")).alias("term_id", "weight"))
-    return lookup(postings, least, ["term_id"], "inner").where(F.col("weight") >= F.col("needs")).join(profiles, CHUNK_KEY)
+    needed = lookup(postings, least, ["term_id"], "inner").where(F.col("weight") >= F.col("needs"))
+    return needed.join(profiles, CHUNK_KEY)
 
 
 def _sum_of_shared_weights() -> Scorer:

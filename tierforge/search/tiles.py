@@ -48,9 +48,15 @@ class TileSearch:
 
         Both sides state their group's size, alike, in ``search_count`` and ``candidate_count``.
         """
-        blocks, shards = (F.greatest(F.ceil(F.col(n) / self.side), F.lit(1)) for n in ("search_count", "candidate_count"))
-        searches = searches.withColumn("block", F.pmod(F.xxhash64("search_id"), blocks)).withColumn("shard", _each(shards))
-        candidates = candidates.withColumn("shard", F.pmod(F.xxhash64(*self.columns), shards)).withColumn("block", _each(blocks))
+        blocks, shards = (
+            F.greatest(F.ceil(F.col(n) / self.side), F.lit(1)) for n in ("search_count", "candidate_count")
+        )
+        searches = searches.withColumn("block", F.pmod(F.xxhash64("search_id"), blocks)).withColumn(
+            "shard", _each(shards)
+        )
+        candidates = candidates.withColumn("shard", F.pmod(F.xxhash64(*self.columns), shards)).withColumn(
+            "block", _each(blocks)
+        )
         schema = self._schema(searches, candidates)
         return _by_tile(searches, keys).cogroup(_by_tile(candidates, keys)).applyInArrow(self._kernel(schema), schema)
 

@@ -18,8 +18,8 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def create(self, name: str = "") -> None:
-        self._fs.mkdirs(self._resolve(name))
+    def create(self) -> None:
+        self._fs.mkdirs(self._resolve(""))
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
@@ -34,8 +34,15 @@ class Folder:
     def is_folder(self, name: str) -> bool:
         return self._fs.getFileStatus(self._resolve(name)).isDirectory()
 
-    def size(self, name: str) -> int:
-        return self._fs.getContentSummary(self._resolve(name)).getLength()
+    def size(self) -> int:
+        return self._fs.getContentSummary(self._resolve("")).getLength()
+
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+        self._fs.deleteOnExit(self._resolve(""))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))

@@ -9,7 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierforge.session import run_each
+from tierforge.session import is_local, run_each
+from tierforge.sources.files import Folder
 from tierforge.sources.layer import Layer
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -28,10 +29,11 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once and read them back from shared storage.
 
     This cuts their lineage in a way that survives the loss of executors, and gives the optimizer their
-    true size.
+    true size. The staged files last as long as the application.
     """
     path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path, partitionBy=partition_by)
+    Folder(rows.sparkSession, path).create_temporary()
+    rows.write.parquet(path, mode="append", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -45,7 +47,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     own_folder = tempfile.mkdtemp(prefix="tierforge-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

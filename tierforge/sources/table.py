@@ -107,7 +107,8 @@ class Table:
             return self.read()
         matches = keep_keys_of(batch, self._scan_numbered(loads), keys)
         latest_first = Window.partitionBy(*map(column, keys)).orderBy(F.desc(LOAD_NUMBER))
-        return matches.withColumn(LOAD_NUMBER, F.row_number().over(latest_first)).where(F.col(LOAD_NUMBER) == 1).drop(LOAD_NUMBER)
+        ranked = matches.withColumn("_age", F.row_number().over(latest_first))
+        return ranked.where(F.col("_age") == 1).drop("_age", LOAD_NUMBER)
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows that one load wrote."""
@@ -172,7 +173,7 @@ class Table:
         base, *changes = self._current()
         if not changes or len(changes) % COMPACT_EVERY:
             return False
-        base_size, *sizes = (Folder(self.spark, self._path(load)).size("") for load in (base, *changes))
+        base_size, *sizes = (Folder(self.spark, self._path(load)).size() for load in (base, *changes))
         return sum(sizes) >= COMPACT_AT_SHARE * base_size
 
     def _path(self, load: Load) -> str:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,8 +39,11 @@ def timely_replies(
     """
     questions = messages.where(F.col("role") == USER).select(*MESSAGE_KEY, _instant("sent_at"))
     replies = responses.select("response_id", *MESSAGE_KEY, "status", _instant("received_at"))
+    questions, replies = _fewer_copies(questions), _fewer_copies(replies)
     if lateness:
-        questions, replies = questions.withWatermark("sent_at", lateness), replies.withWatermark("received_at", lateness)
+        questions, replies = questions.withWatermark("sent_at", lateness), replies.withWatermark(
+            "received_at", lateness
+        )
     questions = questions.dropDuplicates().withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     replies = replies.dropDuplicates().withColumn("salt", F.pmod(F.hash("response_id"), F.lit(salts)))
 
@@ -80,7 +85,17 @@ def memories(layer: Layer) -> DataFrame:
     )
 
 
+def _fewer_copies(stream: DataFrame) -> DataFrame:
+    """Drop repeats within each task. A stream's ``dropDuplicates`` would send all copies of a row to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 def _instant(name: str) -> Column:
     """A zoneless time read as UTC, since watermarks need instants and the session's zone may skip hours."""
-    since_epoch = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(name))
-    return F.timestamp_micros(since_epoch).alias(name)
+    since_epoch = F.col(name) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(since_epoch.cast("decimal(20,6)")).alias(name)

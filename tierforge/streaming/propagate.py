@@ -17,7 +17,9 @@ from tierforge.streaming.upsert import upsert_versions
 SOURCE_VERSION = "source_version"
 
 
-def propagate(versions: DataFrame, star: Star, bronze: Layer, silver: Layer, interval: str | None = None) -> StreamingQuery:
+def propagate(
+    versions: DataFrame, star: Star, bronze: Layer, silver: Layer, interval: str | None = None
+) -> StreamingQuery:
     """Apply each micro-batch to bronze, then to the dimensions, then to the fact.
 
     In this order a fact never points at a member that its dimension lacks. Dimensions learn from every
@@ -30,7 +32,9 @@ def propagate(versions: DataFrame, star: Star, bronze: Layer, silver: Layer, int
     def write(batch: DataFrame, label: str) -> None:
         accepted = upsert_versions(wide, batch, label)
         rows = usable(batch, [star.fact.key])
-        run_each(silver.spark, lambda d: upsert_versions(dimensions[d], _members(d, rows), label, SOURCE_VERSION), dimensions)
+        run_each(
+            silver.spark, lambda d: upsert_versions(dimensions[d], _members(d, rows), label, SOURCE_VERSION), dimensions
+        )
         fact.upsert(wide.read_load(accepted).select(star.fact.columns), star.fact.keys, label)
 
     return start_batches(versions, silver, star.fact.name, write, interval)

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tierforge.session import is_local, overridden
 from tierforge.sources.layer import Layer
 
 _QUERY_ID = "sql.streaming.queryId"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# Unless the session chooses a state store, state is kept on disk, where it can outgrow the executors' memory.
+STATE_ON_DISK = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def start_batches(
@@ -30,9 +39,18 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = f"{layer.create().path}/_checkpoints/{name}"
-    return stream.writeStream.foreachBatch(write_labelled).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(write_labelled).option("checkpointLocation", checkpoint).trigger(**trigger)
+    with overridden(layer.spark, _state_settings(layer.spark)):
+        return writer.start()
 
 
 def append_stream(stream: DataFrame, layer: Layer, name: str, interval: str | None = None) -> StreamingQuery:
     """Append every row of a stream to a table, exactly once."""
     return start_batches(stream, layer, name, layer.adopt(name).create(stream.schema).append, interval)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each state partition is a store that every batch commits, so one machine gets no more than it has cores."""
+    store = {} if spark.conf.get(_STATE_PROVIDER, None) else STATE_ON_DISK
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return store | cores if is_local(spark) else store
