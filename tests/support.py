@@ -15,7 +15,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tierforge import Table
+from tierforge.sources.table import ATTACH, CREATE, Load, Table
 
 
 def at(hours: float) -> datetime:
@@ -71,10 +71,10 @@ def stop_before_writing(table_name: str, skip: int = 0) -> Iterator[None]:
     """Stop the job when it has written rows for this table but not yet published them, after ``skip`` such writes."""
     publish, writes = Table._publish, count()
 
-    def publish_or_stop(table: Table, kind: str, *details):
-        if table.name == table_name and kind not in ("create", "attach") and next(writes) == skip:
+    def publish_or_stop(table: Table, load: Load) -> Load:
+        if table.name == table_name and load.kind not in (CREATE, ATTACH) and next(writes) == skip:
             raise Stopped
-        return publish(table, kind, *details)
+        return publish(table, load)
 
     with patch.object(Table, "_publish", publish_or_stop), pytest.raises((Stopped, StreamingQueryException)):
         yield

@@ -6,12 +6,13 @@ import pytest
 
 from tests.support import assert_rows, at, duck, item, message
 from tierforge.assistant import conversations, rules
+from tierforge.assistant.answer_charts import chart_points
 from tierforge.assistant.answers import ResultCache, answer_responses
-from tierforge.assistant.insights import describe_result
+from tierforge.assistant.insights import Axes, describe_result
 from tierforge.assistant.responses import HISTORY_SCHEMA, append_replies, parse_responses
 from tierforge.plans.sql import SqlRunner
 from tierforge.queries.conversations import conversation_assemble
-from tierforge.queries.responses import analyst_answer_run, chart_insights
+from tierforge.queries.responses import analyst_answer_run, answer_charts, chart_insights
 from tierforge.sources.schemas import MESSAGES, RESPONSES
 
 
@@ -161,3 +162,24 @@ def test_every_answer_with_rows_gets_three_or_four_insights(spark, data_dir):
     described = chart_insights(spark, data_dir).collect()
     assert {row.chart_type for row in described} == {"line", "scatter", "histogram", "pie", "bar"}
     assert all(row.x_label and row.y_label and len(row.insights.splitlines()) in (3, 4) for row in described)
+
+
+def test_an_answer_s_chart_keeps_its_extremes_totals_and_counts(spark, data_dir):
+    charts, sql = {}, duck(data_dir)
+    for point in answer_charts(spark, data_dir).collect():
+        charts.setdefault(point[:4], []).append(point)
+    assert {kind for _, kind, _, _ in charts} == {"line", "bar", "scatter", "histogram"}
+    for (statement, kind, x, y), points in charts.items():
+        result = sql.execute(statement).df()
+        drawable, heights = result.dropna(subset=[x, y or x]), [point.y for point in points]
+        if kind == "line":
+            assert (min(heights), max(heights)) == pytest.approx((drawable[y].min(), drawable[y].max()))
+        elif kind == "bar":
+            assert sum(heights) == pytest.approx(result[y].sum())
+        else:
+            assert sum(point.rows for point in points) == len(drawable)
+
+
+def test_a_pie_is_drawn_as_shares(frame):
+    rows = frame("kind string, n int", [("a", 1), ("b", 1), ("b", 2)])
+    assert_rows(chart_points(rows, Axes("pie", "kind", "n")), [("a", 0.25, None), ("b", 0.75, None)])

@@ -4,6 +4,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, final_plan
@@ -106,3 +107,26 @@ def test_guarded_merges_in_any_order_equal_one_load(frame, rows, shuffler: rando
         state = [row[:3] for row in merged.collect()]
     usable = sorted((row for row in rows if row[0] is not None and row[2] is not None), key=lambda row: row[2])
     assert_rows(state, {row[0]: row for row in usable}.values())
+
+
+def test_retried_tasks_neither_lose_nor_double_rows_or_counts(spark, layer, small_slices):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this executor is lost")
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    table = layer.table("t")
+    table.replace(
+        spark.range(900, numPartitions=3).select(F.greatest("id", F.lit(599)).alias("id"), F.lit(0).alias("v"))
+    )
+    source = flaky(spark.range(500, 1_000, numPartitions=3).withColumn("v", F.lit(1)))
+    assert MergeTarget(table, BY_ID, flaky).merge(source) == {"inserted": 199, "updated": 900, "stale": 0, "kept": 0}
+    assert_rows(table.read().groupBy("v").count(), [(1, 1_099)])
+
+
+def test_a_source_column_is_never_lost_to_the_audit(frame, layer):
+    with pytest.raises(ValueError, match="is_changed"):
+        MergeTarget(layer.table("t"), BY_ID).merge(frame("id int, is_changed boolean", []))

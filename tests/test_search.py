@@ -53,7 +53,7 @@ def test_a_chunk_exists_only_if_it_adds_a_word(frame, words, sizes):
     assert len({word for row in chunks for word in row.chunk.split(" ")}) == words
 
 
-@pytest.mark.parametrize(("seed_depth", "tile_side"), [(1, 16), (4, 1_000)])
+@pytest.mark.parametrize(("seed_depth", "tile_side"), [(1, 16), (8, 40), (8, 1_000)])
 def test_pruned_search_finds_exactly_what_scoring_everything_finds(frame, seed_depth, tile_side):
     draw, vocabulary = random.Random(3), [f"Té{i}" for i in range(40)]
 

@@ -6,10 +6,12 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_rows, at, message, stop_before_writing
+from tierforge.plans.control import CONTROL_SCHEMA
 from tierforge.plans.star import Star, StarTable
 from tierforge.sources.schemas import MESSAGES, RESPONSES
 from tierforge.sources.streams import csv_stream, drop_csv, parquet_stream, replay
 from tierforge.streaming.chat import memories, remember_conversations, timely_replies
+from tierforge.streaming.layers import sync_new_files
 from tierforge.streaming.propagate import propagate
 from tierforge.streaming.runner import append_stream, start_batches
 from tierforge.streaming.totals import (
@@ -133,4 +135,27 @@ def test_a_new_checkpoint_s_batches_are_not_mistaken_for_old_ones(spark, layer,
     for checkpoint in ("first", "second"):
         stream = replay(spark, str(tmp_path / "data"), "id bigint", batches=3)
         start_batches(stream, layer, checkpoint, layer.table("t").append).awaitTermination()
-    assert (len(layer.table("t").loads()), layer.read("t").count()) == (6, 60)
+    labels = {load.label for load in layer.table("t").loads() if load.label}
+    assert (len(labels), layer.read("t").count()) == (6, 60)
+
+
+def test_an_incremental_sync_reads_only_new_files(frame, new_layer):
+    schema, raw, bronze = "id int, value string, date_inserted int", new_layer("raw"), new_layer("bronze")
+    control = frame(CONTROL_SCHEMA, [("raw_a", "id", "Y"), ("raw_b", "ID", "Y")])
+    frame(schema, [(1, "edited", 9), (1, "repeat", 0), (2, "old", 0)]).write.parquet(f"{bronze.path}/bronze_a")
+    for name in ("raw_a", "raw_b", "raw_c"):
+        frame(schema, [(1, "x", 1), (2, "x", 1)]).write.partitionBy("date_inserted").parquet(f"{raw.path}/{name}")
+
+    def sync() -> list[tuple]:
+        return [(o.status, o.source_rows, o.inserted, o.updated) for o in sync_new_files(raw, bronze, control)]
+
+    assert sync() == [("merged", 2, 0, 1), ("merged", 2, 2, 0), ("skipped", None, None, None)]
+    frame(schema, [(3, "y", 2)]).write.partitionBy("date_inserted").parquet(f"{raw.path}/raw_a", mode="append")
+    assert sync()[:2] == [("merged", 1, 1, 0), ("merged", 0, 0, 0)]
+    assert_rows(bronze.read("bronze_a"), [(1, "edited", 9), (1, "repeat", 0), (2, "x", 1), (3, "y", 2)])
+
+
+def test_a_stream_refuses_a_table_with_another_key(feed, frame, layer):
+    layer.table("items").replace(frame("id int, date_inserted int", []))
+    with pytest.raises(ValueError, match="keyed by"):
+        keep_current(feed("id int, date_inserted int").stream, layer, "items", ["id"])

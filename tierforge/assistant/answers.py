@@ -70,12 +70,13 @@ def per_statement(pending: DataFrame, job: Callable[[Row], tuple], schema: str,
     stops keeps its progress.
     """
     spark = pending.sparkSession
-    for page in _pages(pending):
+    for page in pages_of(pending):
         into.upsert(small_frame(spark, run_each(spark, job, page), schema).coalesce(1), _BY_STATEMENT)
     return into.read() if into.exists() else small_frame(spark, [], schema)
 
 
-def _pages(rows: DataFrame) -> Iterator[list[Row]]:
+def pages_of(rows: DataFrame) -> Iterator[list[Row]]:
+    """Distinct statements in pages. Each has to be handed to Spark by itself, so they cannot stay in a table."""
     remaining = rows.toLocalIterator()
     while page := list(islice(remaining, STATEMENTS_PER_PAGE)):
         yield page

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tierforge.plans.sql import SqlRunner
 from tierforge.queries import all_queries
 from tierforge.session import build_session
 from tierforge.sources.layer import Layer
+from tierforge.streaming.layers import sync_new_files
 
 PREVIEW_ROWS = 20
 
@@ -49,7 +51,8 @@ def _mirror(spark: SparkSession, options: argparse.Namespace) -> int:
 def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
     """Merge the newest raw rows into bronze."""
     raw, bronze = Layer(spark, options.raw), Layer(spark, options.bronze)
-    return _show_outcomes(report(spark, sync_tables(raw, bronze, _metadata(spark, options.control), options.run_id)))
+    sync = sync_new_files if options.incremental else partial(sync_tables, run_id=options.run_id)
+    return _show_outcomes(report(spark, sync(raw, bronze, _metadata(spark, options.control))))
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -101,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("mirror", _mirror, "raw", "bronze", "control")
     sync = command("sync", _sync, "raw", "bronze", "control")
+    sync.add_argument("--incremental", action="store_true", help="read only new raw files and write only changed rows")
     refresh = command("refresh", _refresh, "raw", "bronze", "silver", "control", "mapping")
     for restartable in (sync, refresh):
         restartable.add_argument("--run-id", help="repeat the id of a stopped run to continue it")

@@ -34,7 +34,7 @@ def replay_by_month(
             F.lit(month).cast("date").alias(MONTH), *figures, F.count("*").alias("table_rows"), *totals
         )
 
-    target = MergeTarget(table.create(raw.schema, keys), keys)
+    target = MergeTarget(table.create(raw.schema), keys)
     batches = stage(current(raw.withColumn(MONTH, month_of(F.col(VERSION))), [*keys.primary, MONTH]), MONTH)
     for (month,) in sorted(batches.select(MONTH).distinct().collect()):
         label = f"{history.name}-{month}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -24,7 +25,6 @@ NO_KEY = "no_key"
 
 MIRROR_SCHEMA = "table_name string, bronze_table string, status string, column_list string, row_count bigint"
 
-_NOT_ENABLED = "not enabled in the control table"
 _KEY_NOT_GIVEN = "the control table gives no key"
 
 
@@ -34,22 +34,17 @@ def mirror_tables(raw: Layer, bronze: Layer, control: DataFrame) -> DataFrame:
     A table without a usable key is created empty. Existing tables are never changed. Returns one row per raw
     table, describing its bronze table afterwards.
     """
-    bronze.create()
-    names = raw.names()
-    keys = keys_of(control, names)
 
-    def mirror(name: str) -> Outcome:
-        if name not in keys:
-            return Outcome(name, SKIPPED, message=_NOT_ENABLED)
+    def mirror(name: str, key_columns: list[str] | None) -> Outcome:
         if bronze.has(bronze_name(name)):
             return Outcome(name, "exists")
         rows, table = raw.read(name), bronze.table(bronze_name(name))
         try:
-            primary, version = _merge_columns(rows, keys[name])
+            keys = _merge_keys(rows, key_columns)
         except ValueError as reason:
             table.replace(rows.limit(0))
             return Outcome(name, "created_empty", message=str(reason))
-        table.replace(current(rows, primary, version), Keys(primary))
+        table.replace(current(rows, keys), Keys(keys))
         return Outcome(name, "created")
 
     def describe(outcome: Outcome) -> tuple:
@@ -59,7 +54,7 @@ def mirror_tables(raw: Layer, bronze: Layer, control: DataFrame) -> DataFrame:
         rows = bronze.read(name)
         return outcome.table_name, name, outcome.status, ",".join(rows.columns), rows.count()
 
-    outcomes = _run_enabled(raw, names, keys, mirror)
+    outcomes = _for_enabled_tables(raw, bronze, control, mirror)
     return small_frame(raw.spark, run_each(raw.spark, describe, outcomes), MIRROR_SCHEMA)
 
 
@@ -69,41 +64,56 @@ def sync_tables(raw: Layer, bronze: Layer, control: DataFrame, run_id: str | Non
     A table that fails keeps its old rows and does not stop the others. Repeating a run is always safe;
     repeating it under the same ``run_id`` also skips the merges that it had finished.
     """
-    bronze.create()
-    names = raw.names()
-    keys = keys_of(control, names)
 
-    def sync(name: str) -> Outcome:
-        if name not in keys:
-            return Outcome(name, SKIPPED, message=_NOT_ENABLED)
-        if keys[name] is None:
+    def sync(name: str, rows: DataFrame, keys: tuple[str, ...]) -> Outcome:
+        table = bronze.adopt(bronze_name(name))
+        declared = replace(table.keys, primary=keys) if table.exists() else Keys(keys)
+        total, dropped = count_rows(rows, keys)
+        counts = MergeTarget(table, declared).merge_unique(current(rows, keys), run_id)
+        figures = total, dropped, counts[INSERTED], counts[UPDATED], counts[KEPT]
+        return Outcome(name, MERGED, *figures, f"merged into {table.name} on {', '.join(keys)}")
+
+    return merge_enabled_tables(raw, bronze, control, sync)
+
+
+def merge_enabled_tables(
+    raw: Layer, bronze: Layer, control: DataFrame, merge: Callable[[str, DataFrame, tuple[str, ...]], Outcome]
+) -> list[Outcome]:
+    """Call ``merge(name, rows, keys)`` for each raw table that can be merged, and say why the others cannot."""
+
+    def job(name: str, key_columns: list[str] | None) -> Outcome:
+        if key_columns is None:
             return Outcome(name, NO_KEY, message=_KEY_NOT_GIVEN)
         rows = raw.read(name)
-        primary, version = _merge_columns(rows, keys[name])
-        table = bronze.adopt(bronze_name(name))
-        declared = replace(table.keys, primary=primary) if table.exists() else Keys(primary)
-        counts = MergeTarget(table, declared).merge_unique(current(rows, primary, version), run_id)
-        figures = *count_rows(rows, primary, version), counts[INSERTED], counts[UPDATED], counts[KEPT]
-        return Outcome(name, MERGED, *figures, f"merged into {table.name} on {', '.join(primary)}")
+        return merge(name, rows, _merge_keys(rows, key_columns))
+
+    return _for_enabled_tables(raw, bronze, control, job)
 
-    return _run_enabled(raw, names, keys, sync)
 
+def _for_enabled_tables(
+    raw: Layer, bronze: Layer, control: DataFrame, job: Callable[[str, list[str] | None], Outcome]
+) -> list[Outcome]:
+    bronze.create()
+    names = raw.names()
+    enabled = keys_of(control, names)
+
+    def gated(name: str) -> Outcome:
+        if name not in enabled:
+            return Outcome(name, SKIPPED, message="not enabled in the control table")
+        rivals = [other for other in enabled if other != name and bronze_name(other) == bronze_name(name)]
+        if rivals:
+            raise ValueError(f"{', '.join(rivals)} would be loaded into the same bronze table")
+        return job(name, enabled[name])
 
-def _run_enabled(raw: Layer, names: list[str], keys: dict, job) -> list[Outcome]:
-    """Run ``job`` per raw table, after making sure that no two of them would write the same bronze table."""
-    targets = [bronze_name(name) for name in keys]
-    clashing = sorted(name for name in keys if targets.count(bronze_name(name)) > 1)
-    if clashing:
-        raise ValueError(f"these raw tables would share a bronze table: {', '.join(clashing)}")
-    return run_per_table(raw.spark, {name: partial(job, name) for name in names})
+    return run_per_table(raw.spark, {name: partial(gated, name) for name in names})
 
 
-def _merge_columns(rows: DataFrame, key_columns: list[str] | None) -> tuple[tuple[str, ...], str]:
-    """The table's own names for its key columns and its version column."""
+def _merge_keys(rows: DataFrame, key_columns: list[str] | None) -> tuple[str, ...]:
+    """The table's own names for its key columns, provided that it has them all and a version column."""
     if key_columns is None:
         raise ValueError(_KEY_NOT_GIVEN)
     columns = by_normalized_name(rows.columns)
     missing = [name for name in (*key_columns, VERSION) if name not in columns]
     if missing:
         raise ValueError(f"the raw table has no column {', '.join(map(repr, missing))}")
-    return tuple(columns[name] for name in key_columns), columns[VERSION]
+    return tuple(columns[name] for name in key_columns)

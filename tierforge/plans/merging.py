@@ -41,6 +41,9 @@ class MergeTarget:
 
     def merge_unique(self, source: DataFrame, label: str | None = None) -> dict[str, int]:
         """``merge`` without the check, for a source that was just reduced to one row per key."""
+        reserved = [name for name in source.columns if name.lower() in AUDIT_COLUMNS]
+        if reserved:
+            raise ValueError(f"the column name {', '.join(reserved)} is reserved for the merge's audit")
         if self.table.exists():
             merged = merge(self.table.read(), source, self.keys.primary, self.newer_by, self._hot_keys)
         else:

@@ -112,7 +112,7 @@ class SilverBuild:
 
     def _add_distinct_rows(self, target: Target, run_id: str | None) -> Outcome:
         table, rows = self.tables[target], self._mapped_rows(target)
-        stored = table.create(rows.schema, target.keys).read()
+        stored = table.create(rows.schema).read()
         table.replace(union_all([stored, rows]).withColumn(INSERT_FLAG, F.lit(True)).distinct(), target.keys, run_id)
         kept = stored.count()
         return Outcome(target.stored_as, LOADED, inserted=table.read().count() - kept, updated=0, kept=kept)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierforge.assistant.answer_charts import write_answer_charts
 from tierforge.assistant.answers import ResultCache, answer_responses
 from tierforge.assistant.insights import describe_answers
 from tierforge.assistant.messages import MESSAGE_KEY, SQL, items_of_type, message_text
@@ -122,3 +123,10 @@ def chart_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     cache = _readings_cache(spark, data_dir)
     answers = answer_responses(_responses(spark, data_dir), cache)
     return describe_answers(answers, read(spark, data_dir, "chat_messages"), cache)
+
+
+def answer_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of a line, bar, scatter or histogram chart for each distinct answer."""
+    cache, points = _readings_cache(spark, data_dir), scratch_layer(spark, "charts").table("answer_points")
+    write_answer_charts(answer_responses(_responses(spark, data_dir), cache), cache, points)
+    return points.read()

@@ -60,8 +60,8 @@ def stream_landing_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the staged lines as CSV in waves, restarting the stream for each, and measure what arrived per file."""
     lines, landing = read(spark, data_dir, "staged_transactions"), scratch_path(spark, "landing")
     raw = scratch_layer(spark, "raw")
-    for wave in range(LANDING_WAVES):
-        drop_csv(lines.where(F.pmod(F.hash("line_id"), F.lit(LANDING_WAVES)) == wave), landing)
+    for wave in lines.randomSplit([1.0] * LANDING_WAVES, seed=0):
+        drop_csv(wave, landing)
         append_stream(csv_stream(spark, landing, schemas.STAGED_TRANSACTIONS), raw, "landed_lines").awaitTermination()
     return (
         raw.read("landed_lines")

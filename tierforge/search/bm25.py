@@ -1,9 +1,10 @@
-"""The best chunks for each of many queries, by BM25 (Robertson and Zaragoza, 2009).
+"""The best chunks for each of a table of queries, by BM25.
 
-Joining queries to chunks on every shared term would pair nearly all of them, through words like "the".
-Instead the search runs in two passes, after MaxScore (Turtle and Flood, 1995):
+A few searches are simply sent to the chunks. Many cannot be, and joining them to the chunks on every shared
+term would pair nearly all of them, through words like "the". They are searched in two passes, after
+MaxScore (Turtle and Flood, 1995):
 
-1. Each query scores the few chunks in which its terms weigh most. Its k-th best score sets a bar.
+1. Each search scores the few chunks in which its terms weigh most. Its k-th best score sets a bar.
 2. It then scores the other chunks of those terms that could still lift one over the bar. Common terms weigh
    too little for that.
 
@@ -14,27 +15,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierforge.functions.text import cased_terms, terms
 from tierforge.operators.ordering import top_per_group
-from tierforge.operators.skew import keep_keys_of, lookup
+from tierforge.operators.skew import lookup
 from tierforge.search.chunks import CHUNK_KEY, HITS
+from tierforge.search.term_weights import TERM, TermWeights, weigh_terms
 from tierforge.search.tiles import SCORE_DECIMALS, TILE_SIDE, Scorer, TileSearch
-from tierforge.sources.frames import small_frame
-from tierforge.sources.scratch import stage, stage_all
+from tierforge.sources.scratch import stage
 
-K1, B = 1.2, 0.75
+FEW_SEARCHES = 256
 
 # Chunks per term in the first pass. This only moves work between the passes.
 SEED_DEPTH = 32
 
-# Every chunk is given this term, so that the corpus can be measured from the occurrences of asked terms alone.
-_EVERY_CHUNK = ""
-
-# A term with how many queries and chunks hold it, and what queries must agree in to be searched only once.
-_TERM = ["term_id", "search_count", "candidate_count"]
+# Queries that agree in these are searched once.
 _SAME_SEARCH = ["scope", "terms"]
 
 
@@ -53,73 +49,38 @@ def search_chunks(
     The result is exact by default. A ``tolerance`` below 1 prunes harder, and guarantees that the hit at each
     rank scores at least that share of the best possible one.
     """
+    if not 0 < tolerance <= 1:
+        raise ValueError("the tolerance must be above 0 and at most 1")
     scope = F.col("category") if "category" in queries.columns else F.lit(None).cast("string")
-    asked = queries.select(key, scope, F.explode(F.array_distinct(terms("query_text"))))
-    asked = stage(asked.toDF("query", "scope", "term"))
-    occurrences = stage(_occurrences(chunks, asked))
-    total, mean_length = occurrences.where(F.col("term") == _EVERY_CHUNK).agg(F.count("*"), F.avg("length")).first()
-    vocabulary = stage(_vocabulary(occurrences, asked))
-
-    postings = lookup(occurrences, vocabulary, ["term"], "inner").withColumn("weight", _weight(total, mean_length))
-    postings = postings.select(*_TERM, *CHUNK_KEY, "category", "weight")
-    known = lookup(asked, vocabulary, ["term"], "inner").groupBy("query", "scope")
-    profiles, known, leaders = stage_all(
-        _profiles(postings),
-        known.agg(F.sort_array(F.collect_list("term_id")).alias("terms")),
-        top_per_group(postings.drop("category"), ["term_id"], [F.desc("weight"), *CHUNK_KEY], seed_depth, "depth"),
-    )
-    searches = known.groupBy(_SAME_SEARCH).agg(F.min("query").alias("search_id"))
-    probes = searches.withColumn("term_id", F.explode("terms"))
+    weights = weigh_terms(chunks, queries.select(F.col(key).alias("query"), scope.alias("scope"), "query_text"))
+    searches = weights.queries.groupBy(_SAME_SEARCH).agg(F.min("query").alias("search_id"))
     tiles = TileSearch(_sum_of_shared_weights(), CHUNK_KEY, k, tile_side)
-
-    def best(hits: DataFrame) -> DataFrame:
-        once = hits.repartition("search_id").groupBy("search_id", *CHUNK_KEY).agg(F.max("score").alias("score"))
-        return top_per_group(once, ["search_id"], tiles.ranking(), k, "hit_rank")
-
-    sides = lookup(probes, vocabulary.select(_TERM), ["term_id"]), leaders.join(profiles, CHUNK_KEY)
-    found = stage(
-        best(tiles.within_groups(*(s.withColumn("candidate_count", F.lit(seed_depth)) for s in sides), ["term_id"]))
-    )
-
-    last_leaders = leaders.where((F.col("depth") == seed_depth) & (F.col("candidate_count") > seed_depth))
-    open_probes = stage(_open_probes(probes, last_leaders, found.where(F.col("hit_rank") == k), tolerance))
-    rest = tiles.within_groups(open_probes, _needed_postings(profiles, open_probes), ["term_id"])
-    hits = best(found.drop("hit_rank").unionByName(rest)).join(searches, "search_id")
-    answered = lookup(known, hits, _SAME_SEARCH, "inner", nulls_match=True)
+    if weights.queries.count() <= min(FEW_SEARCHES, tile_side):
+        hits = tiles.best(tiles.among_all(searches, weights.profiles))
+    else:
+        hits = _two_passes(searches, weights, tiles, tolerance, seed_depth)
+    answered = lookup(weights.queries, hits.join(searches, "search_id"), _SAME_SEARCH, "inner", nulls_match=True)
     return answered.select(F.col("query").alias(key), "hit_rank", *CHUNK_KEY, "score")
 
 
-def _occurrences(chunks: DataFrame, asked: DataFrame) -> DataFrame:
-    """How often each asked term occurs in each chunk, with the chunk's ``length``. Other terms are not shuffled."""
-    # As a generator the text is split once, not again for each use of the result.
-    split = chunks.select(*CHUNK_KEY, "category", F.explode(F.array(cased_terms("chunk"))).alias("cased"))
-    tokens = split.withColumn("length", F.size("cased")).withColumn(
-        "term", F.explode(F.array_append("cased", _EVERY_CHUNK))
-    )
-    wanted = asked.select("term").union(small_frame(chunks.sparkSession, [(_EVERY_CHUNK,)], "term string")).distinct()
-    kept = keep_keys_of(wanted, tokens.withColumn("term", F.lower("term")), ["term"])
-    return kept.groupBy(*CHUNK_KEY, "category", "length", "term").agg(F.count("*").alias("occurrences"))
-
-
-def _weight(total: int, mean_length: float | None) -> Column:
-    holders, frequency = F.col("candidate_count"), F.col("occurrences")
-    idf = F.log(1 + (total - holders + 0.5) / (holders + 0.5))
-    return idf * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * F.col("length") / (mean_length or 1.0)))
-
-
-def _vocabulary(occurrences: DataFrame, asked: DataFrame) -> DataFrame:
-    """The terms that both sides use, numbered, with how many queries and chunks hold each."""
-    uses = asked.groupBy("term").agg(F.count("*").alias("search_count"))
-    holders = occurrences.groupBy("term").agg(F.count("*").alias("candidate_count"))
-    return uses.join(holders, "term").withColumn("term_id", F.monotonically_increasing_id())
+def _two_passes(
+    searches: DataFrame, weights: TermWeights, tiles: TileSearch, tolerance: float, depth: int
+) -> DataFrame:
+    def best(hits: DataFrame) -> DataFrame:
+        return tiles.best(hits.groupBy("search_id", *CHUNK_KEY).agg(F.max("score").alias("score")))
 
+    probes = searches.withColumn("term_id", F.explode("terms"))
+    leaders = stage(top_per_group(weights.postings, ["term_id"], [F.desc("weight"), *CHUNK_KEY], depth, "depth"))
+    all_probes = lookup(probes, weights.vocabulary, ["term_id"]).withColumn("candidate_count", F.lit(depth))
+    seeds = leaders.join(weights.profiles, CHUNK_KEY).withColumn("candidate_count", F.lit(depth))
+    found = stage(best(tiles.within_groups(all_probes, seeds, ["term_id"])))
 
-def _profiles(postings: DataFrame) -> DataFrame:
-    """Each chunk's asked ``terms`` and their ``weights``."""
-    entries = F.collect_list(F.struct("term_id", "weight"))
-    return postings.groupBy(*CHUNK_KEY, "category").agg(
-        entries["term_id"].alias("terms"), entries["weight"].alias("weights")
-    )
+    last_leaders = leaders.where((F.col("depth") == depth) & (F.col("candidate_count") > depth))
+    open_probes = stage(_open_probes(probes, last_leaders, found.where(F.col("hit_rank") == tiles.k), tolerance))
+    least = open_probes.groupBy("term_id").agg(F.min("needs").alias("needs"))
+    needed = lookup(weights.postings, stage(least), ["term_id"], "inner").where(F.col("weight") >= F.col("needs"))
+    rest = tiles.within_groups(open_probes, needed.join(weights.profiles, CHUNK_KEY), ["term_id"])
+    return best(found.drop("hit_rank").unionByName(rest))
 
 
 def _open_probes(probes: DataFrame, last_leaders: DataFrame, last_hits: DataFrame, tolerance: float) -> DataFrame:
@@ -128,7 +89,7 @@ def _open_probes(probes: DataFrame, last_leaders: DataFrame, last_hits: DataFram
     Outside the first pass no chunk has more of a term than its last leader. A chunk is looked for through the
     strongest term that it shares with the search, which must supply what all weaker terms together cannot.
     """
-    ceilings = last_leaders.select(*_TERM, F.col("weight").alias("ceiling"))
+    ceilings = last_leaders.select(*TERM, F.col("weight").alias("ceiling"))
     bars = last_hits.select("search_id", ((F.col("score") - 2 * 10.0**-SCORE_DECIMALS) / tolerance).alias("bar"))
     probes = lookup(probes, ceilings, ["term_id"], "inner").join(bars, "search_id", "left")
     weaker = Window.partitionBy("search_id").orderBy("ceiling", "term_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -136,13 +97,6 @@ def _open_probes(probes: DataFrame, last_leaders: DataFrame, last_hits: DataFram
     return probes.withColumn("needs", needs).where(F.col("needs") <= F.col("ceiling"))
 
 
-def _needed_postings(profiles: DataFrame, open_probes: DataFrame) -> DataFrame:
-    least = open_probes.groupBy(_TERM).agg(F.min("needs").alias("needs"))
-    postings = profiles.select(*CHUNK_KEY, F.inline(F.arrays_zip("terms", "weights")).alias("term_id", "weight"))
-    needed = lookup(postings, least, ["term_id"], "inner").where(F.col("weight") >= F.col("needs"))
-    return needed.join(profiles, CHUNK_KEY)
-
-
 def _sum_of_shared_weights() -> Scorer:
     def score(searches: pa.Table, chunks: pa.Table) -> np.ndarray:
         asked, held = searches["terms"].combine_chunks(), chunks["terms"].combine_chunks()
@@ -150,12 +104,12 @@ def _sum_of_shared_weights() -> Scorer:
 
         def by_shared_term(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
             ids, matrix = lists.flatten().to_numpy(), np.zeros((len(lists), len(shared)))
-            places = np.searchsorted(shared, ids).clip(max=len(shared) - 1)
-            known = shared[places] == ids
-            matrix[lists.value_parent_indices().to_numpy()[known], places[known]] = values[known]
+            known = np.isin(ids, shared)
+            matrix[lists.value_parent_indices().to_numpy()[known], np.searchsorted(shared, ids[known])] = values[known]
             return matrix
 
         weights = chunks["weights"].combine_chunks().flatten().to_numpy()
-        return by_shared_term(asked, np.ones(len(asked.flatten()))) @ by_shared_term(held, weights).T
+        scores = by_shared_term(asked, np.ones(len(asked.flatten()))) @ by_shared_term(held, weights).T
+        return np.where(scores > 0, scores, -np.inf)
 
     return score

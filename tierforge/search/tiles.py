@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tierforge.operators.ordering import top_per_group
 from tierforge.session import task_slots
 
 # Hits are ranked by their score at this precision, so that summation order cannot reorder them.
@@ -31,8 +32,8 @@ class TileSearch:
     """Finds the ``k`` best candidates per search and tile.
 
     Searches have a ``search_id`` and a ``scope``: the ``category`` that their hits must have, or null for any.
-    ``score`` gives the matrix of a tile's searches by its candidates. Hits carry the ``search_id``, the
-    candidate's ``columns``, which also break ties, and the ``score``.
+    ``score`` gives the matrix of a tile's searches by its candidates, where minus infinity means no match. Hits
+    carry the ``search_id``, the candidate's ``columns``, which also break ties, and the ``score``.
     """
 
     score: Scorer
@@ -40,8 +41,10 @@ class TileSearch:
     k: int
     side: int = TILE_SIDE
 
-    def ranking(self) -> list[Column]:
-        return [F.round("score", SCORE_DECIMALS).desc(), *map(F.col, self.columns)]
+    def best(self, hits: DataFrame) -> DataFrame:
+        """Each search's best over all tiles, with their ``hit_rank``."""
+        order = [F.round("score", SCORE_DECIMALS).desc(), *self.columns]
+        return top_per_group(hits, ["search_id"], order, self.k, rank_as="hit_rank")
 
     def within_groups(self, searches: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Match the searches and candidates that share ``keys``, cutting large groups into a grid of tiles.

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.numbers import is_finite
-from tierforge.operators.ordering import top_per_group
 from tierforge.search.chunks import HITS
 from tierforge.search.tiles import TILE_SIDE, TileSearch
 
@@ -48,5 +47,5 @@ def nearest_documents(
     documents = with_directions(documents.select("doc_id", "relative_path", "category", "embedding"), dimensions)
     searches = with_directions(searches.select("search_id", F.col("category").alias("scope"), "embedding"), dimensions)
     tiles = TileSearch(cosines, ["doc_id", "relative_path"], k, tile_side)
-    hits = top_per_group(tiles.among_all(searches, documents), ["search_id"], tiles.ranking(), k, rank_as="hit_rank")
+    hits = tiles.best(tiles.among_all(searches, documents))
     return hits.select("search_id", "hit_rank", "doc_id", "relative_path", F.col("score").alias("similarity"))

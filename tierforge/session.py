@@ -27,7 +27,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 # What a failed Spark job or a rejected input raises. Jobs that carry on past one bad table catch these.
-JOB_ERRORS = (PySparkException, Py4JJavaError, ValueError)
+JOB_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
 MAX_CONCURRENT_JOBS = 8
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierforge.functions.names import normalize, quote
 from tierforge.sources.files import Folder
-from tierforge.sources.table import LOADS, Table
+from tierforge.sources.table import LOADS, Keys, Table
 
 PARQUET_SUFFIX = ".parquet"
 
@@ -48,11 +48,11 @@ class Layer:
             raise ValueError(f"{name!r} cannot be used as a table name")
         return Table(self.spark, self._folder.path_of(name))
 
-    def adopt(self, name: str) -> Table:
+    def adopt(self, name: str, keys: Keys | None = None) -> Table:
         """Like ``table``, but data that was delivered under this name becomes the table's first contents."""
         table = self.table(name)
         if not table.exists() and self.has(name):
-            table.attach(self.location(name))
+            table.attach(self.location(name), keys)
         return table
 
     def location(self, name: str) -> str:

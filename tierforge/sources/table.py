@@ -2,14 +2,15 @@
 
 Plain Parquet has no MERGE, and overwriting a folder in place loses the old rows if the job fails. So each
 load goes to a folder of its own, and a small receipt, written last, makes it part of the table. A failed
-load leaves no receipt and therefore no trace. Nothing is ever deleted. One job writes a table at a time.
+load leaves no receipt and changes nothing. Nothing is ever deleted. One job writes a table at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from tierforge.sources.frames import as_struct, small_frame
 LOADS = "_loads"
 LOAD_NUMBER = "_load"
 
+# The kinds of load. The first three set all of a table's rows, and the others build on what is there.
+CREATE, ATTACH, REPLACE, APPEND, UPSERT = "create", "attach", "replace", "append", "upsert"
+
 # An upserted table is rewritten once it has this many loads on top, if they have reached this share of
 # its size. The cost of rewriting thus stays proportional to the volume of changes.
 COMPACT_EVERY = 16
@@ -45,10 +49,10 @@ class Load:
     number: int
     kind: str
     location: str
-    label: str | None
-    counts: dict[str, int]
     schema: dict
     keys: dict
+    label: str | None = None
+    counts: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -92,7 +96,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not affect the returned DataFrame."""
         loads = self._current()
-        upserts = [load for load in loads if load.kind == "upsert"]
+        upserts = [load for load in loads if load.kind == UPSERT]
         if not upserts:
             return self._scan(loads, self.schema)
         key = F.struct(*map(column, self.keys.primary))
@@ -100,30 +104,35 @@ class Table:
         superseded = (key == F.col("_key")) & (F.coalesce(LOAD_NUMBER, F.lit(0)) < F.col("_last"))
         return self._scan_numbered(loads).join(upserted, superseded, "left_anti").drop(LOAD_NUMBER)
 
-    def read_matching(self, batch: DataFrame) -> DataFrame:
-        """The stored row of each primary key that occurs in a batch. The keys filter the scan first."""
+    def read_matching(self, batch: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
+        """The stored row of each primary key that occurs in a batch. The keys filter the scan first.
+
+        Of a key that the table repeats, the greatest row by the ``precedence`` columns is returned.
+        """
         loads, keys = self._current(), self.keys.primary
-        if loads[-1].kind == "create":
+        if loads[-1].kind == CREATE:
             return self.read()
         matches = keep_keys_of(batch, self._scan_numbered(loads), keys)
-        latest_first = Window.partitionBy(*map(column, keys)).orderBy(F.desc(LOAD_NUMBER))
-        ranked = matches.withColumn("_age", F.row_number().over(latest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age", LOAD_NUMBER)
+        latest_first = [column(name).desc() for name in (LOAD_NUMBER, *precedence)]
+        age = F.row_number().over(Window.partitionBy(*map(column, keys)).orderBy(latest_first))
+        return matches.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", LOAD_NUMBER)
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows that one load wrote."""
         return self._scan([load], StructType.fromJson(load.schema))
 
     def create(self, schema: str | StructType, keys: Keys | None = None) -> Table:
-        """Declare the table, without rows, unless it exists."""
+        """Declare the table, without rows, unless it exists. If it does, it must have the given primary key."""
         if not self.exists():
-            self._publish("create", "", None, {}, as_struct(schema), keys or Keys())
+            self._publish(self._next_load(CREATE, as_struct(schema), keys or Keys()))
+        if keys and keys.primary != self.keys.primary:
+            raise ValueError(f"{self.name} is keyed by {self.keys.primary}, not by {keys.primary}")
         return self
 
     def attach(self, location: str, keys: Keys | None = None, schema: str | StructType | None = None) -> Table:
         """Take existing Parquet data as the table's contents without copying it. It is only ever read."""
         schema = as_struct(schema) if schema else self.spark.read.parquet(location).schema
-        self._publish("attach", location, None, {}, schema, keys or Keys())
+        self._publish(replace(self._next_load(ATTACH, schema, keys or Keys()), location=location))
         return self
 
     def replace(
@@ -131,24 +140,18 @@ class Table:
     ) -> Load:
         """Make ``rows`` the whole table, schema included. Declared keys stay unless new ones are given."""
         keys = keys or (self.keys if self.exists() else Keys())
-        return self.find(label) or self._write("replace", rows, rows.schema, keys, label, counts)
+        return self.find(label) or self._write(REPLACE, rows, rows.schema, keys, label, counts)
 
     def append(self, rows: DataFrame, label: str | None = None, counts: Observation | None = None) -> Load:
         """Add rows, matching columns by name. A missing table is created."""
-        if not self.exists():
-            return self.replace(rows, None, label, counts)
-        return self._extend("append", rows, label, counts)
+        return self.create(rows.schema)._extend(APPEND, rows, label, counts)
 
     def upsert(self, rows: DataFrame, keys: Keys, label: str | None = None, counts: Observation | None = None) -> Load:
         """Write rows that take the place of stored rows with the same primary key, null being a key too.
 
         Only ``rows`` are written, which suits small, frequent changes. A missing table is created.
         """
-        if not self.exists():
-            return self.replace(rows, keys, label, counts)
-        if keys.primary != self.keys.primary:
-            raise ValueError(f"{self.name} is keyed by {self.keys.primary}, not by {keys.primary}")
-        load = self._extend("upsert", rows, label, counts)
+        load = self.create(rows.schema, keys)._extend(UPSERT, rows, label, counts)
         if self._needs_compaction():
             self.compact()
         return load
@@ -167,7 +170,7 @@ class Table:
         loads = self.loads()
         if not loads:
             raise ValueError(f"there is no table at {self._folder.path}")
-        return loads[max(load.number for load in loads if load.kind not in ("append", "upsert")) :]
+        return loads[max(load.number for load in loads if load.kind not in (APPEND, UPSERT)) :]
 
     def _needs_compaction(self) -> bool:
         base, *changes = self._current()
@@ -177,15 +180,15 @@ class Table:
         return sum(sizes) >= COMPACT_AT_SHARE * base_size
 
     def _path(self, load: Load) -> str:
-        return load.location if load.kind == "attach" else self._folder.path_of(load.location)
+        return load.location if load.kind == ATTACH else self._folder.path_of(load.location)
 
     def _scan(self, loads: list[Load], schema: StructType) -> DataFrame:
-        if loads[0].kind == "create":
+        if loads[0].kind == CREATE:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
         first, *rest = map(self._path, loads)
         # Attached data may be laid out in partition folders, which Spark only discovers under a single root.
-        if rest and loads[0].kind == "attach":
+        if rest and loads[0].kind == ATTACH:
             return reader.parquet(*rest).unionByName(reader.parquet(first))
         return reader.parquet(first, *rest)
 
@@ -195,7 +198,7 @@ class Table:
 
     def _extend(self, kind: str, rows: DataFrame, label: str | None, counts: Observation | None) -> Load:
         rows = align(rows, self.schema)
-        if self.loads()[-1].kind == "create":
+        if self.loads()[-1].kind == CREATE:
             return self.replace(rows, None, label, counts)
         numbered = rows.withColumn(LOAD_NUMBER, F.lit(len(self.loads())))
         return self.find(label) or self._write(kind, numbered, self.schema, self.keys, label, counts)
@@ -203,14 +206,17 @@ class Table:
     def _write(
         self, kind: str, rows: DataFrame, schema: StructType, keys: Keys, label: str | None, counts: Observation | None
     ) -> Load:
-        location = f"{LOADS}/{len(self.loads())}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._folder.path_of(location))
-        return self._publish(kind, location, label, counts.get if counts else {}, schema, keys)
+        load = replace(self._next_load(kind, schema, keys), label=label)
+        rows.write.parquet(self._path(load))
+        return self._publish(replace(load, counts=counts.get) if counts else load)
 
-    def _publish(
-        self, kind: str, location: str, label: str | None, counts: dict[str, int], schema: StructType, keys: Keys
-    ) -> Load:
-        load = Load(len(self.loads()), kind, location, label, counts, schema.toNullable().jsonValue(), asdict(keys))
+    def _next_load(self, kind: str, schema: StructType, keys: Keys) -> Load:
+        number = len(self.loads())
+        location = f"{LOADS}/{number}-{uuid.uuid4().hex[:12]}"
+        return Load(number, kind, location, schema.toNullable().jsonValue(), asdict(keys))
+
+    def _publish(self, load: Load) -> Load:
+        """Fails if another job has taken the load's number since the write began."""
         self._folder.publish_text(f"{LOADS}/{load.number}.json", json.dumps(asdict(load)))
         self._receipts.append(load)
         return load

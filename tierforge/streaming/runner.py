@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tierforge.session import is_local, overridden
 from tierforge.sources.layer import Layer
 
+# A stream copies the session's settings when it starts. Those changed for one start must not leak into another.
+_STARTING = threading.Lock()
+
 _QUERY_ID = "sql.streaming.queryId"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -40,7 +44,7 @@ def start_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = f"{layer.create().path}/_checkpoints/{name}"
     writer = stream.writeStream.foreachBatch(write_labelled).option("checkpointLocation", checkpoint).trigger(**trigger)
-    with overridden(layer.spark, _state_settings(layer.spark)):
+    with _STARTING, overridden(layer.spark, _state_settings(layer.spark)):
         return writer.start()
 
 

@@ -32,7 +32,7 @@ def newer_rows(table: Table, versions: DataFrame, version: str = VERSION) -> Dat
     """
     keys = list(table.keys.primary)
     versions, order = usable(versions, keys, version), precedence(versions, keys, version)
-    stored = table.read_matching(versions).select(*map(column, keys), F.struct("*").alias(REPLACED))
+    stored = table.read_matching(versions, order).select(*map(column, keys), F.struct("*").alias(REPLACED))
     ours, theirs = F.struct(*map(column, order)), F.struct(*(F.col(REPLACED)[name].alias(name) for name in order))
     return newest(versions, keys, version).join(stored, keys, "left").where(F.col(REPLACED).isNull() | (ours > theirs))
 
@@ -56,7 +56,8 @@ def keep_current(
     versions: DataFrame, bronze: Layer, name: str, keys: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
     """Upsert a stream of raw versions into a bronze table, logging each batch's counts in its ``batch_log``."""
-    table = bronze.table(name).create(versions.schema, Keys(tuple(keys)))
+    declared = Keys(tuple(keys))
+    table = bronze.adopt(name, declared).create(versions.schema, declared)
     log = batch_log(bronze, name)
 
     def write(batch: DataFrame, label: str) -> None:
