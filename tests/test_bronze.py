@@ -9,6 +9,7 @@ from tierforge import Keys
 from tierforge.operators.conform import conform_text
 from tierforge.plans.backfill import replay_by_month
 from tierforge.plans.bronze import mirror_tables, sync_tables
+from tierforge.plans.catalog import catalog_of, layer_drift
 from tierforge.plans.control import CONTROL_SCHEMA
 from tierforge.plans.staging import batches_of_files, reload_table
 from tierforge.queries.inputs import CURRENT_READINGS, MERGED_TRANSACTIONS
@@ -173,3 +174,18 @@ def test_reloading_quarantines_bad_lines_and_does_not_double_rows(layer, frame):
     for _ in range(2):
         assert_rows(reload_table(layer, "t", "day date, qty bigint", batches), [(None, 1), (None, 1)])
         assert_rows(layer.read("t_quarantine"), [("b", "two", "never", "day,qty")])
+
+
+def test_drift_between_the_layers_shows_before_a_merge_fails(new_layer):
+    raw, bronze = new_layer("raw"), new_layer("bronze")
+    raw.table("raw_a").create("id bigint, price decimal(5,2), note string")
+    raw.table("raw_b").create("id bigint")
+    bronze.table("bronze_a").create("price decimal(5,0), id bigint")
+    assert_rows(
+        layer_drift(catalog_of("lake", {"raw": raw, "bronze": bronze})).drop("table_catalog"),
+        [
+            ("RAW_A", "PRICE", "type_changed", "DECIMAL(5,2)", "DECIMAL(5,0)"),
+            ("RAW_A", "NOTE", "only_in_raw", "STRING", None),
+            ("RAW_B", None, "no_bronze_table", None, None),
+        ],
+    )

@@ -14,10 +14,12 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
 
 
-@pytest.mark.parametrize(
-    "name", ["change_feed", "chart_box", "customer_history", "downtime_episodes", "history_window"]
-)
-def test_cutting_hot_keys_into_slices_changes_nothing(spark, data_dir, small_slices, name):
+SLICING = ["change_feed", "chart_box", "customer_history", "downtime_episodes", "history_window"]
+SALTING = ["audit_flags", "transfer_flags"]
+
+
+@pytest.mark.parametrize("name", SLICING + SALTING)
+def test_splitting_hot_keys_changes_nothing(spark, data_dir, small_slices, name):
     with overridden(spark, {"spark.sql.shuffle.partitions": "100"}):
         assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
 

@@ -131,6 +131,10 @@ def test_silver_is_not_loaded_from_a_table_whose_merge_failed(spark, new_layer,
     assert [outcome.status for outcome in run.outcomes] == ["error"] and silver.names() == []
 
 
+def test_a_star_survives_the_trip_through_its_mapping(spark, frame):
+    assert Star.from_mapping(STAR.mapping(spark), "raw_sales", frame(SCHEMA, [])) == STAR
+
+
 def test_facts_fetch_integer_keys_that_never_change(silver, frame):
     first = frame(SCHEMA, [(1, "m", "M", None, 1), (2, "z", "Z", None, 1)])
     second = frame(SCHEMA, [(3, "a", "A", None, 2), (4, "z", None, None, 2), (5, "Z", "Z", None, 2)])

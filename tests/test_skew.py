@@ -11,6 +11,7 @@ from tierforge import Keys
 from tierforge.operators.components import group_by_shared_values
 from tierforge.operators.ordering import SlicedOrder, number_rows, top_per_group
 from tierforge.operators.skew import lookup
+from tierforge.operators.versions import latest_with_ties
 from tierforge.session import overridden
 
 LARGE_TABLE_SETTINGS = {
@@ -72,6 +73,17 @@ def test_a_lookup_into_an_aggregate_or_an_upserted_table_splits_the_hot_key(spar
         assert "skew=true" in final_plan(lookup(rows, layer.read("totals"), ["key"]))
 
 
+def test_exact_copies_are_dealt_over_tasks_and_all_survive(spark, small_slices):
+    rows = spark.range(30_000, numPartitions=2).select(F.greatest("id", F.lit(9_999)).alias("id"), F.lit(1).alias("at"))
+    with overridden(
+        spark, {**LARGE_TABLE_SETTINGS, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    ):
+        sizes = [
+            size for _, size in latest_with_ties(rows, ["id"], "at").groupBy(F.spark_partition_id()).count().collect()
+        ]
+    assert sum(sizes) == 30_000 and max(sizes) < 3_500
+
+
 def test_null_keys_match_only_on_request(frame):
     rows, table = frame("key int", [(1,), (None,)]), frame("key int, name string", [(1, "one"), (None, "none")])
     assert_rows(lookup(rows, table, ["key"]), [(1, "one"), (None, None)])

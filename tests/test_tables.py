@@ -102,3 +102,12 @@ def test_a_table_name_cannot_lead_out_of_its_layer(layer, name):
 def test_scratch_space_lies_under_the_configured_folder(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
+
+
+def test_a_published_layer_can_be_queried_through_the_catalog(spark, layer, frame):
+    layer.table("blank").create(SCHEMA)
+    for value in ("a", "b"):
+        layer.table("t").upsert(frame(SCHEMA, [(1, value)]), BY_ID)
+        layer.publish("published")
+        assert_rows(spark.table("published.t"), [(1, value)])
+    assert spark.table("published.blank").columns == ["id", "value"]

@@ -22,12 +22,18 @@ def test_questions_are_reworded_in_the_table_s_terms(frame):
         "What's the spread of humidity per product type?": "Show the distribution of humidity for each product type.",
         "Compare scrap on the mill and the press": "Show the total defects detected for each machine type "
         "where machine type is Mill or Press.",
-        "Where shall we have lunch?": "Count the readings for each machine type.",
+        "Where shall we have lunch?": "Count the readings for each status.",
+        "Check the kiln": "Count the readings for each status where machine type is Kiln.",
     }
     messages = frame(MESSAGES, [message(conv, 0, question) for conv, question in enumerate(expected)])
     assert_rows(simplify_questions(messages).select("question", "simplified"), expected.items())
 
 
+def test_what_the_table_cannot_filter_by_is_named(frame):
+    messages = frame(MESSAGES, [message(1, 0, "The 3 machines with most power on line 37 since fault E2807")])
+    assert simplify_questions(messages).first().ignored == "line 37, fault e2807"
+
+
 def test_follow_ups_take_what_they_lack_from_the_last_question(frame):
     turns = ["Hourly power of the mill", "Here it is.", "and yesterday?", None, "Any correlation with defects?"]
     simplified = simplify_questions(frame(MESSAGES, [message(1, turn, text) for turn, text in enumerate(turns)]))

@@ -14,9 +14,9 @@ from tierforge.operators.ordering import SlicedOrder
 from tierforge.operators.skew import keep_keys_of, lookup, spread
 from tierforge.sources.scratch import stage
 
-TREND, RELATION, SPREAD, SHARE, RANKING, FREQUENCY, LISTING, SUMMARY = (
-    "trend relation spread share ranking frequency listing summary".split()
-)
+# The shapes that an answer can take.
+TREND, RELATION, SPREAD, SHARE = "trend", "relation", "spread", "share"
+RANKING, FREQUENCY, LISTING, SUMMARY = "ranking", "frequency", "listing", "summary"
 
 # Patterns over a question's lower-cased terms. In each table the first entry that matches wins.
 SHAPE_CUES = {
@@ -35,6 +35,9 @@ DIRECTION_CUES = {"lowest": ("lowest", "least", "fewest")}
 FOLLOW_UP = r"^and |(^| )(again|same|that|what about|how about)( |$)"
 TOP_COUNT = r"(?:^| )(?:top|the) ([1-9][0-9]{0,5}) "
 
+# Such as "line 37" or "fault e2807", which the table cannot be filtered by.
+NUMBERED_THING = r"(?:^| )(?!top |the )(\p{L}+ \p{L}?[0-9]+)(?= |$)"
+
 # Words this long are recognised with a letter missing, or run together with a neighbour.
 TYPO_TOLERANT_LENGTH = 6
 
@@ -45,7 +48,7 @@ def interpret(messages: DataFrame, model: SemanticModel, values: DataFrame) -> D
     """One row per user message with its question and slots.
 
     ``values`` holds the ``dimension`` and ``value`` pairs to recognise as filters. ``measures`` is empty where
-    a question is not about the table.
+    a question is not about the table, and ``ignored`` lists the numbered things that no slot could take.
     """
     worded = spread(user_questions(messages, "sent_at")).withColumn("_terms", terms("question"))
     worded = stage(worded.withColumn("_wording", F.array_join("_terms", " ")).withColumns(_slots_from_words(model)))
@@ -66,6 +69,7 @@ def _slots_from_words(model: SemanticModel) -> dict[str, Column]:
         "direction": first_cued(wording, DIRECTION_CUES),
         "period": first_cued(wording, PERIOD_CUES),
         "shift": first_cued(wording, SHIFT_CUES),
+        "ignored": F.nullif(F.array_join(F.regexp_extract_all(wording, F.lit(NUMBERED_THING), 1), ", "), F.lit("")),
         "_follows": wording.rlike(FOLLOW_UP),
     }
 
@@ -94,17 +98,15 @@ def _with_typos(word: str) -> str:
 def _mentioned_values(worded: DataFrame, values: DataFrame) -> DataFrame:
     """Per message, the dimension values that it spells out, as ``filters``. A join, so there may be any number."""
 
-    def padded(words: Column | str) -> Column:
-        return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    def padded(wording: Column | str) -> Column:
+        return F.concat(F.lit(" "), wording, F.lit(" "))
 
-    known = values.withColumns({"term": F.get(terms("value"), 0), "phrase": padded(terms("value"))})
-    words = worded.select(*MESSAGE_KEY, padded("_terms").alias("text"), F.explode("_terms").alias("term"))
-    mentions = lookup(keep_keys_of(known, words, ["term"]), known, ["term"], "inner").where(
-        F.contains("text", "phrase")
-    )
-    return mentions.groupBy(MESSAGE_KEY).agg(
-        F.sort_array(F.collect_set(F.struct("dimension", "value"))).alias("filters")
-    )
+    known = stage(values.withColumns({"term": F.get(terms("value"), 0), "phrase": F.array_join(terms("value"), " ")}))
+    words = worded.select(*MESSAGE_KEY, "_wording", F.explode(F.array_distinct("_terms")).alias("term"))
+    openings = lookup(keep_keys_of(known, words, ["term"]), known, ["term"], "inner")
+    mentions = openings.where(F.contains(padded("_wording"), padded("phrase")))
+    filters = F.sort_array(F.collect_set(F.struct("dimension", "value")))
+    return mentions.groupBy(MESSAGE_KEY).agg(filters.alias("filters"))
 
 
 def _inherit(questions: DataFrame) -> DataFrame:
@@ -123,9 +125,7 @@ def _inherit(questions: DataFrame) -> DataFrame:
 def _with_defaults(questions: DataFrame, model: SemanticModel) -> DataFrame:
     lone_relation = (F.col("shape") == RELATION) & (F.size("measures") < 2)
     shape = F.when(lone_relation, SPREAD).otherwise(F.coalesce("shape", F.lit(SUMMARY)))
-    usual_grouping = F.when(shape == RANKING, model.dimensions[-1].column).when(
-        shape.isin(SUMMARY, SHARE), model.dimensions[0].column
-    )
+    usual_grouping = F.when(shape == RANKING, model.rank_by).when(shape.isin(SUMMARY, SHARE), model.compare_by)
     return questions.withColumns(
         {
             "shape": shape,

@@ -37,12 +37,15 @@ class Dimension:
 
 @dataclass(frozen=True)
 class SemanticModel:
-    """Unless a question says otherwise, measures are broken down by the first dimension and ranked by the last."""
+    """A table's vocabulary, and the dimensions to use where a question names none."""
 
     table: str
     time: str
     measures: tuple[Measure, ...]
     dimensions: tuple[Dimension, ...]
+    compare_by: str
+    rank_by: str
+    overview_by: str
 
     def of_measure(self, word: Column, attribute: str) -> Column:
         """An attribute of the measure with the given word."""
@@ -92,4 +95,7 @@ FACTORY = SemanticModel(
         Dimension("status", "status", "status(es)?", ("Maintenance", "Offline", "Operational")),
         Dimension("machine_id", "machine", "machines?"),
     ),
+    compare_by="machine_type",
+    rank_by="machine_id",
+    overview_by="status",
 )

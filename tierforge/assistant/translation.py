@@ -52,6 +52,12 @@ STATEMENTS = {
     SUMMARY: f"SELECT {{group}}{{figures}} {_FROM} GROUP BY ALL",
 }
 
+SUGGESTED_QUESTIONS = (
+    "What is the daily {first} trend{about}?",
+    "What is the breakdown of {last} by {compared}?",
+    "Which {ranked} has the most {last}{about}?",
+)
+
 # The first and last day of each period, counted back from the day of the question, and the day shift's hours.
 PERIOD_DAYS = {"today": (0, 0), "yesterday": (1, 1), "in the past week": (7, 1)}
 DAY_SHIFT = "BETWEEN 6 AND 21"
@@ -64,16 +70,15 @@ def simplify_questions(messages: DataFrame, model: SemanticModel = FACTORY) -> D
     """
     questions = interpret(messages, model, model.listed_values(messages.sparkSession))
     understood = F.size("measures") > 0
-    overview = f"Count the readings for each {model.dimensions[0].label}."
-    simplified = F.when(understood, _sentence(model)).otherwise(overview)
-    return questions.select(*MESSAGE_KEY, "question", simplified.alias("simplified"), understood.alias("is_about_data"))
+    simplified = F.when(understood, _sentence(model)).otherwise(_overview(model)).alias("simplified")
+    return questions.select(*MESSAGE_KEY, "question", simplified, understood.alias("is_about_data"), "ignored")
 
 
 def translate_conversations(messages: DataFrame, table: DataFrame, model: SemanticModel = FACTORY) -> DataFrame:
     """Answer each conversation's last question with SQL over the table, or with questions to ask instead.
 
-    ``interpretation`` says what the SQL computes, so a user can see what was left out. Statements hold only
-    the model's column names, the table's own values and whole numbers, never the user's text.
+    ``interpretation`` says what the SQL computes and ``ignored`` what it leaves out. Statements hold only the
+    model's column names, the table's own values and whole numbers, never the user's text.
     """
     last_turns = messages.where(F.col("role") == USER).groupBy("conv_id").agg(F.max("turn").alias("turn"))
     questions = interpret(messages, model, model.values_in(table)).join(last_turns, MESSAGE_KEY, "left_semi")
@@ -85,6 +90,7 @@ def translate_conversations(messages: DataFrame, table: DataFrame, model: Semant
         F.when(understood, _sentence(model)).alias("interpretation"),
         F.when(understood, _statement(model)).alias("statement"),
         F.when(~understood, _suggestions(model)).alias("suggestions"),
+        "ignored",
     )
 
 
@@ -112,6 +118,11 @@ def _sentence(model: SemanticModel) -> Column:
     )
 
 
+def _overview(model: SemanticModel) -> Column:
+    fields = {"grouping": model.dimension_label(F.lit(model.overview_by)), "scope": _scope(model)}
+    return fill_template("Count the readings for each {grouping}{scope}.", fields)
+
+
 def _scope(model: SemanticModel) -> Column:
     def restriction(dimension: Column) -> Column:
         return F.concat(model.dimension_label(dimension), F.lit(" is "), F.array_join(_values_of(dimension), " or "))
@@ -180,14 +191,14 @@ def _in_period(model: SemanticModel) -> Column:
 
 def _suggestions(model: SemanticModel) -> Column:
     """Three answerable questions, one per line, about whatever the user did mention."""
-    about = F.concat_ws("", F.concat(F.lit(" for "), F.get("filters", 0)["value"]))
-    first, last = model.measures[0].word, model.measures[-1].word
-    questions = (
-        f"What is the daily {first} trend{{about}}?",
-        f"What is the breakdown of {last} by {model.dimensions[0].label}?",
-        f"Which {model.dimensions[-1].label} has the most {last}{{about}}?",
-    )
-    return fill_template("\n".join(questions), {"about": about})
+    fields = {
+        "about": F.concat(F.lit(" for "), F.get("filters", 0)["value"]),
+        "first": F.lit(model.measures[0].word),
+        "last": F.lit(model.measures[-1].word),
+        "compared": model.dimension_label(F.lit(model.compare_by)),
+        "ranked": model.dimension_label(F.lit(model.rank_by)),
+    }
+    return fill_template("\n".join(SUGGESTED_QUESTIONS), fields)
 
 
 def _by_shape(templates: Mapping[str, str], **fields: Column) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.names import column
@@ -26,5 +26,11 @@ def all_finite(names: Iterable[str]) -> Column:
 
 
 def is_comparable(type_name: str) -> bool:
-    """Spark can neither order nor compare maps and variants. Callers fall back on their text."""
+    """Spark can neither order nor compare maps and variants."""
     return "map<" not in type_name and "variant" not in type_name
+
+
+def sort_keys(rows: DataFrame, names: Iterable[str]) -> list[Column]:
+    """The named columns, with their text standing in for those that have no order."""
+    types = dict(rows.dtypes)
+    return [column(name) if is_comparable(types[name]) else column(name).cast("string") for name in names]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.names import column, names_where
 from tierforge.functions.numbers import commonest
 from tierforge.functions.rows import all_present
-from tierforge.operators.skew import lookup
+from tierforge.operators.skew import find_hot_keys, salted_lookup
 from tierforge.sources.schemas import VERSION
 
 
@@ -74,7 +74,8 @@ def with_transfer_status(rows: DataFrame, target: DataFrame, keys: Sequence[str]
         .when(F.col("_greatest") > column(version), "superseded")
         .otherwise("pending")
     )
-    compared = lookup(lookup(rows, arrived, identity), greatest, keys)
+    compared = salted_lookup(rows, arrived, identity, find_hot_keys(rows, identity))
+    compared = salted_lookup(compared, greatest, keys, find_hot_keys(rows, keys))
     flags = {"transfer_status": status, "is_transferred": F.col("_arrived").isNotNull()}
     return compared.withColumns(flags).drop("_arrived", "_greatest")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.names import by_normalized_name, column, normalize
 from tierforge.functions.rows import is_comparable
 from tierforge.operators.conform import align
-from tierforge.operators.skew import SLICE_COUNT, lookup
+from tierforge.operators.skew import SALT, SALT_COUNT, copy_hot_rows, deal_hot_rows
 
 ACTION = "merge_action"
 CHANGED = "is_changed"
@@ -18,8 +18,6 @@ AUDIT_COLUMNS = (ACTION, CHANGED)
 
 INSERTED, UPDATED, STALE, KEPT = ACTIONS = ("inserted", "updated", "stale", "kept")
 
-_SALT = "_salt"
-
 
 def merge(
     target: DataFrame,
@@ -93,14 +91,7 @@ def _action(newer_by: str | None) -> Column:
 
 
 def _salted_join(stored: DataFrame, incoming: DataFrame, keys: list[str], hot_keys: DataFrame) -> DataFrame:
-    """A full outer join that deals each hot key's stored rows over several tasks and sends its source row to all.
-
-    Rows are dealt by the partition they were read in as well as by their values, so exact copies spread too.
-    """
-    slices = F.coalesce(F.col(SLICE_COUNT), F.lit(1))
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct("*").cast("string")), slices).cast("int")
-    stored = lookup(stored, hot_keys, keys, nulls_match=True).withColumn(_SALT, F.when(slices > 1, dealt).otherwise(0))
-    incoming = lookup(incoming, hot_keys, keys).withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    joined = stored.drop(SLICE_COUNT).join(incoming, [*keys, _SALT], "full_outer")
+    dealt, copied = deal_hot_rows(stored, keys, hot_keys), copy_hot_rows(incoming, keys, hot_keys)
+    joined = dealt.join(copied, [*keys, SALT], "full_outer")
     # A hot key is in the target by definition, so a copy of its source row that met no stored row is no insert.
-    return joined.where(F.col("_stored").isNotNull() | F.col(SLICE_COUNT).isNull())
+    return joined.where(F.col("_stored").isNotNull() | F.col(SALT_COUNT).isNull())

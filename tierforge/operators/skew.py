@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from tierforge.functions.names import column
+from tierforge.functions.rows import sort_keys
 from tierforge.session import task_slots
 
 # A slice is the share of a table that one task should handle. Keys are never cut into slices smaller
@@ -18,7 +19,9 @@ DEFAULT_MIN_SLICE_ROWS = 20_000
 SLICES_PER_TASK_SLOT = 2
 SAMPLES_PER_SLICE = 32
 
-SLICE_COUNT = "_slices"
+# Salts are hashed to tasks, so a slice gets several, which evens out collisions.
+SALTS_PER_SLICE = 4
+SALT_COUNT, SALT = "_salts", "_salt"
 
 # The most memory that a broadcast set of keys may take, and what an entry takes besides the key itself.
 MAX_BROADCAST_BYTES = 256 * 2**20
@@ -46,11 +49,37 @@ def lookup(
     return rows.join(table, same_key, how).drop(*own_names.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot_keys: DataFrame | None, how: str = "left"
+) -> DataFrame:
+    """``lookup`` for rows that may be exact copies, which compress too well for adaptive execution to notice."""
+    if hot_keys is None:
+        return lookup(rows, table, keys, how)
+    salted = lookup(deal_hot_rows(rows, keys, hot_keys), copy_hot_rows(table, keys, hot_keys), [*keys, SALT], how)
+    return salted.drop(SALT, SALT_COUNT)
+
+
+def deal_hot_rows(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    """Deal each hot key's rows evenly over its salts. Other rows get salt 0.
+
+    The rows are sorted first, so that a task that runs again after a lost executor deals them the same way.
+    """
+    marked = lookup(rows, hot_keys, keys, nulls_match=True).sortWithinPartitions(sort_keys(rows, rows.columns))
+    salt = F.pmod(F.monotonically_increasing_id(), F.coalesce(SALT_COUNT, F.lit(1)))
+    return marked.withColumn(SALT, salt.cast("int")).drop(SALT_COUNT)
+
+
+def copy_hot_rows(table: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    """The other side of a salted join: a hot key's row once per salt. ``_salts`` is null for other rows."""
+    salts = F.sequence(F.lit(0), F.coalesce(SALT_COUNT, F.lit(1)) - 1)
+    return lookup(table, hot_keys, keys).withColumn(SALT, F.explode(salts))
+
+
 def keep_keys_of(batch: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those of a large table's rows whose key occurs in a batch, null being a key too.
 
-    The batch is measured first. The range of its keys goes to the scan, which skips files outside it, and if
-    the keys are small enough to broadcast the table is not shuffled at all.
+    The batch is measured first. The range of its keys goes to the scan, which skips row groups outside it, and
+    if the keys are small enough to broadcast the table is not shuffled at all.
     """
     key_columns = [column(key) for key in keys]
     entry_bytes = F.octet_length(F.concat_ws("", *(key.cast("string") for key in key_columns))) + HASH_ENTRY_BYTES
@@ -93,9 +122,9 @@ def pin_per_slice(rows: DataFrame) -> DataFrame | None:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that fill several slices, with that number; None if there are none."""
+    """The keys that fill several slices, each with its number of salts; None if there are none."""
     sample = slice_sample(rows.select(*map(column, keys)))
     if sample is None:
         return None
-    slices = F.floor(F.count("*") / SAMPLES_PER_SLICE).cast("int").alias(SLICE_COUNT)
-    return pin_per_slice(sample.groupBy(*map(column, keys)).agg(slices).where(F.col(SLICE_COUNT) > 1))
+    salts = (F.count("*") * SALTS_PER_SLICE / SAMPLES_PER_SLICE).cast("int").alias(SALT_COUNT)
+    return pin_per_slice(sample.groupBy(*map(column, keys)).agg(salts).where(F.col(SALT_COUNT) >= 2 * SALTS_PER_SLICE))

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.names import column
-from tierforge.functions.rows import all_present, is_comparable
+from tierforge.functions.rows import all_present, is_comparable, sort_keys
 from tierforge.functions.text import as_text
 from tierforge.operators.ordering import SlicedOrder
-from tierforge.operators.skew import lookup
+from tierforge.operators.skew import find_hot_keys, salted_lookup
 from tierforge.sources.schemas import VERSION
 
 
@@ -68,11 +68,11 @@ def current(
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], version: str = VERSION) -> DataFrame:
     """All usable rows at their key's greatest version, repeats included.
 
-    Ranking would put a key's tied rows in one task. A join against the greatest versions can be split.
+    Ranking would put a key's tied rows in one task. A join against the greatest versions can be salted.
     """
-    rows = usable(rows, keys, version)
+    rows, identity = usable(rows, keys, version), [*keys, version]
     greatest = rows.groupBy(*map(column, keys)).agg(F.max(column(version)).alias(version))
-    return lookup(rows, greatest, [*keys, version], "left_semi")
+    return salted_lookup(rows, greatest, identity, find_hot_keys(rows, identity), "left_semi")
 
 
 def version_summary(rows: DataFrame, keys: Sequence[str], version: str = VERSION) -> DataFrame:
@@ -124,7 +124,6 @@ def column_changes(rows: DataFrame, keys: Sequence[str], version: str = VERSION)
 def _greatest_row(rows: DataFrame, ranking: Sequence[str]) -> Column:
     """Aggregate: the greatest struct of these columns. Maps and variants have no order and rank by their text."""
     row = F.struct(*map(column, ranking))
-    unordered = {name for name, type_name in rows.dtypes if not is_comparable(type_name)}
-    if unordered.isdisjoint(ranking):
-        return F.max(row)
-    return F.max_by(row, F.struct(*(column(n).cast("string") if n in unordered else column(n) for n in ranking)))
+    return F.max(row) if is_comparable(rows.schema.simpleString()) else F.max_by(
+        row, F.struct(sort_keys(rows, ranking))
+    )

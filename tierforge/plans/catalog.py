@@ -1,12 +1,9 @@
-"""Audits of the control and mapping tables against the column catalog of many databases.
-
-The catalog has one row per column: ``table_catalog``, ``table_schema``, ``table_name``, ``column_name``,
-``ordinal_position``, ``data_type``, ``numeric_precision`` and ``numeric_scale``.
-"""
+"""Audits of the control and mapping tables against the column catalog of many databases."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +12,17 @@ from tierforge.functions.names import normalized
 from tierforge.operators.skew import lookup
 from tierforge.plans.control import BRONZE_WORD, RAW_WORD, enabled_tables
 from tierforge.plans.mapping import mapped_columns
+from tierforge.sources.frames import small_frame
+from tierforge.sources.layer import Layer
 from tierforge.sources.schemas import VERSION
 
 RAW_SCHEMA, BRONZE_SCHEMA = "RAW", "BRONZE"
 
+# The catalog has one row per column.
+CATALOG_SCHEMA = """
+    table_catalog string, table_schema string, table_name string, column_name string, data_type string,
+    ordinal_position int, numeric_precision int, numeric_scale int"""
+
 _TABLE = ["table_catalog", "table_name"]
 
 
@@ -41,6 +45,18 @@ def in_schema(catalog: DataFrame, schema: str) -> DataFrame:
     return catalog.where(F.col("table_schema") == schema)
 
 
+def catalog_of(database: str, layers: Mapping[str, Layer]) -> DataFrame:
+    """The catalog of one database from its layers, keyed by schema name, so that it can be audited too."""
+    rows = []
+    for schema, layer in layers.items():
+        for name in layer.names():
+            for position, field in enumerate(layer.read(name).schema, start=1):
+                names = (text.upper() for text in (database, schema, name, field.name, field.dataType.typeName()))
+                size = (getattr(field.dataType, part, None) for part in ("precision", "scale"))
+                rows.append((*names, position, *size))
+    return small_frame(next(iter(layers.values())).spark, rows, CATALOG_SCHEMA)
+
+
 def column_lists(catalog: DataFrame, schema: str = RAW_SCHEMA) -> DataFrame:
     """Each table's columns and types as one definition string, without and with precision."""
     definition = F.struct(

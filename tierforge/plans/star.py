@@ -1,4 +1,4 @@
-"""Stars declared in code: a fact and its dimensions, all cut from one wide table."""
+"""Stars: a fact and its dimensions, all cut from one wide table, and the loads that link them by id."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from tierforge.operators.ordering import number_rows
 from tierforge.operators.skew import lookup
 from tierforge.operators.versions import newest
 from tierforge.plans.control import CONTROL_SCHEMA, ENABLED, bronze_name
-from tierforge.plans.mapping import FOREIGN_KEY_MARK, MAPPING_SCHEMA, PRIMARY_KEY_MARK
+from tierforge.plans.mapping import FOREIGN_KEY_MARK, MAPPING_SCHEMA, PRIMARY_KEY_MARK, read_targets
 from tierforge.plans.merging import MergeTarget, with_audit
 from tierforge.sources.frames import small_frame
 from tierforge.sources.layer import Layer
@@ -52,10 +52,28 @@ class StarTable:
 
 @dataclass(frozen=True)
 class Star:
+    """A fact and its dimensions, and the raw table that they are all cut from."""
+
     raw_table: str
     fact: StarTable
     dimensions: tuple[StarTable, ...]
 
+    @classmethod
+    def from_mapping(cls, mapping: DataFrame, raw_table: str, rows: DataFrame) -> Star:
+        """The star that the mapping describes for a raw table with these rows. Each target needs one key column."""
+        facts, dimensions = [], []
+        for target in read_targets(mapping, {bronze_name(raw_table): rows}):
+            if not target.columns:
+                continue
+            if len(target.keys.primary) != 1:
+                raise ValueError(f"{target.name} does not have exactly one key column")
+            [key] = target.keys.primary
+            attributes = tuple(name for name in target.column_names if name != key)
+            (facts if target.is_fact else dimensions).append(StarTable(target.stored_as, key, attributes))
+        if len(facts) != 1:
+            raise ValueError(f"the mapping describes {len(facts)} facts for {raw_table}, not one")
+        return cls(raw_table, facts[0], tuple(dimensions))
+
     @property
     def bronze_table(self) -> str:
         return bronze_name(self.raw_table)

@@ -123,7 +123,8 @@ TRANSFER_FLAGS_SQL = f"""
 def audit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides of a merge after it ran: what happened to each bronze row, and what became of each raw row."""
     merged = merge_upsert(spark, data_dir)
-    raw = with_transfer_status(read(spark, data_dir, "raw_transactions"), merged, TRANSACTION_KEY)
+    versions = read(spark, data_dir, "raw_transactions").select(*TRANSACTION_KEY, VERSION)
+    raw = with_transfer_status(versions, merged, TRANSACTION_KEY)
     sides = {
         "bronze": merged.withColumnRenamed(ACTION, "flag"),
         "raw": raw.withColumnRenamed("transfer_status", "flag"),

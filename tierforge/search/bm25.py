@@ -30,6 +30,9 @@ FEW_SEARCHES = 256
 # Chunks per term in the first pass. This only moves work between the passes.
 SEED_DEPTH = 32
 
+# Multiples of this add up without rounding, so a pair has the same score in whichever tile it is met.
+_WEIGHT_STEP = 2.0**-42
+
 # Queries that agree in these are searched once.
 _SAME_SEARCH = ["scope", "terms"]
 
@@ -108,7 +111,7 @@ def _sum_of_shared_weights() -> Scorer:
             matrix[lists.value_parent_indices().to_numpy()[known], np.searchsorted(shared, ids[known])] = values[known]
             return matrix
 
-        weights = chunks["weights"].combine_chunks().flatten().to_numpy()
+        weights = np.ceil(chunks["weights"].combine_chunks().flatten().to_numpy() / _WEIGHT_STEP) * _WEIGHT_STEP
         scores = by_shared_term(asked, np.ones(len(asked.flatten()))) @ by_shared_term(held, weights).T
         return np.where(scores > 0, scores, -np.inf)
 

@@ -47,9 +47,8 @@ def build_index(documents: DataFrame, index: Layer, dimensions: int = DIMENSIONS
         return pd.Series((np.stack(directions) @ shared.value.T).argmax(axis=1))
 
     # Ranges of (cell, doc_id) split an oversized cell over files, and let a search skip the files of other cells.
-    index.create().table(VECTORS).replace(
-        stage(vectors.withColumn("cell", nearest_cell("direction"))).orderBy("cell", "doc_id")
-    )
+    placed = stage(vectors.withColumn("cell", nearest_cell("direction")))
+    index.create().table(VECTORS).replace(placed.orderBy("cell", "doc_id"))
 
     centre_rows = F.broadcast(small_frame(spark, enumerate(centres.tolist()), "cell int, centre array<double>"))
     members = index.read(VECTORS).join(centre_rows, "cell").withColumn("angle", _angle(dot("direction", "centre")))

@@ -160,6 +160,11 @@ class Table:
         """Rewrite the table as a single load."""
         return self.replace(self.read())
 
+    def as_one_folder(self) -> str:
+        """A folder in which any Parquet reader finds exactly the current rows. Compacts the table if need be."""
+        last = self._current()[-1]
+        return self._path(last if last.kind in (ATTACH, REPLACE) else self.compact())
+
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention job to clear while no load is running."""
         in_use, folder = set(map(self._path, self._current())), Folder(self.spark, self._folder.path_of(LOADS))
