@@ -53,7 +53,9 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     expected = duck(data_dir).execute(sql)
     assert actual.columns == [name for name, *_ in expected.description]
-    assert_rows(actual, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "an empty result would prove little"
+    assert_rows(actual, rows)
 
 
 def final_plan(rows: DataFrame) -> str:

@@ -1,7 +1,10 @@
 """Every query whose result plain SQL can state must return exactly that."""
 
+import os
+
 import pytest
 
+from tests.rough_data import write_rough_copy
 from tests.support import assert_matches_sql
 from tierforge.queries import all_queries, sql_of
 from tierforge.session import overridden
@@ -9,9 +12,16 @@ from tierforge.session import overridden
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def rough_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_copy(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+def test_query_matches_its_sql_despite_nulls_repeats_and_odd_values(spark, rough_dir, name):
+    assert_matches_sql(QUERIES[name](spark, rough_dir), sql_of(QUERIES[name]), rough_dir)
 
 
 SLICING = ["change_feed", "chart_box", "customer_history", "downtime_episodes", "history_window"]

@@ -39,10 +39,10 @@ def silver(new_layer):
 
 @pytest.fixture
 def build(new_layer, silver, frame):
-    def with_sales(rows=SALES, mapping=None, schema=None) -> SilverBuild:
+    def with_sales(rows=SALES, mapping=None, **options) -> SilverBuild:
         bronze = new_layer("bronze")
         bronze.table("sales").replace(frame(SCHEMA, rows))
-        return SilverBuild(mapping or frame(MAPPING_SCHEMA, MAPPING), ["SALES"], bronze, silver, schema)
+        return SilverBuild(mapping or frame(MAPPING_SCHEMA, MAPPING), ["SALES"], bronze, silver, **options)
 
     return with_sales
 
@@ -92,7 +92,8 @@ def test_a_qualified_source_is_split_under_new_names(build, silver, frame):
         ("bronze.sales", "t", "name", None, "TRIM()", "label"),
         ("archive.sales", "t", "buyer_id", None, None, ""),
     ]
-    build(SALES[:1] * 2, frame(f"{MAPPING_SCHEMA}, target_column string", rows), "bronze").split(transform=True)
+    mapping = frame(f"{MAPPING_SCHEMA}, target_column string", rows)
+    build(SALES[:1] * 2, mapping, schema="bronze", transform=True).split()
     assert silver.read("t").columns == ["label", "gross", "net"]
     assert_rows(silver.read("t"), [("Ada", Decimal("1.25"), Decimal("1.25"))] * 2)
 
@@ -106,6 +107,12 @@ def test_two_sources_that_claim_one_target_get_a_table_each(layer, silver, frame
     assert_rows(silver.read("dim__b"), [(2, True)])
 
 
+def test_a_load_transforms_each_target_by_its_own_rules_on_request(build, silver):
+    build(transform=True).load()
+    assert_rows(silver.read("dim_buyer").select("name"), [(" ADA L ",)])
+    assert_rows(silver.read("dim_name").select("name"), [("Ada",), ("Ada L",), ("Bo",)])
+
+
 def test_transformations_come_from_all_targets_of_a_column(frame):
     rows = apply_transformations(frame(SCHEMA, SALES), frame(MAPPING_SCHEMA, MAPPING), "sales")
     assert_rows(rows.select("buyer_id", "name"), [("b1", "ADA"), ("b1", "ADA L"), (None, "BO")])

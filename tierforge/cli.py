@@ -58,17 +58,17 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
 def _silver(spark: SparkSession, options: argparse.Namespace) -> int:
     """Create, split or load the silver tables of some bronze sources."""
     bronze, silver = Layer(spark, options.bronze), Layer(spark, options.silver)
-    build = SilverBuild(
-        _metadata(spark, options.mapping), options.source or bronze.names(), bronze, silver, options.schema
-    )
-    jobs = {"create": build.create_tables, "split": lambda: build.split(options.transform), "load": build.load}
+    mapping, sources = _metadata(spark, options.mapping), options.source or bronze.names()
+    build = SilverBuild(mapping, sources, bronze, silver, options.schema, options.transform)
+    jobs = {"create": build.create_tables, "split": build.split, "load": build.load}
     return _show_outcomes(report(spark, jobs[options.step]()))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run raw to bronze to silver."""
     layers = (Layer(spark, path) for path in (options.raw, options.bronze, options.silver))
-    run = refresh_layers(*layers, _metadata(spark, options.control), _metadata(spark, options.mapping), options.run_id)
+    control, mapping = _metadata(spark, options.control), _metadata(spark, options.mapping)
+    run = refresh_layers(*layers, control, mapping, options.run_id, options.transform)
     return _show_outcomes(run.as_frame(spark))
 
 
@@ -113,7 +113,8 @@ def _parser() -> argparse.ArgumentParser:
     silver.add_argument("step", choices=["create", "split", "load"])
     silver.add_argument("--source", action="append", help="a bronze table; by default all of them")
     silver.add_argument("--schema", help="use the mapping rows that name their source as SCHEMA.table")
-    silver.add_argument("--transform", action="store_true", help="apply the mapping's transformations when splitting")
+    for mapped in (silver, refresh):
+        mapped.add_argument("--transform", action="store_true", help="apply the mapping's transformations")
 
     sql = command("sql", _sql)
     sql.add_argument("text")

@@ -37,7 +37,13 @@ class Run:
 
 
 def refresh_layers(
-    raw: Layer, bronze: Layer, silver: Layer, control: DataFrame, mapping: DataFrame, run_id: str | None = None
+    raw: Layer,
+    bronze: Layer,
+    silver: Layer,
+    control: DataFrame,
+    mapping: DataFrame,
+    run_id: str | None = None,
+    transform: bool = False,
 ) -> Run:
     """Merge raw into bronze, load silver from it, check its keys and write one outcome per table to the run log.
 
@@ -49,7 +55,7 @@ def refresh_layers(
     synced = [replace(o, table_name=bronze_name(o.table_name)) for o in sync_tables(raw, bronze, control, run_id)]
     failed = {outcome.table_name for outcome in synced if outcome.status == ERROR}
     sources = [name for name in bronze.names() if name not in failed]
-    run = Run(run_id, synced, SilverBuild(mapping, sources, bronze, silver).load(run_id))
+    run = Run(run_id, synced, SilverBuild(mapping, sources, bronze, silver, transform=transform).load(run_id))
     entries = run.as_frame(raw.spark).withColumn("logged_at", F.current_timestamp())
     silver.table(RUN_LOG).upsert(entries.coalesce(1), Keys(("run_id", "layer", "table_name")))
     return run

@@ -32,16 +32,25 @@ class SilverBuild:
     """The silver tables of some bronze sources, and the jobs that create and fill them.
 
     The mapping calls a source by its bare name, or ``schema.name`` if ``schema`` is given. It is read once.
+    With ``transform``, each target's text columns go through the transformations that its mapping rows name.
+
     Each job returns one outcome per target, whose message names the mapped columns that the source lacks.
     A target that fails keeps its old rows and does not stop the others.
     """
 
     def __init__(
-        self, mapping: DataFrame, sources: Sequence[str], bronze: Layer, silver: Layer, schema: str | None = None
+        self,
+        mapping: DataFrame,
+        sources: Sequence[str],
+        bronze: Layer,
+        silver: Layer,
+        schema: str | None = None,
+        transform: bool = False,
     ):
         prefix = f"{normalize(schema)}." if schema else ""
         self.spark = silver.create().spark
         self._sources = {prefix + normalize(name): bronze.read(name) for name in sources}
+        self._transform = transform
         self.targets = read_targets(mapping, self._sources)
         self.tables: dict[Target, Table] = {target: silver.adopt(target.stored_as) for target in self.targets}
 
@@ -49,9 +58,9 @@ class SilverBuild:
         """Create each absent table, empty, with its source's types and its keys recorded."""
         return self._for_each(self.targets, self._create)
 
-    def split(self, transform: bool = False) -> list[Outcome]:
+    def split(self) -> list[Outcome]:
         """Rewrite each table as a projection of all source rows, under the mapping's output names."""
-        return self._for_each(self.targets, partial(self._project, transform=transform))
+        return self._for_each(self.targets, self._project)
 
     def load(self, run_id: str | None = None) -> list[Outcome]:
         """Upsert the newest source row per key, dimensions before facts, then check all keys.
@@ -81,8 +90,12 @@ class SilverBuild:
 
         return run_per_table(self.spark, {target.stored_as: partial(run, target) for target in targets})
 
+    def _source_rows(self, target: Target) -> DataFrame:
+        rules = {mapped.name: mapped.transformations for mapped in target.columns} if self._transform else {}
+        return transformed(self._sources[target.source], rules)
+
     def _mapped_rows(self, target: Target) -> DataFrame:
-        return self._sources[target.source].select(*map(column, target.column_names))
+        return self._source_rows(target).select(*map(column, target.column_names))
 
     def _create(self, target: Target) -> Outcome:
         if self.tables[target].exists():
@@ -90,22 +103,18 @@ class SilverBuild:
         self.tables[target].replace(self._mapped_rows(target).limit(0), target.keys)
         return Outcome(target.stored_as, "created")
 
-    def _project(self, target: Target, transform: bool) -> Outcome:
-        rows, outputs = self._mapped_rows(target), target.outputs()
-        texts = {name for name, type_name in rows.dtypes if type_name == "string"} if transform else set()
-        values = [
-            transformed(column(mapped.name), mapped.transformations if mapped.name in texts else ()).alias(name)
-            for name, mapped in outputs.items()
-        ]
+    def _project(self, target: Target) -> Outcome:
+        outputs = target.outputs()
+        rows = self._source_rows(target).select([column(mapped.name).alias(name) for name, mapped in outputs.items()])
         primary = tuple(name for name, mapped in outputs.items() if mapped.is_primary_key)
-        self.tables[target].replace(rows.select(values), Keys(primary))
+        self.tables[target].replace(rows, Keys(primary))
         return Outcome(target.stored_as, LOADED)
 
     def _load(self, target: Target, run_id: str | None) -> Outcome:
         keys = target.keys
         if not keys.primary:
             return self._add_distinct_rows(target, run_id)
-        keyed = self._sources[target.source].where(all_present(keys.primary))
+        keyed = self._source_rows(target).where(all_present(keys.primary))
         rows = newest(keyed, keys.primary, columns=target.column_names)
         counts = MergeTarget(self.tables[target], keys, _with_insert_flag).merge_unique(rows, run_id)
         return Outcome(target.stored_as, LOADED, inserted=counts[INSERTED], updated=counts[UPDATED], kept=counts[KEPT])
