@@ -1,11 +1,12 @@
 """Every query whose result plain SQL can state must return exactly that."""
 
 import os
+import re
 
 import pytest
 
 from tests.rough_data import write_rough_copy
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, final_plan
 from tierforge.queries import all_queries, sql_of
 from tierforge.session import overridden
 
@@ -21,7 +22,9 @@ def rough_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
 def test_query_matches_its_sql_despite_nulls_repeats_and_odd_values(spark, rough_dir, name):
-    assert_matches_sql(QUERIES[name](spark, rough_dir), sql_of(QUERIES[name]), rough_dir)
+    result = QUERIES[name](spark, rough_dir)
+    assert_matches_sql(result, sql_of(QUERIES[name]), rough_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(result))
 
 
 SLICING = ["change_feed", "chart_box", "customer_history", "downtime_episodes", "history_window"]

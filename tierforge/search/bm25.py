@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tierforge.operators.ordering import top_per_group
 from tierforge.operators.skew import lookup
 from tierforge.search.chunks import CHUNK_KEY, HITS
-from tierforge.search.term_weights import TERM, TermWeights, weigh_terms
+from tierforge.search.term_weights import TermWeights, weigh_terms
 from tierforge.search.tiles import SCORE_DECIMALS, TILE_SIDE, Scorer, TileSearch
 from tierforge.sources.scratch import stage
 
@@ -74,25 +74,30 @@ def _two_passes(
 
     probes = searches.withColumn("term_id", F.explode("terms"))
     leaders = stage(top_per_group(weights.postings, ["term_id"], [F.desc("weight"), *CHUNK_KEY], depth, "depth"))
-    all_probes = lookup(probes, weights.vocabulary, ["term_id"]).withColumn("candidate_count", F.lit(depth))
-    seeds = leaders.join(weights.profiles, CHUNK_KEY).withColumn("candidate_count", F.lit(depth))
-    found = stage(best(tiles.within_groups(all_probes, seeds, ["term_id"])))
-
-    last_leaders = leaders.where((F.col("depth") == depth) & (F.col("candidate_count") > depth))
-    open_probes = stage(_open_probes(probes, last_leaders, found.where(F.col("hit_rank") == tiles.k), tolerance))
-    least = open_probes.groupBy("term_id").agg(F.min("needs").alias("needs"))
-    needed = lookup(weights.postings, stage(least), ["term_id"], "inner").where(F.col("weight") >= F.col("needs"))
-    rest = tiles.within_groups(open_probes, needed.join(weights.profiles, CHUNK_KEY), ["term_id"])
+    sizes = weights.vocabulary.withColumn("candidate_count", F.lit(depth))
+    found = stage(best(tiles.within_groups(probes, leaders.join(weights.profiles, CHUNK_KEY), "term_id", sizes)))
+
+    last_leaders, last_hits = leaders.where(F.col("depth") == depth), found.where(F.col("hit_rank") == tiles.k)
+    rest = _second_pass(stage(_open_probes(probes, last_leaders, last_hits, tolerance)), weights, tiles)
     return best(found.drop("hit_rank").unionByName(rest))
 
 
+def _second_pass(probes: DataFrame, weights: TermWeights, tiles: TileSearch) -> DataFrame:
+    """Score the open probes against the chunks that have as much of their term as any of them needs."""
+    demands = stage(probes.groupBy("term_id").agg(F.count("*").alias("search_count"), F.min("needs").alias("needs")))
+    needed = lookup(weights.postings, demands, ["term_id"], "inner").where(F.col("weight") >= F.col("needs"))
+    sizes = stage(needed.groupBy("term_id", "search_count").agg(F.count("*").alias("candidate_count")))
+    candidates = needed.select("term_id", *CHUNK_KEY).join(weights.profiles, CHUNK_KEY)
+    return tiles.within_groups(probes, candidates, "term_id", sizes)
+
+
 def _open_probes(probes: DataFrame, last_leaders: DataFrame, last_hits: DataFrame, tolerance: float) -> DataFrame:
     """The terms through which a search could still find a chunk that reaches its bar, and the weight each ``needs``.
 
     Outside the first pass no chunk has more of a term than its last leader. A chunk is looked for through the
     strongest term that it shares with the search, which must supply what all weaker terms together cannot.
     """
-    ceilings = last_leaders.select(*TERM, F.col("weight").alias("ceiling"))
+    ceilings = last_leaders.select("term_id", F.col("weight").alias("ceiling"))
     bars = last_hits.select("search_id", ((F.col("score") - 2 * 10.0**-SCORE_DECIMALS) / tolerance).alias("bar"))
     probes = lookup(probes, ceilings, ["term_id"], "inner").join(bars, "search_id", "left")
     weaker = Window.partitionBy("search_id").orderBy("ceiling", "term_id").rowsBetween(Window.unboundedPreceding, -1)

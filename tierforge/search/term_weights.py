@@ -15,9 +15,6 @@ from tierforge.sources.scratch import stage, stage_all
 
 K1, B = 1.2, 0.75
 
-# A numbered term, with how many queries and how many chunks hold it.
-TERM = ["term_id", "search_count", "candidate_count"]
-
 # Every chunk is given this term, so that the corpus can be measured from the occurrences of asked terms alone.
 _EVERY_CHUNK = ""
 
@@ -26,9 +23,9 @@ _EVERY_CHUNK = ""
 class TermWeights:
     """Queries and chunks, reduced to the terms that both use. A pair's score is the sum of its shared weights.
 
-    ``vocabulary`` has a row per term, and ``postings`` a row per term and chunk with its ``weight``.
-    ``profiles`` has the same per chunk, as arrays ``terms`` and ``weights``. ``queries`` has each ``query``
-    with its ``scope`` and ``terms``.
+    ``vocabulary`` has each ``term_id`` with how many queries and chunks hold it, and ``postings`` its ``weight``
+    in each of those chunks. ``profiles`` has the same per chunk, as arrays ``terms`` and ``weights``.
+    ``queries`` has each ``query`` with its ``scope`` and ``terms``.
     """
 
     vocabulary: DataFrame
@@ -48,7 +45,7 @@ def weigh_terms(chunks: DataFrame, queries: DataFrame) -> TermWeights:
     vocabulary = stage(_vocabulary(occurrences, asked))
 
     weight = _weight(total, mean_length or 1.0).alias("weight")
-    postings = lookup(occurrences, vocabulary, ["term"], "inner").select(*TERM, *CHUNK_KEY, "category", weight)
+    postings = lookup(occurrences, vocabulary, ["term"], "inner").select("term_id", *CHUNK_KEY, "category", weight)
     entries = F.collect_list(F.struct("term_id", "weight"))
     by_chunk = postings.groupBy(*CHUNK_KEY, "category")
     by_query = lookup(asked, vocabulary, ["term"], "inner").groupBy("query", "scope")
@@ -56,7 +53,7 @@ def weigh_terms(chunks: DataFrame, queries: DataFrame) -> TermWeights:
         by_chunk.agg(entries["term_id"].alias("terms"), entries["weight"].alias("weights")),
         by_query.agg(F.sort_array(F.collect_list("term_id")).alias("terms")),
     )
-    return TermWeights(vocabulary.select(TERM), postings.drop("category"), profiles, known)
+    return TermWeights(vocabulary.drop("term"), postings.drop("category"), profiles, known)
 
 
 def _occurrences(chunks: DataFrame, asked: DataFrame) -> DataFrame:

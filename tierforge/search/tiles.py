@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tierforge.operators.ordering import top_per_group
+from tierforge.operators.skew import lookup
 from tierforge.session import task_slots
 
 # Hits are ranked by their score at this precision, so that summation order cannot reorder them.
@@ -46,29 +47,19 @@ class TileSearch:
         order = [F.round("score", SCORE_DECIMALS).desc(), *self.columns]
         return top_per_group(hits, ["search_id"], order, self.k, rank_as="hit_rank")
 
-    def within_groups(self, searches: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Match the searches and candidates that share ``keys``, cutting large groups into a grid of tiles.
+    def within_groups(self, searches: DataFrame, candidates: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+        """Match the searches and candidates that share a key, cutting large groups into a grid of tiles.
 
-        Both sides state their group's size, alike, in ``search_count`` and ``candidate_count``.
+        ``sizes`` has each key's ``search_count`` and ``candidate_count``.
         """
-        blocks, shards = (
-            F.greatest(F.ceil(F.col(n) / self.side), F.lit(1)) for n in ("search_count", "candidate_count")
-        )
-        searches = searches.withColumn("block", F.pmod(F.xxhash64("search_id"), blocks)).withColumn(
-            "shard", _each(shards)
-        )
-        candidates = candidates.withColumn("shard", F.pmod(F.xxhash64(*self.columns), shards)).withColumn(
-            "block", _each(blocks)
-        )
-        schema = self._schema(searches, candidates)
-        return _by_tile(searches, keys).cogroup(_by_tile(candidates, keys)).applyInArrow(self._kernel(schema), schema)
+        sized = (lookup(side, sizes, [key], "inner") for side in (searches, candidates))
+        return self._in_grid(*sized, [key], F.col("search_count"), F.col("candidate_count"))
 
     def among_all(self, searches: DataFrame, candidates: DataFrame) -> DataFrame:
         """Let every search see every candidate. Few searches go to the candidates, which are then not shuffled."""
         count = searches.count()
         if count > self.side:
-            sizes = {"search_count": F.lit(count), "candidate_count": F.lit(candidates.count())}
-            return self.within_groups(searches.withColumns(sizes), candidates.withColumns(sizes), [])
+            return self._in_grid(searches, candidates, [], F.lit(count), F.lit(candidates.count()))
         schema = self._schema(searches, candidates)
         kernel, block = self._kernel(schema), searches.sparkSession.sparkContext.broadcast(searches.toArrow())
 
@@ -78,6 +69,18 @@ class TileSearch:
 
         return candidates.mapInArrow(scan, schema)
 
+    def _in_grid(
+        self, searches: DataFrame, candidates: DataFrame, keys: list[str], search_count: Column, candidate_count: Column
+    ) -> DataFrame:
+        """Searches fall into blocks and candidates into shards. Each block meets each shard in one tile."""
+        blocks, shards = (F.greatest(F.ceil(count / self.side), F.lit(1)) for count in (search_count, candidate_count))
+        in_blocks = searches.withColumn("block", F.pmod(F.xxhash64("search_id"), blocks))
+        in_shards = candidates.withColumn("shard", F.pmod(F.xxhash64(*self.columns), shards))
+        left = _by_tile(in_blocks.withColumn("shard", _each(shards)), keys)
+        right = _by_tile(in_shards.withColumn("block", _each(blocks)), keys)
+        schema = self._schema(searches, candidates)
+        return left.cogroup(right).applyInArrow(self._kernel(schema), schema)
+
     def _schema(self, searches: DataFrame, candidates: DataFrame) -> StructType:
         fields = searches.schema["search_id"], *(candidates.schema[name] for name in self.columns)
         return StructType([*fields, StructField("score", DoubleType())]).toNullable()
@@ -110,7 +113,7 @@ class TileSearch:
 
 def _by_tile(side: DataFrame, keys: Sequence[str]) -> GroupedData:
     """The work lies in the pairs, not in the inputs, so adaptive execution may not merge partitions by size."""
-    tile, side = [*keys, "block", "shard"], side.drop("search_count", "candidate_count")
+    tile = [*keys, "block", "shard"]
     # Renaming makes the columns the side's own, which a cogroup needs if both sides stem from one table.
     return side.toDF(*side.columns).repartition(task_slots(side.sparkSession), *tile).groupBy(*tile)
 
