@@ -101,9 +101,8 @@ def append_replies(history: Table, responses: DataFrame, unreadable: Table) -> N
     ``unreadable`` and leaves its question open. Running again appends nothing.
     """
     response = F.max(F.struct("received_at", "response_id", "status", "content")).alias("response")
-    latest = responses.groupBy(MESSAGE_KEY).agg(response).join(
-        unanswered_turns(history.read()), MESSAGE_KEY, "left_semi"
-    )
+    open_turns = unanswered_turns(history.read())
+    latest = responses.groupBy(MESSAGE_KEY).agg(response).join(open_turns, MESSAGE_KEY, "left_semi")
     parsed = parse_responses(latest.select(*MESSAGE_KEY, "response.*", F.col("response.content").alias("body")))
     is_malformed, is_ok = F.col("outcome") == MALFORMED, F.col("outcome") == OK
     parsed = stage(parsed.withColumn("body", F.when(is_malformed, F.col("body"))))

@@ -47,9 +47,7 @@ def recommend_charts(questions: DataFrame, model: SemanticModel = FACTORY) -> Da
     chosen = questions.withColumn("_terms", terms("question")).withColumn("chart_type", chart_type(F.col("_terms")))
     measures = F.array_intersect("_terms", F.lit([measure.word for measure in model.measures]))
     first, second, kind = F.get(measures, 0), F.get(measures, 1), F.col("chart_type")
-    x_axis = F.when(kind == LINE, model.time).when(kind.isin(SCATTER, HISTOGRAM), first).otherwise(
-        model.compare_by
-    )
+    x_axis = F.when(kind == LINE, model.time).when(kind.isin(SCATTER, HISTOGRAM), first).otherwise(model.compare_by)
     y_axis = F.when(kind == SCATTER, second).when(kind == HISTOGRAM, "count").otherwise(first)
     return chosen.withColumns({"x_axis": x_axis, "y_axis": y_axis}).drop("_terms")
 

@@ -149,10 +149,8 @@ def _statement(model: SemanticModel) -> Column:
     def restriction(dimension: Column) -> Column:
         return F.format_string("%s IN (%s)", dimension, _listed(_values_of(dimension), _sql_literal, ", "))
 
-    shift = F.col("shift")
-    in_shift = F.when(shift == "day", f"hour({model.time}) {DAY_SHIFT}").when(
-        shift == "night", f"hour({model.time}) NOT {DAY_SHIFT}"
-    )
+    shift, hour = F.col("shift"), f"hour({model.time})"
+    in_shift = F.when(shift == "day", f"{hour} {DAY_SHIFT}").when(shift == "night", f"{hour} NOT {DAY_SHIFT}")
     conditions = F.concat_ws(
         " AND ",
         F.transform("measures", is_number),

@@ -90,9 +90,8 @@ def density_grid(rows: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
     xs, ys = F.col("x"), F.col("y")
     points = rows.select(column(x).cast("double").alias("x"), column(y).cast("double").alias("y"))
     points = points.where(all_finite(["x", "y"]))
-    x_low, x_high, y_low, y_high, r = points.agg(
-        F.min(xs), F.max(xs), F.min(ys), F.max(ys), correlation(xs, ys)
-    ).first()
+    overall = points.agg(F.min(xs), F.max(xs), F.min(ys), F.max(ys), correlation(xs, ys))
+    x_low, x_high, y_low, y_high, r = overall.first()
     cell = bin_index(xs, x_low, x_high, bins).alias("x_bin"), bin_index(ys, y_low, y_high, bins).alias("y_bin")
     return (
         points.select(*cell, xs, ys)
@@ -121,9 +120,8 @@ def sample_points(rows: DataFrame, groups: Sequence[str], size: int, seed: int =
     sample = top_per_group(timed, groups, ["_time", *values], size, rank_as="sample_no")
     sizes = rows.groupBy(*map(column, groups)).agg(F.count("*").alias("group_points"))
     others = [column(name) for name in rows.columns if name not in groups]
-    return lookup(sample, sizes, groups, nulls_match=True).select(
-        *map(column, groups), "sample_no", "group_points", *others
-    )
+    sized = lookup(sample, sizes, groups, nulls_match=True)
+    return sized.select(*map(column, groups), "sample_no", "group_points", *others)
 
 
 def box(rows: DataFrame, group: str, y: str) -> DataFrame:

@@ -45,9 +45,8 @@ def episodes(
         events.withColumn("_active", active), previous={"_was_active": is_active}, running_sum={"_calm": calm}
     )
     # The events of a run and the one that ends it have the same number of calm events before them.
-    runs = events.where(is_active | F.col("_was_active")).groupBy(
-        *map(column, keys), (F.col("_calm") - calm).alias("_run")
-    )
+    run = (F.col("_calm") - calm).alias("_run")
+    runs = events.where(is_active | F.col("_was_active")).groupBy(*map(column, keys), run)
     return runs.agg(
         F.min(at).alias("started_at"),
         F.max(F.when(~is_active, at)).alias("resumed_at"),

@@ -124,6 +124,6 @@ def column_changes(rows: DataFrame, keys: Sequence[str], version: str = VERSION)
 def _greatest_row(rows: DataFrame, ranking: Sequence[str]) -> Column:
     """Aggregate: the greatest struct of these columns. Maps and variants have no order and rank by their text."""
     row = F.struct(*map(column, ranking))
-    return F.max(row) if is_comparable(rows.schema.simpleString()) else F.max_by(
-        row, F.struct(sort_keys(rows, ranking))
-    )
+    if is_comparable(rows.schema.simpleString()):
+        return F.max(row)
+    return F.max_by(row, F.struct(sort_keys(rows, ranking)))

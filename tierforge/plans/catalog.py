@@ -139,16 +139,14 @@ def layer_drift(catalog: DataFrame) -> DataFrame:
     )
     raw_tables, bronze_tables = raw.select(*_TABLE, "bronze_table").distinct(), bronze.select(pair).distinct()
 
-    compared = lookup(raw, bronze_tables, pair, "left_semi").join(
-        lookup(bronze, raw_tables, pair, "inner"), [*_TABLE, "column_name"], "full_outer"
-    )
+    paired_raw, paired_bronze = lookup(raw, bronze_tables, pair, "left_semi"), lookup(bronze, raw_tables, pair, "inner")
+    compared = paired_raw.join(paired_bronze, [*_TABLE, "column_name"], "full_outer")
     drift = (
         F.when(F.col("bronze_type").isNull(), "only_in_raw")
         .when(F.col("raw_type").isNull(), "only_in_bronze")
         .when(F.col("raw_type") != F.col("bronze_type"), "type_changed")
     )
     changed = compared.select(*_TABLE, "column_name", drift.alias("drift"), "raw_type", "bronze_type")
-    unpaired = raw_tables.join(bronze_tables, pair, "left_anti").select(
-        *_TABLE, F.lit("no_bronze_table").alias("drift")
-    )
+    unpaired = raw_tables.join(bronze_tables, pair, "left_anti")
+    unpaired = unpaired.select(*_TABLE, F.lit("no_bronze_table").alias("drift"))
     return changed.where(F.col("drift").isNotNull()).unionByName(unpaired, allowMissingColumns=True)

@@ -111,7 +111,7 @@ def load_numbered_dimension(silver: Layer, dimension: StarTable, wide: DataFrame
     """Upsert a batch into a dimension whose members have an integer ``<subject>_key`` that never changes.
 
     New members are numbered onward without gaps in the order of their natural key, and remember the load
-    that brought them as ``first_load``. Only their natural keys are sorted.
+    that brought them as ``first_load``.
     """
     table, surrogate = silver.table(dimension.name), f"{dimension.subject}_key"
     rows, first_load = dimension.rows_from(wide), F.lit(load_number)

@@ -99,9 +99,8 @@ MERGE_NARROW_SOURCE_SQL = f"""
 
 def bronze_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill a bronze table for each enabled raw table that has none, and describe the outcome."""
-    raw, bronze = layer_of(spark, data_dir, "raw", *RAW_TABLES), layer_of(
-        spark, data_dir, "bronze", "bronze_transactions"
-    )
+    raw = layer_of(spark, data_dir, "raw", *RAW_TABLES)
+    bronze = layer_of(spark, data_dir, "bronze", "bronze_transactions")
     return mirror_tables(raw, bronze, read(spark, data_dir, "load_control"))
 
 

@@ -33,15 +33,13 @@ def _per_table(results: dict[str, DataFrame]) -> DataFrame:
 
 def pk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated values of three declared primary keys."""
+
+    def violations(name: str, keys: list[str]) -> DataFrame:
+        found = key_violations(read(spark, data_dir, name), keys)
+        return found.withColumnsRenamed(dict(zip(keys, ["key_id", "key_ts"])))
+
     declared = {"raw_readings": READING_KEY, "raw_weather": WEATHER_KEY, "bronze_transactions": TRANSACTION_KEY}
-    return _per_table(
-        {
-            name: key_violations(read(spark, data_dir, name), keys).withColumnsRenamed(
-                dict(zip(keys, ["key_id", "key_ts"]))
-            )
-            for name, keys in declared.items()
-        }
-    )
+    return _per_table({name: violations(name, keys) for name, keys in declared.items()})
 
 
 PK_VIOLATIONS_SQL = """

@@ -46,9 +46,8 @@ STREAM_BRONZE_UPSERT_SQL = f"SELECT * FROM {CURRENT_WEATHER}"
 
 def stream_propagate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw transactions through bronze into the retail star, and return its sales with their names."""
-    silver, versions = scratch_layer(spark, "silver"), _replayed(
-        spark, data_dir, "raw_transactions", schemas.TRANSACTIONS
-    )
+    versions = _replayed(spark, data_dir, "raw_transactions", schemas.TRANSACTIONS)
+    silver = scratch_layer(spark, "silver")
     propagate(versions, RETAIL_STAR, scratch_layer(spark, "bronze"), silver).awaitTermination()
     return sales_with_names(silver)
 

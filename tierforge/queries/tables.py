@@ -44,9 +44,8 @@ TABLE_EXTRACT_SQL = """
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wording that each product has had."""
-    return read(spark, data_dir, "raw_transactions").select(
-        "product_id", "product_name", "product_description"
-    ).distinct()
+    transactions = read(spark, data_dir, "raw_transactions")
+    return transactions.select("product_id", "product_name", "product_description").distinct()
 
 
 DISTINCT_VALUES_SQL = "SELECT DISTINCT product_id, product_name, product_description FROM raw_transactions"

@@ -23,9 +23,8 @@ def refresh_term_index(index: Table, uploads: DataFrame) -> None:
     if index.exists():
         version = F.struct("uploaded_at", "doc_id")
         indexed = index.read().select("relative_path", version.alias("indexed"))
-        latest = latest.join(indexed, "relative_path", "left").where(
-            F.col("indexed").isNull() | (version > F.col("indexed"))
-        )
+        is_newer = F.col("indexed").isNull() | (version > F.col("indexed"))
+        latest = latest.join(indexed, "relative_path", "left").where(is_newer)
     index.upsert(
         spread(latest).select("relative_path", "uploaded_at", "doc_id", term_counts("body").alias("terms")), _BY_PATH
     )

@@ -23,9 +23,8 @@ def with_directions(rows: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
 
     Usable means of the right length, with only finite values, and not all zero.
     """
-    rows = rows.where(F.size("embedding") == dimensions).withColumn(
-        "embedding", F.col("embedding").cast("array<double>")
-    )
+    rows = rows.where(F.size("embedding") == dimensions)
+    rows = rows.withColumn("embedding", F.col("embedding").cast("array<double>"))
     # As a generator the length is computed once per row, not again for the filter and for each value.
     rows = rows.withColumn("_length", F.explode(F.array(F.sqrt(dot("embedding", "embedding")))))
     usable = rows.where(is_finite("_length") & (F.col("_length") > 0))

@@ -41,9 +41,8 @@ def timely_replies(
     replies = responses.select("response_id", *MESSAGE_KEY, "status", _instant("received_at"))
     questions, replies = _fewer_copies(questions), _fewer_copies(replies)
     if lateness:
-        questions, replies = questions.withWatermark("sent_at", lateness), replies.withWatermark(
-            "received_at", lateness
-        )
+        questions = questions.withWatermark("sent_at", lateness)
+        replies = replies.withWatermark("received_at", lateness)
     questions = questions.dropDuplicates().withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     replies = replies.dropDuplicates().withColumn("salt", F.pmod(F.hash("response_id"), F.lit(salts)))
 

@@ -25,17 +25,21 @@ def propagate(
     In this order a fact never points at a member that its dimension lacks. Dimensions learn from every
     version, also from one that is already superseded. The fact takes just the rows that bronze accepted.
     """
-    wide = bronze.table(star.bronze_table).create(versions.schema, star.fact.keys)
-    fact = silver.table(star.fact.name).create(versions.select(star.fact.columns).schema, star.fact.keys)
-    dimensions = {d: silver.table(d.name).create(_members(d, versions).schema, d.keys) for d in star.dimensions}
+    keys = star.fact.keys
+    wide = bronze.adopt(star.bronze_table, keys).create(versions.schema, keys)
+    fact = silver.table(star.fact.name).create(versions.select(star.fact.columns).schema, keys)
+    tables = {d: silver.table(d.name).create(_members(d, versions).schema, d.keys) for d in star.dimensions}
+    unversioned = [table.name for table in tables.values() if SOURCE_VERSION not in table.schema.names]
+    if unversioned:
+        raise ValueError(f"{', '.join(unversioned)} was not loaded by a stream, so the age of its rows is unknown")
 
     def write(batch: DataFrame, label: str) -> None:
+        def update(dimension: StarTable) -> None:
+            upsert_versions(tables[dimension], _members(dimension, usable(batch, keys.primary)), label, SOURCE_VERSION)
+
         accepted = upsert_versions(wide, batch, label)
-        rows = usable(batch, [star.fact.key])
-        run_each(
-            silver.spark, lambda d: upsert_versions(dimensions[d], _members(d, rows), label, SOURCE_VERSION), dimensions
-        )
-        fact.upsert(wide.read_load(accepted).select(star.fact.columns), star.fact.keys, label)
+        run_each(silver.spark, update, star.dimensions)
+        fact.upsert(wide.read_load(accepted).select(star.fact.columns), keys, label)
 
     return start_batches(versions, silver, star.fact.name, write, interval)
 

@@ -52,9 +52,8 @@ def track_daily_revenue(versions: DataFrame, layer: Layer, interval: str | None
         changes = newer_rows(ledger, batch).withColumn("taken_back", F.when(old.isNotNull(), share(old, -1)))
         booked = ledger.read_load(ledger.upsert(changes.drop(REPLACED), ledger.keys, label))
         differences = booked.select(F.inline(F.array(share(new, 1), "taken_back"))).dropna(subset="transactions")
-        add_to_totals(
-            totals, differences, [sum_or_zero(name).alias(name) for name in ("transactions", "revenue")], label
-        )
+        sums = [sum_or_zero(name).alias(name) for name in ("transactions", "revenue")]
+        add_to_totals(totals, differences, sums, label)
 
     return start_batches(versions, layer, DAILY_REVENUE, write, interval)
 
@@ -87,9 +86,8 @@ def track_hourly_readings(readings: DataFrame, layer: Layer, interval: str | Non
             F.col("was_down").isNull().cast("bigint").alias("readings"),
             (is_down & ~was_down).cast("bigint").alias("down_readings"),
         )
-        combined = [F.sum(name).alias(name) for name in ("readings", "down_readings")] + [
-            F.max(n).alias(n) for n in peaks
-        ]
+        combined = [F.sum(name).alias(name) for name in ("readings", "down_readings")]
+        combined += [F.max(name).alias(name) for name in peaks]
         add_to_totals(totals, ledger.read_load(ledger.upsert(entries, ledger.keys, label)), combined, label)
 
     return start_batches(readings, layer, HOURLY_READINGS, write, interval)
