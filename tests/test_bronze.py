@@ -79,6 +79,11 @@ def test_sync_reports_each_table_and_can_be_repeated(layers):
     assert_rows(bronze.read("bronze_parts"), VERSIONS[1:3])
 
 
+def test_a_mistyped_raw_folder_is_an_error_not_an_empty_run(layers, new_layer):
+    with pytest.raises(ValueError, match="no raw layer"):
+        sync_tables(new_layer("rwa"), *layers[1:])
+
+
 def test_a_new_raw_column_fails_only_its_table(layers, frame):
     _, bronze, _ = layers
     bronze.table("bronze_items").replace(frame("id bigint, part int, date_inserted int", [(9, 9, 9)]))

@@ -28,13 +28,13 @@ def test_query_matches_its_sql_despite_nulls_repeats_and_odd_values(spark, rough
 
 
 SLICING = ["change_feed", "chart_box", "customer_history", "downtime_episodes", "history_window"]
-SALTING = ["audit_flags", "transfer_flags"]
+SALTING = ["audit_flags", "latest_per_key", "merge_narrow_source", "transfer_flags"]
 
 
 @pytest.mark.parametrize("name", SLICING + SALTING)
-def test_splitting_hot_keys_changes_nothing(spark, data_dir, small_slices, name):
-    with overridden(spark, {"spark.sql.shuffle.partitions": "100"}):
-        assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+def test_splitting_hot_keys_changes_nothing(spark, rough_dir, small_slices, name):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert_matches_sql(QUERIES[name](spark, rough_dir), sql_of(QUERIES[name]), rough_dir)
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,8 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, final_plan
@@ -104,6 +106,27 @@ def test_scratch_space_lies_under_the_configured_folder(spark):
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "x")
+
+
+def test_the_slower_of_two_writers_fails(layer, frame, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_while_another_job_finishes(writer, path):
+        monkeypatch.undo()
+        layer.table("t").replace(frame(SCHEMA, [(1, "faster")]))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_while_another_job_finishes)
+    with pytest.raises(FileExistsError):
+        layer.table("t").replace(frame(SCHEMA, [(1, "slower")]))
+    assert_rows(layer.read("t"), [(1, "faster")])
+
+
 def test_a_published_layer_can_be_queried_through_the_catalog(spark, layer, frame):
     layer.table("blank").create(SCHEMA)
     for value in ("a", "b"):

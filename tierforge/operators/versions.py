@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.functions.names import column
@@ -68,10 +68,14 @@ def current(
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], version: str = VERSION) -> DataFrame:
     """All usable rows at their key's greatest version, repeats included.
 
-    Ranking would put a key's tied rows in one task. A join against the greatest versions can be salted.
+    Ranking needs one shuffle, but puts all tied rows of a key in one task. If any key is hot, the rows are
+    therefore joined to the greatest versions instead, which can be salted.
     """
-    rows, identity = usable(rows, keys, version), [*keys, version]
-    greatest = rows.groupBy(*map(column, keys)).agg(F.max(column(version)).alias(version))
+    rows, key_columns = usable(rows, keys, version), [column(key) for key in keys]
+    if find_hot_keys(rows, keys) is None:
+        rank = F.rank().over(Window.partitionBy(key_columns).orderBy(column(version).desc()))
+        return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    greatest, identity = rows.groupBy(key_columns).agg(F.max(column(version)).alias(version)), [*keys, version]
     return salted_lookup(rows, greatest, identity, find_hot_keys(rows, identity), "left_semi")
 
 

@@ -93,6 +93,8 @@ def merge_enabled_tables(
 def _for_enabled_tables(
     raw: Layer, bronze: Layer, control: DataFrame, job: Callable[[str, list[str] | None], Outcome]
 ) -> list[Outcome]:
+    if not raw.exists():
+        raise ValueError(f"there is no raw layer at {raw.path}")
     bronze.create()
     names = raw.names()
     enabled = keys_of(control, names)

@@ -31,7 +31,7 @@ def append_text(layer: Layer, name: str, lines: DataFrame, label: str | None = N
 
     Lines with a value that does not fit go, as they came, to ``<name>_quarantine`` with the failing columns.
     """
-    table = layer.table(name)
+    table = layer.adopt(name)
     typed = conform_text(lines, table.schema, original_as="_line")
     fits = F.col(FAILED_COLUMNS) == ""
     parts = {

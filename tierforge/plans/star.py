@@ -104,7 +104,7 @@ class Star:
 
 def load_dimension(silver: Layer, dimension: StarTable, wide: DataFrame) -> dict[str, int]:
     """Upsert a batch's newest row per key. Each row keeps the audit columns of this load."""
-    return MergeTarget(silver.table(dimension.name), dimension.keys, with_audit).merge_unique(dimension.rows_from(wide))
+    return MergeTarget(silver.adopt(dimension.name), dimension.keys, with_audit).merge_unique(dimension.rows_from(wide))
 
 
 def load_numbered_dimension(silver: Layer, dimension: StarTable, wide: DataFrame, load_number: int) -> None:
@@ -113,7 +113,7 @@ def load_numbered_dimension(silver: Layer, dimension: StarTable, wide: DataFrame
     New members are numbered onward without gaps in the order of their natural key, and remember the load
     that brought them as ``first_load``.
     """
-    table, surrogate = silver.table(dimension.name), f"{dimension.subject}_key"
+    table, surrogate = silver.adopt(dimension.name), f"{dimension.subject}_key"
     rows, first_load = dimension.rows_from(wide), F.lit(load_number)
     if not table.exists():
         members = number_rows(rows, [dimension.key], surrogate).withColumn(FIRST_LOAD, first_load)
@@ -150,4 +150,4 @@ def load_fact(silver: Layer, star: Star, wide: DataFrame) -> dict[str, int]:
     """Upsert a batch's newest row per key into the fact, with its ids resolved against the stored dimensions."""
     dimensions = {dimension: silver.read(dimension.name) for dimension in star.dimensions}
     facts = resolve_ids(star.fact.rows_from(wide), dimensions)
-    return MergeTarget(silver.table(star.fact.name), star.fact.keys).merge_unique(facts)
+    return MergeTarget(silver.adopt(star.fact.name), star.fact.keys).merge_unique(facts)

@@ -21,7 +21,7 @@ LATEST_PER_KEY_SQL = """
 
 
 def join_max_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Machine readings joined to the greatest version of their two-column key, ties included."""
+    """The machine readings that match the greatest version of their two-column key, ties included."""
     return latest_with_ties(read(spark, data_dir, "raw_readings"), READING_KEY)
 
 

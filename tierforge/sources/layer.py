@@ -34,6 +34,9 @@ class Layer:
         self._folder.create()
         return self
 
+    def exists(self) -> bool:
+        return self._folder.exists()
+
     def names(self) -> list[str]:
         return sorted(self._entries())
 
