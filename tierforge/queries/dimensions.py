@@ -137,10 +137,12 @@ CUSTOMER_IDENTITY_GROUPS_SQL = """
     WITH RECURSIVE holdings AS (
         SELECT DISTINCT customer_id, regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone
         FROM (FROM raw_transactions UNION ALL FROM bronze_transactions) WHERE customer_id IS NOT NULL),
-    links AS (
-        SELECT DISTINCT a.customer_id AS one, b.customer_id AS other
-        FROM holdings a JOIN holdings b USING (phone) WHERE length(phone) = 10),
-    reach(customer_id, reached) AS (
-        SELECT customer_id, customer_id FROM holdings
-        UNION SELECT customer_id, other FROM reach JOIN links ON reached = one)
-    SELECT customer_id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY 1"""
+    stars AS (
+        SELECT customer_id AS member, min(customer_id) OVER (PARTITION BY phone) AS hub
+        FROM holdings WHERE length(phone) = 10 QUALIFY member <> hub),
+    links AS (SELECT member AS one, hub AS other FROM stars UNION SELECT hub, member FROM stars),
+    reach(origin, customer_id) AS (
+        SELECT customer_id, customer_id FROM holdings ANTI JOIN stars ON customer_id = member
+        UNION SELECT origin, other FROM reach JOIN links ON customer_id = one WHERE other > origin)
+    SELECT customer_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+    FROM reach GROUP BY 1"""
