@@ -1,17 +1,25 @@
-from tests.support import assert_rows
+import pytest
+
+from tests.support import assert_rows, at
+from tierforge import Layer
 from tierforge.cli import main
 
 
-def test_the_layers_can_be_refreshed_and_queried(spark, frame, tmp_path, capsys):
-    rows = [(1, "old", 1), (1, "new", 2), (2, "other", 1)]
-    frame("id int, name string, date_inserted int", rows).write.parquet(str(tmp_path / "raw" / "raw_people"))
+@pytest.fixture
+def paths(frame, tmp_path):
+    """A raw layer with its control table and mapping, and a function that gives the options naming them."""
+    rows = [(1, "old", at(0)), (1, "new", at(800)), (2, "other", at(0))]
+    frame("id int, name string, date_inserted timestamp_ntz", rows).write.parquet(str(tmp_path / "raw" / "raw_people"))
     (tmp_path / "control.csv").write_text("table_name,primary_key,table_creation\nRAW_PEOPLE,ID,Y\n")
     (tmp_path / "mapping.csv").write_text(
         "source_table,target_table,column_name,is_primary_key,transformation\n"
-        "bronze_people,dim_person,id,TRUE,\nbronze_people,dim_person,name,FALSE,\n"
+        "bronze_people,dim_person,id,TRUE,\nbronze_people,dim_person,name,FALSE,UPPER()\n"
     )
-    layers = [f"--{name}={tmp_path / name}" for name in ("raw", "bronze", "silver")]
-    assert main(["refresh", *layers, *(f"--{name}={tmp_path / name}.csv" for name in ("control", "mapping"))]) == 0
+    return lambda *names: [f"--{name.removesuffix('.csv')}={tmp_path / name}" for name in names]
+
+
+def test_the_layers_can_be_refreshed_and_queried(spark, paths, tmp_path, capsys):
+    assert main(["refresh", *paths("raw", "bronze", "silver", "control.csv", "mapping.csv")]) == 0
     assert "dim_person" in capsys.readouterr().out
 
     sql, output = ["sql", f"--layer={tmp_path / 'silver'}"], str(tmp_path / "answer")
@@ -22,6 +30,19 @@ def test_the_layers_can_be_refreshed_and_queried(spark, frame, tmp_path, capsys)
     assert main([*sql, "DROP TABLE dim_person"]) == 1
 
 
+@pytest.mark.parametrize("step", ["mirror", "sync", "sync --incremental", "backfill raw_people --key id"])
+def test_each_way_into_bronze_leads_to_the_same_silver(spark, paths, tmp_path, step):
+    control = [] if step.startswith("backfill") else paths("control.csv")
+    assert main([*step.split(), *paths("raw", "bronze"), *control]) == 0
+    assert main(["silver", "split", "--transform", *paths("bronze", "silver", "mapping.csv")]) == 0
+    assert_rows(Layer(spark, str(tmp_path / "silver")).read("dim_person"), [(1, "NEW"), (2, "OTHER")])
+
+
+def test_a_failed_table_shows_in_the_exit_status(paths, tmp_path):
+    (tmp_path / "control.csv").write_text("table_name,primary_key,table_creation\nRAW_PEOPLE,BADGE,Y\n")
+    assert main(["sync", *paths("raw", "bronze", "control.csv")]) == 1
+
+
 def test_queries_can_be_listed_and_run(spark, data_dir, capsys):
     assert main(["list"]) == 0
     assert main(["query", "chart_bar", "--data", data_dir]) == 0

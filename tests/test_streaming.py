@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_rows, at, message, stop_before_writing
 from tierforge.plans.control import CONTROL_SCHEMA
 from tierforge.plans.star import Star, StarTable
+from tierforge.sources import table as table_module
 from tierforge.sources.schemas import MESSAGES, RESPONSES
 from tierforge.sources.streams import csv_stream, drop_csv, parquet_stream, replay
 from tierforge.streaming.chat import memories, remember_conversations, timely_replies
@@ -159,3 +160,17 @@ def test_a_stream_refuses_a_table_with_another_key(feed, frame, layer):
     layer.table("items").replace(frame("id int, date_inserted int", []))
     with pytest.raises(ValueError, match="keyed by"):
         keep_current(feed("id int, date_inserted int").stream, layer, "items", ["id"])
+
+
+def test_a_running_stream_stays_right_across_compactions(feed, layer, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_EVERY", 2)
+    raw = feed("transaction_id bigint, state string, transaction_date date, amount decimal(18,2), date_inserted int")
+    stream = track_daily_revenue(raw.stream, layer, interval="100 milliseconds")
+    try:
+        for version in (2, 4, 1, 5, 3):
+            raw.deliver((0, f"s{version}", None, Decimal(version), version), (version, "all", None, Decimal(1), 0))
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(daily_revenue(layer), [(None, "S5", 1, Decimal("5.00")), (None, "ALL", 5, Decimal("5.00"))])
+    assert layer.table(DAILY_REVENUE).superseded_folders()

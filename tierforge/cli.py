@@ -11,7 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierforge.plans.backfill import MONTH, replay_by_month
 from tierforge.plans.bronze import mirror_tables, sync_tables
+from tierforge.plans.control import bronze_name
 from tierforge.plans.outcomes import FAILURES, report
 from tierforge.plans.refresh import refresh_layers
 from tierforge.plans.silver import SilverBuild
@@ -19,6 +21,7 @@ from tierforge.plans.sql import SqlRunner
 from tierforge.queries import all_queries
 from tierforge.session import build_session
 from tierforge.sources.layer import Layer
+from tierforge.sources.table import Keys
 from tierforge.streaming.layers import sync_new_files
 
 PREVIEW_ROWS = 20
@@ -55,6 +58,15 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show_outcomes(report(spark, sync(raw, bronze, _metadata(spark, options.control))))
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Replay one raw table into bronze month by month, continuing an earlier replay that stopped."""
+    bronze, name = Layer(spark, options.bronze).create(), bronze_name(options.table)
+    rows, history = Layer(spark, options.raw).read(options.table), bronze.table(f"_{name}_backfill")
+    months = replay_by_month(rows, bronze.adopt(name), history, Keys(tuple(options.key)))
+    months.orderBy(MONTH).show(months.count())
+    return 0
+
+
 def _silver(spark: SparkSession, options: argparse.Namespace) -> int:
     """Create, split or load the silver tables of some bronze sources."""
     bronze, silver = Layer(spark, options.bronze), Layer(spark, options.silver)
@@ -109,6 +121,10 @@ def _parser() -> argparse.ArgumentParser:
     for restartable in (sync, refresh):
         restartable.add_argument("--run-id", help="repeat the id of a stopped run to continue it")
 
+    backfill = command("backfill", _backfill, "raw", "bronze")
+    backfill.add_argument("table", help="the raw table")
+    backfill.add_argument("--key", action="append", required=True, help="a key column, spelled as in the table")
+
     silver = command("silver", _silver, "bronze", "silver", "mapping")
     silver.add_argument("step", choices=["create", "split", "load"])
     silver.add_argument("--source", action="append", help="a bronze table; by default all of them")

@@ -133,7 +133,7 @@ class SlicedOrder:
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank_as: str | None = None
 ) -> DataFrame:
-    """The first ``count`` rows of each group. Spark applies the limit in every task before it shuffles."""
+    """The first ``count`` rows of each group. Up to 1,000, Spark applies the limit in every task before it shuffles."""
     rank = rank_as or "_rank"
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*map(column, keys)).orderBy(*order)))
     return ranked.where(F.col(rank) <= count).drop("_rank")

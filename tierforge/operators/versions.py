@@ -68,14 +68,19 @@ def current(
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], version: str = VERSION) -> DataFrame:
     """All usable rows at their key's greatest version, repeats included.
 
-    Ranking needs one shuffle, but puts all tied rows of a key in one task. If any key is hot, the rows are
-    therefore joined to the greatest versions instead, which can be salted.
+    Ranking needs only one shuffle, but puts all tied rows of a key in one task, so it is not used on hot keys.
     """
-    rows, key_columns = usable(rows, keys, version), [column(key) for key in keys]
-    if find_hot_keys(rows, keys) is None:
-        rank = F.rank().over(Window.partitionBy(key_columns).orderBy(column(version).desc()))
-        return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
-    greatest, identity = rows.groupBy(key_columns).agg(F.max(column(version)).alias(version)), [*keys, version]
+    rows = usable(rows, keys, version)
+    if find_hot_keys(rows, keys) is not None:
+        return join_greatest_version(rows, keys, version)
+    rank = F.rank().over(Window.partitionBy(*map(column, keys)).orderBy(column(version).desc()))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def join_greatest_version(rows: DataFrame, keys: Sequence[str], version: str = VERSION) -> DataFrame:
+    """``latest_with_ties`` as a join of the rows to their own aggregate, salted where many rows tie."""
+    rows, identity = usable(rows, keys, version), [*keys, version]
+    greatest = rows.groupBy(*map(column, keys)).agg(F.max(column(version)).alias(version))
     return salted_lookup(rows, greatest, identity, find_hot_keys(rows, identity), "left_semi")
 
 

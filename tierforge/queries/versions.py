@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierforge.operators.versions import as_of, column_changes, latest_with_ties, version_summary
+from tierforge.operators.versions import as_of, column_changes, join_greatest_version, latest_with_ties, version_summary
 from tierforge.queries.inputs import TRANSACTION_KEY, USABLE_TRANSACTIONS, WEATHER_KEY, midnight, newest_sql, read
 from tierforge.sources.schemas import READING_KEY, VERSION
 
@@ -22,7 +22,7 @@ LATEST_PER_KEY_SQL = """
 
 def join_max_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine readings that match the greatest version of their two-column key, ties included."""
-    return latest_with_ties(read(spark, data_dir, "raw_readings"), READING_KEY)
+    return join_greatest_version(read(spark, data_dir, "raw_readings"), READING_KEY)
 
 
 JOIN_MAX_VERSION_SQL = """
