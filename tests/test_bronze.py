@@ -61,7 +61,7 @@ def test_mirror_creates_keyed_tables_once(layers):
     assert bronze.table("bronze_parts").keys == Keys(("id", "part"))
     assert bronze.read("bronze_keyless").schema == as_struct(SCHEMA)
     assert {row.status for row in mirror_tables(*layers).collect()} == {"exists", "skipped"}
-    assert len(bronze.table("bronze_parts").loads()) == 1
+    assert bronze.table("bronze_parts").load_count() == 1
 
 
 def test_sync_reports_each_table_and_can_be_repeated(layers):
@@ -99,7 +99,7 @@ def test_a_stopped_sync_continues_with_the_unfinished_tables(layers):
         sync_tables(*layers, run_id="night")
     outcomes = {outcome.table_name: outcome for outcome in sync_tables(*layers, run_id="night")}
     assert (outcomes["raw_items"].inserted, outcomes["raw_parts"].inserted) == (1, 2)
-    assert len(bronze.table("bronze_items").loads()) == 1
+    assert bronze.table("bronze_items").load_count() == 1
 
 
 def test_the_layer_queries_count_what_sql_counts(spark, data_dir):

@@ -2,6 +2,7 @@
 
 import os
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -20,11 +21,24 @@ def rough_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, rough_dir, request) -> dict[str, Future]:
+    """The selected queries, compared side by side: each is a string of small jobs that leaves most cores idle."""
+
+    def compare(name: str) -> str:
+        result = QUERIES[name](spark, rough_dir)
+        assert_matches_sql(result, sql_of(QUERIES[name]), rough_dir)
+        return final_plan(result)
+
+    names = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
-def test_query_matches_its_sql_despite_nulls_repeats_and_odd_values(spark, rough_dir, name):
-    result = QUERIES[name](spark, rough_dir)
-    assert_matches_sql(result, sql_of(QUERIES[name]), rough_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(result))
+def test_query_matches_its_sql_despite_nulls_repeats_and_odd_values(comparisons, name):
+    plan = comparisons[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 SLICING = ["change_feed", "chart_box", "customer_history", "downtime_episodes", "history_window"]

@@ -1,5 +1,5 @@
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,6 +10,7 @@ from tierforge import Keys
 from tierforge.operators import skew
 from tierforge.session import JOB_ERRORS
 from tierforge.sources import table as table_module
+from tierforge.sources.files import Folder
 from tierforge.sources.scratch import scratch_path
 
 SCHEMA = "id bigint, value string"
@@ -52,6 +53,14 @@ def test_a_labelled_write_happens_once(layer, frame):
     assert_rows(layer.read("t"), [(1, "a"), (2, "b")])
 
 
+def test_opening_a_table_does_not_read_its_whole_history(layer):
+    for count in range(1, 40):
+        assert layer.table("t").attach("unused", schema=SCHEMA).load_count() == layer.table("t").load_count() == count
+    with patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as read_text:
+        assert layer.table("t").schema.names == ["id", "value"]
+    assert read_text.call_count == 1
+
+
 def test_upserts_supersede_by_key_and_get_compacted(layer, frame, monkeypatch):
     monkeypatch.setattr(table_module, "COMPACT_EVERY", 3)
     table = layer.table("t")

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import islice
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,10 +29,13 @@ LOAD_NUMBER = "_load"
 # The kinds of load. The first three set all of a table's rows, and the others build on what is there.
 CREATE, ATTACH, REPLACE, APPEND, UPSERT = "create", "attach", "replace", "append", "upsert"
 
-# An upserted table is rewritten once it has this many loads on top, if they have reached this share of
-# its size. The cost of rewriting thus stays proportional to the volume of changes.
+# A table is rewritten after every so many appends and upserts, if they have reached this share of its
+# size. The cost of rewriting thus stays proportional to the volume of changes.
 COMPACT_EVERY = 16
-COMPACT_AT_SHARE = 0.25
+COMPACT_AT_SHARE = {UPSERT: 0.25, APPEND: 1.0}
+
+# A restart only ever repeats recent writes, so a label is looked for among this many of the latest loads.
+LABELS_REMEMBERED = 1_000
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._receipts: list[Load] = []
+        self._receipts: dict[int, Load] = {}
+        self._known_loads = 0
 
     @property
     def name(self) -> str:
@@ -82,16 +87,29 @@ class Table:
         return Keys(tuple(keys["primary"]), keys["foreign"])
 
     def exists(self) -> bool:
-        return bool(self.loads())
-
-    def loads(self) -> list[Load]:
-        """All receipts, oldest first."""
-        while self._folder.exists(receipt := f"{LOADS}/{len(self._receipts)}.json"):
-            self._receipts.append(Load(**json.loads(self._folder.read_text(receipt))))
-        return self._receipts
+        return self.load_count() > 0
+
+    def load_count(self) -> int:
+        """Receipts are numbered without gaps, so doubling steps find the last without listing them."""
+        count, step = self._known_loads, 1
+        while step:
+            if self._folder.exists(_receipt_name(count + step - 1)):
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        self._known_loads = count
+        return count
+
+    def loads(self) -> Iterator[Load]:
+        """The receipts, newest first. Only those that are iterated over are read."""
+        for number in reversed(range(self.load_count())):
+            if number not in self._receipts:
+                self._receipts[number] = Load(**json.loads(self._folder.read_text(_receipt_name(number))))
+            yield self._receipts[number]
 
     def find(self, label: str | None) -> Load | None:
-        return next((load for load in self.loads() if label and load.label == label), None)
+        recent = islice(self.loads(), LABELS_REMEMBERED if label else 0)
+        return next((load for load in recent if load.label == label), None)
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not affect the returned DataFrame."""
@@ -151,10 +169,7 @@ class Table:
 
         Only ``rows`` are written, which suits small, frequent changes. A missing table is created.
         """
-        load = self.create(rows.schema, keys)._extend(UPSERT, rows, label, counts)
-        if self._needs_compaction():
-            self.compact()
-        return load
+        return self.create(rows.schema, keys)._extend(UPSERT, rows, label, counts)
 
     def compact(self) -> Load:
         """Rewrite the table as a single load."""
@@ -172,17 +187,20 @@ class Table:
         return [path for path in written if path not in in_use]
 
     def _current(self) -> list[Load]:
-        loads = self.loads()
-        if not loads:
-            raise ValueError(f"there is no table at {self._folder.path}")
-        return loads[max(load.number for load in loads if load.kind not in (APPEND, UPSERT)) :]
+        """The last load that set all rows, and those after it."""
+        loads = []
+        for load in self.loads():
+            loads.append(load)
+            if load.kind not in (APPEND, UPSERT):
+                return loads[::-1]
+        raise ValueError(f"there is no table at {self._folder.path}")
 
     def _needs_compaction(self) -> bool:
         base, *changes = self._current()
         if not changes or len(changes) % COMPACT_EVERY:
             return False
         base_size, *sizes = (Folder(self.spark, self._path(load)).size() for load in (base, *changes))
-        return sum(sizes) >= COMPACT_AT_SHARE * base_size
+        return sum(sizes) >= COMPACT_AT_SHARE[changes[-1].kind] * base_size
 
     def _path(self, load: Load) -> str:
         return load.location if load.kind == ATTACH else self._folder.path_of(load.location)
@@ -203,10 +221,13 @@ class Table:
 
     def _extend(self, kind: str, rows: DataFrame, label: str | None, counts: Observation | None) -> Load:
         rows = align(rows, self.schema)
-        if self.loads()[-1].kind == CREATE:
+        if next(self.loads()).kind == CREATE:
             return self.replace(rows, None, label, counts)
-        numbered = rows.withColumn(LOAD_NUMBER, F.lit(len(self.loads())))
-        return self.find(label) or self._write(kind, numbered, self.schema, self.keys, label, counts)
+        numbered = rows.withColumn(LOAD_NUMBER, F.lit(self.load_count()))
+        load = self.find(label) or self._write(kind, numbered, self.schema, self.keys, label, counts)
+        if self._needs_compaction():
+            self.compact()
+        return load
 
     def _write(
         self, kind: str, rows: DataFrame, schema: StructType, keys: Keys, label: str | None, counts: Observation | None
@@ -216,12 +237,16 @@ class Table:
         return self._publish(replace(load, counts=counts.get) if counts else load)
 
     def _next_load(self, kind: str, schema: StructType, keys: Keys) -> Load:
-        number = len(self.loads())
+        number = self.load_count()
         location = f"{LOADS}/{number}-{uuid.uuid4().hex[:12]}"
         return Load(number, kind, location, schema.toNullable().jsonValue(), asdict(keys))
 
     def _publish(self, load: Load) -> Load:
         """Fails if another job has taken the load's number since the write began."""
-        self._folder.publish_text(f"{LOADS}/{load.number}.json", json.dumps(asdict(load)))
-        self._receipts.append(load)
+        self._folder.publish_text(_receipt_name(load.number), json.dumps(asdict(load)))
+        self._receipts[load.number] = load
         return load
+
+
+def _receipt_name(number: int) -> str:
+    return f"{LOADS}/{number}.json"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
@@ -29,10 +30,10 @@ def sync_new_files(
             raise ValueError("the raw table is not a plain folder of delivered files")
         reader = raw.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
         log = batch_log(bronze, bronze_name(name))
-        logged = len(log.loads())
+        logged = log.load_count()
         keep_current(reader.parquet(raw.location(name)), bronze, bronze_name(name), keys).awaitTermination()
 
-        batches = [load for load in log.loads()[logged:] if load.label]
+        batches = [load for load in islice(log.loads(), log.load_count() - logged) if load.label]
         counts = Counter(source_rows=0, dropped=0, inserted=0, updated=0)
         for batch in batches:
             counts.update(log.read_load(batch).select(*counts).first().asDict())
