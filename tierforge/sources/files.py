@@ -18,6 +18,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self) -> str:
+        """The folder's absolute path with its scheme, as Spark reports the paths of files."""
+        return self._fs.makeQualified(self._resolve("")).toString()
+
     def create(self) -> None:
         self._fs.mkdirs(self._resolve(""))
 

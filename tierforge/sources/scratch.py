@@ -21,6 +21,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new scratch folder that lasts as long as the application."""
+    path = scratch_path(spark, purpose)
+    Folder(spark, path).create_temporary()
+    return path
+
+
 def scratch_layer(spark: SparkSession, purpose: str) -> Layer:
     return Layer(spark, scratch_path(spark, purpose))
 
@@ -31,8 +38,7 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts their lineage in a way that survives the loss of executors, and gives the optimizer their
     true size. The staged files last as long as the application.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    Folder(rows.sparkSession, path).create_temporary()
+    path = temporary_folder(rows.sparkSession, "stage")
     rows.write.parquet(path, mode="append", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
