@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: only documents are labelled, but sentences are scored.
 
-A sentence's probability is logistic in the summed weights of its words. A document is toxic if any sentence
-is, so its score is their noisy-or, ``1 - (1 - leak) * prod(1 - p)``. Fitting that score to the labels teaches
-the sentence model, which then points at the offending sentences.
+A sentence's probability is logistic in the summed weights of its words and their stems. A document is toxic if
+any sentence is, so its score is their noisy-or, ``1 - (1 - leak) * prod(1 - p)``. Fitting that score to the labels
+teaches the sentence model, which then points at the offending sentences.
 
 Probabilities are shifted so that a sentence without cue words has exactly zero. Length alone therefore never
 makes a document toxic, and one bad sentence is not diluted by a long text around it.
@@ -26,10 +26,11 @@ from tierforge.sources.scratch import stage
 
 REJECT_AT = 0.5
 
+STEM_LETTERS = 5
 SENTENCE_BIAS = -2.0
 MIN_TOXIC_DOCUMENTS = 2
 MIN_LIFT = 2.0
-L1_PENALTY, L2_PENALTY = 0.02, 0.05
+L1_PENALTY, L2_PENALTY = 0.02, 1.0
 STEPS, STEP_SIZE = 400, 0.1
 
 _SENTENCE = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("score", pa.float64())])
@@ -38,7 +39,7 @@ _ASSESSMENT = pa.struct([("score", pa.float64()), ("offending", pa.list_(_SENTEN
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted hashes of the cue words, their weights, and the chance that a text without any is toxic."""
+    """Sorted hashes of the cue words and stems, their weights, and the chance that a text without any is toxic."""
 
     cues: tuple[int, ...]
     weights: tuple[float, ...]
@@ -119,8 +120,8 @@ def _screen_words(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndar
 
     @F.arrow_udf("array<long>")
     def vocabulary(texts: pa.Array) -> pa.Array:
-        chunks = ((Words(chunk), len(chunk)) for chunk in in_chunks(texts))
-        distinct = (np.unique(words.of_text(text).view(np.int64)) for words, count in chunks for text in range(count))
+        chunks = map(Words, in_chunks(texts))
+        distinct = (np.unique(hashes) for words in chunks for hashes in _by_text(words, *_features(words)))
         return pa.array(distinct, pa.list_(pa.int64()))
 
     tallies = F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")
@@ -148,7 +149,7 @@ def _cue_occurrences(cues: np.ndarray) -> Column:
             words = Words(chunk)
             positions, cue = _find_cues(words, cues)
             pairs = np.stack([np.searchsorted(words.sentence_firsts(), positions, side="right"), cue], axis=1)
-            bags += [bag.ravel() for bag in np.split(pairs, np.searchsorted(positions, words.firsts[1:-1]))]
+            bags += [bag.ravel() for bag in _by_text(words, positions, pairs)]
         return pa.array(bags, pa.list_(pa.int32()))
 
     return occurrences("text")
@@ -157,7 +158,8 @@ def _cue_occurrences(cues: np.ndarray) -> Column:
 def _fit_noisy_or(bags: pa.Table, class_weights: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, float]:
     """Maximise the penalised likelihood of the labels by projected Adam. Weights are never negative.
 
-    The L1 penalty is heavier on words whose evidence could be chance, given how many words were screened.
+    Both penalties are heavier on words whose evidence could be chance, given how many words were screened. Those
+    are weeded out, while a well-attested word gets enough weight to count even without its usual companions.
     """
     toxic, lists = bags["toxic"].to_numpy(), bags["bag"].combine_chunks()
     sentence, cue = lists.flatten().to_numpy().reshape(-1, 2).T
@@ -165,7 +167,9 @@ def _fit_noisy_or(bags: pa.Table, class_weights: np.ndarray, evidence: np.ndarra
     sentences, sentence = np.unique(document << 32 | sentence, return_inverse=True)
     document = sentences >> 32
     importance = class_weights[toxic.astype(int)] / class_weights.min()
-    penalty = L1_PENALTY + 1 / (1 + np.exp(np.minimum(evidence - np.log1p(len(evidence)), 50)))
+    by_chance = np.log1p(len(evidence))
+    lasso = L1_PENALTY + np.exp(-np.logaddexp(0, evidence - by_chance))
+    ridge = L2_PENALTY * (by_chance / np.maximum(evidence, by_chance))
 
     # The last parameter is the logarithm of the leak's hazard.
     parameters = np.append(np.ones(len(evidence)), -4.0)
@@ -176,7 +180,7 @@ def _fit_noisy_or(bags: pa.Table, class_weights: np.ndarray, evidence: np.ndarra
         hazards = leak + np.bincount(document, _hazard(sums), len(toxic))
         by_document = importance * np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_sentence = by_document[document] / (1 + np.exp(-sums - SENTENCE_BIAS))
-        by_weight = np.bincount(cue, by_sentence[sentence], len(weights)) + penalty + L2_PENALTY * weights
+        by_weight = np.bincount(cue, by_sentence[sentence], len(weights)) + lasso + ridge * weights
         gradient = np.append(by_weight, leak * by_document.sum())
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.95 * scale + 0.05 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.95**step)) + 1e-8)
@@ -190,12 +194,23 @@ def _hazard(summed_weights: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, summed_weights + SENTENCE_BIAS) - np.logaddexp(0, SENTENCE_BIAS)
 
 
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and hashes of all words and stems. Through its stem, a word form never seen in training counts."""
+    stemmed, stems = words.stems(STEM_LETTERS)
+    return np.append(np.arange(len(words.hashes)), stemmed), np.append(words.hashes, stems).view(np.int64)
+
+
+def _by_text(words: Words, positions: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(positions, kind="stable")
+    return np.split(values[order], np.searchsorted(positions[order], words.firsts[1:-1]))
+
+
 def _find_cues(words: Words, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the words that are cues, and which cue each is."""
-    hashes = words.hashes.view(np.int64)
+    """The positions of the features that are cues, and which cue each is."""
+    positions, hashes = _features(words)
     nearest = np.searchsorted(cues, hashes)
-    positions = np.flatnonzero((nearest < len(cues)) & (np.append(cues, 0)[nearest] == hashes))
-    return positions, nearest[positions]
+    is_cue = (nearest < len(cues)) & (np.append(cues, 0)[nearest] == hashes)
+    return positions[is_cue], nearest[is_cue]
 
 
 def _assess(words: Words, cues: np.ndarray, weights: np.ndarray, leak: float) -> Iterator[tuple[float, list]]:

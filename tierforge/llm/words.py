@@ -38,7 +38,18 @@ class Words:
         self._starts = np.flatnonzero(breaks & in_word[1:]) + 1
         self._ends = np.flatnonzero(breaks & in_word[:-1]) + 1
         self.firsts = np.searchsorted(self._starts, self._text_starts)
-        self.hashes = _hash_runs(letters, self._starts)
+
+        # Polynomial hashes of all letters, shifted back by each word's position. Separators are zero and add nothing.
+        powers = np.cumprod(np.broadcast_to(np.uint64(MULTIPLIER), len(letters)))
+        self._terms = letters * powers
+        self._shifts = powers[len(letters) - 1 - self._starts] * np.uint64(pow(MULTIPLIER, -len(letters), 2**64))
+        self.hashes = _scramble(np.add.reduceat(self._terms, self._starts) * self._shifts)
+
+    def stems(self, letters: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that have at least so many letters, and a hash of those letters that no whole word shares."""
+        words = np.flatnonzero(self._ends - self._starts >= letters)
+        sums = sum(self._terms[self._starts[words] + offset] for offset in range(letters))
+        return words, ~_scramble(sums * self._shifts[words])
 
     def of_text(self, text: int) -> np.ndarray:
         return self.hashes[self.firsts[text] : self.firsts[text + 1]]
@@ -68,13 +79,6 @@ def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _hash_runs(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Polynomial hashes, shifted back by each word's position. Separators are zero and add nothing."""
-    powers = np.cumprod(np.broadcast_to(np.uint64(MULTIPLIER), len(letters)))
-    sums = np.add.reduceat(letters * powers, starts)
-    return _scramble(sums * powers[len(letters) - 1 - starts] * np.uint64(pow(MULTIPLIER, -len(letters), 2**64)))
-
-
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser, after which every bit depends on all bits of the value."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
