@@ -23,6 +23,7 @@ from tierforge.sources.scratch import stage
 
 LANDMARKS = frozenset(["article", "h1", "main"])
 CONTAINERS = frozenset("article center div form main section table td tr".split())
+RECORD_TAGS = frozenset(["article", "div", "li"])
 
 MAIN_BRANCH_SHARE = 0.6
 # Text in repeated records, as comments and teasers are, counts this much, and text beside the headline this much.
@@ -96,7 +97,8 @@ class _Reading:
 
     def text(self) -> str:
         region = self._main_branch(self._page.root)
-        blocks = [block for node in region.walk() for block in self._content.get(node, ())]
+        trailing = {node for branch in self._trailing_records(region) for node in branch.walk()}
+        blocks = [block for node in region.walk() if node not in trailing for block in self._content.get(node, ())]
         if region not in self._headed:
             blocks += self._headline(region)
         return "\n".join(block.text for block in sorted(blocks, key=lambda block: block.position))
@@ -106,8 +108,7 @@ class _Reading:
         slot, children = self._slots[node], [child for child in node.children if child in self._content]
         usual = (slot.chars - slot.link_chars) / slot.pages if slot.pages else _prose_chars(node)
         weight = (usual if self._content[node] else 0) + sum(self._weights[child] for child in children)
-        is_record = slot.repeats and len(node.children) > 1 and node.tag != "section"
-        self._weights[node] = weight * (RECORD_DISCOUNT if is_record else 1)
+        self._weights[node] = weight * (RECORD_DISCOUNT if self._is_record(node) else 1)
         if (node.tag == "h1" and self._content[node]) or not self._headed.isdisjoint(children):
             self._headed.add(node)
 
@@ -119,11 +120,24 @@ class _Reading:
             return node
         pulls = {child: self._weights[child] * (HEADLINE_BONUS if child in self._headed else 1) for child in children}
         pulls |= {child: 0 for child in children if child.tag == "h1"}
-        marked = [child for child in children if child.tag == "main" or (child.tag == "article" and child in self._headed)]
+        headed = [child for child in children if child in self._headed] or children
+        marked = [child for child in children if child.tag == "main" or (child.tag == "article" and child in headed)]
         best = max(marked or children, key=pulls.get)
         dominates = best.tag in CONTAINERS and pulls[best] > MAIN_BRANCH_SHARE * (sum(pulls.values()) + self._own(node))
         return self._main_branch(best) if marked or (dominates and not self._is_part(best, children)) else node
 
+    def _is_record(self, node: Node) -> bool:
+        return node.tag in RECORD_TAGS and self._slots[node].repeats and len(node.children) + bool(node.blocks) > 1
+
+    def _trailing_records(self, region: Node) -> Iterator[Node]:
+        """Lists of records, such as unmarked comments, that follow the last of the region's own paragraphs."""
+        paragraphs = [block.position for child in region.children if child.tag == "p" for block in child.blocks]
+        for child in region.children if paragraphs else ():
+            nodes = list(child.walk())
+            start = min((block.position for node in nodes for block in node.blocks), default=0)
+            if child.tag in CONTAINERS and start > max(paragraphs) and any(map(self._is_record, nodes[1:])):
+                yield child
+
     def _own(self, node: Node) -> int:
         return sum(len(block.text) - block.link_chars for block in self._content[node])
 
