@@ -36,6 +36,14 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
+def unused_name(taken: Iterable[str], name: str) -> str:
+    """A variant of a lower-case name that none of the given columns has."""
+    taken = {existing.lower() for existing in taken}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def by_normalized_name(names: Iterable[str]) -> dict[str, str]:
     return {normalize(name): name for name in names}
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierforge.functions.arrays import last_elements
-from tierforge.functions.names import column
+from tierforge.functions.names import column, unused_name
 from tierforge.operators.skew import SAMPLES_PER_SLICE, lookup, pin_per_slice, slice_sample
 from tierforge.sources.frames import small_frame
 from tierforge.sources.scratch import stage
@@ -49,15 +49,18 @@ class SlicedOrder:
         previous: Mapping[str, Column] | None = None,
         following: Mapping[str, Column] | None = None,
         running_sum: Mapping[str, Column] | None = None,
+        running_max: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Add named columns: values of the key's previous row, of its following row, and sums up to this row."""
-        previous, following, running_sum = previous or {}, following or {}, running_sum or {}
+        """Add named columns: values of the key's previous and following row, and sums and maxima up to this row."""
+        previous, following = previous or {}, following or {}
+        running_sum, running_max = running_sum or {}, running_max or {}
         rows, within = self._with_slices(rows), self._within_slice()
         so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = {
             **{name: F.lag(value).over(within) for name, value in previous.items()},
             **{name: F.lead(value).over(within) for name, value in following.items()},
             **{name: F.sum(value).over(so_far) for name, value in running_sum.items()},
+            **{name: F.max(value).over(so_far) for name, value in running_max.items()},
         }
         if self._cuts is None:
             return rows.withColumns(local)
@@ -68,6 +71,7 @@ class SlicedOrder:
             **{name: F.lag(F.max_by(value, self._order)).over(across) for name, value in previous.items()},
             **{name: F.lead(F.min_by(value, self._order)).over(across) for name, value in following.items()},
             **{name: F.sum(F.sum(value)).over(earlier_slices) for name, value in running_sum.items()},
+            **{name: F.max(F.max(value)).over(earlier_slices) for name, value in running_max.items()},
         }
         edges = {
             "_opens": F.lag(self._order).over(within).isNull(),
@@ -78,6 +82,7 @@ class SlicedOrder:
             **{name: F.when(F.col("_opens"), carry[name]).otherwise(F.col(name)) for name in previous},
             **{name: F.when(F.col("_closes"), carry[name]).otherwise(F.col(name)) for name in following},
             **{name: F.coalesce(F.col(name) + carry[name], F.col(name), carry[name]) for name in running_sum},
+            **{name: F.greatest(F.col(name), carry[name]) for name in running_max},
         }
         summary = F.struct(*(value.alias(name) for name, value in carried.items()))
         annotated = self._join_summary(rows.withColumns({**local, **edges}), rows, summary)
@@ -134,9 +139,10 @@ def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank_as: str | None = None
 ) -> DataFrame:
     """The first ``count`` rows of each group. Up to 1,000, Spark applies the limit in every task before it shuffles."""
-    rank = rank_as or "_rank"
+    rank = rank_as or unused_name(rows.columns, "_rank")
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*map(column, keys)).orderBy(*order)))
-    return ranked.where(F.col(rank) <= count).drop("_rank")
+    first = ranked.where(F.col(rank) <= count)
+    return first if rank_as else first.drop(rank)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
