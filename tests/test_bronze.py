@@ -79,6 +79,15 @@ def test_sync_reports_each_table_and_can_be_repeated(layers):
     assert_rows(bronze.read("bronze_parts"), VERSIONS[1:3])
 
 
+@pytest.mark.parametrize("rows", [[], VERSIONS[3:]])
+def test_a_raw_table_without_usable_rows_is_counted_too(layers, frame, rows):
+    raw, bronze, _ = layers
+    raw.table("raw_items").replace(frame(SCHEMA, rows))
+    bronze.table("bronze_items").replace(frame(SCHEMA, VERSIONS[:1]))
+    outcome = next(outcome for outcome in sync_tables(*layers) if outcome.table_name == "raw_items")
+    assert (outcome.source_rows, outcome.dropped, outcome.inserted, outcome.kept) == (len(rows), len(rows), 0, 1)
+
+
 def test_a_mistyped_raw_folder_is_an_error_not_an_empty_run(layers, new_layer):
     with pytest.raises(ValueError, match="no raw layer"):
         sync_tables(new_layer("rwa"), *layers[1:])

@@ -62,11 +62,10 @@ def test_no_slice_holds_much_of_a_hot_key(spark, small_slices):
     assert last == 10_000 and fullest < 3_500
 
 
-def test_a_lookup_into_an_aggregate_or_an_upserted_table_splits_the_hot_key(spark, layer):
+def test_a_lookup_into_an_aggregate_or_a_stored_table_splits_the_hot_key(spark, layer):
     rows = spark.range(60_000, numPartitions=8).select(F.greatest(F.col("id") - 55_000, F.lit(0)).alias("key"), "id")
     totals = rows.groupBy("key").count()
-    for _ in range(2):
-        layer.table("totals").upsert(totals, Keys(("key",)))
+    layer.table("totals").replace(totals, Keys(("key",)))
     with overridden(spark, LARGE_TABLE_SETTINGS):
         assert "skew=true" not in final_plan(rows.join(totals, "key", "left"))
         assert "skew=true" in final_plan(lookup(rows, totals, ["key"]))

@@ -68,3 +68,10 @@ def test_a_bound_value_is_never_read_as_sql(runner):
 
 def test_the_caller_s_session_gets_no_views(runner, spark):
     assert not spark.catalog.tableExists("people")
+
+
+def test_a_runaway_query_is_cancelled_and_the_next_one_runs(spark, people):
+    limited = SqlRunner(spark, timeout=5).expose(people, ["people"])
+    result = limited.run("SELECT max(hash(id)) FROM range(1000000000000000)")
+    assert (result.outcome, result.message) == ("error", "cancelled after 5 seconds")
+    assert SqlRunner(spark, timeout=600).expose(people, ["people"]).run("SELECT * FROM people").outcome == "rows"

@@ -1,37 +1,45 @@
 """Streams under late rows, repeated delivery and stops. All rows and chat turns here are made up for the tests."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import assert_rows, at, message, stop_before_writing
+from tests.support import assert_matches_sql, assert_rows, at, message, stop_before_writing
 from tierforge.plans.control import CONTROL_SCHEMA
+from tierforge.plans.refresh import refresh_star
 from tierforge.plans.star import Star, StarTable
-from tierforge.sources import table as table_module
+from tierforge.queries import all_queries, sql_of
 from tierforge.sources.schemas import MESSAGES, RESPONSES
 from tierforge.sources.streams import csv_stream, drop_csv, parquet_stream, replay
+from tierforge.sources.table import Table
 from tierforge.streaming.chat import memories, remember_conversations, timely_replies
 from tierforge.streaming.layers import sync_new_files
 from tierforge.streaming.propagate import propagate
-from tierforge.streaming.runner import append_stream, start_batches
+from tierforge.streaming.runner import Schedule, append_stream, start_batches
 from tierforge.streaming.totals import (
     DAILY_REVENUE,
     HOURLY_READINGS,
-    daily_revenue,
+    hourly_readings,
     track_daily_revenue,
     track_hourly_readings,
 )
-from tierforge.streaming.upsert import batch_log, keep_current
+from tierforge.streaming.upsert import batch_log, bronze_target, keep_current
+
+
+SALES = "id int, buyer string, name string, date_inserted int"
+STAR = Star("raw_sales", StarTable("fct_sale", "id", ("buyer",)), (StarTable("dim_buyer", "buyer", ("name",)),))
 
 
 class Feed:
     """A folder that a test drops one file per micro-batch into."""
 
     def __init__(self, spark, frame, path, schema: str):
-        path.mkdir()
+        path.mkdir(parents=True)
         self._frame, self._path, self._schema = frame, str(path), schema
-        self.stream = parquet_stream(spark, self._path, schema, files_per_batch=1)
+        self.stream = parquet_stream(spark, self._path, schema, batch_bytes=1)
 
     def deliver(self, *rows: tuple) -> None:
         self._frame(self._schema, rows).coalesce(1).write.mode("append").parquet(self._path)
@@ -54,17 +62,85 @@ def test_bronze_ends_with_the_newest_rows_and_logs_each_batch_once(feed, layer):
     assert_rows(batch_log(layer, "items").read().drop("batch"), [(3, 1, 2, 0), (6, 1, 1, 1), (1, 0, 0, 1)])
 
 
-@pytest.mark.parametrize("stopped_at", ["dim_buyer", "fct_sale"])
-def test_a_star_survives_a_stop_between_its_tables(feed, new_layer, stopped_at):
-    star = Star("raw_sales", StarTable("fct_sale", "id", ("buyer",)), (StarTable("dim_buyer", "buyer", ("name",)),))
-    raw = feed("id int, buyer string, name string, date_inserted int")
-    bronze, silver = new_layer("bronze"), new_layer("silver")
+@pytest.mark.parametrize(
+    ("stopped_at", "skip"), [("_dim_buyer_upserts", 1), ("_fct_sale_upserts", 1), ("dim_buyer", 0), ("fct_sale", 0)]
+)
+def test_a_star_survives_a_stop_between_its_tables(feed, new_layer, stopped_at, skip):
+    raw, bronze, silver = feed(SALES), new_layer("bronze"), new_layer("silver")
     raw.deliver((1, "a", "Ann", 5), (2, "b", "Bob", 1))
     raw.deliver((1, "b", "Bobby", 3), (3, "a", "Annie", 2), (None, "a", "Dropped", 9))
-    with stop_before_writing(stopped_at, skip=1):
-        propagate(raw.stream, star, bronze, silver).awaitTermination()
-    propagate(raw.stream, star, bronze, silver).awaitTermination()
-    assert_rows(star.read(silver), [(1, "a", "Ann"), (2, "b", "Bobby"), (3, "a", "Ann")])
+    with stop_before_writing(stopped_at, skip):
+        propagate(raw.stream, STAR, bronze, silver).awaitTermination()
+    propagate(raw.stream, STAR, bronze, silver).awaitTermination()
+    assert_rows(STAR.read(silver), [(1, "a", "Ann"), (2, "b", "Bobby"), (3, "a", "Ann")])
+
+
+@pytest.mark.parametrize("jobs", [("batch", "batch", "stream"), ("stream", "batch", "stream")])
+def test_batch_jobs_and_streams_can_take_turns_on_a_star(feed, new_layer, jobs):
+    sales, layers = feed(SALES, "raw/raw_sales"), [new_layer(name) for name in ("raw", "bronze", "silver")]
+    streamed = feed(SALES, "streamed")
+    deliveries = [
+        [(1, "a", "v1", 1), (2, "b", "Bob", 1)],
+        [(1, "a", "v9", 9), (4, "c", "tie", 4)],
+        [(1, "b", "v0", 0), (3, "a", "v3", 3), (2, "b", "Bob", 2), (4, "a", "loser", 4), (5, "c", "greater id", 4)],
+    ]
+    for job, rows in zip(jobs, deliveries, strict=True):
+        sales.deliver(*rows)
+        if job == "batch":
+            refresh_star(STAR, *layers)
+        else:
+            streamed.deliver(*rows)
+            propagate(streamed.stream, STAR, *layers[1:])
+    at_once = new_layer("silver at once")
+    refresh_star(STAR, layers[0], new_layer("bronze at once"), at_once)
+    for name in ("dim_buyer", "fct_sale"):
+        assert_rows(layers[2].read(name).drop("insert_flag"), at_once.read(name).drop("insert_flag"))
+    assert_rows(layers[2].read("dim_buyer").select("buyer", "insert_flag"), [("a", False), ("b", True), ("c", False)])
+    assert_rows(layers[2].read("fct_sale").select("insert_flag"), [(True,)] * 5)
+
+
+def test_a_micro_batch_reads_no_table_and_touches_only_its_own_keys(feed, layer):
+    raw = feed("id int, value string, date_inserted int")
+    raw.deliver(*((key, "old", 1) for key in range(1_000)))
+    stream = keep_current(raw.stream, layer, "items", ["id"], Schedule("100 milliseconds"))
+    try:
+        stream.processAllAvailable()
+        with patch.object(Table, "_scan", side_effect=AssertionError("a table was read")):
+            raw.deliver((7, "new", 2), (8, "stale", 0))
+            stream.processAllAvailable()
+        [state] = [batch for batch in stream.recentProgress if batch.numInputRows][-1].stateOperators
+    finally:
+        stream.stop()
+    # Besides the two keys, the batch's own row count is state.
+    assert state.numRowsUpdated == 3 and state.numRowsTotal > 1_000
+    target = bronze_target(raw.stream, layer, "items", ["id"])
+    assert_rows(target.upserts.read_since(2), [(7, "new", 2)])
+    assert_rows(target.latest().where("id IN (7, 8)"), [(7, "new", 2), (8, "old", 1)])
+
+
+PARTITION_COLUMNS = {
+    "raw_weather": "weather_severity",
+    "raw_transactions": "quantity",
+    "raw_readings": "status",
+    "chat_messages": "role",
+    "analyst_responses": "status",
+}
+
+
+@pytest.mark.parametrize("layout", ["many files", "partitions"])
+def test_replayed_streams_give_the_same_rows_from_any_layout_as_from_one_file(spark, data_root, tmp_path, layout):
+    single_files = f"{data_root}/sf0.001"
+    for name, by in PARTITION_COLUMNS.items():
+        rows = spark.read.parquet(f"{single_files}/{name}.parquet")
+        writer = rows.repartition(4).write if layout == "many files" else rows.write.partitionBy(by)
+        writer.parquet(f"{tmp_path}/{name}.parquet")
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, str(tmp_path)), sql_of(query), single_files)
+
+    replayed = [query for name, query in all_queries().items() if name.startswith("stream_") and "landing" not in name]
+    with ThreadPoolExecutor(3) as pool:
+        assert len(list(pool.map(compare, replayed))) == 6
 
 
 def test_a_correction_moves_its_revenue_exactly_once(feed, layer):
@@ -76,7 +152,7 @@ def test_a_correction_moves_its_revenue_exactly_once(feed, layer):
         track_daily_revenue(raw.stream, layer).awaitTermination()
     raw.deliver(*first)
     track_daily_revenue(raw.stream, layer).awaitTermination()
-    assert_rows(daily_revenue(layer), [(day, "SOUTH", 2, Decimal("8.00")), (None, None, 1, Decimal("0.00"))])
+    assert_rows(layer.read(DAILY_REVENUE), [(day, "SOUTH", 2, Decimal("8.00")), (None, None, 1, Decimal("0.00"))])
 
 
 def test_a_reading_counts_once_however_often_it_arrives(feed, layer):
@@ -85,7 +161,12 @@ def test_a_reading_counts_once_however_often_it_arrives(feed, layer):
         (1, at(0.1), "Operational", 5.0, None), (1, at(0.2), "Offline", float("nan"), None), (1, None, None, 9.0, 9.0)
     )
     raw.deliver((1, at(0.1), "Maintenance", 4.0, None), (1, at(0.2), None, 6.0, None))
-    with stop_before_writing(HOURLY_READINGS, skip=1):
+    with stop_before_writing(f"_{HOURLY_READINGS}_upserts", skip=1):
+        track_hourly_readings(raw.stream, layer).awaitTermination()
+    assert_rows(hourly_readings(layer).latest(), [(1, at(0), 2, 1, 5.0, None)])
+    for _ in range(2):
+        hourly_readings(layer).merge()
+    with stop_before_writing(HOURLY_READINGS):
         track_hourly_readings(raw.stream, layer).awaitTermination()
     raw.deliver((1, at(0.2), "Offline", None, float("inf")), (1, at(1), None, None, 2.0))
     track_hourly_readings(raw.stream, layer).awaitTermination()
@@ -150,10 +231,10 @@ def test_an_incremental_sync_reads_only_new_files(frame, new_layer):
     def sync() -> list[tuple]:
         return [(o.status, o.source_rows, o.inserted, o.updated) for o in sync_new_files(raw, bronze, control)]
 
-    assert sync() == [("merged", 2, 0, 1), ("merged", 2, 2, 0), ("skipped", None, None, None)]
+    assert sync() == [("merged", 2, 0, 2), ("merged", 2, 2, 0), ("skipped", None, None, None)]
     frame(schema, [(3, "y", 2)]).write.partitionBy("date_inserted").parquet(f"{raw.path}/raw_a", mode="append")
     assert sync()[:2] == [("merged", 1, 1, 0), ("merged", 0, 0, 0)]
-    assert_rows(bronze.read("bronze_a"), [(1, "edited", 9), (1, "repeat", 0), (2, "x", 1), (3, "y", 2)])
+    assert_rows(bronze.read("bronze_a"), [(1, "edited", 9), (1, "x", 1), (2, "x", 1), (3, "y", 2)])
 
 
 def test_a_stream_refuses_a_table_with_another_key(feed, frame, layer):
@@ -162,15 +243,13 @@ def test_a_stream_refuses_a_table_with_another_key(feed, frame, layer):
         keep_current(feed("id int, date_inserted int").stream, layer, "items", ["id"])
 
 
-def test_a_running_stream_stays_right_across_compactions(feed, layer, monkeypatch):
-    monkeypatch.setattr(table_module, "COMPACT_EVERY", 2)
+def test_a_running_stream_keeps_its_totals_right(feed, layer):
     raw = feed("transaction_id bigint, state string, transaction_date date, amount decimal(18,2), date_inserted int")
-    stream = track_daily_revenue(raw.stream, layer, interval="100 milliseconds")
+    stream = track_daily_revenue(raw.stream, layer, Schedule("100 milliseconds"))
     try:
         for version in (2, 4, 1, 5, 3):
             raw.deliver((0, f"s{version}", None, Decimal(version), version), (version, "all", None, Decimal(1), 0))
             stream.processAllAvailable()
     finally:
         stream.stop()
-    assert_rows(daily_revenue(layer), [(None, "S5", 1, Decimal("5.00")), (None, "ALL", 5, Decimal("5.00"))])
-    assert layer.table(DAILY_REVENUE).superseded_folders()
+    assert_rows(layer.read(DAILY_REVENUE), [(None, "S5", 1, Decimal("5.00")), (None, "ALL", 5, Decimal("5.00"))])

@@ -1,15 +1,13 @@
-from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, stop_before_writing
 from tierforge import Keys
 from tierforge.operators import skew
 from tierforge.session import JOB_ERRORS
-from tierforge.sources import table as table_module
 from tierforge.sources.files import Folder
 from tierforge.sources.scratch import scratch_path
 
@@ -61,27 +59,29 @@ def test_opening_a_table_does_not_read_its_whole_history(layer):
     assert read_text.call_count == 1
 
 
-def test_upserts_supersede_by_key_and_get_compacted(layer, frame, monkeypatch):
-    monkeypatch.setattr(table_module, "COMPACT_EVERY", 3)
+def test_a_label_of_any_age_is_found_without_reading_the_history(layer, frame):
     table = layer.table("t")
-    table.upsert(frame(SCHEMA, [(1, "a"), (2, "a"), (None, "a")]), BY_ID)
-    table.upsert(frame(SCHEMA, [(1, "b"), (None, "b")]), BY_ID)
-    table.upsert(frame(SCHEMA, [(1, "c"), (3, "c")]), BY_ID, "third")
-    assert_rows(table.read(), [(1, "c"), (2, "a"), (3, "c"), (None, "b")])
-    assert_rows(table.read_matching(frame("id bigint", [(1,), (1,), (None,), (9,)])), [(1, "c"), (None, "b")])
+    first = table.append(frame(SCHEMA, [(1, "a")]), "first")
+    for _ in range(1_100):
+        table.attach("unused", schema=table.schema)
+    with patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as read_text:
+        assert layer.table("t").append(frame(SCHEMA, [(1, "a")]), "first") == first
+    assert read_text.call_count == 2
+
 
-    table.upsert(frame(SCHEMA, [(3, "d")]), BY_ID)
-    table.upsert(frame(SCHEMA, [(1, "c"), (3, "c")]), BY_ID, "third")
-    assert_rows(table.read(), [(1, "c"), (2, "a"), (3, "d"), (None, "b")])
-    assert len(table.superseded_folders()) == 4
-    assert all(Path(folder).exists() for folder in table.superseded_folders())
+def test_the_label_of_a_failed_write_is_not_taken_for_done(layer, frame):
+    with stop_before_writing("t"):
+        layer.table("t").append(frame(SCHEMA, [(1, "a")]), "first")
+    layer.table("t").append(frame(SCHEMA, [(2, "b")]), "second")
+    layer.table("t").append(frame(SCHEMA, [(1, "a")]), "first")
+    assert_rows(layer.read("t"), [(1, "a"), (2, "b")])
 
 
 @pytest.mark.parametrize(("limit", "hinted"), [(skew.MAX_BROADCAST_BYTES, True), (0, False)])
 def test_a_batch_s_keys_reach_the_scan_and_are_broadcast_only_if_small(layer, spark, monkeypatch, limit, hinted):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
     layer.table("t").replace(spark.range(100), BY_ID)
-    matching = layer.table("t").read_matching(spark.range(40, 43))
+    matching = skew.keep_keys_of(spark.range(40, 43), layer.read("t"), ["id"])
     assert_rows(matching, [(40,), (41,), (42,)])
     assert "GreaterThanOrEqual(id,40)" in final_plan(matching)
     assert ("broadcast" in matching._jdf.queryExecution().optimizedPlan().toString()) == hinted
@@ -138,8 +138,9 @@ def test_the_slower_of_two_writers_fails(layer, frame, monkeypatch):
 
 def test_a_published_layer_can_be_queried_through_the_catalog(spark, layer, frame):
     layer.table("blank").create(SCHEMA)
-    for value in ("a", "b"):
-        layer.table("t").upsert(frame(SCHEMA, [(1, value)]), BY_ID)
+    rows = [(1, "a"), (2, "b")]
+    for count, row in enumerate(rows, start=1):
+        layer.table("t").append(frame(SCHEMA, [row]))
         layer.publish("published")
-        assert_rows(spark.table("published.t"), [(1, value)])
+        assert_rows(spark.table("published.t"), rows[:count])
     assert spark.table("published.blank").columns == ["id", "value"]

@@ -86,7 +86,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a read-only query over the tables of some layers."""
-    runner = SqlRunner(spark)
+    runner = SqlRunner(spark, options.timeout)
     for path in options.layer:
         runner.expose(Layer(spark, path))
     result = runner.run(options.text, dict(options.bind))
@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("mirror", _mirror, "raw", "bronze", "control")
     sync = command("sync", _sync, "raw", "bronze", "control")
-    sync.add_argument("--incremental", action="store_true", help="read only new raw files and write only changed rows")
+    sync.add_argument("--incremental", action="store_true", help="read only the raw files that are new")
     refresh = command("refresh", _refresh, "raw", "bronze", "silver", "control", "mapping")
     for restartable in (sync, refresh):
         restartable.add_argument("--run-id", help="repeat the id of a stopped run to continue it")
@@ -136,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("text")
     sql.add_argument("--layer", action="append", required=True, help="folder of a layer whose tables may be read")
     sql.add_argument("--bind", action="append", nargs=2, default=[], metavar=("NAME", "VALUE"), help="value of :NAME")
+    sql.add_argument("--timeout", type=float, help="cancel the query after so many seconds")
     query = command("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="name")
     for producing in (sql, query):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,28 +18,38 @@ AUDIT_COLUMNS = (ACTION, CHANGED)
 
 INSERTED, UPDATED, STALE, KEPT = ACTIONS = ("inserted", "updated", "stale", "kept")
 
+# Gives, for a row as a struct, the value by which it is newer than another.
+Rank = Callable[[Column], Column]
+
+
+def ranked_by(names: Sequence[str]) -> Rank:
+    return lambda row: F.struct(*(row[name].alias(name) for name in names))
+
 
 def merge(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
-    newer_by: str | None = None,
+    newer_by: str | Rank | None = None,
     hot_keys: DataFrame | None = None,
+    bookkeeping: Sequence[str] = (),
 ) -> DataFrame:
     """The target after upserting a source that has one row per key, with ``merge_action`` and ``is_changed``.
 
     Every matched target row takes the source's columns, nulls too, and keeps those that the source lacks.
     New keys are inserted and nothing is deleted, so a key that the target repeats stays repeated. With
-    ``newer_by``, a match is only applied if the source's value in that column is greater or the target's
-    is null; otherwise it is ``stale``.
+    ``newer_by``, a column or a ``Rank``, a match is only applied if the source's value is greater or the target's
+    is null; otherwise it is ``stale``. The target gains any ``bookkeeping`` columns of the source, and a difference
+    in those is no change.
 
     Each side is shuffled once. Spark cannot split a full outer join, so the ``hot_keys`` of the target, as
     ``find_hot_keys`` gives them, are salted.
     """
-    target = target.drop(*AUDIT_COLUMNS)
+    gained = (field for field in source.schema if field.name in bookkeeping and field.name not in target.columns)
+    target = target.drop(*AUDIT_COLUMNS).withColumns({field.name: F.lit(None).cast(field.dataType) for field in gained})
     source = align(source, target.schema, fill_missing=False)
     shared = by_normalized_name(source.columns)
-    missing = [name for name in (*keys, newer_by) if name and normalize(name) not in shared]
+    missing = [name for name in (*keys, newer_by) if isinstance(name, str) and normalize(name) not in shared]
     if missing:
         raise ValueError(f"the source has no column {', '.join(missing)}")
     keys = [shared[normalize(key)] for key in keys]
@@ -56,11 +66,11 @@ def merge(
     action = F.col(ACTION)
     applied = action.isin(INSERTED, UPDATED)
     merged = {name: F.when(applied, F.col("_incoming")[name]).otherwise(column(name)).alias(name) for name in values}
-    old, new = own_values, F.col("_incoming")
+    old, new = map(ranked_by([name for name in values if name not in bookkeeping]), (own_values, F.col("_incoming")))
     if not is_comparable(source.schema.simpleString()):
         old, new = F.to_json(old), F.to_json(new)
     changed = (action == UPDATED) & ~old.eqNullSafe(new)
-    return joined.withColumn(ACTION, _action(newer_by)).select(
+    return joined.withColumn(ACTION, _action(own_values, newer_by)).select(
         *(merged.get(name, column(name)) for name in target.columns), action, changed.alias(CHANGED)
     )
 
@@ -82,11 +92,12 @@ def action_counts() -> list[Column]:
     return [F.count_if(F.col(ACTION) == action).alias(action) for action in ACTIONS]
 
 
-def _action(newer_by: str | None) -> Column:
+def _action(stored: Column, newer_by: str | Rank | None) -> Column:
     unmatched = F.when(F.col("_stored").isNull(), INSERTED).when(F.col("_incoming").isNull(), KEPT)
     if newer_by is None:
         return unmatched.otherwise(UPDATED)
-    is_newer = column(newer_by).isNull() | (F.col("_incoming")[newer_by] > column(newer_by))
+    theirs, ours = (row[newer_by] if isinstance(newer_by, str) else newer_by(row) for row in (stored, F.col("_incoming")))
+    is_newer = theirs.isNull() | (ours > theirs)
     return unmatched.when(is_newer, UPDATED).otherwise(STALE)
 
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tierforge.functions.names import column
+from tierforge.functions.numbers import sum_or_zero
 from tierforge.functions.rows import all_present, is_comparable, sort_keys
 from tierforge.functions.text import as_text
 from tierforge.operators.ordering import SlicedOrder
@@ -25,11 +26,6 @@ def usable(rows: DataFrame, keys: Sequence[str], version: str = VERSION) -> Data
     return rows.where(all_present([*keys, version]))
 
 
-def count_rows(rows: DataFrame, keys: Sequence[str], version: str = VERSION) -> tuple[int, int]:
-    """The number of all rows, and of those that are not ``usable``."""
-    return tuple(rows.agg(F.count("*"), F.count_if(~all_present([*keys, version]))).first())
-
-
 def precedence(
     rows: DataFrame, keys: Sequence[str], version: str = VERSION, columns: Sequence[str] | None = None
 ) -> list[str]:
@@ -65,6 +61,18 @@ def current(
     return newest(usable(rows, keys, version), keys, version, columns)
 
 
+def counted_current(rows: DataFrame, keys: Sequence[str], counts: Observation, version: str = VERSION) -> DataFrame:
+    """``current``, which in the same pass observes the number of ``source_rows`` and of unusable, ``dropped`` ones.
+
+    A null version is the least, so a key's newest row is unusable only if all its rows are.
+    """
+    winner = _greatest_row(rows, precedence(rows, keys, version)).alias("_row")
+    tallies = F.count("*").alias("_rows"), F.count_if(~all_present([*keys, version])).alias("_dropped")
+    totals = sum_or_zero("_rows").alias("source_rows"), sum_or_zero("_dropped").alias("dropped")
+    winners = rows.groupBy(*map(column, keys)).agg(winner, *tallies).observe(counts, *totals)
+    return usable(winners.select(*map(column, keys), "_row.*").select(*map(column, rows.columns)), keys, version)
+
+
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], version: str = VERSION) -> DataFrame:
     """All usable rows at their key's greatest version, repeats included.
 

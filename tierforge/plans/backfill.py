@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.dates import month_of
+from tierforge.functions.names import quote
 from tierforge.operators.merge import INSERTED, KEPT, UPDATED
 from tierforge.operators.versions import current
 from tierforge.plans.merging import MergeTarget
+from tierforge.sources.frames import small_frame
 from tierforge.sources.schemas import VERSION
 from tierforge.sources.scratch import stage
 from tierforge.sources.table import Keys, Table
@@ -23,23 +25,26 @@ def replay_by_month(
 ) -> DataFrame:
     """Merge each month of versions in time order, and return the history with one row per month.
 
-    A history row has the merge's counts and the aggregates ``totals`` of the table after it. The log is
-    scanned once, however many months it spans. After a stop, calling again continues with the first
-    unfinished month.
+    A history row has the merge's counts and the aggregates ``totals`` of the table after it, which are measured
+    as it is written. The log is scanned once, however many months it spans. After a stop, calling again
+    continues with the first unfinished month.
     """
-
-    def history_row(month, counts: dict[str, int]) -> DataFrame:
-        figures = (F.lit(counts.get(action)).cast("bigint").alias(action) for action in (INSERTED, UPDATED, KEPT))
-        return table.read().agg(
-            F.lit(month).cast("date").alias(MONTH), *figures, F.count("*").alias("table_rows"), *totals
-        )
-
-    target = MergeTarget(table.create(raw.schema), keys)
+    totals = [F.count("*").alias("table_rows"), *totals]
+    measured = table.create(raw.schema).read().agg(*totals).dtypes
+    figures = [(INSERTED, "bigint"), (UPDATED, "bigint"), (KEPT, "bigint"), *measured]
+    history.create(", ".join(f"{quote(name)} {type_name}" for name, type_name in [(MONTH, "date"), *figures]))
+
+    # Receipts are JSON, so the figures travel as text, and the history casts them back.
+    as_text = ", ".join(f"{quote(name)} string" for name in history.schema.names)
+    named = [total.cast("string").alias(name) for total, (name, _) in zip(totals, measured, strict=True)]
+    target = MergeTarget(table, keys, totals=named)
     batches = stage(current(raw.withColumn(MONTH, month_of(F.col(VERSION))), [*keys.primary, MONTH]), MONTH)
     for (month,) in sorted(batches.select(MONTH).distinct().collect()):
         label = f"{history.name}-{month}"
         if history.find(label):
             continue
         counts = target.merge_unique(batches.where(F.col(MONTH) == month).drop(MONTH), label)
-        history.append(history_row(month, counts), label)
-    return history.read() if history.exists() else history_row(None, {}).limit(0)
+        entry = [month, *(counts[name] for name, _ in figures)]
+        texts = [None if value is None else str(value) for value in entry]
+        history.append(small_frame(raw.sparkSession, [texts], as_text), label)
+    return history.read()

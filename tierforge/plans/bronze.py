@@ -6,11 +6,11 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tierforge.functions.names import by_normalized_name
 from tierforge.operators.merge import INSERTED, KEPT, UPDATED
-from tierforge.operators.versions import count_rows, current
+from tierforge.operators.versions import counted_current, current
 from tierforge.plans.control import bronze_name, keys_of
 from tierforge.plans.merging import MergeTarget
 from tierforge.plans.outcomes import ERROR, SKIPPED, Outcome, run_per_table
@@ -68,9 +68,11 @@ def sync_tables(raw: Layer, bronze: Layer, control: DataFrame, run_id: str | Non
     def sync(name: str, rows: DataFrame, keys: tuple[str, ...]) -> Outcome:
         table = bronze.adopt(bronze_name(name))
         declared = replace(table.keys, primary=keys) if table.exists() else Keys(keys)
-        total, dropped = count_rows(rows, keys)
-        counts = MergeTarget(table, declared).merge_unique(current(rows, keys), run_id)
-        figures = total, dropped, counts[INSERTED], counts[UPDATED], counts[KEPT]
+        read = Observation()
+        # Spark may cut an empty input out of the plan, and with it the observation.
+        observed = [] if rows.isEmpty() else [read]
+        counts = MergeTarget(table, declared).merge_unique(counted_current(rows, keys, read), run_id, observed)
+        figures = (counts.get(figure, 0) for figure in ("source_rows", "dropped", INSERTED, UPDATED, KEPT))
         return Outcome(name, MERGED, *figures, f"merged into {table.name} on {', '.join(keys)}")
 
     return merge_enabled_tables(raw, bronze, control, sync)

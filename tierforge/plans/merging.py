@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tierforge.operators.merge import ACTION, AUDIT_COLUMNS, CHANGED, INSERTED, action_counts, merge, require_unique
+from tierforge.operators.merge import (
+    ACTION,
+    AUDIT_COLUMNS,
+    CHANGED,
+    INSERTED,
+    Rank,
+    action_counts,
+    merge,
+    require_unique,
+)
 from tierforge.operators.skew import find_hot_keys
 from tierforge.sources.table import Keys, Table
 
@@ -26,33 +35,45 @@ def with_audit(merged: DataFrame) -> DataFrame:
 class MergeTarget:
     """A table that sources are upserted into. It is created if absent, and changes all at once or not at all.
 
-    ``stored_form`` decides what becomes of a merge's audit columns. With ``newer_by``, a stored row is only
-    overwritten by one with a greater value in that column.
+    ``stored_form`` decides what becomes of a merge's audit columns. ``newer_by`` and ``bookkeeping`` are those of
+    ``merge``. ``totals`` are named aggregates of the merged table, which are measured while it is written.
     """
 
     table: Table
     keys: Keys
     stored_form: Callable[[DataFrame], DataFrame] = without_audit
-    newer_by: str | None = None
+    newer_by: str | Rank | None = None
+    bookkeeping: Sequence[str] = ()
+    totals: Sequence[Column] = ()
 
     def merge(self, source: DataFrame, label: str | None = None) -> dict[str, int]:
         """Upsert a source and return the row counts per action. A source that repeats a key fails the merge."""
         return self.merge_unique(require_unique(source, self.keys.primary), label)
 
-    def merge_unique(self, source: DataFrame, label: str | None = None) -> dict[str, int]:
-        """``merge`` without the check, for a source that was just reduced to one row per key."""
+    def merge_unique(
+        self, source: DataFrame, label: str | None = None, observed: Sequence[Observation] = ()
+    ) -> dict[str, int]:
+        """``merge`` without the check, for a source that was just reduced to one row per key.
+
+        The figures ``observed`` on the source are returned too.
+        """
+        counts = Observation()
+        rows = self.stored_form(self._merged(source).observe(counts, *action_counts(), *self.totals))
+        return self.table.replace(rows, self.keys, label, [counts, *observed]).counts
+
+    def preview(self, source: DataFrame) -> DataFrame:
+        """What the table would hold after ``merge_unique``."""
+        return self.stored_form(self._merged(source))
+
+    def _merged(self, source: DataFrame) -> DataFrame:
         reserved = [name for name in source.columns if name.lower() in AUDIT_COLUMNS]
         if reserved:
             raise ValueError(f"the column name {', '.join(reserved)} is reserved for the merge's audit")
-        if self.table.exists():
-            merged = merge(self.table.read(), source, self.keys.primary, self.newer_by, self._hot_keys)
-        else:
-            merged = source.withColumns({ACTION: F.lit(INSERTED), CHANGED: F.lit(False)})
-        counts = Observation()
-        rows = self.stored_form(merged.observe(counts, *action_counts()))
-        return self.table.replace(rows, self.keys, label, counts).counts
+        if not self.table.exists():
+            return source.withColumns({ACTION: F.lit(INSERTED), CHANGED: F.lit(False)})
+        return merge(self.table.read(), source, self.keys.primary, self.newer_by, self._hot_keys, self.bookkeeping)
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
         """Merges neither add nor remove repeats of a key, so one look serves a whole series of them."""
-        return find_hot_keys(self.table.read(), self.keys.primary)
+        return find_hot_keys(self.table.read(), self.keys.primary) if self.table.folders() else None

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierforge.plans.bronze import sync_tables
 from tierforge.plans.control import bronze_name
+from tierforge.plans.merging import MergeTarget
 from tierforge.plans.outcomes import ERROR, REPORT_SCHEMA, Outcome, raise_on_failure
 from tierforge.plans.silver import SilverBuild
 from tierforge.plans.star import Star
@@ -57,7 +58,7 @@ def refresh_layers(
     sources = [name for name in bronze.names() if name not in failed]
     run = Run(run_id, synced, SilverBuild(mapping, sources, bronze, silver, transform=transform).load(run_id))
     entries = run.as_frame(raw.spark).withColumn("logged_at", F.current_timestamp())
-    silver.table(RUN_LOG).upsert(entries.coalesce(1), Keys(("run_id", "layer", "table_name")))
+    MergeTarget(silver.table(RUN_LOG), Keys(("run_id", "layer", "table_name"))).merge_unique(entries.coalesce(1))
     return run
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,19 +13,17 @@ from pyspark.sql import functions as F
 from tierforge.functions.names import column, normalize
 from tierforge.functions.rows import all_present
 from tierforge.operators.checks import key_violations, orphans
-from tierforge.operators.merge import ACTION, AUDIT_COLUMNS, CHANGED, INSERTED, KEPT, UPDATED
-from tierforge.operators.versions import newest
+from tierforge.operators.merge import INSERTED, KEPT, UPDATED
+from tierforge.operators.versions import newest, precedence
 from tierforge.plans.mapping import Target, read_targets, transformed
-from tierforge.plans.merging import MergeTarget
 from tierforge.plans.outcomes import BROKEN_KEYS, Outcome, run_per_table
+from tierforge.plans.silver_rows import INSERT_FLAG, silver_target, source_version
 from tierforge.session import run_each
 from tierforge.sources.frames import union_all
 from tierforge.sources.layer import Layer
+from tierforge.sources.scratch import stage
 from tierforge.sources.table import Keys, Table
 
-# True while a silver row is as it was inserted, false once a later load has changed it.
-INSERT_FLAG = "insert_flag"
-
 LOADED = "loaded"
 
 
@@ -70,7 +69,7 @@ class SilverBuild:
         """
         dimensions = [target for target in self.targets if not target.is_fact]
         facts = [target for target in self.targets if target.is_fact]
-        job = partial(self._load, run_id=run_id)
+        job = partial(self._load, winners=self._winners(), run_id=run_id)
         outcomes = self._for_each(dimensions, job) + self._for_each(facts, job)
         return run_each(self.spark, lambda pair: self._checked(*pair), zip(dimensions + facts, outcomes, strict=True))
 
@@ -90,9 +89,12 @@ class SilverBuild:
 
         return run_per_table(self.spark, {target.stored_as: partial(run, target) for target in targets})
 
+    def _rules(self, target: Target) -> dict[str, frozenset[str]]:
+        columns = target.columns if self._transform else ()
+        return {mapped.name: mapped.transformations for mapped in columns if mapped.transformations}
+
     def _source_rows(self, target: Target) -> DataFrame:
-        rules = {mapped.name: mapped.transformations for mapped in target.columns} if self._transform else {}
-        return transformed(self._sources[target.source], rules)
+        return transformed(self._sources[target.source], self._rules(target))
 
     def _mapped_rows(self, target: Target) -> DataFrame:
         return self._source_rows(target).select(*map(column, target.column_names))
@@ -110,13 +112,29 @@ class SilverBuild:
         self.tables[target].replace(rows, Keys(primary))
         return Outcome(target.stored_as, LOADED)
 
-    def _load(self, target: Target, run_id: str | None) -> Outcome:
-        keys = target.keys
+    def _winners(self) -> dict[Target, Callable[[], DataFrame]]:
+        """For each keyed target, a way to get its source's newest row per key. Targets that can, share one pass."""
+        peers: dict[tuple, list[Target]] = {}
+        for target in (target for target in self.targets if target.keys.primary):
+            peers.setdefault((target.source, target.keys.primary, *self._rules(target).items()), []).append(target)
+
+        def reduce_source(targets: list[Target]) -> DataFrame:
+            keys, rows = targets[0].keys.primary, self._source_rows(targets[0])
+            order = precedence(rows, keys, columns=[name for target in targets for name in target.column_names])
+            winners = newest(rows.where(all_present(keys)), keys, columns=[*keys, *order])
+            return stage(winners) if len(targets) > 1 else winners
+
+        shared = [(targets, _once(partial(reduce_source, targets))) for targets in peers.values()]
+        return {target: winners for targets, winners in shared for target in targets}
+
+    def _load(self, target: Target, winners: dict[Target, Callable[[], DataFrame]], run_id: str | None) -> Outcome:
+        keys, names = target.keys, target.column_names
         if not keys.primary:
             return self._add_distinct_rows(target, run_id)
-        keyed = self._source_rows(target).where(all_present(keys.primary))
-        rows = newest(keyed, keys.primary, columns=target.column_names)
-        counts = MergeTarget(self.tables[target], keys, _with_insert_flag).merge_unique(rows, run_id)
+        rows = winners[target]()
+        version = [] if target.is_fact else [source_version(precedence(rows, keys.primary, columns=names), names)]
+        rows = rows.select(*map(column, names), *version)
+        counts = silver_target(self.tables[target], keys).merge_unique(rows, run_id)
         return Outcome(target.stored_as, LOADED, inserted=counts[INSERTED], updated=counts[UPDATED], kept=counts[KEPT])
 
     def _add_distinct_rows(self, target: Target, run_id: str | None) -> Outcome:
@@ -144,7 +162,12 @@ class SilverBuild:
             yield f"no {', '.join(key)} in {dimension.stored_as}", orphans(rows, members, key)
 
 
-def _with_insert_flag(merged: DataFrame) -> DataFrame:
-    was_unchanged = F.col(INSERT_FLAG) if INSERT_FLAG in merged.columns else F.lit(True)
-    flag = (F.col(ACTION) == INSERTED) | (was_unchanged & ~F.col(CHANGED))
-    return merged.withColumn(INSERT_FLAG, flag).drop(*AUDIT_COLUMNS)
+def _once(compute: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Whichever thread asks first computes the rows, and the others wait for them."""
+    lock, remembered = Lock(), cache(compute)
+
+    def get() -> DataFrame:
+        with lock:
+            return remembered()
+
+    return get

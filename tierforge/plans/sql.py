@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.functions.names import column
-from tierforge.session import JOB_ERRORS, error_summary
+from tierforge.session import JOB_ERRORS, error_summary, time_limit
 from tierforge.sources.layer import Layer
 from tierforge.sources.scratch import scratch_path
 from tierforge.sources.table import Table
@@ -52,10 +52,13 @@ class _Refused(Exception):
 
 
 class SqlRunner:
-    """Runs queries in a session of their own, which sees the exposed tables and nothing else."""
+    """Runs queries in a session of their own, which sees the exposed tables and nothing else.
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    A query that runs for more than ``timeout`` seconds, if that is given, is cancelled and ends in ``error``.
+    """
+
+    def __init__(self, spark: SparkSession, timeout: float | None = None):
+        self._spark, self._timeout = spark, timeout
         self._session = spark.newSession()
         for key, value in spark.conf.getAll.items():
             if spark.conf.isModifiable(key):
@@ -78,7 +81,8 @@ class SqlRunner:
         into = into or Table(self._spark, scratch_path(self._spark, "sql"))
         try:
             rows, counted = self._plan(text, values), Observation()
-            load = into.replace(_storable(rows).observe(counted, F.count("*").alias("rows")), counts=counted)
+            with time_limit(self._spark, self._timeout):
+                load = into.replace(_storable(rows).observe(counted, F.count("*").alias("rows")), observed=[counted])
         except _Refused as reason:
             return SqlResult(REFUSED, str(reason))
         except JOB_ERRORS as error:

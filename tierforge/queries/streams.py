@@ -24,7 +24,7 @@ from tierforge.sources.streams import csv_stream, drop_csv, replay
 from tierforge.streaming.chat import memories, remember_conversations, timely_replies
 from tierforge.streaming.propagate import propagate
 from tierforge.streaming.runner import append_stream
-from tierforge.streaming.totals import HOURLY_READINGS, daily_revenue, track_daily_revenue, track_hourly_readings
+from tierforge.streaming.totals import DAILY_REVENUE, HOURLY_READINGS, track_daily_revenue, track_hourly_readings
 from tierforge.streaming.upsert import keep_current
 
 LANDING_WAVES = 2
@@ -88,7 +88,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue per state current while transactions and their corrections stream in."""
     gold, versions = scratch_layer(spark, "gold"), _replayed(spark, data_dir, "raw_transactions", schemas.TRANSACTIONS)
     track_daily_revenue(versions, gold).awaitTermination()
-    return daily_revenue(gold)
+    return gold.read(DAILY_REVENUE)
 
 
 STREAM_DAILY_REVENUE_SQL = f"""

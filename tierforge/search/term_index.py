@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.text import term_counts
+from tierforge.operators.merge import ranked_by
 from tierforge.operators.skew import spread
+from tierforge.plans.merging import MergeTarget
 from tierforge.sources.table import Keys, Table
 
 _BY_PATH = Keys(("relative_path",))
@@ -15,19 +17,13 @@ _BY_PATH = Keys(("relative_path",))
 def refresh_term_index(index: Table, uploads: DataFrame) -> None:
     """Index each path's latest upload in place of what the index holds for it, unless that is as new.
 
-    Only the new uploads are read and written, besides the index's version columns. A path's terms are one
-    row, so replacing it removes all terms of the earlier upload.
+    Only the new uploads are read and tokenized. A path's terms are one row, so the guarded merge that replaces it
+    removes all terms of the earlier upload.
     """
     upload = F.max(F.struct("uploaded_at", "doc_id", "body")).alias("upload")
     latest = uploads.groupBy("relative_path").agg(upload).select("relative_path", "upload.*")
-    if index.exists():
-        version = F.struct("uploaded_at", "doc_id")
-        indexed = index.read().select("relative_path", version.alias("indexed"))
-        is_newer = F.col("indexed").isNull() | (version > F.col("indexed"))
-        latest = latest.join(indexed, "relative_path", "left").where(is_newer)
-    index.upsert(
-        spread(latest).select("relative_path", "uploaded_at", "doc_id", term_counts("body").alias("terms")), _BY_PATH
-    )
+    entries = spread(latest).select("relative_path", "uploaded_at", "doc_id", term_counts("body").alias("terms"))
+    MergeTarget(index, _BY_PATH, newer_by=ranked_by(["uploaded_at", "doc_id"])).merge_unique(entries)
 
 
 def term_statistics(index: Table) -> DataFrame:

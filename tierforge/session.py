@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -54,6 +56,30 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the Spark jobs that this thread runs in the block, once it has lasted so long. None sets no limit."""
+    context, tag, ended, expired = spark.sparkContext, uuid.uuid4().hex, threading.Event(), threading.Event()
+
+    def watch() -> None:
+        # A query is a series of jobs, and one cancellation could fall between two of them.
+        while not ended.wait(0.1 if expired.is_set() else seconds):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except JOB_ERRORS as error:
+        if expired.is_set():
+            raise TimeoutError(f"cancelled after {seconds:g} seconds") from error
+        raise
+    finally:
+        ended.set()
+        context.removeJobTag(tag)
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,4 +23,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matching columns by name and filling absent ones with null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    # Spark analyzes each union anew, so halving keeps hundreds of frames from taking quadratic time.
+    left, right = frames[: len(frames) // 2], frames[len(frames) // 2 :]
+    return union_all(left).unionByName(union_all(right), allowMissingColumns=True)

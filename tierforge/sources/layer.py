@@ -78,12 +78,14 @@ class Layer:
     def publish(self, database: str) -> None:
         """Show the tables as they are now to everyone on the Spark catalog, as views in a database.
 
-        A view covers one folder, so a table that is made up of several loads is compacted first.
+        A view covers one folder, so a table that is made up of several loads is rewritten first.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
         for name in self.names():
             table = self.table(name)
-            folder = table.as_one_folder() if table.exists() else self.location(name)
+            if table.exists() and len(table.folders()) != 1:
+                table.replace(table.read())
+            [folder] = table.folders() if table.exists() else [self.location(name)]
             self.spark.sql(f"CREATE OR REPLACE VIEW {quote(database)}.{quote(name)} AS FROM parquet.{quote(folder)}")
 
     def _entries(self) -> dict[str, str]:

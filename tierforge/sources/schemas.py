@@ -33,7 +33,8 @@ SENSORS = ["temperature", "vibration", "power_usage", "pressure", "humidity"]
 OPERATIONAL, MAINTENANCE, OFFLINE = "Operational", "Maintenance", "Offline"
 DOWN_STATUSES = [MAINTENANCE, OFFLINE]
 
-CONTENT = "array<struct<type: string, text: string, suggestions: array<string>, statement: string>>"
+ITEM = "struct<type: string, text: string, suggestions: array<string>, statement: string>"
+CONTENT = f"array<{ITEM}>"
 
 MESSAGES = f"""
     conv_id bigint, turn bigint, role string, content {CONTENT}, request_id string, semantic_model string,

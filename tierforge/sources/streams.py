@@ -5,9 +5,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tierforge.sources.scratch import scratch_path
+from tierforge.functions.names import column
+from tierforge.sources.files import Folder
+from tierforge.sources.frames import as_struct
+from tierforge.sources.scratch import temporary_folder
+
+BATCH_BYTES = 64 * 2**30
 
 # RFC 4180 quoting, with white space kept, so that any text survives a trip through a file.
 CSV_OPTIONS = {
@@ -20,10 +25,15 @@ CSV_OPTIONS = {
 }
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under a folder."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+def parquet_stream(
+    spark: SparkSession, folder: str, schema: str | StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder or its partitions, with columns in the declared order.
+
+    A micro-batch takes files up to ``batch_bytes``, and at least one.
+    """
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return stream.select(*map(column, as_struct(schema).names))
 
 
 def csv_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -38,15 +48,17 @@ def drop_csv(rows: DataFrame, folder: str) -> None:
     rows.write.mode("append").options(**CSV_OPTIONS).csv(folder)
 
 
-def replay(spark: SparkSession, location: str, schema: str, batches: int = 3) -> DataFrame:
-    """Stored Parquet data as a stream of about ``batches`` micro-batches, to backfill through a streaming job.
+def replay(
+    spark: SparkSession, location: str, schema: str, min_batches: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stored Parquet data as a stream, to backfill through a streaming job.
 
-    Data in enough files is streamed where it lies. Otherwise it is first divided in scratch space.
+    Micro-batches take up to ``batch_bytes``, or less if there would be fewer than ``min_batches``. Data that lies in
+    too few files for that is first divided in scratch space.
     """
     stored = spark.read.schema(schema).parquet(location)
-    files = len(stored.inputFiles())
-    if files < max(batches, 2):
-        location = scratch_path(spark, "replay")
-        stored.withColumn("part", F.pmod(F.xxhash64("*"), F.lit(batches))).write.partitionBy("part").parquet(location)
-        files = len(spark.read.schema(schema).parquet(location).inputFiles())
-    return parquet_stream(spark, location, schema, max(1, -(-files // batches)))
+    if len(stored.inputFiles()) < max(min_batches, 2):
+        location = temporary_folder(spark, "replay")
+        stored.repartition(min_batches).write.parquet(location, mode="append")
+    share = max(1, Folder(spark, location).size() // min_batches)
+    return parquet_stream(spark, location, schema, min(share, batch_bytes))

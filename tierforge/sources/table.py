@@ -1,41 +1,29 @@
 """Parquet tables that a job can rewrite while it reads them.
 
-Plain Parquet has no MERGE, and overwriting a folder in place loses the old rows if the job fails. So each
-load goes to a folder of its own, and a small receipt, written last, makes it part of the table. A failed
-load leaves no receipt and changes nothing. Nothing is ever deleted. One job writes a table at a time.
+Overwriting a folder in place loses the old rows if the job fails. So each load goes to a folder of its own, and
+a small receipt, written last, makes it part of the table. A failed load leaves no receipt and changes nothing.
+Reading is a plain scan. Nothing is ever deleted, and one job writes a table at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import islice
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
-from tierforge.functions.names import column
 from tierforge.operators.conform import align
-from tierforge.operators.skew import keep_keys_of
 from tierforge.sources.files import Folder
 from tierforge.sources.frames import as_struct, small_frame
 
 LOADS = "_loads"
-LOAD_NUMBER = "_load"
 
-# The kinds of load. The first three set all of a table's rows, and the others build on what is there.
-CREATE, ATTACH, REPLACE, APPEND, UPSERT = "create", "attach", "replace", "append", "upsert"
-
-# A table is rewritten after every so many appends and upserts, if they have reached this share of its
-# size. The cost of rewriting thus stays proportional to the volume of changes.
-COMPACT_EVERY = 16
-COMPACT_AT_SHARE = {UPSERT: 0.25, APPEND: 1.0}
-
-# A restart only ever repeats recent writes, so a label is looked for among this many of the latest loads.
-LABELS_REMEMBERED = 1_000
+# The kinds of load. All but the last set all of a table's rows.
+CREATE, ATTACH, REPLACE, APPEND = "create", "attach", "replace", "append"
 
 
 @dataclass(frozen=True)
@@ -64,7 +52,7 @@ class Table:
 
     Every write takes an optional ``label``. A write whose label the table already holds is skipped and
     returns the earlier receipt, which is what makes restarted jobs and replayed micro-batches harmless.
-    The figures of an ``Observation`` on the written rows are kept in the receipt as ``counts``.
+    The figures that were ``observed`` during a write are kept in its receipt as ``counts``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -79,11 +67,11 @@ class Table:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._current()[-1].schema)
+        return StructType.fromJson(self._last().schema)
 
     @property
     def keys(self) -> Keys:
-        keys = self._current()[-1].keys
+        keys = self._last().keys
         return Keys(tuple(keys["primary"]), keys["foreign"])
 
     def exists(self) -> bool:
@@ -102,42 +90,32 @@ class Table:
 
     def loads(self) -> Iterator[Load]:
         """The receipts, newest first. Only those that are iterated over are read."""
-        for number in reversed(range(self.load_count())):
-            if number not in self._receipts:
-                self._receipts[number] = Load(**json.loads(self._folder.read_text(_receipt_name(number))))
-            yield self._receipts[number]
+        return map(self._receipt, reversed(range(self.load_count())))
 
     def find(self, label: str | None) -> Load | None:
-        recent = islice(self.loads(), LABELS_REMEMBERED if label else 0)
-        return next((load for load in recent if load.label == label), None)
+        """The load with this label, however old. A label lists the numbers that writes have tried to take for it."""
+        tried = Folder(self.spark, self._folder.path_of(_label_folder(label))).entries() if label else []
+        loads = (self._receipt(int(number)) for number in tried if int(number) < self.load_count())
+        return next((load for load in loads if load.label == label), None)
 
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not affect the returned DataFrame."""
-        loads = self._current()
-        upserts = [load for load in loads if load.kind == UPSERT]
-        if not upserts:
-            return self._scan(loads, self.schema)
-        key = F.struct(*map(column, self.keys.primary))
-        upserted = self._scan_numbered(upserts).groupBy(key.alias("_key")).agg(F.max(LOAD_NUMBER).alias("_last"))
-        superseded = (key == F.col("_key")) & (F.coalesce(LOAD_NUMBER, F.lit(0)) < F.col("_last"))
-        return self._scan_numbered(loads).join(upserted, superseded, "left_anti").drop(LOAD_NUMBER)
-
-    def read_matching(self, batch: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
-        """The stored row of each primary key that occurs in a batch. The keys filter the scan first.
-
-        Of a key that the table repeats, the greatest row by the ``precedence`` columns is returned.
-        """
-        loads, keys = self._current(), self.keys.primary
-        if loads[-1].kind == CREATE:
-            return self.read()
-        matches = keep_keys_of(batch, self._scan_numbered(loads), keys)
-        latest_first = [column(name).desc() for name in (LOAD_NUMBER, *precedence)]
-        age = F.row_number().over(Window.partitionBy(*map(column, keys)).orderBy(latest_first))
-        return matches.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", LOAD_NUMBER)
-
-    def read_load(self, load: Load) -> DataFrame:
-        """The rows that one load wrote."""
-        return self._scan([load], StructType.fromJson(load.schema))
+        return self._scan(self.folders())
+
+    def read_since(self, number: int) -> DataFrame:
+        """Those of the table's rows that were written by the load with this number or a later one."""
+        return self._scan(self.folders(since=number))
+
+    def folders(self, since: int = 0) -> list[str]:
+        """Where the table's rows lie. Other folders under ``_loads`` may be cleared while no job is running."""
+        paths = []
+        for load in self.loads():
+            if load.number < since or load.kind == CREATE:
+                break
+            paths.append(self._path(load))
+            if load.kind != APPEND:
+                break
+        return paths[::-1]
 
     def create(self, schema: str | StructType, keys: Keys | None = None) -> Table:
         """Declare the table, without rows, unless it exists. If it does, it must have the given primary key."""
@@ -154,87 +132,44 @@ class Table:
         return self
 
     def replace(
-        self, rows: DataFrame, keys: Keys | None = None, label: str | None = None, counts: Observation | None = None
+        self, rows: DataFrame, keys: Keys | None = None, label: str | None = None, observed: Sequence[Observation] = ()
     ) -> Load:
         """Make ``rows`` the whole table, schema included. Declared keys stay unless new ones are given."""
         keys = keys or (self.keys if self.exists() else Keys())
-        return self.find(label) or self._write(REPLACE, rows, rows.schema, keys, label, counts)
+        return self.find(label) or self._write(REPLACE, rows, keys, label, observed)
 
-    def append(self, rows: DataFrame, label: str | None = None, counts: Observation | None = None) -> Load:
+    def append(self, rows: DataFrame, label: str | None = None, observed: Sequence[Observation] = ()) -> Load:
         """Add rows, matching columns by name. A missing table is created."""
-        return self.create(rows.schema)._extend(APPEND, rows, label, counts)
-
-    def upsert(self, rows: DataFrame, keys: Keys, label: str | None = None, counts: Observation | None = None) -> Load:
-        """Write rows that take the place of stored rows with the same primary key, null being a key too.
-
-        Only ``rows`` are written, which suits small, frequent changes. A missing table is created.
-        """
-        return self.create(rows.schema, keys)._extend(UPSERT, rows, label, counts)
-
-    def compact(self) -> Load:
-        """Rewrite the table as a single load."""
-        return self.replace(self.read())
+        rows = align(rows, self.create(rows.schema).schema)
+        return self.find(label) or self._write(APPEND, rows, self.keys, label, observed)
 
-    def as_one_folder(self) -> str:
-        """A folder in which any Parquet reader finds exactly the current rows. Compacts the table if need be."""
-        last = self._current()[-1]
-        return self._path(last if last.kind in (ATTACH, REPLACE) else self.compact())
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention job to clear while no load is running."""
-        in_use, folder = set(map(self._path, self._current())), Folder(self.spark, self._folder.path_of(LOADS))
-        written = (folder.path_of(name) for name in folder.entries() if folder.is_folder(name))
-        return [path for path in written if path not in in_use]
+    def _last(self) -> Load:
+        if not self.exists():
+            raise ValueError(f"there is no table at {self._folder.path}")
+        return self._receipt(self._known_loads - 1)
 
-    def _current(self) -> list[Load]:
-        """The last load that set all rows, and those after it."""
-        loads = []
-        for load in self.loads():
-            loads.append(load)
-            if load.kind not in (APPEND, UPSERT):
-                return loads[::-1]
-        raise ValueError(f"there is no table at {self._folder.path}")
-
-    def _needs_compaction(self) -> bool:
-        base, *changes = self._current()
-        if not changes or len(changes) % COMPACT_EVERY:
-            return False
-        base_size, *sizes = (Folder(self.spark, self._path(load)).size() for load in (base, *changes))
-        return sum(sizes) >= COMPACT_AT_SHARE[changes[-1].kind] * base_size
+    def _receipt(self, number: int) -> Load:
+        if number not in self._receipts:
+            self._receipts[number] = Load(**json.loads(self._folder.read_text(_receipt_name(number))))
+        return self._receipts[number]
 
     def _path(self, load: Load) -> str:
         return load.location if load.kind == ATTACH else self._folder.path_of(load.location)
 
-    def _scan(self, loads: list[Load], schema: StructType) -> DataFrame:
-        if loads[0].kind == CREATE:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema)
-        first, *rest = map(self._path, loads)
-        # Attached data may be laid out in partition folders, which Spark only discovers under a single root.
-        if rest and loads[0].kind == ATTACH:
-            return reader.parquet(*rest).unionByName(reader.parquet(first))
-        return reader.parquet(first, *rest)
-
-    def _scan_numbered(self, loads: list[Load]) -> DataFrame:
-        """Rows with the number of the load that added them; null for those of the last full load."""
-        return self._scan(loads, StructType([*self.schema, StructField(LOAD_NUMBER, IntegerType())]))
-
-    def _extend(self, kind: str, rows: DataFrame, label: str | None, counts: Observation | None) -> Load:
-        rows = align(rows, self.schema)
-        if next(self.loads()).kind == CREATE:
-            return self.replace(rows, None, label, counts)
-        numbered = rows.withColumn(LOAD_NUMBER, F.lit(self.load_count()))
-        load = self.find(label) or self._write(kind, numbered, self.schema, self.keys, label, counts)
-        if self._needs_compaction():
-            self.compact()
-        return load
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, [], self.schema)
+        reader, (first, *rest) = self.spark.read.schema(self.schema), paths
+        # The first may be attached data in partition folders, which Spark only discovers under a single root.
+        return reader.parquet(*rest).unionByName(reader.parquet(first)) if rest else reader.parquet(first)
 
-    def _write(
-        self, kind: str, rows: DataFrame, schema: StructType, keys: Keys, label: str | None, counts: Observation | None
-    ) -> Load:
-        load = replace(self._next_load(kind, schema, keys), label=label)
+    def _write(self, kind: str, rows: DataFrame, keys: Keys, label: str | None, observed: Sequence[Observation]) -> Load:
+        load = self._next_load(kind, rows.schema, keys)
         rows.write.parquet(self._path(load))
-        return self._publish(replace(load, counts=counts.get) if counts else load)
+        if label:
+            Folder(self.spark, self._folder.path_of(f"{_label_folder(label)}/{load.number}")).create()
+        counts = {name: value for observation in observed for name, value in observation.get.items()}
+        return self._publish(replace(load, label=label, counts=counts))
 
     def _next_load(self, kind: str, schema: StructType, keys: Keys) -> Load:
         number = self.load_count()
@@ -250,3 +185,7 @@ class Table:
 
 def _receipt_name(number: int) -> str:
     return f"{LOADS}/{number}.json"
+
+
+def _label_folder(label: str) -> str:
+    return f"_labels/{hashlib.sha256(label.encode()).hexdigest()}"

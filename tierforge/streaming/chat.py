@@ -2,52 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierforge.assistant.messages import HISTORY_LENGTH, MESSAGE_KEY, USER, message_text, transcript_line
 from tierforge.assistant.responses import FIRST_ERROR_STATUS
-from tierforge.operators.ordering import top_per_group
+from tierforge.operators.versions import newest
+from tierforge.plans.merging import MergeTarget
 from tierforge.sources.layer import Layer
 from tierforge.sources.table import Keys
-from tierforge.streaming.runner import start_batches
+from tierforge.streaming.runner import Schedule, start_updates
+from tierforge.streaming.state import SIGN, greatest_rows
+from tierforge.streaming.targets import StreamTarget
 
 # How long a user waits for a response before the request is given up.
 REPLY_TIMEOUT = timedelta(seconds=50)
 
+# A memory lists its messages newest first, so of two memories of a conversation the later one is the greater.
 MEMORIES = "conversation_memory"
 MEMORY_SCHEMA = "conv_id bigint, messages array<struct<turn: bigint, line: string>>"
 
 
 def timely_replies(
-    messages: DataFrame,
-    responses: DataFrame,
-    timeout: timedelta = REPLY_TIMEOUT,
-    lateness: str | None = None,
-    salts: int = 4,
+    messages: DataFrame, responses: DataFrame, timeout: timedelta = REPLY_TIMEOUT, lateness: str | None = None
 ) -> DataFrame:
     """A stream of the responses that came within ``timeout`` of their question, whichever arrives first.
 
     By default no row is too late, so the state grows with the streams. A ``lateness`` such as '2 days' bounds
-    it: rows delayed by more are ignored and older state is dropped. A question is kept under ``salts`` keys,
-    so that a storm of retries for it is spread over as many tasks.
+    it: rows delayed by more are ignored and older state is dropped. Only ids and times are kept, each once.
     """
     questions = messages.where(F.col("role") == USER).select(*MESSAGE_KEY, _instant("sent_at"))
     replies = responses.select("response_id", *MESSAGE_KEY, "status", _instant("received_at"))
-    questions, replies = _fewer_copies(questions), _fewer_copies(replies)
     if lateness:
         questions = questions.withWatermark("sent_at", lateness)
         replies = replies.withWatermark("received_at", lateness)
-    questions = questions.dropDuplicates().withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    replies = replies.dropDuplicates().withColumn("salt", F.pmod(F.hash("response_id"), F.lit(salts)))
+    questions, replies = questions.dropDuplicates(), replies.dropDuplicates()
 
     sent, received = F.col("sent_at"), F.col("received_at")
-    same_question = [replies[name] == questions[name] for name in (*MESSAGE_KEY, "salt")]
+    same_question = [replies[name] == questions[name] for name in MESSAGE_KEY]
     matches = replies.join(questions, [*same_question, received >= sent, received <= sent + F.lit(timeout)])
     return matches.select(
         "response_id",
@@ -58,40 +53,34 @@ def timely_replies(
 
 
 def remember_conversations(
-    messages: DataFrame, layer: Layer, length: int = HISTORY_LENGTH, interval: str | None = None
+    messages: DataFrame, layer: Layer, length: int = HISTORY_LENGTH, schedule: Schedule | None = None
 ) -> StreamingQuery:
     """Keep each conversation's ``length`` messages with the highest turns, in whatever order they arrive."""
-    table = layer.table(MEMORIES).create(MEMORY_SCHEMA, Keys(("conv_id",)))
+    lines, target = messages.select(*MESSAGE_KEY, transcript_line(message_text()).alias("line")), _memory_table(layer)
+    remembered = greatest_rows(lines, "conv_id", ["turn", "line"], length).where(F.col(SIGN) > 0)
 
     def write(batch: DataFrame, label: str) -> None:
-        remembered = table.read_matching(batch).select("conv_id", F.inline("messages"))
-        lines = batch.select(*MESSAGE_KEY, transcript_line(message_text()).alias("line")).unionByName(remembered)
-        kept = top_per_group(lines.distinct(), ["conv_id"], [F.desc("turn")], length)
-        in_order = F.sort_array(F.collect_list(F.struct("turn", "line")))
-        table.upsert(kept.groupBy("conv_id").agg(in_order.alias("messages")), table.keys, label)
+        newest_first = F.sort_array(F.collect_list(F.struct("turn", "line")), asc=False)
+        target.upserts.append(batch.groupBy("conv_id").agg(newest_first.alias("messages")), label)
 
-    return start_batches(messages, layer, MEMORIES, write, interval)
+    return start_updates(remembered, layer, MEMORIES, write, [[target]], schedule)
 
 
 def memories(layer: Layer) -> DataFrame:
-    """Each conversation's remembered messages as a transcript."""
-    return layer.read(MEMORIES).select(
+    """Each conversation's remembered messages as a transcript, as of the last micro-batch."""
+    return _memory_table(layer).latest().select(
         "conv_id",
         F.size("messages").alias("kept_messages"),
         F.array_min("messages.turn").alias("first_turn"),
         F.array_max("messages.turn").alias("last_turn"),
-        F.array_join("messages.line", "\n").alias("memory"),
+        F.array_join(F.reverse("messages.line"), "\n").alias("memory"),
     )
 
 
-def _fewer_copies(stream: DataFrame) -> DataFrame:
-    """Drop repeats within each task. A stream's ``dropDuplicates`` would send all copies of a row to one task."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)
+def _memory_table(layer: Layer) -> StreamTarget:
+    table = layer.table(MEMORIES).create(MEMORY_SCHEMA, Keys(("conv_id",)))
+    target = MergeTarget(table, table.keys, newer_by="messages")
+    return StreamTarget(layer, target, table.schema, lambda upserts: newest(upserts, ["conv_id"], "messages"))
 
 
 def _instant(name: str) -> Column:

@@ -2,41 +2,35 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import islice
-
 from pyspark.sql import DataFrame
 
+from tierforge.functions.numbers import sum_or_zero
+from tierforge.operators.merge import INSERTED, UPDATED
 from tierforge.plans.bronze import MERGED, merge_enabled_tables
 from tierforge.plans.control import bronze_name
 from tierforge.plans.outcomes import Outcome
 from tierforge.sources.layer import Layer
+from tierforge.sources.streams import BATCH_BYTES, parquet_stream
 from tierforge.streaming.upsert import batch_log, keep_current
 
-FILES_PER_BATCH = 10_000
-
 
-def sync_new_files(
-    raw: Layer, bronze: Layer, control: DataFrame, files_per_batch: int = FILES_PER_BATCH
-) -> list[Outcome]:
+def sync_new_files(raw: Layer, bronze: Layer, control: DataFrame, batch_bytes: int = BATCH_BYTES) -> list[Outcome]:
     """Upsert the raw files that arrived since the last call, and return one outcome per raw table.
 
-    Unlike ``sync_tables`` this reads only new files and writes only changed rows, and an older row never
-    overwrites a newer one. Each raw table must be a folder that Parquet files are added to.
+    Unlike ``sync_tables`` this reads only new files, and an older row never overwrites a newer one. Each raw
+    table must be a folder that Parquet files are added to.
     """
 
     def sync(name: str, rows: DataFrame, keys: tuple[str, ...]) -> Outcome:
         if raw.table(name).exists():
             raise ValueError("the raw table is not a plain folder of delivered files")
-        reader = raw.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-        log = batch_log(bronze, bronze_name(name))
-        logged = log.load_count()
-        keep_current(reader.parquet(raw.location(name)), bronze, bronze_name(name), keys).awaitTermination()
-
-        batches = [load for load in islice(log.loads(), log.load_count() - logged) if load.label]
-        counts = Counter(source_rows=0, dropped=0, inserted=0, updated=0)
-        for batch in batches:
-            counts.update(log.read_load(batch).select(*counts).first().asDict())
-        return Outcome(name, MERGED, **counts, message=f"{len(batches)} new batches")
+        table, log = bronze.table(bronze_name(name)), batch_log(bronze, bronze_name(name))
+        loaded, logged = table.load_count(), log.load_count()
+        keep_current(parquet_stream(raw.spark, raw.location(name), rows.schema, batch_bytes), bronze, table.name, keys)
+
+        total, dropped = log.read_since(logged).agg(sum_or_zero("source_rows"), sum_or_zero("dropped")).first()
+        merged = next(table.loads()).counts if table.load_count() > loaded else {}
+        message = f"{log.load_count() - logged} new batches"
+        return Outcome(name, MERGED, total, dropped, merged.get(INSERTED, 0), merged.get(UPDATED, 0), message=message)
 
     return merge_enabled_tables(raw, bronze, control, sync)

@@ -3,47 +3,76 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tierforge.operators.skew import keep_keys_of
 from tierforge.operators.versions import precedence, usable
+from tierforge.plans.silver_rows import SOURCE_VERSION, dimension_rows, silver_target, source_order
 from tierforge.plans.star import Star, StarTable
 from tierforge.session import run_each
 from tierforge.sources.layer import Layer
-from tierforge.streaming.runner import start_batches
-from tierforge.streaming.upsert import upsert_versions
-
-# What a dimension row remembers of the raw row it came from, to tell whether a later arrival is newer.
-SOURCE_VERSION = "source_version"
+from tierforge.sources.table import Keys, Table
+from tierforge.streaming.runner import Schedule, start_updates
+from tierforge.streaming.state import NewestRows, Versions
+from tierforge.streaming.targets import StreamTarget
+from tierforge.streaming.upsert import bronze_target, raw_versions
 
 
 def propagate(
-    versions: DataFrame, star: Star, bronze: Layer, silver: Layer, interval: str | None = None
+    versions: DataFrame, star: Star, bronze: Layer, silver: Layer, schedule: Schedule | None = None
 ) -> StreamingQuery:
     """Apply each micro-batch to bronze, then to the dimensions, then to the fact.
 
     In this order a fact never points at a member that its dimension lacks. Dimensions learn from every
-    version, also from one that is already superseded. The fact takes just the rows that bronze accepted.
+    version, also from one that is already superseded, and the fact follows bronze. The tables have the same
+    columns as after a batch load, so batch jobs and streams may take turns on them.
     """
-    keys = star.fact.keys
-    wide = bronze.adopt(star.bronze_table, keys).create(versions.schema, keys)
-    fact = silver.table(star.fact.name).create(versions.select(star.fact.columns).schema, keys)
-    tables = {d: silver.table(d.name).create(_members(d, versions).schema, d.keys) for d in star.dimensions}
-    unversioned = [table.name for table in tables.values() if SOURCE_VERSION not in table.schema.names]
-    if unversioned:
-        raise ValueError(f"{', '.join(unversioned)} was not loaded by a stream, so the age of its rows is unknown")
+    members = {dimension: _members(dimension, usable(versions, [star.fact.key])) for dimension in star.dimensions}
+    tracked = NewestRows(raw_versions(versions, [star.fact.key]), *members.values())
+    wide = bronze_target(versions, bronze, star.bronze_table, [star.fact.key])
+    dimensions = [_dimension_target(silver, *entry) for entry in members.items()]
+    tiers = [[wide], dimensions, [_fact_target(silver, star.fact, wide)]]
+    parts = {target: number for number, target in enumerate(dimensions, start=1)}
 
     def write(batch: DataFrame, label: str) -> None:
-        def update(dimension: StarTable) -> None:
-            upsert_versions(tables[dimension], _members(dimension, usable(batch, keys.primary)), label, SOURCE_VERSION)
+        def append(target: StreamTarget) -> None:
+            changes = tracked.changes(batch, parts.get(target, 0))
+            target.upserts.append(changes.select(target.upserts.schema.names), label)
+
+        for targets in tiers:
+            run_each(silver.spark, append, targets)
+
+    return start_updates(tracked.stream, silver, star.fact.name, write, tiers, schedule)
+
+
+def _members(dimension: StarTable, versions: DataFrame) -> Versions:
+    order = precedence(versions, [dimension.key], columns=dimension.columns)
+    return Versions(versions.select(dimension.key, *order).dropna(subset=dimension.key), [dimension.key], order)
+
+
+def _dimension_target(silver: Layer, dimension: StarTable, members: Versions) -> StreamTarget:
+    table = silver.adopt(dimension.name, dimension.keys)
+    if table.exists() and SOURCE_VERSION not in table.schema.names and not table.read().isEmpty():
+        raise ValueError(f"{table.name} has no {SOURCE_VERSION}, so the age of its rows is unknown")
+    newer_by = source_order(members.precedence, dimension.columns)
+    target = silver_target(table, _declared_keys(table, dimension.keys), newer_by)
+    return StreamTarget(
+        silver, target, members.rows.schema, lambda upserts: dimension_rows(upserts, members.keys, dimension.columns)
+    )
+
+
+def _fact_target(silver: Layer, fact: StarTable, wide: StreamTarget) -> StreamTarget:
+    """A fact keeps no versions. For each key that was upserted, it takes the row that has won in bronze."""
 
-        accepted = upsert_versions(wide, batch, label)
-        run_each(silver.spark, update, star.dimensions)
-        fact.upsert(wide.read_load(accepted).select(star.fact.columns), keys, label)
+    def winners(upserts: DataFrame) -> DataFrame:
+        return fact.rows_from(keep_keys_of(upserts, wide.latest(), [fact.key]))
 
-    return start_batches(versions, silver, star.fact.name, write, interval)
+    table = silver.adopt(fact.name, fact.keys)
+    schema = StructType([wide.upserts.schema[name] for name in fact.columns])
+    return StreamTarget(silver, silver_target(table, _declared_keys(table, fact.keys)), schema, winners)
 
 
-def _members(dimension: StarTable, versions: DataFrame) -> DataFrame:
-    version = F.struct(*precedence(versions, [dimension.key], columns=dimension.columns))
-    return versions.select(*dimension.columns, version.alias(SOURCE_VERSION))
+def _declared_keys(table: Table, keys: Keys) -> Keys:
+    """An existing table must have this primary key, and keeps its foreign keys."""
+    return table.create(table.schema, keys).keys if table.exists() else keys

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tierforge.session import is_local, overridden
+from tierforge.session import is_local, overridden, run_each
 from tierforge.sources.layer import Layer
+from tierforge.streaming.targets import StreamTarget
 
 # A stream copies the session's settings when it starts. Those changed for one start must not leak into another.
 _STARTING = threading.Lock()
@@ -24,9 +26,19 @@ STATE_ON_DISK = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+BatchWriter = Callable[[DataFrame, str], object]
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """For a stream that runs until it is stopped: the time between micro-batches, and their number between merges."""
+
+    interval: str = "1 minute"
+    batches_per_merge: int = 60
+
 
 def start_batches(
-    stream: DataFrame, layer: Layer, name: str, write: Callable[[DataFrame, str], object], interval: str | None = None
+    stream: DataFrame, layer: Layer, name: str, write: BatchWriter, interval: str | None = None, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``write(batch, label)`` for each micro-batch, resuming from a checkpoint kept in the layer.
 
@@ -39,13 +51,47 @@ def start_batches(
     """
 
     def write_labelled(batch: DataFrame, batch_id: int) -> None:
-        write(batch, f"{batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)}/{batch_id}")
+        # State is committed by computing the batch, which must happen once, even if every write is skipped.
+        batch.persist().write.format("noop").mode("append").save()
+        try:
+            write(batch, f"{batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)}/{batch_id}")
+        finally:
+            batch.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = f"{layer.create().path}/_checkpoints/{name}"
     writer = stream.writeStream.foreachBatch(write_labelled).option("checkpointLocation", checkpoint).trigger(**trigger)
     with _STARTING, overridden(layer.spark, _state_settings(layer.spark)):
-        return writer.start()
+        return writer.outputMode(mode).start()
+
+
+def start_updates(
+    updates: DataFrame,
+    layer: Layer,
+    name: str,
+    write: BatchWriter,
+    tiers: Sequence[Sequence[StreamTarget]],
+    schedule: Schedule | None = None,
+) -> StreamingQuery:
+    """``start_batches`` for a stateful stream in update mode, whose targets are merged tier after tier.
+
+    Without a ``schedule`` it processes what has arrived, merges, and returns only then.
+    """
+
+    def merge() -> None:
+        for targets in tiers:
+            run_each(layer.spark, StreamTarget.merge, targets)
+
+    def write_and_merge_if_due(batch: DataFrame, label: str) -> None:
+        write(batch, label)
+        if schedule and int(label.rpartition("/")[2]) % schedule.batches_per_merge == 0:
+            merge()
+
+    query = start_batches(updates, layer, name, write_and_merge_if_due, schedule and schedule.interval, "update")
+    if schedule is None:
+        query.awaitTermination()
+        merge()
+    return query
 
 
 def append_stream(stream: DataFrame, layer: Layer, name: str, interval: str | None = None) -> StreamingQuery:

@@ -1,15 +1,11 @@
 """Running totals that stay right under corrections and repeated delivery.
 
-Each job keeps a ledger of what it has counted, next to the totals. A batch is first written to the ledger,
-each row with the difference that it makes. Those differences are then added to the totals that they touch.
-A batch that is retried in between finds them in the ledger, and its label keeps them from being added twice.
+Spark's state remembers what has been counted, and turns each micro-batch into the differences that it makes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,11 +13,15 @@ from tierforge.functions.dates import period_start
 from tierforge.functions.numbers import MONEY_TOTAL, finite, sum_or_zero
 from tierforge.functions.rows import all_present
 from tierforge.functions.text import canonical
+from tierforge.operators.skew import keep_keys_of
+from tierforge.operators.versions import precedence, usable
+from tierforge.plans.merging import MergeTarget
 from tierforge.sources.layer import Layer
 from tierforge.sources.schemas import DOWN_STATUSES, READING_KEY
-from tierforge.sources.table import Keys, Table
-from tierforge.streaming.runner import start_batches
-from tierforge.streaming.upsert import REPLACED, newer_rows
+from tierforge.sources.table import Keys
+from tierforge.streaming.runner import Schedule, start_updates
+from tierforge.streaming.state import SIGN, arrival, greatest_rows
+from tierforge.streaming.targets import StreamTarget
 
 DAILY_REVENUE = "daily_revenue"
 DAILY_REVENUE_SCHEMA = f"transaction_date date, state string, transactions bigint, revenue {MONEY_TOTAL}"
@@ -31,69 +31,64 @@ HOURLY_READINGS_SCHEMA = """
     machine_id bigint, hour_start timestamp_ntz, readings bigint, down_readings bigint, max_temperature double,
     max_vibration double"""
 
+_DAY_KEY, _HOUR_KEY = ("transaction_date", "state"), ("machine_id", "hour_start")
+_PEAKS = {"max_temperature": "temperature", "max_vibration": "vibration"}
 
-def track_daily_revenue(versions: DataFrame, layer: Layer, interval: str | None = None) -> StreamingQuery:
-    """Keep transactions and revenue per day and state. A correction takes back its earlier version's share."""
 
-    def share(row: Column, sign: int) -> Column:
-        return F.struct(
-            row["transaction_date"].alias("transaction_date"),
-            canonical(row["state"]).alias("state"),
-            F.lit(sign).alias("transactions"),
-            (row["amount"] * sign).alias("revenue"),
-        )
+def track_daily_revenue(versions: DataFrame, layer: Layer, schedule: Schedule | None = None) -> StreamingQuery:
+    """Keep transactions and revenue per day and state. A correction takes back its earlier version's share.
 
-    new, old = F.struct("transaction_date", "state", "amount"), F.col(REPLACED)
-    entries = versions.withColumn("taken_back", share(new, -1))
-    ledger = layer.table(f"_{DAILY_REVENUE}_ledger").create(entries.schema, Keys(("transaction_id",)))
-    totals = layer.table(DAILY_REVENUE).create(DAILY_REVENUE_SCHEMA, Keys(("transaction_date", "state")))
+    The totals do not grow with the transactions, so every micro-batch simply replaces them.
+    """
+    totals = layer.table(DAILY_REVENUE).create(DAILY_REVENUE_SCHEMA, Keys(_DAY_KEY))
+    order = precedence(versions, ["transaction_id"], columns=[*_DAY_KEY, "amount"])
+    differences = greatest_rows(usable(versions, ["transaction_id"]), "transaction_id", order).select(
+        "transaction_date",
+        canonical("state").alias("state"),
+        F.col(SIGN).alias("transactions"),
+        (F.col(SIGN) * F.col("amount")).alias("revenue"),
+    )
 
     def write(batch: DataFrame, label: str) -> None:
-        changes = newer_rows(ledger, batch).withColumn("taken_back", F.when(old.isNotNull(), share(old, -1)))
-        booked = ledger.read_load(ledger.upsert(changes.drop(REPLACED), ledger.keys, label))
-        differences = booked.select(F.inline(F.array(share(new, 1), "taken_back"))).dropna(subset="transactions")
-        sums = [sum_or_zero(name).alias(name) for name in ("transactions", "revenue")]
-        add_to_totals(totals, differences, sums, label)
-
-    return start_batches(versions, layer, DAILY_REVENUE, write, interval)
+        sums = F.sum("transactions").alias("transactions"), sum_or_zero("revenue").cast(MONEY_TOTAL).alias("revenue")
+        summed = totals.read().unionByName(batch).groupBy(*_DAY_KEY).agg(*sums)
+        totals.replace(summed.where(F.col("transactions") > 0), label=label)
 
+    return start_updates(differences, layer, DAILY_REVENUE, write, [], schedule)
 
-def daily_revenue(layer: Layer) -> DataFrame:
-    """The current totals, without groups that corrections have emptied."""
-    return layer.read(DAILY_REVENUE).where(F.col("transactions") > 0)
 
-
-def track_hourly_readings(readings: DataFrame, layer: Layer, interval: str | None = None) -> StreamingQuery:
+def track_hourly_readings(readings: DataFrame, layer: Layer, schedule: Schedule | None = None) -> StreamingQuery:
     """Keep per machine and hour its distinct readings, how many were down, and its highest sensor values."""
-    ledger_schema = f"ts timestamp_ntz, is_down boolean, {HOURLY_READINGS_SCHEMA}"
-    ledger = layer.table(f"_{HOURLY_READINGS}_ledger").create(ledger_schema, Keys(tuple(READING_KEY)))
-    totals = layer.table(HOURLY_READINGS).create(HOURLY_READINGS_SCHEMA, Keys(("machine_id", "hour_start")))
-    peaks = {"max_temperature": "temperature", "max_vibration": "vibration"}
+    instants = (
+        readings.where(all_present(READING_KEY))
+        .withColumn("arrival", arrival())
+        .groupBy(READING_KEY)
+        .agg(
+            F.min("arrival").alias("readings"),
+            F.min(F.when(F.col("status").isin(DOWN_STATUSES), F.col("arrival"))).alias("down_readings"),
+            *(F.max(finite(sensor)).alias(name) for name, sensor in _PEAKS.items()),
+        )
+    )
+    # A reading counts in the batch in which it first arrived, and as down in the batch that first said so.
+    counted_now = {name: F.col(name).eqNullSafe(arrival()).cast("bigint") for name in ("readings", "down_readings")}
+    differences = instants.withColumns({**counted_now, "hour_start": period_start(F.col("ts"), "hour")})
+    target = hourly_readings(layer)
 
     def write(batch: DataFrame, label: str) -> None:
-        batch = batch.where(all_present(READING_KEY))
-        instants = batch.groupBy(READING_KEY).agg(
-            (F.count_if(F.col("status").isin(DOWN_STATUSES)) > 0).alias("is_down"),
-            *(F.max(finite(sensor)).alias(name) for name, sensor in peaks.items()),
-        )
-        counted = ledger.read_matching(batch).select(*READING_KEY, F.col("is_down").alias("was_down"))
-        is_down, was_down = F.col("is_down"), F.col("was_down").eqNullSafe(True)
-        entries = instants.join(counted, READING_KEY, "left").select(
-            *READING_KEY,
-            *peaks,
-            (is_down | was_down).alias("is_down"),
-            period_start(F.col("ts"), "hour").alias("hour_start"),
-            F.col("was_down").isNull().cast("bigint").alias("readings"),
-            (is_down & ~was_down).cast("bigint").alias("down_readings"),
-        )
-        combined = [F.sum(name).alias(name) for name in ("readings", "down_readings")]
-        combined += [F.max(name).alias(name) for name in peaks]
-        add_to_totals(totals, ledger.read_load(ledger.upsert(entries, ledger.keys, label)), combined, label)
+        target.upserts.append(_per_hour(batch), label)
+
+    return start_updates(differences, layer, HOURLY_READINGS, write, [[target]], schedule)
+
+
+def hourly_readings(layer: Layer) -> StreamTarget:
+    totals = layer.table(HOURLY_READINGS).create(HOURLY_READINGS_SCHEMA, Keys(_HOUR_KEY))
+
+    def added_up(differences: DataFrame) -> DataFrame:
+        return _per_hour(keep_keys_of(differences, totals.read(), _HOUR_KEY).unionByName(differences))
 
-    return start_batches(readings, layer, HOURLY_READINGS, write, interval)
+    return StreamTarget(layer, MergeTarget(totals, totals.keys), totals.schema, added_up)
 
 
-def add_to_totals(totals: Table, differences: DataFrame, combined: Sequence[Column], label: str) -> None:
-    """Rewrite the totals that the differences touch, as the ``combined`` aggregates over both."""
-    rows = totals.read_matching(differences).unionByName(differences.select(totals.schema.names))
-    totals.upsert(rows.groupBy(*totals.keys.primary).agg(*combined), totals.keys, label)
+def _per_hour(figures: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("readings", "down_readings"))
+    return figures.groupBy(*_HOUR_KEY).agg(*sums, *(F.max(name).alias(name) for name in _PEAKS))

@@ -1,68 +1,66 @@
 """Keeping the newest row per key current from a stream of versions.
 
-The state is the target table itself, so no watermark is needed and no row is ever too late. A batch only
-writes the rows that it changes, and never reads raw again.
+A micro-batch compares its rows with Spark's state and writes those that win. It reads neither raw again nor bronze.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierforge.functions.names import column
-from tierforge.operators.merge import INSERTED, UPDATED
-from tierforge.operators.versions import count_rows, newest, precedence, usable
-from tierforge.sources.frames import small_frame
+from tierforge.functions.numbers import sum_or_zero
+from tierforge.functions.rows import all_present
+from tierforge.operators.merge import ranked_by
+from tierforge.operators.versions import newest, precedence, usable
+from tierforge.plans.merging import MergeTarget
+from tierforge.sources.frames import union_all
 from tierforge.sources.layer import Layer
 from tierforge.sources.schemas import VERSION
-from tierforge.sources.table import Keys, Load, Table
-from tierforge.streaming.runner import start_batches
+from tierforge.sources.table import Keys, Table
+from tierforge.streaming.runner import Schedule, start_updates
+from tierforge.streaming.state import IS_NEW, SEEN, NewestRows, Versions, arrival
+from tierforge.streaming.targets import StreamTarget
 
-REPLACED = "_replaced"
 BATCH_LOG_SCHEMA = "batch string, source_rows bigint, dropped bigint, inserted bigint, updated bigint"
 
 
-def newer_rows(table: Table, versions: DataFrame, version: str = VERSION) -> DataFrame:
-    """Each key's newest usable row in a batch, if the table lacks the key or holds an older row for it.
+def raw_versions(versions: DataFrame, keys: Sequence[str]) -> Versions:
+    return Versions(usable(versions, keys), keys, precedence(versions, keys))
 
-    The stored row comes along as ``_replaced``, null for a new key.
-    """
-    keys = list(table.keys.primary)
-    versions, order = usable(versions, keys, version), precedence(versions, keys, version)
-    stored = table.read_matching(versions, order).select(*map(column, keys), F.struct("*").alias(REPLACED))
-    ours, theirs = F.struct(*map(column, order)), F.struct(*(F.col(REPLACED)[name].alias(name) for name in order))
-    return newest(versions, keys, version).join(stored, keys, "left").where(F.col(REPLACED).isNull() | (ours > theirs))
 
-
-def upsert_versions(table: Table, versions: DataFrame, label: str, version: str = VERSION) -> Load:
-    """Write the ``newer_rows``, so arrival order, batch boundaries and repeats do not affect the outcome.
-
-    The receipt counts the rows inserted and updated.
-    """
-    is_new, counts = F.col(REPLACED).isNull(), Observation()
-    changes = newer_rows(table, versions, version)
-    counted = changes.observe(counts, F.count_if(is_new).alias(INSERTED), F.count_if(~is_new).alias(UPDATED))
-    return table.upsert(counted.drop(REPLACED), table.keys, label, counts)
+def bronze_target(versions: DataFrame, bronze: Layer, name: str, keys: Sequence[str]) -> StreamTarget:
+    """The bronze table for such versions. Its merge is guarded, so a newer row from a batch job is never overwritten."""
+    table = bronze.adopt(name, Keys(tuple(keys))).create(versions.schema, Keys(tuple(keys)))
+    target = MergeTarget(table, table.keys, newer_by=ranked_by(precedence(versions, keys)))
+    return StreamTarget(bronze, target, versions.schema, lambda upserts: newest(upserts, keys))
 
 
 def batch_log(layer: Layer, name: str) -> Table:
-    return layer.table(f"_{name}_batches")
+    """One row per micro-batch. A key counts as inserted the first time that the stream sees it."""
+    return layer.table(f"_{name}_batches").create(BATCH_LOG_SCHEMA)
 
 
 def keep_current(
-    versions: DataFrame, bronze: Layer, name: str, keys: Sequence[str], interval: str | None = None
+    versions: DataFrame, bronze: Layer, name: str, keys: Sequence[str], schedule: Schedule | None = None
 ) -> StreamingQuery:
     """Upsert a stream of raw versions into a bronze table, logging each batch's counts in its ``batch_log``."""
-    declared = Keys(tuple(keys))
-    table = bronze.adopt(name, declared).create(versions.schema, declared)
-    log = batch_log(bronze, name)
+    target, log = bronze_target(versions, bronze, name, keys), batch_log(bronze, name)
+    arrivals = versions.select(arrival().alias("at"), all_present([*keys, VERSION]).alias("is_usable"))
+    tracked = NewestRows(raw_versions(versions, keys), Versions(arrivals, arrivals.columns, []))
 
     def write(batch: DataFrame, label: str) -> None:
-        counts = upsert_versions(table, batch, label).counts
-        entry = label, *count_rows(batch, keys), counts[INSERTED], counts[UPDATED]
-        log.append(small_frame(bronze.spark, [entry], BATCH_LOG_SCHEMA), label)
-
-    return start_batches(versions, bronze, name, write, interval)
+        changes, arrived = tracked.changes(batch, 0), tracked.changes(batch, 1)
+        target.upserts.append(changes.drop(IS_NEW, SEEN), label)
+        entry = union_all([changes.select(IS_NEW), arrived.select("is_usable", SEEN)]).agg(
+            F.lit(label).alias("batch"),
+            sum_or_zero(SEEN).alias("source_rows"),
+            sum_or_zero(F.when(~F.col("is_usable"), F.col(SEEN))).alias("dropped"),
+            F.count_if(IS_NEW).alias("inserted"),
+            F.count_if(~F.col(IS_NEW)).alias("updated"),
+        )
+        log.append(entry, label)
+
+    return start_updates(tracked.stream, bronze, name, write, [[target]], schedule)
