@@ -56,7 +56,7 @@ def test_tables_are_created_empty_with_source_types_and_keys(build, silver):
 
     build().load()
     assert {outcome.status for outcome in build().create_tables()} == {"exists", "no_columns"}
-    assert_rows(silver.read("dim_buyer"), [("b1", " Ada L ", True)])
+    assert_rows(silver.read("dim_buyer"), [("b1", " Ada L ", (2, 2), True)])
 
 
 def test_loading_again_changes_nothing_and_a_change_clears_the_insert_flag(build, silver):
@@ -67,7 +67,7 @@ def test_loading_again_changes_nothing_and_a_change_clears_the_insert_flag(build
         assert_rows(silver.read(name), rows)
 
     build([(2, "b1", "Ada K", Decimal("2.00"), 3), (4, "b2", None, None, 3)]).load()
-    assert_rows(silver.read("dim_buyer"), [("b1", "Ada K", False), ("b2", None, True)])
+    assert_rows(silver.read("dim_buyer"), [("b1", "Ada K", (3, 2), False), ("b2", None, (3, 4), True)])
     assert_rows(silver.read("fct_sale").select("sale_id", "insert_flag"), [(key, True) for key in (1, 2, 3, 4)])
     assert_rows(silver.read("dim_name").select("name"), [(" Ada ",), (" Ada L ",), ("Bo",), ("Ada K",), (None,)])
 
@@ -181,4 +181,13 @@ def test_the_load_query_measures_what_sql_measures(spark, data_dir):
 def test_the_run_report_has_an_outcome_for_every_table(spark, data_dir):
     outcomes = {row.table_name: row for row in run_report(spark, data_dir).collect()}
     assert outcomes["bronze_weather"].inserted == outcomes["fct_observation"].inserted > 0
-    assert {row.status for row in outcomes.values()} == {"merged", "no_key", "skipped", "loaded", "no_columns"}
+    assert {name: row.status for name, row in outcomes.items() if row.layer == "bronze"} == {
+        "bronze_transactions": "merged",
+        "bronze_weather": "merged",
+        "bronze_readings": "merged",
+        "staged_transactions": "skipped",
+        "analyst_responses": "no_key",
+        "chat_messages": "error",
+        "manuals": "skipped",
+    }
+    assert {row.status for row in outcomes.values() if row.layer == "silver"} == {"loaded", "no_columns"}

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tierforge.assistant.messages import ANALYST, MESSAGE_KEY, SQL, TEXT, USER
 from tierforge.functions.arrays import let
 from tierforge.functions.numbers import commonest, sum_or_zero
-from tierforge.sources.schemas import CONTENT, MESSAGES
+from tierforge.sources.schemas import CONTENT, ITEM, MESSAGES
 from tierforge.sources.scratch import stage
-from tierforge.sources.table import Keys, Table
+from tierforge.sources.table import Table
 
 FIRST_ERROR_STATUS = 400
 OK, ERROR, MALFORMED = "ok", "error", "malformed"
@@ -18,22 +18,19 @@ OK, ERROR, MALFORMED = "ok", "error", "malformed"
 # A history table records where each added message came from. It is null for messages stored by others.
 HISTORY_SCHEMA = f"{MESSAGES}, origin string"
 
-_END_OF_BODY = "end of body"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def whole_json_object(text: Column | str) -> Column:
-    """Text as a variant if it is exactly one JSON object, else null.
+    """The text if it is exactly one JSON object, else null.
 
     Spark's parser stops after the first value and ignores what trails it. Parsing the text inside an array,
-    with a known last element, makes it read to the end.
+    with a last element that the text cannot contain, makes it read to the end.
     """
-
-    def unwrap(wrapped: Column) -> Column:
-        is_alone = F.try_variant_get(wrapped, "$[1]", "string") == _END_OF_BODY
-        is_object = F.try_variant_get(wrapped, "$[0]", "struct<request_id: string>").isNotNull()
-        return F.when(is_alone & is_object, F.try_variant_get(wrapped, "$[0]", "variant"))
-
-    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_BODY}"]'))), unwrap)
+    text = F.col(text) if isinstance(text, str) else text
+    end = F.md5(text)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return F.when(text.rlike(r"^\s*\{") & (F.get(values, 1) == end), text)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -45,15 +42,21 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     def fields(body: Column) -> Column:
         failed = F.col("status") >= FIRST_ERROR_STATUS
-        items = F.when(~failed, F.try_variant_get(body, "$.message.content", CONTENT))
-        is_ok, is_error = items.isNotNull(), failed & body.isNotNull()
-        return F.struct(
-            F.when(is_ok, OK).when(is_error, ERROR).otherwise(MALFORMED).alias("outcome"),
-            F.when(is_ok | is_error, F.try_variant_get(body, "$.request_id", "string")).alias("request_id"),
-            items.alias("items"),
-            F.when(is_error, F.try_variant_get(body, "$.error_code", "string")).alias("error_code"),
-            F.when(is_error, F.get_json_object("content", "$.message")).alias("error_message"),
-        )
+        # Items are parsed one by one, so that one of the wrong shape does not spoil the list.
+        listed = F.from_json(body, "message struct<content: array<string>>")["message"]["content"]
+        items = F.when(~failed, F.transform(listed, lambda item: F.from_json(item, ITEM)))
+        is_error = failed & body.isNotNull()
+
+        def with_items(items: Column) -> Column:
+            return F.struct(
+                F.when(items.isNotNull(), OK).when(is_error, ERROR).otherwise(MALFORMED).alias("outcome"),
+                F.when(items.isNotNull() | is_error, _field(body, "request_id")).alias("request_id"),
+                items.alias("items"),
+                F.when(is_error, _field(body, "error_code")).alias("error_code"),
+                F.when(is_error, F.get_json_object(body, "$.message")).alias("error_message"),
+            )
+
+        return let(items, with_items)
 
     # As a generator the body is parsed once, whatever filters are later put on its fields.
     return responses.select("*", F.inline(F.transform(F.array(whole_json_object("content")), fields))).drop("content")
@@ -69,7 +72,7 @@ def sql_items(responses: DataFrame) -> DataFrame:
 
 def daily_error_rates(responses: DataFrame) -> DataFrame:
     """Per day: the responses, the share that failed, and the commonest error code. Only failures are parsed."""
-    stated = F.try_variant_get(whole_json_object("content"), "$.error_code", "string")
+    stated = _field(whole_json_object("content"), "error_code")
     code = F.when(F.col("status") >= FIRST_ERROR_STATUS, F.coalesce(stated, F.lit("unknown")))
     coded = responses.select("response_id", F.col("received_at").cast("date").alias("response_day"), code.alias("code"))
     errors = sum_or_zero(F.when(F.col("code").isNotNull(), F.col("count")))
@@ -108,7 +111,7 @@ def append_replies(history: Table, responses: DataFrame, unreadable: Table) -> N
     parsed = stage(parsed.withColumn("body", F.when(is_malformed, F.col("body"))))
 
     rejects = parsed.where(is_malformed).select("response_id", *MESSAGE_KEY, "status", "body", "received_at")
-    unreadable.upsert(rejects, Keys(("response_id",)))
+    unreadable.append(rejects.join(unreadable.create(rejects.schema).read(), "response_id", "left_anti"))
     history.append(
         parsed.where(~is_malformed).select(
             "conv_id",
@@ -122,6 +125,10 @@ def append_replies(history: Table, responses: DataFrame, unreadable: Table) -> N
     )
 
 
+def _field(body: Column, name: str) -> Column:
+    return F.from_json(body, f"{name} string")[name]
+
+
 def _error_items() -> Column:
     details = (F.coalesce(name, F.lit("")) for name in ("request_id", "error_code", "error_message"))
     text = F.format_string("response code: %s; request-id: %s; error code: %s; message: %s", "status", *details)

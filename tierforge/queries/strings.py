@@ -56,14 +56,14 @@ STRING_REPLACE_SQL = """
 
 
 def string_split_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The semantic models that each conversation used: their file names, and their folders as a trail."""
+    """The semantic models that each conversation used: their file names, and their folders as a trail, if any."""
     models = read(spark, data_dir, "chat_messages").select("conv_id", "semantic_model").dropna().distinct()
     parts = F.split("semantic_model", "/")
-    trail = F.array_join(F.transform(F.split(F.get(parts, 0), r"\."), lambda part: F.lower(part)), " > ")
+    trail = F.when(F.size(parts) > 1, F.array_join(F.slice(parts, 1, F.size(parts) - 1), " > "))
     return models.select("*", F.element_at(parts, -1).alias("model_file"), trail.alias("location"))
 
 
 STRING_SPLIT_JOIN_SQL = """
     SELECT DISTINCT conv_id, semantic_model, split_part(semantic_model, '/', -1) AS model_file,
-           replace(lower(split_part(semantic_model, '/', 1)), '.', ' > ') AS location
+           if('/' IN semantic_model, replace(regexp_replace(semantic_model, '/[^/]*$', ''), '/', ' > '), NULL) AS location
     FROM chat_messages WHERE semantic_model IS NOT NULL"""
