@@ -101,6 +101,12 @@ def test_clusters_do_not_depend_on_partitioning(spark):
     assert_rows(cluster(rows.limit(2), ["id"], ["z"], 4), [(0, 0, 0.0), (1, 0, 0.0)])
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    rows = spark.range(2_000).select("id", F.sqrt("id").alias("x"))
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster(rows, ["id"], ["x"], 4, max_steps=1)
+
+
 def test_weather_effects_equal_least_squares_and_are_null_if_not_unique(frame):
     draw = np.random.default_rng(6)
     days = {

@@ -1,3 +1,4 @@
+import logging
 import math
 import random
 from collections import Counter, defaultdict
@@ -16,8 +17,9 @@ from tierforge.queries.search import (
 )
 from tierforge.search.bm25 import search_chunks
 from tierforge.search.chunks import chunk
+from tierforge.search.context import write_contexts
 from tierforge.search.term_index import refresh_term_index, term_statistics
-from tierforge.search.vector_index import build_index, search_index
+from tierforge.search.vector_index import CELLS, build_index, search_index
 from tierforge.search.vectors import nearest_documents
 
 DOCUMENTS = "doc_id bigint, relative_path string, category string, body string, uploaded_at timestamp_ntz"
@@ -92,6 +94,26 @@ def test_every_context_has_true_scores_within_the_tolerance_of_the_best(spark, d
     assert not hits
 
 
+def test_retrieval_grows_about_linearly_and_ignores_the_other_conversations(spark, data_root, layer, caplog):
+    def contexts(scale: str, which: str = "true") -> tuple:
+        messages, manuals = (spark.read.parquet(f"{data_root}/{scale}/{n}.parquet") for n in ("chat_messages", "manuals"))
+        caplog.clear()
+        with caplog.at_level(logging.DEBUG, "tierforge.search.bm25"):
+            write_contexts(messages.where(which), chunk(manuals), layer.table("contexts"))
+        return layer.read("contexts"), sum(record.args[0] for record in caplog.records if "pairs" in record.msg)
+
+    (_, few_pairs), (found, many_pairs) = contexts("sf0.01"), contexts("sf0.1")
+    assert many_pairs < 20 * few_pairs, (few_pairs, many_pairs)
+    assert_rows(contexts("sf0.1", "conv_id % 40 = 0")[0], found.where("conv_id % 40 = 0"))
+
+    larger = f"{data_root}/sf0.1"
+    brute = BruteForceBm25({row[:2]: row[4] for row in duck(larger).execute(CHUNK_DOCUMENTS_SQL).fetchall()})
+    sums = dict(found.groupBy("conv_id").sum("score").collect())
+    asked = open_questions(spark.read.parquet(f"{larger}/chat_messages.parquet").where("conv_id % 20 = 0")).collect()
+    good = [sums.get(conv, 0) >= 0.8 * sum(sorted(brute.scores(query).values())[-3:]) for conv, query in asked]
+    assert np.mean(good) >= 0.99
+
+
 def test_refreshing_the_index_in_any_order_equals_indexing_at_once(frame, layer):
     waves = [
         [
@@ -151,10 +173,22 @@ def test_exact_vector_search_with_and_without_a_broadcast(embedded, tile_side):
     )
 
 
-def test_the_vector_index_is_exact_at_full_reach(embedded, layer):
+@pytest.mark.parametrize("tile_side", [8, 1_000])
+def test_the_vector_index_is_exact_at_full_reach(embedded, layer, tile_side):
     documents, searches, expected = embedded
     build_index(documents, layer, dimensions=4)
-    assert_rows(search_index(layer, searches, reach=1.0, dimensions=4), expected)
+    assert_rows(search_index(layer, searches, reach=1.0, dimensions=4, tile_side=tile_side), expected)
+
+
+def test_cells_grow_with_the_corpus_and_do_not_depend_on_partitioning(spark, new_layer):
+    def cells(count: int, partitions: int):
+        embedding = "transform(array(1, 2, 3), axis -> float(sin(hash(id, axis)))) AS embedding"
+        documents = spark.range(count, numPartitions=partitions).selectExpr("id AS doc_id", "'a' AS category", embedding)
+        build_index(documents, index := new_layer(f"{count} in {partitions}"), dimensions=3)
+        return index.read(CELLS).where("category IS NULL")
+
+    assert_rows(small := cells(100, 1), cells(100, 3))
+    assert (small.count(), cells(10_000, 2).count()) == (10, 100)
 
 
 def test_the_vector_index_finds_nine_in_ten_true_hits(spark, data_dir):

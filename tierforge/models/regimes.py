@@ -1,8 +1,8 @@
 """K-means clustering whose result depends only on the rows' values, not on how they are partitioned.
 
 MLlib seeds its centres from per-partition samples, so the same table can give other clusters on another
-cluster size. Here the seeds come from a lightweight coreset (Bachem et al., 2018) drawn by hashing row keys.
-It favours far-out rows, so rare sensor spikes are not missed. Lloyd's steps then run over all rows in Spark.
+cluster size. Here greedy k-means++ (Arthur and Vassilvitskii, 2007) draws by hashing row keys. Both the seeding
+and Lloyd's steps are aggregations over all rows.
 """
 
 from __future__ import annotations
@@ -14,12 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.numbers import uniform_draw
-from tierforge.models.centres import fit_centres
 from tierforge.sources.scratch import stage
 
-CORESET_ROWS = 4_000
-SEEDING_ATTEMPTS = 8
-MAX_STEPS = 50
+CANDIDATES_PER_SEED = 8
 
 # Clustering stops when no more than this share of rows would still change cluster.
 SETTLED_SHARE = 0.005
@@ -28,10 +25,13 @@ SETTLED_SHARE = 0.005
 DECIMALS = 10
 
 
-def cluster(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], count: int) -> DataFrame:
+def cluster(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], count: int, max_steps: int = 200
+) -> DataFrame:
     """Each row's keys with its ``regime`` and its ``distance`` from that regime's mean.
 
     The measures must be finite. They are scaled to mean 0 and variance 1 first; a constant one becomes 0.
+    Clusters that have not settled after ``max_steps`` are an error.
     """
     points = stage(rows.select(*keys, *measures))
     moments = (F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in measures)
@@ -45,27 +45,40 @@ def cluster(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], count
         }
     )
 
-    centres = _seed_centres(points, keys, measures, total, count)
+    centres = _seed_centres(points, keys, measures, count)
     means, _ = _lloyd_step(points, measures, centres, centres)
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         next_means, moved = _lloyd_step(points, measures, means, centres)
         centres, means = means, next_means
         if moved <= SETTLED_SHARE * total:
             break
+    else:
+        raise RuntimeError(f"the clusters have not settled after {max_steps} steps")
     assigned = points.withColumn("regime", _nearest(measures, centres))
     distance = F.sqrt(F.get(_squared_distances(measures, means), F.col("regime")))
     return assigned.select(*keys, "regime", distance.alias("distance"))
 
 
-def _seed_centres(
-    points: DataFrame, keys: Sequence[str], measures: Sequence[str], total: int, count: int
-) -> np.ndarray:
-    squared_norm = sum(F.col(name) * F.col(name) for name in measures)
-    chance = F.least(F.lit(1.0), CORESET_ROWS / (2 * total) * (1 + squared_norm / len(measures)))
-    drawn = points.withColumn("_chance", chance).where(uniform_draw(*keys) < F.col("_chance"))
-    coreset = drawn.toArrow().sort_by([(key, "ascending") for key in keys]).to_pandas()
-    weights = 1 / coreset["_chance"].to_numpy()
-    return fit_centres(coreset[list(measures)].to_numpy(), weights, count, SEEDING_ATTEMPTS).round(DECIMALS)
+def _seed_centres(points: DataFrame, keys: Sequence[str], measures: Sequence[str], count: int) -> np.ndarray:
+    """Start at the mean. Then draw rows in proportion to their squared distance, and add the one that helps most.
+
+    A row's draw is an exponential waiting time at that rate, and the earliest wins. There are fewer than
+    ``count`` centres only if every row lies on one.
+    """
+    centres, gap = np.zeros((1, len(measures))), F.col("_gap")
+    while len(centres) < count:
+        apart = points.withColumn("_gap", F.array_min(_squared_distances(measures, centres)))
+        apart = apart.where(gap > 10.0**-DECIMALS)
+        draws = (uniform_draw(F.lit(len(centres)), F.lit(number), *keys) for number in range(CANDIDATES_PER_SEED))
+        waits = [-F.log(draw) / gap for draw in draws]
+        drawn = apart.agg(*(F.array(*(F.min_by(name, wait) for name in measures)) for wait in waits)).first()
+        if drawn[0][0] is None:
+            break
+        candidates = np.array(drawn).round(DECIMALS)
+        left_over = (F.sum(F.least(gap, _squared_distances(measures, candidate[None])[0])) for candidate in candidates)
+        best = np.argmin(np.array(apart.agg(*left_over).first(), np.float32))
+        centres = np.vstack([centres, candidates[best]])
+    return centres
 
 
 def _lloyd_step(

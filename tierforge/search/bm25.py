@@ -1,34 +1,35 @@
 """The best chunks for each of a table of queries, by BM25.
 
-A few searches are simply sent to the chunks. Many cannot be, and joining them to the chunks on every shared
-term would pair nearly all of them, through words like "the". They are searched in two passes, after
-MaxScore (Turtle and Flood, 1995):
+Joining many searches to the chunks on every shared term would pair nearly all of them, through words like "the".
+So each term's chunks are taken in bands, heaviest first, as in MaxScore (Turtle and Flood, 1995). After every
+band a search raises its bar to its k-th best score, and follows only those terms into their next band that could
+still lift a chunk over it. Every score is the full BM25 score.
 
-1. Each search scores the few chunks in which its terms weigh most. Its k-th best score sets a bar.
-2. It then scores the other chunks of those terms that could still lift one over the bar. Common terms weigh
-   too little for that.
-
-Every score is the full BM25 score, and a chunk is only passed over if a bound proves that it cannot matter.
+The bands depend on the chunks alone, so a search's hits do not depend on which other searches there are.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.operators.ordering import top_per_group
 from tierforge.operators.skew import lookup
 from tierforge.search.chunks import CHUNK_KEY, HITS
-from tierforge.search.term_weights import TermWeights, weigh_terms
+from tierforge.search.term_weights import weigh_terms
 from tierforge.search.tiles import SCORE_DECIMALS, TILE_SIDE, Scorer, TileSearch
-from tierforge.sources.scratch import stage
+from tierforge.sources.frames import union_all
+from tierforge.sources.scratch import stage, stage_all
 
-FEW_SEARCHES = 256
+log = logging.getLogger(__name__)
 
-# Chunks per term in the first pass. This only moves work between the passes.
-SEED_DEPTH = 32
+# Chunks per term in the first band. Bands double, up to the most that Spark can pick before it shuffles.
+SEED_DEPTH, WIDEST_BAND = 32, 1_000
 
 # Multiples of this add up without rounding, so a pair has the same score in whichever tile it is met.
 _WEIGHT_STEP = 2.0**-42
@@ -43,77 +44,90 @@ def search_chunks(
     key: str,
     k: int = HITS,
     tolerance: float = 1.0,
+    min_gain: float | None = None,
     seed_depth: int = SEED_DEPTH,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """The ``k`` best chunks for each query: ``key``, ``hit_rank``, ``doc_id``, ``chunk_index`` and ``score``.
 
     Queries have a unique ``key``, a ``query_text`` and optionally a ``category`` that their hits must have.
-    The result is exact by default. A ``tolerance`` below 1 prunes harder, and guarantees that the hit at each
-    rank scores at least that share of the best possible one.
+    The result is exact by default. With a ``tolerance`` below 1, a search ends once no unseen chunk could beat
+    its hits by more than that factor. With ``min_gain`` it also ends when a band has raised the sum of its k
+    hits by no more than that share. That gives up the guarantee, but its work then hardly grows with the corpus.
     """
     if not 0 < tolerance <= 1:
         raise ValueError("the tolerance must be above 0 and at most 1")
     scope = F.col("category") if "category" in queries.columns else F.lit(None).cast("string")
     weights = weigh_terms(chunks, queries.select(F.col(key).alias("query"), scope.alias("scope"), "query_text"))
-    searches = weights.queries.groupBy(_SAME_SEARCH).agg(F.min("query").alias("search_id"))
     tiles = TileSearch(_sum_of_shared_weights(), CHUNK_KEY, k, tile_side)
-    if weights.queries.count() <= min(FEW_SEARCHES, tile_side):
-        hits = tiles.best(tiles.among_all(searches, weights.profiles))
-    else:
-        hits = _two_passes(searches, weights, tiles, tolerance, seed_depth)
-    answered = lookup(weights.queries, hits.join(searches, "search_id"), _SAME_SEARCH, "inner", nulls_match=True)
+    if tolerance == 1 and min_gain is None and queries.count() <= tile_side:
+        # One tile of exact searches is sent to the chunks, which gives the same hits in a single pass.
+        hits = tiles.best(tiles.beside(weights.queries.withColumnRenamed("query", "search_id"), weights.profiles))
+        return hits.select(F.col("search_id").alias(key), "hit_rank", *CHUNK_KEY, "score")
+
+    asked, profiles = stage_all(weights.queries, weights.profiles)
+    searches = asked.groupBy(_SAME_SEARCH).agg(F.min("query").alias("search_id"))
+    hits = _band_by_band(searches, profiles, tiles, tolerance, min_gain, seed_depth)
+    answered = lookup(asked, hits.join(searches, "search_id"), _SAME_SEARCH, "inner", nulls_match=True)
     return answered.select(F.col("query").alias(key), "hit_rank", *CHUNK_KEY, "score")
 
 
-def _two_passes(
-    searches: DataFrame, weights: TermWeights, tiles: TileSearch, tolerance: float, depth: int
+def _band_by_band(
+    searches: DataFrame, profiles: DataFrame, tiles: TileSearch, tolerance: float, min_gain: float | None, depth: int
 ) -> DataFrame:
-    def best(hits: DataFrame) -> DataFrame:
-        return tiles.best(hits.groupBy("search_id", *CHUNK_KEY).agg(F.max("score").alias("score")))
-
-    probes = searches.withColumn("term_id", F.explode("terms"))
-    leaders = stage(top_per_group(weights.postings, ["term_id"], [F.desc("weight"), *CHUNK_KEY], depth, "depth"))
-    sizes = weights.vocabulary.withColumn("candidate_count", F.lit(depth))
-    found = stage(best(tiles.within_groups(probes, leaders.join(weights.profiles, CHUNK_KEY), "term_id", sizes)))
-
-    last_leaders, last_hits = leaders.where(F.col("depth") == depth), found.where(F.col("hit_rank") == tiles.k)
-    rest = _second_pass(stage(_open_probes(probes, last_leaders, last_hits, tolerance)), weights, tiles)
-    return best(found.drop("hit_rank").unionByName(rest))
-
-
-def _second_pass(probes: DataFrame, weights: TermWeights, tiles: TileSearch) -> DataFrame:
-    """Score the open probes against the chunks that have as much of their term as any of them needs."""
-    demands = stage(probes.groupBy("term_id").agg(F.count("*").alias("search_count"), F.min("needs").alias("needs")))
-    needed = lookup(weights.postings, demands, ["term_id"], "inner").where(F.col("weight") >= F.col("needs"))
-    sizes = stage(needed.groupBy("term_id", "search_count").agg(F.count("*").alias("candidate_count")))
-    candidates = needed.select("term_id", *CHUNK_KEY).join(weights.profiles, CHUNK_KEY)
-    return tiles.within_groups(probes, candidates, "term_id", sizes)
-
-
-def _open_probes(probes: DataFrame, last_leaders: DataFrame, last_hits: DataFrame, tolerance: float) -> DataFrame:
-    """The terms through which a search could still find a chunk that reaches its bar, and the weight each ``needs``.
+    postings = profiles.select(*CHUNK_KEY, F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
+    postings = postings.withColumn("place", F.struct((-F.col("weight")).alias("lightness"), *CHUNK_KEY))
+    probes = searches.withColumn("term", F.explode("terms")).withColumns({"reached": F.lit(0.0), "closed": F.lit(0.0)})
+    probes, found = probes.withColumn("passed", F.lit(None).cast(postings.schema["place"].dataType)), []
+    while True:
+        demands = probes.groupBy("term", "passed").agg(F.count("*").alias("search_count"))
+        ahead = lookup(postings, demands, ["term"], "inner").where("passed IS NULL OR place > passed")
+        band = stage(top_per_group(ahead, ["term"], ["place"], depth, rank_as="depth"))
+        if log.isEnabledFor(logging.DEBUG):
+            log.debug("scoring %d pairs", band.agg(F.sum("search_count")).first()[0] or 0)
+        sizes = band.where("depth = 1").select("term", "search_count", F.lit(depth).alias("candidate_count"))
+        candidates = band.select("term", *CHUNK_KEY).join(profiles, CHUNK_KEY)
+        hits = tiles.within_groups(probes.select("search_id", *_SAME_SEARCH, "term"), candidates, "term", sizes)
+        found = [stage(tiles.best(union_all([*found, hits]).drop("hit_rank").distinct()))]
+        probes = stage(_open_probes(probes, band.where(F.col("depth") == depth), found[0], tiles.k, tolerance, min_gain))
+        if probes.isEmpty():
+            return found[0]
+        depth = min(2 * depth, WIDEST_BAND)
+
+
+def _open_probes(
+    probes: DataFrame, band_ends: DataFrame, hits: DataFrame, k: int, tolerance: float, min_gain: float | None
+) -> DataFrame:
+    """The terms through which a search could still find a chunk that reaches its bar.
 
-    Outside the first pass no chunk has more of a term than its last leader. A chunk is looked for through the
-    strongest term that it shares with the search, which must supply what all weaker terms together cannot.
+    No unseen chunk has more of a term than the last one of that term's band. So the weakest terms are closed for
+    as long as their ceilings, with those ``closed`` earlier, add up to less than the bar.
     """
-    ceilings = last_leaders.select("term_id", F.col("weight").alias("ceiling"))
-    bars = last_hits.select("search_id", ((F.col("score") - 2 * 10.0**-SCORE_DECIMALS) / tolerance).alias("bar"))
-    probes = lookup(probes, ceilings, ["term_id"], "inner").join(bars, "search_id", "left")
-    weaker = Window.partitionBy("search_id").orderBy("ceiling", "term_id").rowsBetween(Window.unboundedPreceding, -1)
-    needs = F.coalesce("bar", F.lit(0.0)) - F.coalesce(F.sum("ceiling").over(weaker), F.lit(0.0))
-    return probes.withColumn("needs", needs).where(F.col("needs") <= F.col("ceiling"))
+    bar = (F.max(F.when(F.col("hit_rank") == k, F.col("score"))) - 2 * 10.0**-SCORE_DECIMALS) / tolerance
+    standings = hits.groupBy("search_id").agg(bar.alias("bar"), F.sum("score").alias("total"))
+    ceilings = band_ends.select("term", F.col("weight").alias("ceiling"), F.col("place").alias("passed"))
+    probes = lookup(probes.drop("passed"), ceilings, ["term"], "inner").join(standings, "search_id", "left")
+    if min_gain is not None:
+        probes = probes.where(F.col("bar").isNull() | (F.col("total") > (1 + min_gain) * F.col("reached")))
+
+    search = Window.partitionBy("search_id")
+    probes = probes.withColumn("reach", F.col("closed") + F.sum("ceiling").over(search.orderBy("ceiling", "term")))
+    is_open = F.col("bar").isNull() | (F.col("reach") >= F.col("bar"))
+    closed = F.coalesce(F.max(F.when(~is_open, F.col("reach"))).over(search), "closed")
+    probes = probes.withColumns({"closed": closed, "reached": F.zeroifnull("total")}).where(is_open)
+    return probes.select("search_id", *_SAME_SEARCH, "term", "reached", "closed", "passed")
 
 
 def _sum_of_shared_weights() -> Scorer:
     def score(searches: pa.Table, chunks: pa.Table) -> np.ndarray:
         asked, held = searches["terms"].combine_chunks(), chunks["terms"].combine_chunks()
-        shared = np.intersect1d(asked.flatten(), held.flatten())
+        wanted = asked.flatten().unique()
+        shared = wanted.filter(pc.is_in(wanted, held.flatten()))
 
         def by_shared_term(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
-            ids, matrix = lists.flatten().to_numpy(), np.zeros((len(lists), len(shared)))
-            known = np.isin(ids, shared)
-            matrix[lists.value_parent_indices().to_numpy()[known], np.searchsorted(shared, ids[known])] = values[known]
+            places = pc.index_in(lists.flatten(), shared).fill_null(-1).to_numpy()
+            known, matrix = places >= 0, np.zeros((len(lists), len(shared)))
+            matrix[lists.value_parent_indices().to_numpy()[known], places[known]] = values[known]
             return matrix
 
         weights = np.ceil(chunks["weights"].combine_chunks().flatten().to_numpy() / _WEIGHT_STEP) * _WEIGHT_STEP

@@ -11,7 +11,7 @@ from tierforge.functions.text import cased_terms, terms
 from tierforge.operators.skew import keep_keys_of, lookup
 from tierforge.search.chunks import CHUNK_KEY
 from tierforge.sources.frames import small_frame
-from tierforge.sources.scratch import stage, stage_all
+from tierforge.sources.scratch import stage
 
 K1, B = 1.2, 0.75
 
@@ -23,13 +23,10 @@ _EVERY_CHUNK = ""
 class TermWeights:
     """Queries and chunks, reduced to the terms that both use. A pair's score is the sum of its shared weights.
 
-    ``vocabulary`` has each ``term_id`` with how many queries and chunks hold it, and ``postings`` its ``weight``
-    in each of those chunks. ``profiles`` has the same per chunk, as arrays ``terms`` and ``weights``.
-    ``queries`` has each ``query`` with its ``scope`` and ``terms``.
+    ``profiles`` has each chunk with its sorted ``terms`` and their ``weights``, and ``queries`` each ``query`` with its
+    ``scope`` and ``terms``.
     """
 
-    vocabulary: DataFrame
-    postings: DataFrame
     profiles: DataFrame
     queries: DataFrame
 
@@ -39,21 +36,20 @@ def weigh_terms(chunks: DataFrame, queries: DataFrame) -> TermWeights:
 
     Terms that nobody asks for are dropped before the first shuffle, but the statistics cover all of the text.
     """
-    asked = stage(queries.select("query", "scope", F.explode(F.array_distinct(terms("query_text"))).alias("term")))
+    asked = queries.select("query", "scope", F.explode(F.array_distinct(terms("query_text"))).alias("term"))
     occurrences = stage(_occurrences(chunks, asked))
     total, mean_length = occurrences.where(F.col("term") == _EVERY_CHUNK).agg(F.count("*"), F.avg("length")).first()
-    vocabulary = stage(_vocabulary(occurrences, asked))
+    vocabulary = occurrences.where(F.col("term") != _EVERY_CHUNK).groupBy("term").agg(F.count("*").alias("holders"))
 
     weight = _weight(total, mean_length or 1.0).alias("weight")
-    postings = lookup(occurrences, vocabulary, ["term"], "inner").select("term_id", *CHUNK_KEY, "category", weight)
-    entries = F.collect_list(F.struct("term_id", "weight"))
+    postings = lookup(occurrences, vocabulary, ["term"], "inner").select("term", *CHUNK_KEY, "category", weight)
+    entries = F.sort_array(F.collect_list(F.struct("term", "weight")))
     by_chunk = postings.groupBy(*CHUNK_KEY, "category")
-    by_query = lookup(asked, vocabulary, ["term"], "inner").groupBy("query", "scope")
-    profiles, known = stage_all(
-        by_chunk.agg(entries["term_id"].alias("terms"), entries["weight"].alias("weights")),
-        by_query.agg(F.sort_array(F.collect_list("term_id")).alias("terms")),
+    by_query = lookup(asked, vocabulary, ["term"], "left_semi").groupBy("query", "scope")
+    return TermWeights(
+        by_chunk.agg(entries["term"].alias("terms"), entries["weight"].alias("weights")),
+        by_query.agg(F.sort_array(F.collect_list("term")).alias("terms")),
     )
-    return TermWeights(vocabulary.drop("term"), postings.drop("category"), profiles, known)
 
 
 def _occurrences(chunks: DataFrame, asked: DataFrame) -> DataFrame:
@@ -67,13 +63,7 @@ def _occurrences(chunks: DataFrame, asked: DataFrame) -> DataFrame:
     return kept.groupBy(*CHUNK_KEY, "category", "length", "term").agg(F.count("*").alias("frequency"))
 
 
-def _vocabulary(occurrences: DataFrame, asked: DataFrame) -> DataFrame:
-    uses = asked.groupBy("term").agg(F.count("*").alias("search_count"))
-    holders = occurrences.groupBy("term").agg(F.count("*").alias("candidate_count"))
-    return uses.join(holders, "term").withColumn("term_id", F.monotonically_increasing_id())
-
-
 def _weight(total: int, mean_length: float) -> Column:
-    holders, frequency = F.col("candidate_count"), F.col("frequency")
+    holders, frequency = F.col("holders"), F.col("frequency")
     idf = F.log(1 + (total - holders + 0.5) / (holders + 0.5))
     return idf * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * F.col("length") / mean_length))

@@ -60,6 +60,10 @@ class TileSearch:
         count = searches.count()
         if count > self.side:
             return self._in_grid(searches, candidates, [], F.lit(count), F.lit(candidates.count()))
+        return self.beside(searches, candidates)
+
+    def beside(self, searches: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Broadcast searches, which the caller has found to be no more than a tile's side, to all candidates."""
         schema = self._schema(searches, candidates)
         kernel, block = self._kernel(schema), searches.sparkSession.sparkContext.broadcast(searches.toArrow())
 

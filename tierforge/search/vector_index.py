@@ -10,25 +10,27 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierforge.functions.numbers import uniform_draw
-from tierforge.models.centres import fit_centres
 from tierforge.operators.ordering import top_per_group
 from tierforge.operators.skew import lookup
 from tierforge.search.chunks import HITS
-from tierforge.search.vectors import DIMENSIONS, dot, with_directions
+from tierforge.search.tiles import TILE_SIDE, TileSearch
+from tierforge.search.vectors import DIMENSIONS, cosine_scorer, dot, with_directions
 from tierforge.sources.frames import small_frame
 from tierforge.sources.layer import Layer
 from tierforge.sources.scratch import stage
 
 VECTORS, CELLS = "vectors", "cells"
 
-# There are about sqrt(documents) cells. These limits bound the centres and the sample they are fitted on.
-MAX_CELLS = 4096
-SAMPLES_PER_CELL = 32
+# Centres only need to be roughly right: a loose cell has a wide radius, which costs visits but no hits.
+FITTING_STEPS = 4
+
+# Directions are summed as integers of this many bits, so the centres do not depend on the order of summation.
+_SUM_BITS = 20
+_SIMILARITIES_AT_ONCE = 2**22
 
 # The share of a cell's radius that is assumed to point towards the search. In many dimensions most of it
 # points elsewhere. 1.0 makes the search exact.
@@ -38,16 +40,11 @@ DEFAULT_REACH = 0.5
 def build_index(documents: DataFrame, index: Layer, dimensions: int = DIMENSIONS) -> None:
     """Store the documents' directions ordered by cell, and each cell's centre, size and radius per category."""
     spark = documents.sparkSession
-    vectors = with_directions(documents.select("doc_id", "category", "embedding"), dimensions)
-    centres = _fit_cells(vectors, dimensions)
-    shared = spark.sparkContext.broadcast(centres)
-
-    @F.pandas_udf("int")
-    def nearest_cell(directions: pd.Series) -> pd.Series:
-        return pd.Series((np.stack(directions) @ shared.value.T).argmax(axis=1))
+    vectors = stage(with_directions(documents.select("doc_id", "category", "embedding"), dimensions))
+    centres = _fit_centres(vectors, dimensions)
 
     # Ranges of (cell, doc_id) split an oversized cell over files, and let a search skip the files of other cells.
-    placed = stage(vectors.withColumn("cell", nearest_cell("direction")))
+    placed = stage(_with_cell(vectors, centres))
     index.create().table(VECTORS).replace(placed.orderBy("cell", "doc_id"))
 
     centre_rows = F.broadcast(small_frame(spark, enumerate(centres.tolist()), "cell int, centre array<double>"))
@@ -58,7 +55,12 @@ def build_index(documents: DataFrame, index: Layer, dimensions: int = DIMENSIONS
 
 
 def search_index(
-    index: Layer, searches: DataFrame, k: int = HITS, reach: float = DEFAULT_REACH, dimensions: int = DIMENSIONS
+    index: Layer,
+    searches: DataFrame,
+    k: int = HITS,
+    reach: float = DEFAULT_REACH,
+    dimensions: int = DIMENSIONS,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """``k`` near documents for each search, within its ``category`` if it has one, with their true similarity."""
     searches = with_directions(searches.select("search_id", "category", "embedding"), dimensions)
@@ -70,35 +72,53 @@ def search_index(
         (F.col("angle") - reach * F.col("radius")).alias("closest"),
         (F.coalesce(F.sum("size").over(nearer), F.lit(0)) < k).alias("is_first"),
     )
-    cells = stage(cells)
+    cells, tiles = stage(cells), TileSearch(cosine_scorer(dimensions), ["doc_id"], k, tile_side)
 
-    found = stage(_best(_visit(index, searches, cells.where("is_first")), k))
+    found = stage(_best(_visit(index, searches, cells.where("is_first"), tiles), k))
     bars = found.groupBy("search_id").agg(_angle(F.min("similarity")).alias("bar"))
     promising = cells.where(~F.col("is_first")).join(bars, "search_id").where(F.col("closest") <= F.col("bar"))
-    hits = _best(found.drop("hit_rank").unionByName(_visit(index, searches, promising)), k)
+    hits = _best(found.drop("hit_rank").unionByName(_visit(index, searches, promising, tiles)), k)
     return hits.select("search_id", "hit_rank", "doc_id", "similarity")
 
 
-def _fit_cells(vectors: DataFrame, dimensions: int) -> np.ndarray:
-    total = vectors.count()
-    if not total:
-        return np.zeros((0, dimensions))
-    count = min(MAX_CELLS, math.isqrt(total))
-    drawn = vectors.where(uniform_draw("doc_id") < count * SAMPLES_PER_CELL / total).select("doc_id", "direction")
-    sample = np.stack(drawn.toArrow().sort_by("doc_id")["direction"].to_numpy(zero_copy_only=False))
-    centres = fit_centres(sample, np.ones(len(sample)), count, steps=10)
-    lengths = np.linalg.norm(centres, axis=1, keepdims=True)
-    return np.divide(centres, lengths, out=np.tile(sample[0], (len(centres), 1)), where=lengths > 0)
+def _fit_centres(vectors: DataFrame, dimensions: int) -> np.ndarray:
+    """Spherical k-means over all rows, with as many cells as the square root of their number.
+
+    So the centres stay small enough to broadcast: for a trillion vectors of 32 values they take 256 MB.
+    """
+    seeds = vectors.orderBy(F.xxhash64("doc_id"), "doc_id").limit(math.isqrt(vectors.count())).select("direction")
+    centres = seeds.toArrow()["direction"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+    sums = [F.sum((F.col("direction")[axis] * 2**_SUM_BITS).cast("bigint")) for axis in range(dimensions)]
+    for _ in range(FITTING_STEPS):
+        cells = _with_cell(vectors, centres).groupBy("cell").agg(F.array(sums).alias("sum")).toArrow()
+        moved = cells["sum"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions).astype(float)
+        members, lengths = cells["cell"].to_numpy(), np.linalg.norm(moved, axis=1, keepdims=True)
+        centres = centres.copy()
+        centres[members] = np.divide(moved, lengths, out=centres[members], where=lengths > 0)
+    return centres
+
+
+def _with_cell(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    rows_at_once = max(1, _SIMILARITIES_AT_ONCE // max(1, len(centres)))
+
+    @F.arrow_udf("int")
+    def nearest_cell(directions: pa.Array) -> pa.Array:
+        matrix = directions.flatten().to_numpy().reshape(len(directions), -1)
+        blocks = np.split(matrix, range(rows_at_once, len(matrix), rows_at_once))
+        return pa.array(np.concatenate([(block @ centres.T).round(12).argmax(axis=1) for block in blocks]), pa.int32())
+
+    return vectors.withColumn("cell", nearest_cell("direction"))
 
 
-def _visit(index: Layer, searches: DataFrame, visits: DataFrame) -> DataFrame:
-    """Score the documents of the cells that each search visits. No other cell is read."""
+def _visit(index: Layer, searches: DataFrame, visits: DataFrame, tiles: TileSearch) -> DataFrame:
+    """Score the documents of the cells that each search visits, in tiles. No other cell is read."""
     wanted_cells = [cell for (cell,) in visits.select("cell").distinct().collect()]
-    asking = searches.select("search_id", F.col("category").alias("scope"), F.col("direction").alias("target"))
-    visitors = visits.select("search_id", "cell").join(asking, "search_id")
-    pairs = index.read(VECTORS).where(F.col("cell").isin(wanted_cells)).join(visitors, "cell")
-    in_scope = F.col("scope").isNull() | (F.col("scope") == F.col("category"))
-    return pairs.where(in_scope).select("search_id", "doc_id", dot("direction", "target").alias("similarity"))
+    visitors = visits.select("search_id", "cell").join(searches.withColumnRenamed("category", "scope"), "search_id")
+    members = index.read(CELLS).where("category IS NULL").select("cell", F.col("size").alias("candidate_count"))
+    sizes = visits.groupBy("cell").agg(F.count("*").alias("search_count")).join(members, "cell")
+    hits = tiles.within_groups(visitors, index.read(VECTORS).where(F.col("cell").isin(wanted_cells)), "cell", sizes)
+    # Matrix products differ in their last bits from tile to tile, which must not decide between equal vectors.
+    return hits.select("search_id", "doc_id", F.round("score", 13).alias("similarity"))
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierforge.functions.numbers import is_finite
 from tierforge.search.chunks import HITS
-from tierforge.search.tiles import TILE_SIDE, TileSearch
+from tierforge.search.tiles import TILE_SIDE, Scorer, TileSearch
 
 DIMENSIONS = 32
 
@@ -32,19 +32,22 @@ def with_directions(rows: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     return usable.withColumn("direction", direction).drop("embedding", "_length")
 
 
-def nearest_documents(
-    documents: DataFrame, searches: DataFrame, k: int = HITS, dimensions: int = DIMENSIONS, tile_side: int = TILE_SIDE
-) -> DataFrame:
-    """Each search's ``k`` most similar documents, among those of its ``category`` if it has one."""
-
+def cosine_scorer(dimensions: int) -> Scorer:
     def cosines(*sides: pa.Table) -> np.ndarray:
         asked, held = (
             side["direction"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions) for side in sides
         )
         return asked @ held.T
 
+    return cosines
+
+
+def nearest_documents(
+    documents: DataFrame, searches: DataFrame, k: int = HITS, dimensions: int = DIMENSIONS, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """Each search's ``k`` most similar documents, among those of its ``category`` if it has one."""
     documents = with_directions(documents.select("doc_id", "relative_path", "category", "embedding"), dimensions)
     searches = with_directions(searches.select("search_id", F.col("category").alias("scope"), "embedding"), dimensions)
-    tiles = TileSearch(cosines, ["doc_id", "relative_path"], k, tile_side)
+    tiles = TileSearch(cosine_scorer(dimensions), ["doc_id", "relative_path"], k, tile_side)
     hits = tiles.best(tiles.among_all(searches, documents))
     return hits.select("search_id", "hit_rank", "doc_id", "relative_path", F.col("score").alias("similarity"))
