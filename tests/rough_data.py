@@ -26,8 +26,13 @@ TABLES = {
     "analyst_responses": (["response_id"], ["conv_id", "turn", "status", "received_at"]),
     "manuals": (["doc_id"], ["relative_path", "uploaded_at"]),
     "search_requests": (["search_id"], []),
+    "machine_lines": (["machine_id"], []),
+    "machine_faults": (["fault_id"], []),
+    "semantic_models": (["model_path", "entry_name"], []),
+}
+WITHOUT_REPEATS = {
+    "staged_transactions", "column_catalog", "manuals", "search_requests", "machine_lines", "machine_faults"
 }
-WITHOUT_REPEATS = {"staged_transactions", "column_catalog", "manuals", "search_requests"}
 
 
 def write_rough_copy(source: str, target: Path) -> None:

@@ -15,9 +15,9 @@ QUERIES = all_queries()
 
 
 @pytest.fixture(scope="module")
-def rough_dir(tmp_path_factory) -> str:
+def rough_dir(tmp_path_factory, data_root) -> str:
     folder = tmp_path_factory.mktemp("rough")
-    write_rough_copy(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    write_rough_copy(os.path.join(data_root, "sf0.001"), folder)
     return str(folder)
 
 
@@ -41,7 +41,7 @@ def test_query_matches_its_sql_despite_nulls_repeats_and_odd_values(comparisons,
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
-SLICING = ["change_feed", "chart_box", "customer_history", "downtime_episodes", "history_window"]
+SLICING = ["change_feed", "chart_box", "customer_history", "downtime_episodes", "fault_downtime", "history_window"]
 SALTING = ["audit_flags", "latest_per_key", "merge_narrow_source", "transfer_flags"]
 
 

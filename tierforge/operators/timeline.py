@@ -54,6 +54,63 @@ def episodes(
     ).drop("_run")
 
 
+def with_open_interval(
+    events: DataFrame, intervals: DataFrame, key: str, time: str, start: str, end: str, identity: str, name: str
+) -> DataFrame:
+    """Give each event, as a struct ``name``, the interval of its key that is open then and began last; else null.
+
+    Intervals include their start and exclude their end. Without a start they never open, and without an end they
+    never close. Ties go to the greatest ``identity``, which is unique. Events are unique by key and time.
+
+    A range join would pair every event with every interval that overlaps it. Here a key's events are numbered, an
+    interval's range of numbers is cut into aligned blocks of a power of two, and each block keeps its one best
+    interval. An event then looks up one block per size.
+    """
+    intervals = intervals.where(all_present([key, start]) & (column(end).isNull() | (column(start) < column(end))))
+
+    def mark(at: Column, is_event: bool, tie: Column) -> Column:
+        fields = {"never": at.isNull(), "at": at, "is_event": F.lit(is_event), "tie": tie}
+        return F.struct(*(value.alias(field) for field, value in fields.items())).alias("_mark")
+
+    interval = F.struct(column(start).alias("start"), column(identity).alias("tie"), F.struct("*").alias("row"))
+    ends = F.explode(F.array(*(mark(column(at), False, column(identity)) for at in (start, end))))
+    no_tie = F.lit(None).cast(intervals.schema[identity].dataType)
+    marks = stage(
+        events.select(column(key), mark(column(time), True, no_tie), F.struct("*").alias("_event")).unionByName(
+            intervals.select(column(key), ends.alias("_mark"), interval.alias("_interval")), allowMissingColumns=True
+        )
+    )
+    counted = {"_events": F.col("_mark.is_event").cast("bigint")}
+    marks = stage(SlicedOrder(marks, [key], "_mark").annotate(marks, running_sum=counted))
+
+    ranges = marks.where(~F.col("_mark.is_event")).groupBy(column(key), "_interval")
+    ranges = ranges.agg(F.min("_events").alias("_from"), F.max("_events").alias("_to")).where("_from < _to")
+    blocks = ranges.select(column(key), "_interval", F.inline(_aligned_blocks(F.col("_from"), F.col("_to"))))
+    blocks = blocks.groupBy(column(key), "_level", "_block").agg(F.max("_interval").alias("_interval"))
+    levels = blocks.groupBy(column(key)).agg(F.collect_set("_level").alias("_levels"))
+
+    probes = lookup(marks.where("_mark.is_event").drop("_interval"), levels, [key])
+    probes = probes.withColumn("_level", F.explode_outer("_levels"))
+    probes = probes.withColumn("_block", F.expr("shiftright(_events - 1, _level)"))
+    found = lookup(probes, blocks, [key, "_level", "_block"]).groupBy("_event")
+    return found.agg(F.max("_interval")["row"].alias(name)).select("_event.*", name)
+
+
+def _aligned_blocks(first: Column, after_last: Column) -> Column:
+    """The fewest blocks that tile a range of numbers. Block b of level l holds those from ``b * 2**l`` on."""
+
+    def at_level(level: Column) -> Column:
+        low, high = -F.call_function("shiftright", -first, level), F.call_function("shiftright", after_last, level)
+        edges = ((low, low), (high, high - 1))
+        blocks = (
+            F.when((low < high) & (edge % 2 == 1), F.struct(level.alias("_level"), block.alias("_block")))
+            for edge, block in edges
+        )
+        return F.array(*blocks)
+
+    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.length(F.bin(after_last - first))), at_level)))
+
+
 def known_at_day_start(
     facts: DataFrame, observations: DataFrame, key: str, day: str, attribute: str, time: str
 ) -> DataFrame:

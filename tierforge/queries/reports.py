@@ -10,7 +10,8 @@ from tierforge.functions.numbers import MONEY_TOTAL, commonest, finite, sum_or_z
 from tierforge.functions.rows import all_present
 from tierforge.functions.text import canonical
 from tierforge.operators.ordering import SlicedOrder, top_per_group
-from tierforge.operators.timeline import episodes
+from tierforge.operators.skew import lookup
+from tierforge.operators.timeline import episodes, with_open_interval
 from tierforge.queries.inputs import (
     CURRENT_BRONZE,
     CURRENT_READINGS,
@@ -176,3 +177,31 @@ DOWNTIME_EPISODES_SQL = f"""
            count(*) FILTER (status = 'Maintenance') AS maintenance_readings,
            coalesce(sum(downtime_minutes) FILTER (isfinite(downtime_minutes)), 0) AS downtime_minutes
     FROM runs WHERE down GROUP BY machine_id, run"""
+
+
+def fault_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downtime per production line and fault code, charging each down reading to the latest fault open at the time."""
+    down = current_readings(spark, data_dir, "status", "downtime_minutes").where(F.col("status").isin(DOWN_STATUSES))
+    faults = read(spark, data_dir, "machine_faults").select("fault_id", "machine_id", "fault_code", "raised_at", "cleared_at")
+    charged = with_open_interval(down, faults, "machine_id", "ts", "raised_at", "cleared_at", "fault_id", "fault")
+    lines = read(spark, data_dir, "machine_lines").select("machine_id", "line_no")
+    return (
+        lookup(charged, lines, ["machine_id"])
+        .groupBy("line_no", "fault.fault_code")
+        .agg(
+            F.count_distinct("fault.fault_id").alias("faults"),
+            F.count("*").alias("down_readings"),
+            sum_or_zero(finite("downtime_minutes")).alias("downtime_minutes"),
+        )
+    )
+
+
+FAULT_DOWNTIME_SQL = f"""
+    WITH charged AS (
+        SELECT DISTINCT ON (r.machine_id, ts) r.machine_id, downtime_minutes, fault_id, fault_code
+        FROM {CURRENT_READINGS} r LEFT JOIN machine_faults f
+            ON r.machine_id = f.machine_id AND raised_at <= ts AND ts < coalesce(cleared_at, 'infinity')
+        WHERE status IN ('Maintenance', 'Offline') ORDER BY raised_at DESC, fault_id DESC)
+    SELECT line_no, fault_code, count(DISTINCT fault_id) AS faults, count(*) AS down_readings,
+           coalesce(sum(downtime_minutes) FILTER (isfinite(downtime_minutes)), 0) AS downtime_minutes
+    FROM charged LEFT JOIN machine_lines USING (machine_id) GROUP BY 1, 2"""
