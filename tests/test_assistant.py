@@ -8,11 +8,12 @@ from tests.support import assert_rows, at, duck, item, message
 from tierforge.assistant import conversations, rules
 from tierforge.assistant.answer_charts import chart_points
 from tierforge.assistant.answers import ResultCache, answer_responses
-from tierforge.assistant.insights import Axes, describe_result
+from tierforge.assistant.chart_choice import Plot, choose_charts
+from tierforge.assistant.insights import describe_result
 from tierforge.assistant.responses import HISTORY_SCHEMA, append_replies, parse_responses
 from tierforge.plans.sql import SqlRunner
 from tierforge.queries.conversations import conversation_assemble
-from tierforge.queries.responses import analyst_answer_run, answer_charts, chart_insights
+from tierforge.queries.responses import analyst_answer_run, answer_chart_spec, answer_charts, chart_insights
 from tierforge.sources.schemas import MESSAGES, RESPONSES
 
 
@@ -45,6 +46,19 @@ def test_only_whole_json_objects_of_the_right_shape_are_read(frame):
     assert [row.outcome for row in parsed] == [row.expected for row in parsed]
 
 
+def test_repeated_extra_keys_and_odd_items_do_not_spoil_a_response(frame):
+    bodies = [
+        (200, '{"request_id":"r","x":1,"x":2,"message":{"content":[]}}'),
+        (200, '{"message":{"content":[{"suggestions":"x","type":"sql","y":1,"y":[],"statement":"SELECT \\u0031"}]}}'),
+        (500, '{"x":{"y":1,"y":2},"error_code":"busy","message":"Later."}'),
+    ]
+    parsed = parse_responses(frame("status int, content string", bodies))
+    assert_rows(
+        parsed.select("outcome", "request_id", "items.statement", "error_code", "error_message"),
+        [("ok", "r", [], None, None), ("ok", None, ["SELECT 1"], None, None), ("error", None, None, "busy", "Later.")],
+    )
+
+
 def test_the_latest_response_answers_each_open_question_once(layer, frame):
     stored = [message(conv, 0, "question") for conv in (1, 1, 2, 3, 4, 5)] + [message(4, 1, "stored answer")]
     history = layer.table("history").create(HISTORY_SCHEMA)
@@ -145,41 +159,95 @@ def test_chart_rules_apply_in_order(frame, question, chart):
     assert_rows(rules.recommend_charts(frame("question string", [(question,)])), [(question, *chart)])
 
 
+def test_a_chart_needs_both_its_cue_and_its_columns(spark, new_layer, frame):
+    data = new_layer("data")
+    data.table("t").replace(frame("machine_id int, kind string, a double, ts timestamp_ntz, b int", [(1, "k", 1.0, at(0), 2)]))
+    cases = [
+        ("Breakdown and TREND", "*", ("line", "ts", "a")),
+        ("a trend, or else a breakdown", "machine_id, kind, b", ("pie", "machine_id", "b")),
+        ("any relationship or spread?", "*", ("scatter", "a", "b")),
+        ("any relationship or spread?", "ts, b", ("histogram", "b", None)),
+        ("widespread\n Inferred question: distribution", "b, kind", ("bar", "kind", "b")),
+        (None, "b, a", ("scatter", "b", "a")),
+        ("percentage", "a", ("none", None, None)),
+        ("over time", "machine_id, ts", ("none", None, None)),
+    ]
+    statements = [f"SELECT {columns} FROM t" for _, columns, _ in cases] + ["FROM t", "SELECT a FROM t WHERE b < 0"]
+    responses = frame(RESPONSES, [(n, n, 0, 200, success(item("sql", sql)), at(0)) for n, sql in enumerate(statements)])
+    messages = frame(MESSAGES, [message(n, 0, question) for n, (question, *_) in enumerate(cases) if question] * 2)
+    cache = ResultCache(new_layer("cache"), SqlRunner(spark).expose(data))
+    choices = choose_charts(answer_responses(responses, cache), messages, cache)
+    expected = [(number, *chart) for number, (*_, chart) in enumerate(cases)]
+    assert_rows(choices.select("response_id", "chart_type", "x_column", "y_column"), expected)
+
+
 def test_insights_state_facts_about_the_whole_result(frame):
     rising = frame("ts timestamp_ntz, mean_temperature double", [(at(i), 20.0 + i) for i in range(5)] + [(None, 99.0)])
-    assert describe_result(rising) == (
-        *("line", "ts", "Time", "mean_temperature", "Mean temperature (°C)"),
-        "Mean temperature (°C): the highest value is 24 (Time: 2024-12-01 04:00:00).\n"
-        "Mean temperature (°C): the lowest value is 20 (Time: 2024-12-01 00:00:00).\n"
-        "The average over 5 points is 22, leaving out 1 without a usable value.\n"
-        "The values rise strongly over time (r = 1.00).",
-    )
-    assert "75% of the total" in describe_result(frame("kind string", [("a",)] * 3 + [(None,)]))[-1]
-    assert "nothing to draw" in describe_result(frame("x double, y double", [(None, 1.0)]))[-1]
+    assert describe_result(rising, "line") == [
+        (
+            *("mean_temperature", "Time", "Mean temperature (°C)"),
+            "Mean temperature (°C): the highest value is 24 (Time: 2024-12-01 04:00:00).\n"
+            "Mean temperature (°C): the lowest value is 20 (Time: 2024-12-01 00:00:00).\n"
+            "The average over 5 points is 22, leaving out 1 without a usable value.\n"
+            "The values rise strongly over time (r = 1.00).",
+        )
+    ]
+    assert "2 of them are distinct" in describe_result(frame("kind string", [("a",)] * 3 + [(None,)]), "none")[0][-1]
+    assert "nothing to draw" in describe_result(frame("x double, y double", [(None, 1.0)]), "scatter")[0][-1]
+
+
+def test_only_amounts_are_summed_or_given_as_shares(frame):
+    raw = frame("kind string, temperature double, defects int", [("a", 10.0, 1), ("a", 30.0, 2), ("b", 5.0, 1)])
+    heat, defects = (entry[-1] for entry in describe_result(raw, "pie"))
+    assert heat.startswith("Average of temperature (°C): the highest value is 20 (Kind: a).") and "%" not in heat
+    assert defects.startswith("Total of defects: the highest value is 3 (Kind: a).") and "75% of the total" in defects
+    expected = [("temperature", "a", 20.0, None), ("temperature", "b", 5.0, None)]
+    expected += [("defects", "a", 3.0, 0.75), ("defects", "b", 1.0, 0.25)]
+    assert_rows(chart_points(Plot(raw, "pie")).select("measure", "x", "y", "share"), expected)
+
+    averaged = frame("kind string, defects double, total_temperature double", [("a", 1.5, 40.0), ("b", 1.0, 5.0)])
+    statement = "SELECT kind, AVG(defects) AS defects, SUM(temperature) AS total_temperature FROM t GROUP BY 1"
+    assert not any("of the total" in entry[-1] for entry in describe_result(averaged, "bar", statement))
+
+
+def test_a_line_keeps_all_series_and_measures_and_is_thinned_by_span_and_width(frame):
+    rows = [(at(hour), kind, float(hour % 7), float(-hour)) for hour in range(600) for kind in ("a", None)]
+    result = frame("ts timestamp_ntz, kind string, power double, pressure double", rows)
+    every_line = [(measure, series, 600) for measure in ("power", "pressure") for series in ("a", "(none)")]
+    assert_rows(chart_points(Plot(result, "line")).groupBy("measure", "series").count(), every_line)
+    assert chart_points(Plot(result.where("ts < '2024-12-02'"), "line")).count() == 4 * 24
+    assert chart_points(Plot(result, "line"), width=10).where("measure = 'pressure' AND series = 'a'").count() == 20
+    assert "of all series together fall strongly" in describe_result(result, "line")[1][-1]
 
 
-def test_every_answer_with_rows_gets_three_or_four_insights(spark, data_dir):
+@pytest.fixture(scope="module")
+def chosen_charts(spark, data_dir) -> dict[tuple, str]:
+    return {row[:2]: row.chart_type for row in answer_chart_spec(spark, data_dir).collect()}
+
+
+def test_every_answer_with_rows_gets_three_or_four_insights_on_its_chart(spark, data_dir, chosen_charts):
     described = chart_insights(spark, data_dir).collect()
-    assert {row.chart_type for row in described} == {"line", "scatter", "histogram", "pie", "bar"}
+    assert set(chosen_charts.values()) == {"line", "scatter", "histogram", "pie", "bar", "none"}
+    assert {row[:2]: row.chart_type for row in described} == chosen_charts
     assert all(row.x_label and row.y_label and len(row.insights.splitlines()) in (3, 4) for row in described)
 
 
-def test_an_answer_s_chart_keeps_its_extremes_totals_and_counts(spark, data_dir):
+def test_an_answer_s_chart_keeps_its_extremes_totals_and_counts(spark, data_dir, chosen_charts):
     charts, sql = {}, duck(data_dir)
     for point in answer_charts(spark, data_dir).collect():
         charts.setdefault(point[:4], []).append(point)
-    assert {kind for _, kind, _, _ in charts} == {"line", "bar", "scatter", "histogram"}
+    bodies = dict(sql.execute("SELECT response_id, content FROM analyst_responses").fetchall())
+    assert {chart[:2] for chart in charts} == {
+        (json.loads(bodies[response])["message"]["content"][position]["statement"], kind)
+        for (response, position), kind in chosen_charts.items()
+        if kind != "none"
+    }
     for (statement, kind, x, y), points in charts.items():
         result = sql.execute(statement).df()
-        drawable, heights = result.dropna(subset=[x, y or x]), [point.y for point in points]
+        drawable, heights = result.dropna(subset=[x, y]), [point.y or 0 for point in points]
         if kind == "line":
             assert (min(heights), max(heights)) == pytest.approx((drawable[y].min(), drawable[y].max()))
-        elif kind == "bar":
+        elif kind in ("bar", "pie"):
             assert sum(heights) == pytest.approx(result[y].sum())
         else:
             assert sum(point.rows for point in points) == len(drawable)
-
-
-def test_a_pie_is_drawn_as_shares(frame):
-    rows = frame("kind string, n int", [("a", 1), ("b", 1), ("b", 2)])
-    assert_rows(chart_points(rows, Axes("pie", "kind", "n")), [("a", 0.25, None), ("b", 0.75, None)])

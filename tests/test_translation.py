@@ -6,7 +6,8 @@ from tests.support import assert_rows, at, duck, message
 from tierforge.assistant.semantics import FACTORY
 from tierforge.assistant.standalone import standalone_queries
 from tierforge.assistant.translation import simplify_questions, translate_conversations
-from tierforge.queries.conversations import QUESTION_SPLIT_SQL, history_summarize, question_simplify, question_to_sql
+from tierforge.queries.conversations import QUESTION_SPLIT_SQL, history_summarize, question_simplify
+from tierforge.queries.questions import question_to_sql
 from tierforge.sources.schemas import MESSAGES
 
 READINGS = """
@@ -22,8 +23,11 @@ def test_questions_are_reworded_in_the_table_s_terms(frame):
         "What's the spread of humidity per product type?": "Show the distribution of humidity for each product type.",
         "Compare scrap on the mill and the press": "Show the total defects detected for each machine type "
         "where machine type is Mill or Press.",
-        "Where shall we have lunch?": "Count the readings for each status.",
-        "Check the kiln": "Count the readings for each status where machine type is Kiln.",
+        "Maximum heat except for the kiln": "Show the maximum temperature where machine type is not Kiln.",
+        "Total power last month": "Show the total power usage last month.",
+        "How many readings had heat above 80?": "Show the number of readings where temperature is above 80.",
+        "Where shall we have lunch?": "Suggest questions about the readings.",
+        "Email the power data to the shift lead": "Suggest questions about power usage.",
     }
     messages = frame(MESSAGES, [message(conv, 0, question) for conv, question in enumerate(expected)])
     assert_rows(simplify_questions(messages).select("question", "simplified"), expected.items())
@@ -31,7 +35,7 @@ def test_questions_are_reworded_in_the_table_s_terms(frame):
 
 def test_what_the_table_cannot_filter_by_is_named(frame):
     messages = frame(MESSAGES, [message(1, 0, "The 3 machines with most power on line 37 since fault E2807")])
-    assert simplify_questions(messages).first().ignored == "line 37, fault e2807"
+    assert simplify_questions(messages).first().ignored == "line 37 since fault e2807"
 
 
 def test_follow_ups_take_what_they_lack_from_the_last_question(frame):
@@ -62,22 +66,40 @@ def test_the_sql_answers_the_question(spark, frame):
         "What percentage of units comes from each machine type?": [("O'Neil lathe", 0.4), ("Drill", 0.6)],
         "What share of units falls on the night shift?": [(0.3,)],
         "power versus temperature": [(1.0, 3)],
-        "temperature yesterday'; DROP TABLE readings; --": [("Drill", 60.0)],
+        "temperature per machine type yesterday'; --": [("Drill", 60.0)],
     }
-    messages = frame(
-        MESSAGES, [message(conv, 0, text, hours=50) for conv, text in enumerate([*expected, "Lunch at the drill?"])]
-    )
+    unanswerable = ["Lunch at the drill?", "temperature yesterday'; DROP TABLE readings; --", "Stop the drill"]
+    messages = frame(MESSAGES, [message(conv, 0, text, hours=50) for conv, text in enumerate([*expected, *unanswerable])])
     replies = {row.question: row for row in translate_conversations(messages, readings).collect()}
     for question, rows in expected.items():
         answer = spark.sql(replies[question].statement.replace(FACTORY.table, "{table}"), table=readings)
         assert_rows(answer.drop("day_start"), rows)
-    assert replies["Lunch at the drill?"].reply_type == "suggestions"
+    assert {replies[question].reply_type for question in unanswerable} == {"suggestions"}
 
     suggested = replies["Lunch at the drill?"].suggestions.splitlines()
     follow_ups = frame(MESSAGES, [message(conv, 0, text) for conv, text in enumerate(suggested)])
     assert [row.reply_type for row in translate_conversations(follow_ups, readings).collect()] == ["sql"] * 3
 
 
+def test_aggregates_exceptions_dates_bounds_and_counts_give_what_hand_written_sql_gives(spark, frame, data_dir):
+    expected = {
+        "What was the maximum temperature of the kiln?": "max(temperature) FROM t WHERE machine_type = 'Kiln'",
+        "Average temperature for all machine types except the kiln": "avg(temperature) FROM t WHERE machine_type <> 'Kiln'",
+        "Total power usage last month": "sum(power_usage) FROM t WHERE month(ts) = 12",
+        "Average defects per machine type": "machine_type, avg(defects_detected) FROM t GROUP BY 1 HAVING machine_type > ''",
+        "How many readings had temperature above 80?": "count(*) FROM t WHERE temperature > 80",
+        "Which 5 machines have the highest vibration?": """machine_id, avg(vibration) FROM t WHERE machine_id > 0
+            GROUP BY 1 ORDER BY 2 DESC LIMIT 5""",
+    }
+    sql, in_january = duck(data_dir), 24 * 40
+    finite = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in ("temperature", "vibration", "power_usage"))
+    sql.execute(f"CREATE VIEW t AS SELECT * REPLACE ({finite}) FROM raw_readings")
+    messages = frame(MESSAGES, [message(conv, 0, text, hours=in_january) for conv, text in enumerate(expected)])
+    for reply in translate_conversations(messages, spark.read.parquet(f"{data_dir}/raw_readings.parquet")).collect():
+        assert reply.ignored is None
+        assert_rows(sql.execute(reply.statement).fetchall(), sql.execute(f"SELECT {expected[reply.question]}").fetchall())
+
+
 def test_every_conversation_gets_valid_sql_or_suggestions(spark, data_dir):
     replies, sql = question_to_sql(spark, data_dir).collect(), duck(data_dir)
     assert [(len(replies),)] == sql.execute(

@@ -2,50 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tierforge.assistant.answers import ResultCache, pages_of
-from tierforge.assistant.insights import Axes, choose_axes
-from tierforge.assistant.rules import HISTOGRAM, LINE, PIE, SCATTER
-from tierforge.functions.names import column
-from tierforge.operators import charts
-from tierforge.plans.sql import ROWS
+from tierforge.assistant.chart_choice import NO_CHART, Plot
+from tierforge.assistant.rules import HISTOGRAM, LINE, SCATTER
+from tierforge.functions.numbers import bin_index, finite
+from tierforge.operators.charts import thin_line
+from tierforge.operators.skew import lookup
 from tierforge.session import run_each
 from tierforge.sources.frames import union_all
 from tierforge.sources.table import Table
 
-POINT_SCHEMA = "statement string, chart_type string, x_column string, y_column string, x string, y double, rows bigint"
-
-
-def chart_points(rows: DataFrame, axes: Axes) -> DataFrame:
-    """Reduce rows to what a chart shows: ``x`` as text, ``y``, and how many ``rows`` a point stands for, if known."""
-    y = column(axes.y).cast("double") if axes.y else F.lit(1.0)
-    plotted = rows.select(column(axes.x).alias("x"), y.alias("y"))
-    if axes.chart_type == LINE:
-        points = charts.thin_line(plotted, "x", "y", "day").select("x", "y", F.lit(None))
-    elif axes.chart_type == SCATTER:
-        points = charts.density_grid(plotted, "x", "y").select(F.round("mean_x", 6), "mean_y", "point_count")
-    elif axes.chart_type == HISTOGRAM:
-        points = charts.histogram(plotted, "x").select(F.round("lower_edge", 6), "value_count", "value_count")
-    elif axes.chart_type == PIE:
-        points = charts.shares(plotted, "x", "y").select("x", "share", F.lit(None))
+POINT_SCHEMA = """
+    statement string, chart_type string, x_column string, measure string, series string, x string, y double,
+    rows bigint, share double"""
+
+WIDTH, BINS = 1_000, 20
+
+
+def chart_points(plot: Plot, width: int = WIDTH, bins: int = BINS) -> DataFrame:
+    """Reduce a result to what its chart shows: per ``measure`` and ``series``, ``x`` as text and ``y``.
+
+    A line keeps the real points that draw it exactly when its whole span is ``width`` pixels wide. Scatter plots and
+    histograms have ``bins`` per axis. ``rows`` says how many rows a point stands for. A category has a ``share``
+    only if its measure adds up and is never negative.
+    """
+    values = plot.values().dropna(subset="y")
+    if plot.chart_type == LINE:
+        values = values.dropna(subset="x")
+        elapsed = (F.col("x").cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(20,6)")
+        points = thin_line(values, "x", "y", _bin(values, elapsed.cast("double"), width)[0], ["measure", "series"])
+    elif plot.chart_type == SCATTER:
+        values = values.withColumn("x", finite(F.col("x").cast("double"))).dropna(subset="x")
+        cells = values.groupBy("measure", "series", *(_bin(values, F.col(axis), bins)[0] for axis in "xy"))
+        points = cells.agg(F.round(F.avg("x"), 6).alias("x"), F.avg("y").alias("y"), F.count("*").alias("rows"))
+    elif plot.chart_type == HISTOGRAM:
+        bars = values.groupBy("measure", "series", F.round(_bin(values, F.col("y"), bins)[1], 6).alias("x"))
+        points = bars.agg(F.count("*").alias("y"), F.count("*").alias("rows"))
     else:
-        categories = plotted.withColumn("x", F.col("x").cast("string"))
-        points = charts.bars(categories, "x", "y").select("x", "total", "row_count")
-    return points.toDF("x", "y", "rows").selectExpr("string(x) AS x", "double(y) AS y", "bigint(rows) AS rows")
+        points = _with_shares(plot)
+    optional = (name if name in points.columns else "NULL" for name in ("rows", "share"))
+    typed = map(str.format, ["bigint({}) AS rows", "double({}) AS share"], optional)
+    return points.selectExpr("measure", "series", "string(x) AS x", "double(y) AS y", *typed)
 
 
-def write_answer_charts(answers: DataFrame, cache: ResultCache, points: Table) -> None:
-    """Append the chart of each distinct statement that returned rows and has none yet."""
+def write_answer_charts(choices: DataFrame, cache: ResultCache, points: Table, width: int = WIDTH) -> None:
+    """Append the points of each distinct statement and chosen chart type that has none yet."""
 
     def draw(pending: Row) -> DataFrame:
-        result = cache.result(pending.statement_id).read()
-        axes = choose_axes(result.schema)
-        labels = {"statement": pending.statement, "chart_type": axes.chart_type, "x_column": axes.x, "y_column": axes.y}
-        return chart_points(result, axes).withColumns({name: F.lit(value) for name, value in labels.items()})
-
-    answered = answers.where(F.col("outcome") == ROWS).select("statement_id", "statement").distinct()
-    drawn = points.create(POINT_SCHEMA).read().select("statement").distinct()
-    for page in pages_of(answered.join(drawn, "statement", "left_anti")):
-        points.append(union_all(run_each(answers.sparkSession, draw, page)))
+        plot = Plot(cache.result(pending.statement_id).read(), pending.chart_type, pending.statement)
+        labels = {name: F.lit(pending[name]) for name in ("statement", "chart_type", "x_column")}
+        return chart_points(plot, width).withColumns(labels)
+
+    wanted = choices.where(F.col("chart_type") != NO_CHART).select("statement_id", "statement", "chart_type", "x_column")
+    drawn = points.create(POINT_SCHEMA).read().select("statement", "chart_type").distinct()
+    for page in pages_of(wanted.distinct().join(drawn, drawn.columns, "left_anti")):
+        points.append(union_all(run_each(choices.sparkSession, draw, page)))
+
+
+def _bin(values: DataFrame, value: Column, bins: int) -> tuple[Column, Column]:
+    """The number and the lower edge of a value's bin, among equal ones over the range that its measure has."""
+    number, edge = F.lit(0), F.lit(0.0)
+    for name, low, high in values.groupBy("measure").agg(F.min(value), F.max(value)).collect():
+        own, index = F.col("measure") == name, bin_index(value, low, high, bins)
+        number = F.when(own, index).otherwise(number)
+        edge = F.when(own, low + index * (high - low) / bins).otherwise(edge)
+    return number.alias("bin"), edge
+
+
+def _with_shares(plot: Plot) -> DataFrame:
+    categories = plot.per_category()
+    additive = categories.where(F.col("measure").isin([name for name in plot.measures if plot.aggregate(name) == "sum"]))
+    totals = additive.groupBy("measure").agg(F.when(F.min("y") >= 0, F.sum("y")).alias("total"))
+    return lookup(categories, totals, ["measure"]).withColumn("share", F.try_divide("y", "total"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 
 from tierforge.assistant.responses import sql_items
 from tierforge.operators.skew import lookup
+from tierforge.operators.versions import newest
 from tierforge.plans.sql import ERROR, ROWS, SqlRunner
 from tierforge.session import run_each
 from tierforge.sources.frames import small_frame
 from tierforge.sources.layer import Layer
 from tierforge.sources.scratch import stage
-from tierforge.sources.table import Keys, Table
+from tierforge.sources.table import Table
 
-OUTCOME_SCHEMA = "statement_id string, outcome string, row_count bigint, column_count int, message string"
+OUTCOME_SCHEMA = "statement_id string, outcome string, row_count bigint, column_count int, message string, attempt int"
 STATEMENTS_PER_PAGE = 256
 
-_BY_STATEMENT = Keys(("statement_id",))
-
 
 def statement_id(statement: Column | str = "statement") -> Column:
     return F.sha2(statement, 256)
@@ -36,16 +35,18 @@ class ResultCache:
     def __init__(self, store: Layer, runner: SqlRunner):
         self._store = store.create()
         self._runner = runner
-        self._outcomes = store.table("_outcomes")
+        self._outcomes = store.table("_outcomes").create(OUTCOME_SCHEMA)
 
     def run(self, statements: DataFrame) -> DataFrame:
         """Run those of the rows' ``statement`` texts that are not cached yet, and give each row its outcome."""
         statements = stage(statements.withColumn("statement_id", statement_id()))
         pending = statements.select("statement_id", "statement").dropna().distinct()
-        if self._outcomes.exists():
-            pending = pending.join(self._outcomes.read().where(F.col("outcome") != ERROR), "statement_id", "left_anti")
-        outcomes = per_statement(pending, self._run_one, OUTCOME_SCHEMA, self._outcomes)
-        return lookup(statements, outcomes, ["statement_id"])
+        settled = self._outcomes.read().where(F.col("outcome") != ERROR)
+        for page in pages_of(pending.join(settled, "statement_id", "left_anti")):
+            outcomes = run_each(self._store.spark, self._run_one, page)
+            self._outcomes.append(small_frame(self._store.spark, outcomes, OUTCOME_SCHEMA).coalesce(1))
+        last_attempts = newest(self._outcomes.read(), ["statement_id"], "attempt").drop("attempt")
+        return lookup(statements, last_attempts, ["statement_id"])
 
     def result(self, key: str) -> Table:
         """The stored result of the statement with this ``statement_id``."""
@@ -53,8 +54,9 @@ class ResultCache:
 
     def _run_one(self, pending: Row) -> tuple:
         result = self._runner.run(pending.statement, into=self.result(pending.statement_id))
+        attempt = self._outcomes.load_count()
         columns = None if result.rows is None else len(result.rows.columns)
-        return pending.statement_id, result.outcome, result.row_count, columns, result.message
+        return pending.statement_id, result.outcome, result.row_count, columns, result.message, attempt
 
 
 def answer_responses(responses: DataFrame, cache: ResultCache) -> DataFrame:
@@ -63,20 +65,11 @@ def answer_responses(responses: DataFrame, cache: ResultCache) -> DataFrame:
     return answers.withColumn("chartable", (F.col("outcome") == ROWS) & (F.col("column_count") >= 2))
 
 
-def per_statement(pending: DataFrame, job: Callable[[Row], tuple], schema: str, into: Table) -> DataFrame:
-    """Run a Spark job for each pending statement, upsert the row it returns, and read the table back.
+def pages_of(rows: DataFrame) -> Iterator[list[Row]]:
+    """Distinct statements in pages. Each has to be handed to Spark by itself, so they cannot stay in a table.
 
-    Statements are fetched and recorded a page at a time, so any number of them fits in memory and a run that
-    stops keeps its progress.
+    Working a page at a time, any number of them fits in memory, and a run that stops keeps its progress.
     """
-    spark = pending.sparkSession
-    for page in pages_of(pending):
-        into.upsert(small_frame(spark, run_each(spark, job, page), schema).coalesce(1), _BY_STATEMENT)
-    return into.read() if into.exists() else small_frame(spark, [], schema)
-
-
-def pages_of(rows: DataFrame) -> Iterator[list[Row]]:
-    """Distinct statements in pages. Each has to be handed to Spark by itself, so they cannot stay in a table."""
     remaining = rows.toLocalIterator()
     while page := list(islice(remaining, STATEMENTS_PER_PAGE)):
         yield page

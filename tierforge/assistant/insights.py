@@ -2,84 +2,65 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tierforge.assistant.answers import ResultCache, per_statement
-from tierforge.assistant.messages import MESSAGE_KEY, user_questions
-from tierforge.assistant.rules import BAR, HISTOGRAM, LINE, PIE, SCATTER, chart_type
-from tierforge.assistant.semantics import FACTORY, SemanticModel
-from tierforge.functions.names import column
+from tierforge.assistant.answers import ResultCache, pages_of
+from tierforge.assistant.chart_choice import Plot
+from tierforge.assistant.messages import MESSAGE_KEY
+from tierforge.assistant.rules import BAR, HISTOGRAM, LINE, PIE, SCATTER
+from tierforge.assistant.semantics import AGGREGATE_WORDS, FACTORY, SemanticModel
 from tierforge.functions.numbers import correlation, finite
-from tierforge.functions.text import terms
 from tierforge.operators.skew import lookup
-from tierforge.plans.sql import ROWS
-from tierforge.sources.scratch import scratch_layer
+from tierforge.session import run_each
+from tierforge.sources.frames import small_frame
+from tierforge.sources.table import Table
 
 INSIGHT_SCHEMA = """
-    statement_id string, chart_type string, x_column string, x_label string, y_column string, y_label string,
-    insights string"""
+    statement_id string, chart_type string, measure string, x_label string, y_label string, insights string"""
 
 # The least absolute correlation that earns each word.
 STRENGTHS = ((0.7, "strongly"), (0.4, "moderately"), (0.2, "slightly"))
 
+_CHART = ["statement_id", "chart_type"]
 
-@dataclass(frozen=True)
-class Axes:
-    """The chart that a result's column types allow. Without a ``y`` column, rows are counted."""
 
-    chart_type: str
-    x: str
-    y: str | None = None
+def describe_answers(choices: DataFrame, cache: ResultCache, store: Table, model: SemanticModel = FACTORY) -> DataFrame:
+    """For each answer and measure in its result: labelled axes, and three or four ``insights``, one per line.
 
+    Each distinct result and chosen chart is described once, and kept in ``store``.
+    """
 
-def describe_answers(
-    answers: DataFrame, messages: DataFrame, cache: ResultCache, model: SemanticModel = FACTORY
-) -> DataFrame:
-    """For each answer with rows: a chart type, labelled axes, and three or four ``insights``, one per line.
+    def describe(pending: Row) -> list[tuple]:
+        rows = cache.result(pending.statement_id).read()
+        return [(*pending[:2], *entry) for entry in describe_result(rows, pending.chart_type, pending.statement, model)]
 
-    Each distinct result is described once. Categories are drawn as a pie if the question asks for shares.
-    """
+    spark, described = choices.sparkSession, store.create(INSIGHT_SCHEMA).read()
+    for page in pages_of(choices.select(*_CHART, "statement").distinct().join(described, _CHART, "left_anti")):
+        store.append(small_frame(spark, chain.from_iterable(run_each(spark, describe, page)), INSIGHT_SCHEMA).coalesce(1))
+    answers = choices.select("response_id", "item_index", *MESSAGE_KEY, *_CHART)
+    return lookup(answers, store.read(), _CHART).drop("statement_id")
+
+
+def describe_result(rows: DataFrame, chart_type: str, statement: str = "", model: SemanticModel = FACTORY) -> list[tuple]:
+    """For each measure of a result: its name, the labels of the x and y axis, and observations."""
+    plot = Plot(rows, chart_type, statement, model)
+    if not plot.measures:
+        notes = f"The result has {rows.count():,} rows.", f"{rows.distinct().count():,} of them are distinct."
+        return [(None, axis_label(rows.columns[0], model), "Rows", "\n".join([*notes, "It holds no figure to draw."]))]
 
-    def describe(pending: Row) -> tuple:
-        return pending.statement_id, *describe_result(cache.result(pending.statement_id).read(), model)
-
-    answered = answers.where(F.col("outcome") == ROWS).select("response_id", "item_index", *MESSAGE_KEY, "statement_id")
-    store = scratch_layer(answers.sparkSession, "insights").table("descriptions")
-    descriptions = per_statement(answered.select("statement_id").distinct(), describe, INSIGHT_SCHEMA, store)
-    wanting_shares = user_questions(messages).where(chart_type(terms("question")) == PIE)
-    described = lookup(lookup(answered, descriptions, ["statement_id"]), wanting_shares, MESSAGE_KEY)
-    as_pie = (F.col("chart_type") == BAR) & F.col("question").isNotNull()
-    kind = F.when(as_pie, PIE).otherwise(F.col("chart_type"))
-    return described.withColumn("chart_type", kind).drop("statement_id", "question")
-
-
-def describe_result(rows: DataFrame, model: SemanticModel = FACTORY) -> tuple[str, str, str, str | None, str, str]:
-    """A result's chart type, x column and label, y column and label, and observations."""
-    axes = choose_axes(rows.schema)
-    x_label, y_label = axis_label(axes.x, model), axis_label(axes.y or "rows", model)
-    figures = _figures(_points(rows, axes))
-    value_label = x_label if axes.chart_type == HISTOGRAM else y_label
-    notes = _observations(axes.chart_type, figures, x_label, value_label)
-    return axes.chart_type, axes.x, x_label, axes.y, y_label, "\n".join(notes)
-
-
-def choose_axes(schema: T.StructType) -> Axes:
-    """A line over time, else bars per category, else a scatter of two measurements, else a histogram."""
-    times = [f.name for f in schema if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))]
-    numbers = [f.name for f in schema if isinstance(f.dataType, T.NumericType) and not f.name.lower().endswith("_id")]
-    categories = [f.name for f in schema if f.name not in times + numbers]
-    if not numbers:
-        return Axes(BAR, (categories + times)[0])
-    if times or categories:
-        return Axes(LINE if times else BAR, (times + categories)[0], numbers[0])
-    if len(numbers) == 1:
-        return Axes(HISTOGRAM, numbers[0])
-    is_discrete = isinstance(schema[numbers[0]].dataType, T.IntegralType)
-    return Axes(BAR if is_discrete else SCATTER, numbers[0], numbers[1])
+    entries = []
+    for figures in sorted(_figures(_points(plot)), key=lambda figures: plot.measures.index(figures.measure)):
+        label, how = axis_label(figures.measure, model), plot.aggregate(figures.measure)
+        if figures.is_combined:
+            label = f"{AGGREGATE_WORDS[how].capitalize()} of {label[0].lower()}{label[1:]}"
+        x_label = axis_label(plot.x, model) if plot.x else "Row"
+        notes = _observations(chart_type, figures, x_label, label, is_additive=how == "sum")
+        axes = (label, "Rows") if chart_type == HISTOGRAM else (x_label, label)
+        entries.append((figures.measure, *axes, "\n".join(notes)))
+    return entries
 
 
 def axis_label(name: str, model: SemanticModel) -> str:
@@ -89,76 +70,66 @@ def axis_label(name: str, model: SemanticModel) -> str:
     return " ".join(parts).capitalize() + (f" ({unit})" if unit else "")
 
 
-def _points(rows: DataFrame, axes: Axes) -> DataFrame:
-    """What is drawn: a ``value`` at a ``place``, which has a numeric ``position`` if the x axis is ordered."""
-    x = column(axes.x)
-    if axes.chart_type == HISTOGRAM:
-        return rows.select(F.lit("").alias("place"), F.lit(0.0).alias("position"), _number(x).alias("value"))
-    value = _number(column(axes.y)) if axes.y else F.lit(1.0)
-    if axes.chart_type == BAR:
-        place = F.coalesce(x.cast("string"), F.lit("(none)")).alias("place")
-        return rows.groupBy(place).agg(F.lit(0.0).alias("position"), F.sum(value).alias("value"))
-    position = _number(x.cast("timestamp") if axes.chart_type == LINE else x)
-    return rows.select(
-        x.cast("string").alias("place"),
-        F.when(value.isNotNull(), position).alias("position"),
-        F.when(position.isNotNull(), value).alias("value"),
+def _points(plot: Plot) -> DataFrame:
+    """What is drawn: ``y`` for so many ``rows`` at an ``x``, which has a numeric ``position`` if that axis is ordered."""
+    if plot.chart_type in (BAR, PIE):
+        return plot.per_category().fillna({"x": "(none)"}).withColumn("position", F.lit(0.0))
+    position = {LINE: F.col("x").cast("timestamp"), SCATTER: F.col("x")}.get(plot.chart_type, F.lit(0))
+    position, y = finite(position.cast("double")), F.col("y")
+    both = {"position": F.when(y.isNotNull(), position), "y": F.when(position.isNotNull(), y)}
+    return plot.values().withColumns({**both, "x": F.col("x").cast("string"), "rows": F.lit(1)})
+
+
+def _figures(points: DataFrame) -> list[Row]:
+    y = F.col("y")
+    point = F.when(y.isNotNull(), F.struct("y", "x", "series"))
+    return (
+        points.groupBy("measure")
+        .agg(
+            F.count(y).alias("drawn"),
+            F.count_if(y.isNull()).alias("left_out"),
+            (F.max("rows") > 1).alias("is_combined"),
+            (F.min("series") < F.max("series")).alias("has_series"),
+            F.min(point).alias("lowest"),
+            F.max(point).alias("highest"),
+            F.avg(y).alias("mean"),
+            F.sum(y).alias("total"),
+            F.stddev_pop(y).alias("deviation"),
+            correlation(F.col("position"), y).alias("correlation"),
+        )
+        .collect()
     )
 
 
-def _number(value: Column) -> Column:
-    return finite(value.cast("double"))
-
-
-def _figures(points: DataFrame) -> Row:
-    value = F.col("value")
-    point = F.when(value.isNotNull(), F.struct("value", "place"))
-    return points.agg(
-        F.count(value).alias("drawn"),
-        F.count_if(value.isNull()).alias("left_out"),
-        F.min(point).alias("lowest"),
-        F.max(point).alias("highest"),
-        F.avg(value).alias("mean"),
-        F.sum(value).alias("total"),
-        F.stddev_pop(value).alias("deviation"),
-        correlation(F.col("position"), value).alias("correlation"),
-    ).first()
-
-
-def _observations(kind: str, figures: Row, x_label: str, label: str) -> list[str]:
-    gaps = f"{figures.left_out:,} rows have no usable value." if figures.left_out else "No value is missing."
+def _observations(kind: str, figures: Row, x_label: str, label: str, is_additive: bool) -> list[str]:
+    things = "categories" if kind in (BAR, PIE) else "points"
+    gaps = f"{figures.left_out:,} {things} have no usable value." if figures.left_out else "No value is missing."
     if not figures.drawn:
         return [f"{label} is missing throughout.", gaps, "There is nothing to draw."]
     if figures.drawn == 1:
-        return [
-            f"{label}: {_shown(figures.mean)}.",
-            "The result is a single figure, with nothing to compare it to.",
-            gaps,
-        ]
+        return [f"{label}: {_shown(figures.mean)}.", "It is a single figure, with nothing to compare it to.", gaps]
 
     def extreme(word: str, point: Row) -> str:
-        where = "" if kind == HISTOGRAM else f" ({x_label}: {point.place})"
-        return f"{label}: the {word} value is {_shown(point.value)}{where}."
+        place = ", ".join(filter(None, [point.x and f"{x_label}: {point.x}", point.series]))
+        return f"{label}: the {word} value is {_shown(point.y)}{place and f' ({place})'}."
 
-    counted = f"{figures.drawn:,} {'categories' if kind == BAR else 'points'}"
     omitted = f", leaving out {figures.left_out:,} without a usable value" if figures.left_out else ""
-    average = f"The average over {counted} is {_shown(figures.mean)}{omitted}."
     return [
         extreme("highest", figures.highest),
         extreme("lowest", figures.lowest),
-        average,
-        _pattern(kind, figures, x_label),
+        f"The average over {figures.drawn:,} {things} is {_shown(figures.mean)}{omitted}.",
+        _pattern(kind, figures, x_label, is_additive),
     ]
 
 
-def _pattern(kind: str, figures: Row, x_label: str) -> str:
+def _pattern(kind: str, figures: Row, x_label: str, is_additive: bool) -> str:
     if kind in (LINE, SCATTER):
         r, along = figures.correlation or 0.0, "over time" if kind == LINE else f"with {x_label}"
         strength = next((word for least, word in STRENGTHS if abs(r) >= least), None)
         movement = f"{'rise' if r > 0 else 'fall'} {strength}" if strength else "show no steady change"
-        return f"The values {movement} {along} (r = {r:.2f})."
-    if kind == BAR and figures.lowest.value >= 0 and figures.total > 0:
-        return f"The largest category accounts for {figures.highest.value / figures.total:.0%} of the total."
+        return f"The values{' of all series together' * figures.has_series} {movement} {along} (r = {r:.2f})."
+    if kind in (BAR, PIE) and is_additive and figures.lowest.y >= 0 and figures.total > 0:
+        return f"The largest category accounts for {figures.highest.y / figures.total:.0%} of the total."
     return f"The standard deviation is {_shown(figures.deviation)}."
 
 

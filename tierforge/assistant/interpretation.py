@@ -1,138 +1,288 @@
-"""What each question asks for, as slots filled from its words, the data's values and the questions before it."""
+"""What each question asks for, as slots filled from its words and from the questions that it follows up.
+
+Every word must be taken by a slot or be mere filler. What is left is named, so no constraint is dropped unnoticed.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.assistant.messages import HISTORY_LENGTH, MESSAGE_KEY, user_questions
-from tierforge.assistant.rules import CHART_CUES, HISTOGRAM, LINE, PIE, SCATTER, first_cued, whole_phrase
-from tierforge.assistant.semantics import SemanticModel
+from tierforge.assistant import wordings as W
+from tierforge.assistant.mentions import DATE, NUMBER, entry_struct, mentions_in, tag_mentions, tokens, untagged
+from tierforge.assistant.rules import first_cued, whole_phrase
+from tierforge.assistant.semantics import AGGREGATE_WORDS, EXACT, JOIN_KEY, ROWS, TIME
 from tierforge.functions.arrays import let
-from tierforge.functions.text import terms
+from tierforge.functions.dates import month_of
 from tierforge.operators.ordering import SlicedOrder
-from tierforge.operators.skew import keep_keys_of, lookup, spread
+from tierforge.operators.skew import lookup, spread
 from tierforge.sources.scratch import stage
 
-# The shapes that an answer can take.
-TREND, RELATION, SPREAD, SHARE = "trend", "relation", "spread", "share"
-RANKING, FREQUENCY, LISTING, SUMMARY = "ranking", "frequency", "listing", "summary"
-
-# Patterns over a question's lower-cased terms. In each table the first entry that matches wins.
-SHAPE_CUES = {
-    TREND: (*CHART_CUES[LINE], "weekly", "monthly", "(per|by|each) (hour|day|week|month)"),
-    RELATION: (*CHART_CUES[SCATTER], "correlated?", "versus", "vs"),
-    SPREAD: (*CHART_CUES[HISTOGRAM], "range", "vary"),
-    SHARE: (*CHART_CUES[PIE], "share"),
-    RANKING: ("highest", "lowest", "most", "least", "fewest", "top"),
-    FREQUENCY: ("how often", "how many times"),
-    LISTING: ("underlying", "raw", "all readings"),
-}
-GRAIN_CUES = {grain: (f"{grain}ly", f"(per|by|each) {grain}") for grain in ("hour", "week", "month")}
-PERIOD_CUES = {"today": ("today",), "yesterday": ("yesterday",), "in the past week": ("(last|past|this) week",)}
-SHIFT_CUES = {"night": ("night shifts?", "at night"), "day": ("day shifts?",)}
-DIRECTION_CUES = {"lowest": ("lowest", "least", "fewest")}
-FOLLOW_UP = r"^and |(^| )(again|same|that|what about|how about)( |$)"
-TOP_COUNT = r"(?:^| )(?:top|the) ([1-9][0-9]{0,5}) "
-
-# Such as "line 37" or "fault e2807", which the table cannot be filtered by.
-NUMBERED_THING = r"(?:^| )(?!top |the )(\p{L}+ \p{L}?[0-9]+)(?= |$)"
-
-# Words this long are recognised with a letter missing, or run together with a neighbour.
-TYPO_TOLERANT_LENGTH = 6
-
-SLOTS = ("measures", "shape", "grain", "group_by", "top", "direction", "period", "shift", "filters")
-
-
-def interpret(messages: DataFrame, model: SemanticModel, values: DataFrame) -> DataFrame:
-    """One row per user message with its question and slots.
-
-    ``values`` holds the ``dimension`` and ``value`` pairs to recognise as filters. ``measures`` is empty where
-    a question is not about the table, and ``ignored`` lists the numbered things that no slot could take.
+_WORDING_KEY = ["model_path", "question"]
+_SLOTS = ("measures", "aggregate", "shape", "grouping", "ranking", "period", "clocks", "obstacles")
+
+
+def interpret(questions: DataFrame, vocabulary: DataFrame, values: DataFrame | None = None) -> DataFrame:
+    """Add slots to rows of ``conv_id``, ``turn``, ``question``, ``model_path`` and ``sent_at``, unique by the first two.
+
+    - ``figures``: the measures' entries, each with its aggregate ``function``.
+    - ``shape``, ``dimensions``, the time ``grain``, and a ``ranking`` with its ``top`` and ``direction``.
+    - ``conditions``: an ``entry``, an ``operator`` and its ``operands``.
+    - ``period``: the ``first`` and ``last`` day and its ``words``; ``clock``: the time column that they refer to.
+    - ``obstacles``: what keeps the question from being answered as asked; ``asides``: remarks that were passed over.
     """
-    worded = spread(user_questions(messages, "sent_at")).withColumn("_terms", terms("question"))
-    worded = stage(worded.withColumn("_wording", F.array_join("_terms", " ")).withColumns(_slots_from_words(model)))
-    own = worded.join(_mentioned_values(worded, values), MESSAGE_KEY, "left").drop("_terms", "_wording")
-    order = SlicedOrder(worded, ["conv_id"], "turn")
-    return _with_defaults(_inherit(order.preceding(own, "_earlier", F.struct(*SLOTS), HISTORY_LENGTH)), model)
-
-
-def _slots_from_words(model: SemanticModel) -> dict[str, Column]:
-    wording = F.col("_wording")
-    groupings = {d.column: (f"(by|per|each|every|across|which|[0-9]+) ({d.named_by})",) for d in model.dimensions}
-    return {
-        "measures": _mentioned_measures(model),
-        "shape": first_cued(wording, SHAPE_CUES),
-        "grain": first_cued(wording, GRAIN_CUES),
-        "group_by": first_cued(wording, groupings),
-        "top": F.regexp_extract(wording, TOP_COUNT, 1).try_cast("int"),
-        "direction": first_cued(wording, DIRECTION_CUES),
-        "period": first_cued(wording, PERIOD_CUES),
-        "shift": first_cued(wording, SHIFT_CUES),
-        "ignored": F.nullif(F.array_join(F.regexp_extract_all(wording, F.lit(NUMBERED_THING), 1), ", "), F.lit("")),
-        "_follows": wording.rlike(FOLLOW_UP),
+    worded = tag_mentions(spread(questions.select(_WORDING_KEY).distinct()), vocabulary, values)
+    own = lookup(questions, stage(_own_slots(worded)), _WORDING_KEY, nulls_match=True)
+    own = own.withColumn("period", _period(F.col("period"), F.col("sent_at").cast("date")))
+    columns = vocabulary.select("table_name", "column_name").dropna().distinct().collect()
+    amended = _follow_up(own, SlicedOrder(questions, ["conv_id"], "turn"), columns)
+    clocks = vocabulary.where(F.col("kind") == TIME).groupBy("model_path")
+    clocks = clocks.agg(F.sort_array(F.collect_list(entry_struct())).alias("model_clocks"))
+    return stage(_resolved(lookup(amended, clocks, ["model_path"])))
+
+
+def _own_slots(worded: DataFrame) -> DataFrame:
+    """The slots that a question fills itself. The others are null."""
+    worded = worded.withColumn("_rest", F.concat(F.lit(" "), "wording", F.lit(" ")))
+    for name, pattern in W.PARTS.items():
+        part = F.lit(f"(?<= )(?:{pattern})(?= )")
+        taken = F.array_distinct(F.regexp_extract_all("_rest", part, 0))
+        worded = worded.withColumns({f"_{name}": taken, "_rest": F.regexp_replace("_rest", part, F.lit("|"))})
+
+    remarks = tokens(F.array_join(F.regexp_extract_all("question", F.lit(W.ASIDE), 0), " "))
+    left_over = F.transform(F.regexp_extract_all("_rest", F.lit(r"[^| ][^|]*(?= )"), 0), untagged)
+    worded = worded.withColumns({"_left_over": left_over, "_stated": _stated_aggregates(), "_remarks": remarks})
+    asides = F.filter("_left_over", lambda words: F.size(F.array_except(F.split(words, " "), "_remarks")) == 0)
+    is_for_data = ~untagged(F.col("wording")).rlike(W.NOT_FOR_DATA)
+    obstacles = F.concat(F.array_except("_left_over", asides), _conflicts(is_for_data))
+    refers_back = F.col("wording").rlike(whole_phrase(["that"])) & (F.size("_measures") == 0)
+    return worded.select(
+        *_WORDING_KEY,
+        _if_any(F.transform("_measures", _measure)).alias("measures"),
+        F.when(F.size("_stated") == 1, F.get("_stated", 0)).alias("aggregate"),
+        F.get("_shapes", 0).alias("shape"),
+        _grouping().alias("grouping"),
+        _ranking().alias("ranking"),
+        F.get("_periods", 0).alias("period"),
+        _if_any(mentions_in(_text_of("_times", "_groups"), "t")["entry"]).alias("clocks"),
+        F.concat(F.transform("_bounds", _bound), F.flatten(F.transform("_choices", _choices))).alias("conditions"),
+        _if_any(obstacles).alias("obstacles"),
+        asides.alias("asides"),
+        is_for_data.alias("is_for_data"),
+        F.col("wording").rlike(whole_phrase(["compare"])).alias("compares"),
+        (F.col("wording").rlike(W.FOLLOW_UP) | refers_back).alias("follows"),
+    )
+
+
+def _text_of(*parts: str) -> Column:
+    return F.concat_ws(" | ", *parts)
+
+
+def _if_any(values: Column) -> Column:
+    return let(values, lambda bound: F.when(F.size(bound) > 0, bound))
+
+
+def _named(phrases: Column, meanings: dict[str, tuple[str, ...]]) -> Column:
+    return F.array_distinct(F.array_compact(F.transform(phrases, lambda phrase: first_cued(phrase, meanings))))
+
+
+def _stated_aggregates() -> Column:
+    """Without anything to rank, 'the highest temperature' asks for the maximum."""
+    extremes = F.when(F.size("_ranked") == 0, _named(F.col("_superlatives"), W.EXTREMES)).otherwise(F.array())
+    return F.array_union(_named(F.concat("_measures", "_aggregates"), W.AGGREGATES), extremes)
+
+
+def _measure(phrase: Column) -> Column:
+    """'How many' totals whole numbers, such as units, and counts the readings of anything else."""
+    entry = F.get(mentions_in(phrase, "mc"), 0)["entry"]
+    counted = F.when(F.size("_counting") > 0, F.when(entry["holds"] == EXACT, "sum").otherwise("count"))
+    return F.struct(entry.alias("entry"), F.coalesce(first_cued(phrase, W.AGGREGATES), counted).alias("function"))
+
+
+def _grouping() -> Column:
+    text = _text_of("_ranked", "_groups")
+    grain = F.coalesce(first_cued(text, W.GRAINS), F.when(F.size("_trends") > 0, "day"))
+    # "Which kiln" ranks the machines of that kind.
+    machines = F.get("mentions", 0)["entry"]
+    for name, value in {"label": "machine", "column": JOIN_KEY, "expression": JOIN_KEY, "holds": EXACT}.items():
+        machines = machines.withField(name, F.lit(value))
+    dimensions = F.array_append(mentions_in(text, "dn")["entry"], F.when(F.array_contains("_ranked", "which"), machines))
+    grouping = F.struct(
+        F.array_distinct(F.array_compact(dimensions)).alias("dimensions"),
+        grain.alias("grain"),
+        F.col("_unknown_groups").alias("unknown"),
+    )
+    return F.when(_text_of("_ranked", "_groups", "_trends", "_unknown_groups") != "", grouping)
+
+
+def _ranking() -> Column:
+    count = F.regexp_extract(_text_of("_ranked"), f"(?:^| )({W.COUNT}) ", 1)
+    top = F.coalesce(count.try_cast("int"), F.greatest(F.array_position(F.lit(W.NUMBER_WORDS), count), F.lit(1)))
+    direction = F.coalesce(*(first_cued(_text_of(part), W.DIRECTIONS) for part in ("_superlatives", "_ranked")))
+    return F.when(F.size("_ranked") > 0, F.struct(top.alias("top"), direction.alias("direction")))
+
+
+def _condition(entry: Column, operator: Column, operands: Column, ignores_case: bool | Column = False) -> Column:
+    fields = {"entry": entry, "operator": operator, "ignores_case": F.lit(ignores_case), "operands": operands}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _bound(phrase: Column) -> Column:
+    operator = F.coalesce(first_cued(phrase, W.COMPARISONS), F.lit("BETWEEN"))
+    numbers = F.regexp_extract_all(phrase, F.lit(f" ({NUMBER})"), 1)
+    return _condition(F.get(mentions_in(phrase, "m"), 0)["entry"], operator, numbers)
+
+
+def _choices(phrase: Column) -> Column:
+    """Listed values are compared as the table spells them. A number or a code follows the name of its dimension."""
+    operator = F.when(phrase.rlike(whole_phrase(W.NEGATIONS)), "NOT IN").otherwise("IN")
+    listed = F.transform(mentions_in(phrase, "v"), lambda value: _condition(value["entry"], operator, value["values"]))
+    named = F.get(mentions_in(phrase, "dn"), 0)["entry"]
+    literals = F.regexp_extract_all(F.upper(phrase), F.lit(f"(?i) ({W.WHOLE_NUMBER}|{W.CODE})"), 1)
+    spelled_out = F.array(_condition(named, operator, literals, named["holds"] != EXACT))
+    return F.when(phrase.contains("v#"), listed).otherwise(spelled_out)
+
+
+def _conflicts(is_for_data: Column) -> Column:
+    """Parts that were understood, but cannot all be honoured."""
+    unranked, several = F.size("_ranked") == 0, F.size("_stated") > 1
+    only_ranks = F.size(_named(F.col("_superlatives"), W.EXTREMES)) < F.size("_superlatives")
+
+    def is_either_or(phrase: Column) -> Column:
+        return phrase.contains(" or ") & (F.size(F.array_distinct(mentions_in(phrase, "v")["entry"])) > 1)
+
+    conflicts = {
+        "_periods": F.size("_periods") > 1,
+        "_shapes": F.size(_named(F.col("_shapes"), W.SHAPES)) > 1,
+        "_groups": F.size(_named(F.split(_text_of("_groups", "_ranked"), " "), W.GRAINS)) > 1,
+        "_superlatives": (F.size("_superlatives") > 1) | (unranked & (several | only_ranks)),
+        "_aggregates": several,
+        "_choices": F.exists("_choices", is_either_or),
     }
+    named = (F.when(conflict, untagged(F.array_join(part, " and "))) for part, conflict in conflicts.items())
+    return F.array_remove(F.array_compact(F.array(*named, F.when(~is_for_data, "a request for action or advice"))), "")
 
 
-def _mentioned_measures(model: SemanticModel) -> Column:
-    """The measures that a question names, in order. Synonyms only count if it names none outright."""
+def _period(words: Column, today: Column) -> Column:
+    """The first and last day that the words mean, by the calendar. An open end is null."""
+    dates = F.transform(F.regexp_extract_all(words, F.lit(DATE), 0), lambda text: text.try_cast("date"))
+    day = F.when(words.endswith("yesterday"), F.date_sub(today, 1)).when(words.endswith("today"), today)
+    day, monday, first_of_month = F.coalesce(day, F.get(dates, 0)), F.trunc(today, "week"), month_of(today)
+    spans = {
+        "last month": (F.add_months(first_of_month, -1), F.date_sub(first_of_month, 1)),
+        "this month": (first_of_month, F.last_day(today)),
+        "last week": (F.date_sub(monday, 7), F.date_sub(monday, 1)),
+        "this week": (monday, F.date_add(monday, 6)),
+        "past week": (F.date_sub(today, 7), F.date_sub(today, 1)),
+        r"(from|between) \S+ ": (day, F.get(dates, 1)),
+        "since|from": (day, None),
+        "after": (F.date_add(day, 1), None),
+        "before": (None, F.date_sub(day, 1)),
+        "until|through": (None, day),
+        "": (day, day),
+    }
 
-    def in_order(patterns: dict[str, str]) -> Column:
-        places = (
-            F.struct(F.regexp_instr("_wording", F.lit(p)).alias("place"), F.lit(w).alias("word"))
-            for w, p in patterns.items()
-        )
-        return F.filter(F.sort_array(F.array(*places)), lambda mention: mention["place"] > 0)["word"]
+    def span(first: Column | None, last: Column | None) -> Column:
+        exists = F.forall(dates, lambda date: date.isNotNull()).alias("exists")
+        return F.struct(F.lit(first).cast("date").alias("first"), F.lit(last).cast("date").alias("last"), exists)
 
-    outright = in_order({measure.word: _with_typos(measure.word) for measure in model.measures})
-    by_synonym = in_order({measure.word: whole_phrase((measure.word, *measure.synonyms)) for measure in model.measures})
-    return let(outright, lambda named: F.when(F.size(named) > 0, named).otherwise(by_synonym))
+    meant = F.coalesce(*(F.when(words.rlike(f"^({opening})"), span(*days)) for opening, days in spans.items()))
+    return meant.withField("words", words)
 
 
-def _with_typos(word: str) -> str:
-    if len(word) < TYPO_TOLERANT_LENGTH:
-        return f"(^| ){word}|{word}( |$)"
-    return "|".join([word, whole_phrase(word[:gap] + word[gap + 1 :] for gap in range(len(word)))])
+def _follow_up(questions: DataFrame, order: SlicedOrder, columns: list[tuple[str, str]]) -> DataFrame:
+    """A question that stands alone sets every slot, and a follow-up only those it fills. The last setting holds.
 
+    The conditions on each column are a slot of their own.
+    """
 
-def _mentioned_values(worded: DataFrame, values: DataFrame) -> DataFrame:
-    """Per message, the dimension values that it spells out, as ``filters``. A join, so there may be any number."""
+    def on_column(table: str, name: str) -> Column:
+        return _if_any(F.filter("conditions", lambda c: (c["entry"]["table"] == table) & (c["entry"]["column"] == name)))
 
-    def padded(wording: Column | str) -> Column:
-        return F.concat(F.lit(" "), wording, F.lit(" "))
+    def setting(value: Column) -> Column:
+        return F.when(~F.col("follows") | value.isNotNull(), F.struct("turn", value.alias("value")))
+
+    conditions = {f"_on_{number}": on_column(*names) for number, names in enumerate(sorted(columns))}
+    has_partner = ~(first_cued(F.col("shape"), W.SHAPES).eqNullSafe(W.RELATION) & (F.array_size("measures") == 1))
+    topic = F.when(has_partner & F.col("measures").isNotNull(), F.struct("turn", F.col("measures").alias("value")))
+    settings = {
+        **{name: setting(F.col(name)) for name in (*_SLOTS, *conditions)},
+        "first_model": F.when(~F.col("follows"), F.struct("turn", F.col("model_path").alias("value"))),
+        "topic": topic,
+    }
+    latest = order.annotate(questions.withColumns(conditions), running_max={f"{n}_set": s for n, s in settings.items()})
+    kept = [F.coalesce(f"{name}_set.value", F.array()) for name in conditions]
+    return latest.select(
+        *(name for name in questions.columns if name not in (*_SLOTS, "conditions", "follows")),
+        *(F.col(f"{name}_set.value").alias(name) for name in settings if name not in conditions),
+        F.concat(F.slice("conditions", 1, 0), *kept).alias("conditions"),
+    )
 
-    known = stage(values.withColumns({"term": F.get(terms("value"), 0), "phrase": F.array_join(terms("value"), " ")}))
-    words = worded.select(*MESSAGE_KEY, "_wording", F.explode(F.array_distinct("_terms")).alias("term"))
-    openings = lookup(keep_keys_of(known, words, ["term"]), known, ["term"], "inner")
-    mentions = openings.where(F.contains(padded("_wording"), padded("phrase")))
-    filters = F.sort_array(F.collect_set(F.struct("dimension", "value")))
-    return mentions.groupBy(MESSAGE_KEY).agg(filters.alias("filters"))
 
+def _resolved(questions: DataFrame) -> DataFrame:
+    """Apply the model's defaults, and add what only shows once all slots are known."""
+    shape, none = F.coalesce(first_cued(F.col("shape"), W.SHAPES), F.lit(W.SUMMARY)), F.array()
+    # "Any correlation with defects?" takes its other measure from the topic so far.
+    lacks_partner = (shape == W.RELATION) & (F.array_size("measures") == 1)
+    measures = F.coalesce(F.when(lacks_partner, F.concat("measures", F.slice("topic", 1, 1))), "measures", none)
 
-def _inherit(questions: DataFrame) -> DataFrame:
-    """Complete a follow-up, such as 'and yesterday?', from the last question that named a measure."""
-    topical = F.filter("_earlier", lambda slots: F.size(slots["measures"]) > 0)
-    questions = questions.withColumn("_last", F.try_element_at(topical, F.lit(-1)))
-    last, count = F.col("_last"), F.size("measures")
-    follows = F.col("_follows") & (count == 0)
-    lacks_partner = (F.col("shape") == RELATION) & (count == 1)
-    completed = {name: F.coalesce(name, F.when(follows, last[name])) for name in SLOTS}
-    with_earlier = F.when(follows | lacks_partner, F.array_union("measures", last["measures"]))
-    completed["measures"] = F.coalesce(with_earlier, "measures")
-    return questions.withColumns(completed).drop("_earlier", "_last", "_follows")
+    def figure(measure: Column) -> Column:
+        function = F.coalesce("aggregate", measure["function"], measure["entry"]["aggregate"])
+        totals_rows = (measure["entry"]["holds"] == ROWS) & (function == "sum")
+        return measure.withField("function", F.when(totals_rows, "count").otherwise(function))
 
+    def merged(condition: Column) -> Column:
+        alike = F.filter("conditions", lambda other: other.dropFields("operands") == condition.dropFields("operands"))
+        operands = F.sort_array(F.array_distinct(F.flatten(alike["operands"])))
+        return F.when(condition["operator"].endswith("IN"), condition.withField("operands", operands)).otherwise(condition)
 
-def _with_defaults(questions: DataFrame, model: SemanticModel) -> DataFrame:
-    lone_relation = (F.col("shape") == RELATION) & (F.size("measures") < 2)
-    shape = F.when(lone_relation, SPREAD).otherwise(F.coalesce("shape", F.lit(SUMMARY)))
-    usual_grouping = F.when(shape == RANKING, model.rank_by).when(shape.isin(SUMMARY, SHARE), model.compare_by)
-    return questions.withColumns(
+    questions = questions.withColumns(
+        {
+            "figures": F.array_distinct(F.transform(measures, figure)),
+            "conditions": F.array_distinct(F.transform("conditions", merged)),
+        }
+    )
+    first = F.get("figures", 0)
+    clocks = F.concat(F.coalesce("clocks", none), "model_clocks")
+    compared = F.filter("conditions", lambda c: F.col("compares") & (c["operator"] == "IN") & (F.size(c["operands"]) > 1))
+    # Parts of a whole make no sense for a temperature, so its breakdown is its average per group.
+    is_plain = F.col("shape").eqNullSafe("breakdown") & ~first["function"].isin("sum", "count")
+    is_plain |= (shape == W.FREQUENCY) & (first["entry"]["holds"] == ROWS)
+    questions = questions.withColumns(
         {
-            "shape": shape,
-            "grain": F.coalesce("grain", F.lit("day")),
-            "group_by": F.coalesce("group_by", usual_grouping),
-            "top": F.coalesce("top", F.lit(1)),
-            "direction": F.coalesce("direction", F.lit("highest")),
-            "filters": F.coalesce("filters", F.array()),
+            "shape": F.when(is_plain, W.SUMMARY).otherwise(shape),
+            "dimensions": F.coalesce("grouping.dimensions", compared["entry"]),
+            "grain": F.col("grouping.grain"),
+            "clock": F.get(F.filter(clocks, lambda entry: entry["table"] == first["entry"]["table"]), 0)["expression"],
         }
     )
+    obstacles = F.concat(*(F.coalesce(found, none) for found in ("obstacles", "grouping.unknown")), _misfits())
+    spent = "measures", "aggregate", "grouping", "clocks", "model_clocks", "compares", "first_model", "topic"
+    return questions.withColumn("obstacles", obstacles).drop(*spent)
+
+
+def _misfits() -> Column:
+    shape, figures, count = F.col("shape"), F.col("figures"), F.size("figures")
+    groups = F.size("dimensions") + F.col("grain").isNotNull().cast("int")
+    is_ranked, is_special = F.col("ranking").isNotNull(), shape != W.SUMMARY
+    counts_rows = F.array_contains(figures["entry"]["holds"], ROWS)
+
+    def is_unfit(figure: Column) -> Column:
+        fits = F.when(figure["entry"]["holds"] == ROWS, figure["function"] == "count")
+        return ~F.coalesce(fits, figure["function"].isin(*AGGREGATE_WORDS), F.lit(False))
+
+    needs_clock = F.col("grain").isNotNull() | F.col("period").isNotNull() | (shape == W.LISTING)
+    restates = F.col("aggregate").isNotNull() & ~((shape == W.SHARE) & (F.col("aggregate") == "sum"))
+    misfits = {
+        "a follow-up under another model": ~F.col("first_model").eqNullSafe(F.col("model_path")),
+        "measures of different tables": F.size(F.array_distinct(figures["entry"]["table"])) > 1,
+        "an aggregate that the measure does not have": ~is_special & F.exists(figures, is_unfit),
+        "a time that the model does not have": needs_clock & F.col("clock").isNull(),
+        "a date that does not exist": ~F.col("period.exists"),
+        "a ranking that is not of one figure by one group": is_ranked & (is_special | (groups != 1)),
+        "a correlation that is not of two measures": (shape == W.RELATION) & (count != 2),
+        "more than one measure": shape.isin(W.SPREAD, W.SHARE, W.FREQUENCY) & (count > 1),
+        "figures of figures": is_special & (restates | (counts_rows & (shape != W.SHARE))),
+        "a share without its parts": (shape == W.SHARE) & (groups == 0) & (F.size("conditions") == 0),
+    }
+    return F.array_compact(F.array(*(F.when((count > 0) & misfit, reason) for reason, misfit in misfits.items())))

@@ -1,101 +1,120 @@
-"""Semantic models: how the words of a question relate to the columns of a table."""
+"""Semantic models: how the words of a question relate to the columns of tables.
+
+Translation reads models as a *vocabulary*, a table with one row per usable entry. ``model_entries`` loads one from
+stored models. The built-in model here serves chats that name none, and the fixed chart rules.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.sources.frames import small_frame
 
+MEASURE, DIMENSION, TIME = "measure", "dimension", "time"
+
+# What an entry's column holds. ROWS is for a measure that has no column and counts rows.
+TEXT, EXACT, FLOAT, OTHER, ROWS = "text", "exact", "float", "other", "rows"
+
+VOCABULARY_SCHEMA = """
+    model_path string, entry_name string, kind string, table_name string, column_name string, expression string,
+    holds string, default_aggregate string, unit string, phrases array<string>, sample_values array<string>"""
+
+AGGREGATE_WORDS = {"avg": "average", "sum": "total", "max": "maximum", "min": "minimum", "count": "number of"}
+
+# The column on which a model's tables meet.
+JOIN_KEY = "machine_id"
+
 
 @dataclass(frozen=True)
 class Measure:
-    """A numeric column: the word for it, the SQL function that summarises it, and its unit."""
+    """A numeric column: the word for it, the SQL function that usually summarises it, and its unit."""
 
     word: str
     column: str
+    holds: str
     aggregate: str
     unit: str = ""
     synonyms: tuple[str, ...] = ()
 
-    @property
-    def label(self) -> str:
-        return self.column.replace("_", " ")
-
 
 @dataclass(frozen=True)
 class Dimension:
-    """A column to group and filter by: its label, a pattern for the ways to name it, and its usual values."""
+    """A column to group and filter by: the ways to name it, its usual values, and its SQL if it is computed."""
 
     column: str
-    label: str
-    named_by: str
+    names: tuple[str, ...]
     values: tuple[str, ...] = ()
+    expression: str | None = None
 
 
 @dataclass(frozen=True)
 class SemanticModel:
-    """A table's vocabulary, and the dimensions to use where a question names none."""
+    """One table's words, and the dimension to compare by where a question names none."""
 
+    path: str
     table: str
     time: str
+    rows_are: str
     measures: tuple[Measure, ...]
     dimensions: tuple[Dimension, ...]
     compare_by: str
-    rank_by: str
-    overview_by: str
-
-    def of_measure(self, word: Column, attribute: str) -> Column:
-        """An attribute of the measure with the given word."""
-        return _look_up(word, {measure.word: getattr(measure, attribute) for measure in self.measures})
 
-    def dimension_label(self, name: Column) -> Column:
-        return _look_up(name, {dimension.column: dimension.label for dimension in self.dimensions})
+    def vocabulary(self, spark: SparkSession) -> DataFrame:
+        def entry(kind, names, column, holds, aggregate=None, unit=None, values=(), expression=None) -> tuple:
+            described = self.table, column, expression or column, holds, aggregate, unit
+            return self.path, names[0], kind, *described, list(names), list(values)
 
-    def listed_values(self, spark: SparkSession) -> DataFrame:
-        """The ``dimension`` and ``value`` pairs that the model itself lists."""
-        pairs = [(dimension.column, value) for dimension in self.dimensions for value in dimension.values]
-        return small_frame(spark, pairs, "dimension string, value string")
+        entries = [entry(TIME, ["day"], self.time, OTHER), entry(MEASURE, [self.rows_are], None, ROWS, "count")]
+        for m in self.measures:
+            names = m.column.replace("_", " "), m.word, *m.synonyms
+            entries.append(entry(MEASURE, names, m.column, m.holds, m.aggregate, m.unit))
+        for d in self.dimensions:
+            holds = TEXT if d.values else EXACT
+            entries.append(entry(DIMENSION, d.names, d.column, holds, values=d.values, expression=d.expression))
+        return small_frame(spark, entries, VOCABULARY_SCHEMA)
 
     def values_in(self, rows: DataFrame) -> DataFrame:
-        """The ``dimension`` and ``value`` pairs that the table holds, for the dimensions that list any."""
-        columns = [dimension.column for dimension in self.dimensions if dimension.values]
-        return rows.unpivot([], columns, "dimension", "value").dropna().distinct()
-
-
-def _look_up(key: Column, table: dict[str, str]) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
+        """What the table really holds in the columns for which the model lists values."""
+        columns = [dimension.column for dimension in self.dimensions if dimension.values and not dimension.expression]
+        values = rows.unpivot([], columns, "column_name", "value").dropna().distinct()
+        return values.withColumn("table_name", F.lit(self.table))
 
 
 FACTORY = SemanticModel(
+    path="(built in)",
     table="raw_readings",
     time="ts",
+    rows_are="readings",
     measures=(
-        Measure("temperature", "temperature", "AVG", "°C", ("temp", "heat")),
-        Measure("vibration", "vibration", "AVG", "mm/s²"),
-        Measure("power", "power_usage", "AVG", "kW", ("energy", "electricity")),
-        Measure("pressure", "pressure", "AVG", "psi"),
-        Measure("humidity", "humidity", "AVG", "%", ("moisture",)),
-        Measure("units", "units_produced", "SUM", synonyms=("output", "made", "produced")),
-        Measure("defects", "defects_detected", "SUM", synonyms=("scrap", "rejects")),
-        Measure("downtime", "downtime_minutes", "SUM", "minutes", ("stop", "stops", "stoppages")),
+        Measure("temperature", "temperature", FLOAT, "avg", "°C", ("temp", "heat")),
+        Measure("vibration", "vibration", FLOAT, "avg", "mm/s²"),
+        Measure("power", "power_usage", FLOAT, "avg", "kW", ("energy", "electricity")),
+        Measure("pressure", "pressure", FLOAT, "avg", "psi"),
+        Measure("humidity", "humidity", FLOAT, "avg", "%", ("moisture",)),
+        Measure("units", "units_produced", EXACT, "sum", synonyms=("output", "made", "produced")),
+        Measure("defects", "defects_detected", EXACT, "sum", synonyms=("scrap", "rejects")),
+        Measure("downtime", "downtime_minutes", FLOAT, "sum", "minutes", ("stop", "stops", "stoppages")),
     ),
     dimensions=(
         Dimension(
-            "machine_type", "machine type", "machine types?", ("Coater", "Cutter", "Grinder", "Kiln", "Mill", "Press")
+            "machine_type", ("machine type", "machine types"), ("Coater", "Cutter", "Grinder", "Kiln", "Mill", "Press")
         ),
         Dimension(
             "product_type",
-            "product type",
-            "product types?|products?",
+            ("product type", "product types", "product", "products"),
             ("Bracket", "Flange", "Gasket", "Housing", "Panel", "Rotor", "Spindle"),
         ),
-        Dimension("status", "status", "status(es)?", ("Maintenance", "Offline", "Operational")),
-        Dimension("machine_id", "machine", "machines?"),
+        Dimension("status", ("status", "statuses"), ("Maintenance", "Offline", "Operational")),
+        Dimension("machine_id", ("machine", "machines")),
+        Dimension(
+            "shift",
+            ("shift", "shifts"),
+            ("day shift", "night shift"),
+            "CASE WHEN hour(ts) BETWEEN 6 AND 21 THEN 'day shift' WHEN ts IS NOT NULL THEN 'night shift' END",
+        ),
     ),
     compare_by="machine_type",
-    rank_by="machine_id",
-    overview_by="status",
 )

@@ -1,224 +1,138 @@
-"""Interpreted questions, written out as one plain sentence or as SQL."""
+"""Questions, written out as one plain sentence or as SQL. What cannot be answered as asked gets suggestions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.assistant.interpretation import (
-    FREQUENCY,
-    LISTING,
-    RANKING,
-    RELATION,
-    SHARE,
-    SPREAD,
-    SUMMARY,
-    TREND,
-    interpret,
-)
-from tierforge.assistant.messages import MESSAGE_KEY, SQL, SUGGESTIONS, USER
-from tierforge.assistant.semantics import FACTORY, SemanticModel
-from tierforge.functions.text import fill_template
-
-# A share of one shift is taken of the whole day instead of being broken down by a dimension.
-_SHIFT_SHARE = "shift_share"
+from tierforge.assistant.interpretation import interpret
+from tierforge.assistant.messages import MESSAGE_KEY, SQL, SUGGESTIONS, user_questions
+from tierforge.assistant.semantics import AGGREGATE_WORDS, DIMENSION, FACTORY, MEASURE, ROWS, SemanticModel
+from tierforge.assistant.statements import PORTION, RANKING, form, group_count, with_statement
+from tierforge.assistant.wordings import COMPARISONS, FREQUENCY, LISTING, RELATION, SHARE, SPREAD, SUMMARY
+from tierforge.functions.text import fill_chosen_template, fill_template, listed, looked_up
+from tierforge.operators.skew import lookup
+from tierforge.sources.frames import union_all
+from tierforge.sources.scratch import stage
 
 SENTENCES = {
-    TREND: "Show the {figures} per {grain}{for_each}{scope}.",
-    RELATION: "Show the correlation between {first} and {second}{for_each}{scope}.",
-    SPREAD: "Show the distribution of {first}{for_each}{scope}.",
-    SHARE: "Show the share of total {first}{for_each}{scope}.",
-    _SHIFT_SHARE: "Show the {shift} shift's share of total {first}{scope}.",
-    RANKING: "List the {ranked} with the {direction} {first_figure}{scope}.",
-    FREQUENCY: "Count the readings with any {first}{for_each}{scope}.",
-    LISTING: "List every reading of {names} with its time{scope}.",
     SUMMARY: "Show the {figures}{for_each}{scope}.",
+    RANKING: "List the {ranked} with the {direction} {figures}{scope}.",
+    RELATION: "Show the correlation between {names}{for_each}{scope}.",
+    SPREAD: "Show the distribution of {names}{for_each}{scope}.",
+    SHARE: "Show the share of total {names}{for_each}{scope}.",
+    PORTION: "Show the share of total {names}{scope}.",
+    FREQUENCY: "Count the readings with any {names}{for_each}{scope}.",
+    LISTING: "List every reading of {names} with its time{for_each}{scope}.",
 }
-
-_FROM = "FROM {table} WHERE {conditions}"
-STATEMENTS = {
-    TREND: f"SELECT date_trunc('{{grain}}', {{time}}) AS {{grain}}_start, {{group}}{{figures}} {_FROM} GROUP BY ALL",
-    RELATION: f"SELECT {{group}}corr({{first}}, {{second}}) AS correlation, COUNT(*) AS readings {_FROM} GROUP BY ALL",
-    SPREAD: "SELECT {group}MIN({first}) AS minimum, AVG({first}) AS mean, STDDEV_SAMP({first}) AS deviation, "
-    f"MAX({{first}}) AS maximum {_FROM} GROUP BY ALL",
-    SHARE: f"WITH parts AS (SELECT {{group}}SUM({{first}}) AS total {_FROM} GROUP BY ALL) "
-    "SELECT {group}total / NULLIF((SELECT SUM(total) FROM parts), 0) AS share FROM parts",
-    _SHIFT_SHARE: f"SELECT SUM({{first}}) FILTER (WHERE {{in_shift}}) / NULLIF(SUM({{first}}), 0) AS share {_FROM}",
-    RANKING: f"SELECT {{group}}{{figures}} {_FROM} GROUP BY ALL ORDER BY 2 {{order}}, 1 LIMIT {{top}}",
-    FREQUENCY: f"SELECT {{group}}COUNT(*) AS readings {_FROM} AND {{first}} > 0 GROUP BY ALL",
-    LISTING: f"SELECT {{time}}, {{group}}{{names}} {_FROM}",
-    SUMMARY: f"SELECT {{group}}{{figures}} {_FROM} GROUP BY ALL",
+OPERATOR_WORDS = {
+    "IN": "is",
+    "NOT IN": "is not",
+    "BETWEEN": "is between",
+    **{operator: f"is {phrases[0]}" for operator, phrases in COMPARISONS.items()},
 }
 
 SUGGESTED_QUESTIONS = (
-    "What is the daily {first} trend{about}?",
-    "What is the breakdown of {last} by {compared}?",
-    "Which {ranked} has the most {last}{about}?",
+    "What is the maximum {first}?",
+    "What is the average {last} per {dimension}?",
+    "Which {dimension} has the highest {first}?",
 )
 
-# The first and last day of each period, counted back from the day of the question, and the day shift's hours.
-PERIOD_DAYS = {"today": (0, 0), "yesterday": (1, 1), "in the past week": (7, 1)}
-DAY_SHIFT = "BETWEEN 6 AND 21"
-
 
 def simplify_questions(messages: DataFrame, model: SemanticModel = FACTORY) -> DataFrame:
     """Reword each user question as one sentence that names only what the table holds.
 
-    A question that names no measure gets a request for an overview, and ``is_about_data`` false.
-    """
-    questions = interpret(messages, model, model.listed_values(messages.sparkSession))
-    understood = F.size("measures") > 0
-    simplified = F.when(understood, _sentence(model)).otherwise(_overview(model)).alias("simplified")
-    return questions.select(*MESSAGE_KEY, "question", simplified, understood.alias("is_about_data"), "ignored")
-
-
-def translate_conversations(messages: DataFrame, table: DataFrame, model: SemanticModel = FACTORY) -> DataFrame:
-    """Answer each conversation's last question with SQL over the table, or with questions to ask instead.
-
-    ``interpretation`` says what the SQL computes and ``ignored`` what it leaves out. Statements hold only the
-    model's column names, the table's own values and whole numbers, never the user's text.
+    ``ignored`` names whatever the sentence leaves out. A question that asks for no data becomes a request for
+    suggestions, and has ``is_about_data`` false.
     """
-    last_turns = messages.where(F.col("role") == USER).groupBy("conv_id").agg(F.max("turn").alias("turn"))
-    questions = interpret(messages, model, model.values_in(table)).join(last_turns, MESSAGE_KEY, "left_semi")
-    understood = F.size("measures") > 0
+    asked = stage(user_questions(messages, "sent_at", F.lit(model.path).alias("model_path")))
+    questions = interpret(asked, model.vocabulary(messages.sparkSession))
+    is_about_data = F.col("is_for_data") & (F.size("figures") > 0)
+    topic = F.coalesce(F.nullif(_names(), F.lit("")), F.lit(f"the {model.rows_are}"))
+    simplified = F.when(is_about_data, _sentence()).otherwise(F.format_string("Suggest questions about %s.", topic))
     return questions.select(
-        *MESSAGE_KEY,
-        "question",
-        F.when(understood, SQL).otherwise(SUGGESTIONS).alias("reply_type"),
-        F.when(understood, _sentence(model)).alias("interpretation"),
-        F.when(understood, _statement(model)).alias("statement"),
-        F.when(~understood, _suggestions(model)).alias("suggestions"),
-        "ignored",
-    )
-
-
-def _sentence(model: SemanticModel) -> Column:
-    def label(word: Column) -> Column:
-        return model.of_measure(word, "label")
-
-    def figure(word: Column) -> Column:
-        return F.concat(
-            F.when(model.of_measure(word, "aggregate") == "SUM", "total ").otherwise("average "), label(word)
-        )
-
-    grouping = model.dimension_label(F.col("group_by"))
-    return _by_shape(
-        SENTENCES,
-        first=label(F.get("measures", 0)),
-        second=label(F.get("measures", 1)),
-        first_figure=figure(F.get("measures", 0)),
-        figures=_listed("measures", figure, " and "),
-        names=_listed("measures", label, " and "),
-        for_each=F.concat(F.lit(" for each "), grouping),
-        ranked=F.when(F.col("top") == 1, grouping).otherwise(F.format_string("%d %ss", "top", grouping)),
-        scope=_scope(model),
-        **{name: F.col(name) for name in ("grain", "direction", "shift")},
+        *MESSAGE_KEY, "question", simplified.alias("simplified"), is_about_data.alias("is_about_data"), _ignored()
     )
 
 
-def _overview(model: SemanticModel) -> Column:
-    fields = {"grouping": model.dimension_label(F.lit(model.overview_by)), "scope": _scope(model)}
-    return fill_template("Count the readings for each {grouping}{scope}.", fields)
+def translate(questions: DataFrame, vocabulary: DataFrame, values: DataFrame | None = None) -> DataFrame:
+    """Give each question, as ``interpret`` takes them, a ``statement`` or else ``suggestions`` that its model can answer.
 
-
-def _scope(model: SemanticModel) -> Column:
-    def restriction(dimension: Column) -> Column:
-        return F.concat(model.dimension_label(dimension), F.lit(" is "), F.array_join(_values_of(dimension), " or "))
-
-    return F.concat_ws(
-        "",
-        F.when(~_is_shift_share(), F.concat(F.lit(" on the "), "shift", F.lit(" shift"))),
-        F.concat(F.lit(" "), "period"),
-        F.when(F.size("filters") > 0, F.concat(F.lit(" where "), _listed(_filtered(), restriction, " and "))),
+    ``interpretation`` says what the SQL computes, ``group_count`` how many of its columns name a group, and ``ignored``
+    what could not be honoured. Only asides may be ignored by a question that gets SQL.
+    """
+    written = lookup(with_statement(interpret(questions, vocabulary, values)), _suggestions(vocabulary), ["model_path"])
+    understood = (F.size("figures") > 0) & (F.size("obstacles") == 0)
+    return written.select(
+        *questions.columns,
+        F.when(understood, SQL).otherwise(SUGGESTIONS).alias("reply_type"),
+        F.when(understood, _sentence()).alias("interpretation"),
+        F.when(understood, F.col("statement")).alias("statement"),
+        F.when(understood, group_count()).alias("group_count"),
+        F.when(~understood, F.coalesce("suggestions", F.array())).alias("suggestions"),
+        _ignored(),
     )
 
 
-def _statement(model: SemanticModel) -> Column:
-    def name(word: Column) -> Column:
-        return model.of_measure(word, "column")
+def translate_conversations(
+    messages: DataFrame, table: DataFrame, vocabulary: DataFrame | None = None, fallback: SemanticModel = FACTORY
+) -> DataFrame:
+    """Answer each conversation's last question with SQL, or with questions to ask instead, one per line.
 
-    def figure(word: Column) -> Column:
-        function = model.of_measure(word, "aggregate")
-        return F.format_string("%s(%s) AS %s_%s", function, name(word), F.lower(function), name(word))
+    A question is read with its own ``semantic_model`` if the vocabulary has that, else with ``fallback``. The values
+    that ``table`` really holds are recognised too.
+    """
+    vocabulary = stage(union_all(filter(None, [fallback.vocabulary(messages.sparkSession), vocabulary])))
+    known = vocabulary.select(F.col("model_path").alias("semantic_model"), "model_path").distinct()
+    asked = lookup(user_questions(messages, "sent_at", "semantic_model"), known, ["semantic_model"])
+    asked = stage(asked.fillna({"model_path": fallback.path}))
+    last_turns = asked.groupBy("conv_id").agg(F.max("turn").alias("turn"))
+    replies = translate(asked, vocabulary, fallback.values_in(table)).join(last_turns, MESSAGE_KEY, "left_semi")
+    suggestions = F.array_join("suggestions", "\n").alias("suggestions")
+    return replies.select(*MESSAGE_KEY, "question", "reply_type", "interpretation", "statement", suggestions, "ignored")
 
-    def is_number(word: Column) -> Column:
-        return F.format_string("NOT isnan(%s)", name(word))
 
-    def restriction(dimension: Column) -> Column:
-        return F.format_string("%s IN (%s)", dimension, _listed(_values_of(dimension), _sql_literal, ", "))
+def _ignored() -> Column:
+    return F.nullif(F.array_join(F.concat("obstacles", "asides"), ", "), F.lit("")).alias("ignored")
 
-    shift, hour = F.col("shift"), f"hour({model.time})"
-    in_shift = F.when(shift == "day", f"{hour} {DAY_SHIFT}").when(shift == "night", f"{hour} NOT {DAY_SHIFT}")
-    conditions = F.concat_ws(
-        " AND ",
-        F.transform("measures", is_number),
-        F.transform(_filtered(), restriction),
-        F.when(~_is_shift_share(), in_shift),
-        F.when(F.col("shape") == RANKING, F.concat("group_by", F.lit(" IS NOT NULL"))),
-        _in_period(model),
-    )
-    return _by_shape(
-        STATEMENTS,
-        table=F.lit(model.table),
-        time=F.lit(model.time),
-        first=name(F.get("measures", 0)),
-        second=name(F.get("measures", 1)),
-        figures=_listed("measures", figure, ", "),
-        names=_listed("measures", name, ", "),
-        group=F.concat("group_by", F.lit(", ")),
-        conditions=conditions,
-        in_shift=in_shift,
-        order=F.when(F.col("direction") == "lowest", "ASC").otherwise("DESC"),
-        grain=F.col("grain"),
-        top=F.col("top"),
-    )
 
+def _names() -> Column:
+    return F.array_join(F.array_distinct("figures.entry.label"), " and ")
 
-def _in_period(model: SemanticModel) -> Column:
-    def days_back(count: int) -> Column:
-        return F.date_sub(F.col("sent_at").cast("date"), count).cast("string")
 
-    pattern = f"CAST({model.time} AS DATE) BETWEEN DATE '%s' AND DATE '%s'"
-    periods = PERIOD_DAYS.items()
-    return F.coalesce(
-        *(F.when(F.col("period") == name, F.format_string(pattern, *map(days_back, days))) for name, days in periods)
-    )
+def _sentence() -> Column:
+    def figure(figure: Column) -> Column:
+        return F.concat_ws(" ", looked_up(figure["function"], AGGREGATE_WORDS), figure["entry"]["label"])
 
+    def restriction(condition: Column) -> Column:
+        operator, operands = condition["operator"], condition["operands"]
+        values = F.when(operator == "BETWEEN", F.array_join(operands, " and ")).otherwise(F.array_join(operands, " or "))
+        return F.concat_ws(" ", condition["entry"]["label"], looked_up(operator, OPERATOR_WORDS), values)
 
-def _suggestions(model: SemanticModel) -> Column:
-    """Three answerable questions, one per line, about whatever the user did mention."""
+    dimensions, top = F.nullif(F.array_join("dimensions.label", " and "), F.lit("")), F.col("ranking.top")
+    ranked = F.coalesce(dimensions, "grain")
+    period = F.regexp_replace(F.regexp_replace("period.words", r"^(?=\d)", "on "), "^(?=past)", "in the ")
+    restrictions = F.nullif(listed("conditions", restriction, " and "), F.lit(""))
     fields = {
-        "about": F.concat(F.lit(" for "), F.get("filters", 0)["value"]),
-        "first": F.lit(model.measures[0].word),
-        "last": F.lit(model.measures[-1].word),
-        "compared": model.dimension_label(F.lit(model.compare_by)),
-        "ranked": model.dimension_label(F.lit(model.rank_by)),
+        "figures": listed("figures", figure, " and "),
+        "names": _names(),
+        "for_each": F.concat_ws("", F.concat(F.lit(" per "), "grain"), F.concat(F.lit(" for each "), dimensions)),
+        "ranked": F.when(top == 1, ranked).otherwise(F.format_string("%d %ss", top, F.regexp_replace(ranked, "s$", "se"))),
+        "direction": F.col("ranking.direction"),
+        "scope": F.concat_ws("", F.concat(F.lit(" "), period), F.concat(F.lit(" where "), restrictions)),
     }
-    return fill_template("\n".join(SUGGESTED_QUESTIONS), fields)
-
-
-def _by_shape(templates: Mapping[str, str], **fields: Column) -> Column:
-    shape = F.when(_is_shift_share(), _SHIFT_SHARE).otherwise(F.col("shape"))
-    return F.coalesce(*(F.when(shape == name, fill_template(template, fields)) for name, template in templates.items()))
-
-
-def _is_shift_share() -> Column:
-    return (F.col("shape") == SHARE) & F.col("shift").isNotNull()
+    return fill_chosen_template(form(), SENTENCES, fields)
 
 
-def _filtered() -> Column:
-    return F.array_distinct("filters.dimension")
-
-
-def _values_of(dimension: Column) -> Column:
-    return F.filter("filters", lambda mention: mention["dimension"] == dimension)["value"]
-
-
-def _listed(values: Column | str, write: Callable[[Column], Column], separator: str) -> Column:
-    return F.array_join(F.transform(values, write), separator)
-
-
-def _sql_literal(value: Column) -> Column:
-    return F.format_string("'%s'", F.regexp_replace(value, r"(['\\])", "$1$1"))
+def _suggestions(vocabulary: DataFrame) -> DataFrame:
+    """Per model, some questions made from its own entries."""
+    entries = vocabulary.where((F.col("holds") != ROWS) & (F.size("phrases") > 0))
+    measure, dimension = (F.when(F.col("kind") == kind, F.get("phrases", 0)) for kind in (MEASURE, DIMENSION))
+    fields = {
+        "first": F.min(measure),
+        "last": F.max(measure),
+        "dimension": F.max(F.when(dimension.isNotNull(), F.struct(F.array_size("sample_values"), dimension)))["col2"],
+    }
+    questions = F.array(*(fill_template(question, fields) for question in SUGGESTED_QUESTIONS))
+    possible = F.when(fields["first"].isNull(), 0).when(fields["dimension"].isNull(), 1).otherwise(F.size(questions))
+    return entries.groupBy("model_path").agg(F.slice(questions, 1, possible).alias("suggestions"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from string import Formatter
 
 from pyspark.sql import Column
@@ -73,3 +73,21 @@ def fill_template(template: str, fields: Mapping[str, Column]) -> Column:
     for literal, name, _, _ in Formatter().parse(template):
         parts += [F.lit(literal)] if name is None else [F.lit(literal), fields[name]]
     return F.concat_ws("", *parts)
+
+
+def fill_chosen_template(choice: Column, templates: Mapping[str, str], fields: Mapping[str, Column]) -> Column:
+    """``fill_template`` for the template that ``choice`` names. The fields appear once in the plan, not per template."""
+
+    def fill(values: Column) -> Column:
+        named = {name: values[name] for name in fields}
+        return F.coalesce(*(F.when(choice == key, fill_template(text, named)) for key, text in templates.items()))
+
+    return let(F.struct(*(value.alias(name) for name, value in fields.items())), fill)
+
+
+def listed(values: Column | str, write: Callable[[Column], Column], separator: str) -> Column:
+    return F.array_join(F.transform(values, write), separator)
+
+
+def looked_up(key: Column, table: Mapping[str, str]) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)

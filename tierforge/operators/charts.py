@@ -33,8 +33,8 @@ def line(rows: DataFrame, time: str, y: str, grain: str, series: Sequence[str] =
     )
 
 
-def thin_line(rows: DataFrame, time: str, y: str, grain: str, series: Sequence[str] = ()) -> DataFrame:
-    """The first, last, lowest and highest real point per series and period.
+def thin_line(rows: DataFrame, time: str, y: str, grain: str | Column, series: Sequence[str] = ()) -> DataFrame:
+    """The first, last, lowest and highest real point per series and period, which is a calendar grain or a column.
 
     With one period per pixel column these draw the same line as all points (Jugel et al., "M4", 2014).
     """
@@ -44,7 +44,8 @@ def thin_line(rows: DataFrame, time: str, y: str, grain: str, series: Sequence[s
         F.min(point), F.max(point), F.min_by(point, F.struct(value, at)), F.min_by(point, F.struct(-value, at))
     )
     points = rows.where(all_present([*series, time]) & is_finite(value))
-    periods = points.groupBy(*map(column, series), period_start(at, grain)).agg(chosen.alias("_points"))
+    period = period_start(at, grain) if isinstance(grain, str) else grain
+    periods = points.groupBy(*map(column, series), period).agg(chosen.alias("_points"))
     return periods.select(*map(column, series), F.inline(F.array_distinct("_points")))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierforge.assistant import conversations, rules
 from tierforge.assistant.messages import user_questions
 from tierforge.assistant.standalone import standalone_queries
-from tierforge.assistant.translation import simplify_questions, translate_conversations
+from tierforge.assistant.translation import simplify_questions
 from tierforge.queries.inputs import MARKER, MESSAGES, read, terms_sql
 
 _QUESTION_TERMS = f"(SELECT conv_id, turn, {terms_sql('question')} AS terms FROM {MESSAGES} WHERE role = 'user')"
@@ -133,11 +133,6 @@ def question_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     return simplify_questions(_messages(spark, data_dir))
 
 
-def question_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation's last question as SQL over the factory readings, or as questions to ask instead."""
-    return translate_conversations(_messages(spark, data_dir), read(spark, data_dir, "raw_readings"))
-
-
 def history_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question with its recent history folded in, as one standalone search query."""
     return standalone_queries(_messages(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierforge.assistant.answer_charts import write_answer_charts
 from tierforge.assistant.answers import ResultCache, answer_responses
+from tierforge.assistant.chart_choice import CHOICE_COLUMNS, choose_charts
 from tierforge.assistant.insights import describe_answers
 from tierforge.assistant.messages import MESSAGE_KEY, SQL, items_of_type, message_text
 from tierforge.assistant.responses import HISTORY_SCHEMA, append_replies, daily_error_rates, parse_responses
@@ -118,15 +119,26 @@ def analyst_answer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("response_id", "item_index", *MESSAGE_KEY, *outcome)
 
 
-def chart_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Axis labels and three or four key observations for each answer that returned rows."""
-    cache = _readings_cache(spark, data_dir)
+def _chart_choices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ResultCache]:
+    cache, choices = _readings_cache(spark, data_dir), scratch_layer(spark, "charts").table("chart_choices")
     answers = answer_responses(_responses(spark, data_dir), cache)
-    return describe_answers(answers, read(spark, data_dir, "chat_messages"), cache)
+    choices.replace(choose_charts(answers, read(spark, data_dir, "chat_messages"), cache))
+    return choices.read(), cache
+
+
+def answer_chart_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart type and axes of each answer, chosen from its question and its result together."""
+    choices, _ = _chart_choices(spark, data_dir)
+    return choices.select("response_id", "item_index", *CHOICE_COLUMNS)
+
+
+def chart_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Axis labels and three or four key observations on each measure of each answer that returned rows."""
+    return describe_answers(*_chart_choices(spark, data_dir), scratch_layer(spark, "charts").table("insights"))
 
 
 def answer_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of a line, bar, scatter or histogram chart for each distinct answer."""
-    cache, points = _readings_cache(spark, data_dir), scratch_layer(spark, "charts").table("answer_points")
-    write_answer_charts(answer_responses(_responses(spark, data_dir), cache), cache, points)
+    """The points of every chart that was chosen for a distinct answer, for all its series and measures."""
+    points = scratch_layer(spark, "charts").table("answer_points")
+    write_answer_charts(*_chart_choices(spark, data_dir), points)
     return points.read()
