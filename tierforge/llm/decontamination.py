@@ -25,10 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tierforge.functions.names import column
+from tierforge.functions.names import column, unused_name
 from tierforge.llm.batches import as_vectors, in_chunks
 from tierforge.llm.hamming_index import HammingIndex, window_fingerprints
-from tierforge.llm.rows import unused_name
 from tierforge.llm.words import Words, shingle_hashes
 from tierforge.operators.skew import lookup
 from tierforge.sources.scratch import stage
@@ -83,7 +82,7 @@ def find_leaks(
     """
     items = _weighted_items(benchmark, matching.shingle_words, item_id, item_text)
     passes = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 1) / matching.words_per_pass)
-    name = unused_name(docs, "_leaks")
+    name = unused_name(docs.columns, "_leaks")
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == number).toArrow()
         found = _search(column(text), part, matching)
@@ -95,7 +94,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), **column_names: str
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds no item, unchanged."""
-    name = unused_name(docs, "_found")
+    name = unused_name(docs.columns, "_found")
     return find_leaks(docs, benchmark, matching, output=name, **column_names).where(F.size(name) == 0).drop(name)
 
 

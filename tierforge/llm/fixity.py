@@ -71,7 +71,7 @@ def audit_replicas(
 
     - ``damaged``: the bytes are no valid record.
     - ``altered``: a valid record, but not the trusted one.
-    - ``missing``: no record starts here, as in a shortened or absent file.
+    - ``missing``: no record starts here: the file is absent or cut short, or earlier damage runs over the start.
     - ``extra``: a valid record where most replicas have none.
 
     Equal or empty replicas give no rows. Bytes that were inserted or removed put the rest of their file at other

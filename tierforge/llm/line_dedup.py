@@ -96,7 +96,7 @@ def _lines_by_hash(text: bytes, min_chars: int) -> dict[bytes, list[int]]:
 def _without_frequent_lines(docs: DataFrame, lines: DataFrame, runs: LineRuns, doc_id: str, text: str) -> DataFrame:
     judged = with_match(lines, runs.frequent(), {"line_hash": F.col("line_hash")}, lambda line: {"keeper": line.keeper})
     doomed = judged.where(F.col("keeper").isNotNull() & ~F.col("keeper").eqNullSafe(F.col("doc_id")))
-    cuts = doomed.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("numbers")).alias("numbers"))
+    cuts = doomed.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_set("numbers")).alias("numbers"))
     all_lines = F.split(F.coalesce(column(text), F.lit("")), "\n")
 
     def shortened(cut: Column) -> dict[str, Column]:

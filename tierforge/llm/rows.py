@@ -7,12 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    taken = {existing.lower() for existing in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
+from tierforge.functions.names import unused_name
 
 
 def with_match(
@@ -23,7 +18,7 @@ def with_match(
     ``derive`` gets that row as a struct, null where there is none. Nulls match nulls. Both sides of the join
     come straight from a shuffle, so adaptive execution can split a hot key.
     """
-    name = unused_name(rows, "_match")
+    name = unused_name(rows.columns, "_match")
     same_key = [value.eqNullSafe(F.col(name)[key]) for key, value in on.items()]
     joined = rows.join(table.select(F.struct("*").alias(name)), same_key, "left")
     return joined.withColumns(derive(F.col(name))).drop(name)

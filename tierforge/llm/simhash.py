@@ -22,11 +22,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.functions.names import column
+from tierforge.functions.names import column, unused_name
 from tierforge.functions.rows import sort_keys
 from tierforge.llm.batches import as_bytes, as_vectors
 from tierforge.llm.clusters import spanning_links, with_component
-from tierforge.llm.rows import document_key, unused_name
+from tierforge.llm.rows import document_key
 from tierforge.operators.ordering import top_per_group
 from tierforge.operators.skew import lookup
 from tierforge.sources.scratch import stage
@@ -75,7 +75,7 @@ def drop_near_copies(
     docs: DataFrame, radius: int = 2, shingle_words: int = 3, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Exactly one row of each group of ``near_copy_groups``, that with the least id, with its columns unchanged."""
-    key = unused_name(docs, "_key")
+    key = unused_name(docs.columns, "_key")
     kept = near_copy_groups(docs, radius, shingle_words, doc_id, text).where("kept")
     keyed = docs.withColumn(key, document_key(column(doc_id), column(text)))
     survivors = keyed.join(kept.select(F.col("document_key").alias(key)), key, "left_semi")
