@@ -61,7 +61,7 @@ def test_a_huge_conversation_is_formatted_in_segments_without_losing_a_turn(fram
 
 def test_nulls_ties_repeats_and_long_texts_have_their_place(frame):
     long = "word <| " * 200_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     turns = with_clashes(frame(TURNS, [*rows, (None, 0, "assistant", long)]), "segment messages place count _match")
     read_back = dict(format_conversations(turns).select("conv_id", parse_turns(F.col("text"))).collect())
     assert read_back[1] == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]

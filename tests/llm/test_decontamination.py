@@ -65,7 +65,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 
 def test_the_corpus_has_the_leaks_that_trying_every_window_finds(spark, data_dir):
     sql = duck(data_dir)
-    expected = slow_leaks(*(sql.execute(q).fetchall() for q in ("SELECT doc_id, text FROM documents", "FROM benchmark")))
+    docs, items = (sql.execute(query).fetchall() for query in ("SELECT doc_id, text FROM documents", "FROM benchmark"))
+    expected = slow_leaks(docs, items)
     found = benchmark_leaks(spark, data_dir)
     assert expected and "Exchange" not in final_plan(found)
     assert_rows(found.where("contaminated").select("doc_id", "n_items"), Counter(doc for doc, _ in expected).items())
@@ -83,7 +84,8 @@ def test_whole_and_cut_items_are_always_found_and_edited_ones_nearly_always(fram
     passages = [*items, *(item[: len(item) * 9 // 10] for item in items), *(item[: len(item) // 2] for item in items)]
     unedited = len(passages)
     passages += map(edited, items * 3)
-    docs = [(doc, " ".join([*words(draw, 200), *passage, *words(draw, doc % 3)])) for doc, passage in enumerate(passages)]
+    surrounded = ([*words(draw, 200), *passage, *words(draw, doc % 3)] for doc, passage in enumerate(passages))
+    docs = list(enumerate(map(" ".join, surrounded)))
     items = list(enumerate(map(" ".join, items)))
     expected = slow_leaks(docs, items)
     found = {row[:2]: row[2] for row in listed(find_leaks(frame(DOCS, docs), frame(ITEMS, items), matching)).collect()}
@@ -96,7 +98,8 @@ def test_whole_and_cut_items_are_always_found_and_edited_ones_nearly_always(fram
 def test_odd_documents_and_items(frame):
     item, filler = "What is the capital of Zembla, and why?", prose(random.Random(7), 300_000)
     items = frame(ITEMS, [(7, item), (3, item.upper()), (8, None), (9, "too short"), (None, "la la la la la la")])
-    leaking = [(1, f"{filler} 🙂 what IS the\ncapital of -- zembla and why"), (None, item), (None, item), (2, "la " * 999)]
+    disguised = f"{filler} 🙂 what IS the\ncapital of -- zembla and why"
+    leaking = [(1, disguised), (None, item), (None, item), (2, "la " * 999)]
     clean = [(3, None), (4, ""), (5, "too short"), (6, "What is the capital"), (7, "of Zembla, and why?"), (8, filler)]
     docs = with_clashes(frame(DOCS, leaking + clean).coalesce(1), "leaks _leaks _found item_id")
     found = listed(find_leaks(docs, with_clashes(items, "words number")))

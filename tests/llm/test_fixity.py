@@ -43,7 +43,8 @@ def forest_of(spark, replicas: dict[str, str]) -> MerkleForest:
 
 
 def test_any_payload_is_written_as_a_standard_record_and_found_again(spark, frame, tmp_path):
-    rows = [("a", "x"), ("a", "x"), (None, None), ("b", ""), ("c\r\nEvil: 1", "\r\n\r\nWARC/1.1\r\n"), ("d", "é" * 2**21)]
+    forged = "c\r\nEvil: 1", "\r\n\r\nWARC/1.1\r\n"
+    rows = [("a", "x"), ("a", "x"), (None, None), ("b", ""), forged, ("d", "é" * 2**21)]
     folder = str(tmp_path / "new")
     index = write_warc(with_clashes(frame(RECORDS, rows), "file offset uri payload"), folder).collect()
     assert_rows(scan_warc(spark, folder).where("intact").select("file", "offset", "length", "uri"), index)

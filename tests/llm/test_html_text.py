@@ -19,7 +19,8 @@ LEGAL = prose(random.Random(0), 300)
 LAYOUTS = {
     "semantic": """<header><h1>The Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1></header>
         {body}<aside>{advert}</aside><footer>Filed under news</footer></article>
-        <section id="comments">{comments}</section></main><form><label>{advert}</label></form><footer>{legal}</footer>""",
+        <section id="comments">{comments}</section></main>
+        <form><label>{advert}</label></form><footer>{legal}</footer>""",
     "named": """<div class="page has-sidebar"><div class="cookie-notice">{legal}</div><div id="menu">{menu}</div>
         <div class="post post-{number}"><h1>{title}</h1>{body}<div class="adSlot">{advert}</div></div>
         <div class="comment-list">{comments}</div><div class="sidebar"><p>{advert}</p></div></div>""",
@@ -48,7 +49,8 @@ def site(layout: str, count: int) -> tuple[list[str], list[str]]:
             "advert": prose(draw, 12),
             "offer": ["Subscribe today", "Try our app"][number % 2],
         }
-        pages.append(f"<title>{title}</title>" + LAYOUTS[layout].format(title=title, legal=LEGAL, number=number, **parts))
+        body = LAYOUTS[layout].format(title=title, legal=LEGAL, number=number, **parts)
+        pages.append(f"<title>{title}</title>{body}")
         articles.append("\n".join([title, *paragraphs]))
     return pages, articles
 
@@ -81,7 +83,8 @@ def test_copies_and_shared_paragraphs_are_not_taken_for_template():
 
 def test_tree_matching_aligns_around_an_optional_branch():
     wrapper = Slot("body")
-    short, long = (parse_page(f"{extra}<div><h1>t</h1><p>x</p></div><div>end</div>").root for extra in ("", "<div>a</div>"))
+    shared = "<div><h1>t</h1><p>x</p></div><div>end</div>"
+    short, long = parse_page(shared).root, parse_page(f"<div>optional</div>{shared}").root
     first, second = align(wrapper, short), align(wrapper, long)
     assert [first[node] for node in short.children] == [second[node] for node in long.children[1:]]
     assert wrapper.children == [second[node] for node in long.children]

@@ -24,7 +24,8 @@ def test_a_key_needs_enough_code_points_and_enough_documents(frame, batches):
 
 def test_nulls_repeats_and_long_texts(frame):
     long = "notice\nown\n" * 50_000
-    rows = [(1, long), (1, long), (1, "twice\nnotice"), (1, "twice"), (None, "notice"), (2, "notice"), (3, None), (4, "")]
+    rows = [(1, long), (1, long), (1, "twice\nnotice"), (1, "twice")]
+    rows += [(None, "notice"), (2, "notice"), (3, None), (4, "")]
     docs = with_clashes(frame(DOCS, rows), "n_lines numbers line_hash batch keeper _match")
     cleaned = dedup_lines(docs, min_documents=2, min_chars=4)
     expected = [(1, "own\n" * 50_000, 100_001, 50_000)] * 2 + [(1, "twice", 2, 1), (1, "twice", 1, 0), (None, "", 1, 1)]

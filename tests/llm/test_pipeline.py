@@ -47,7 +47,7 @@ def test_every_stage_s_decisions_take_effect(spark, documents, data_dir):
 
 
 def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, frame, documents, data_dir):
-    rows = [(1, None), (2, ""), (3, "twice the same"), (3, "twice the same"), (None, "no id"), (4, "long text " * 50_000)]
+    rows = [(1, None), (2, ""), *[(3, "twice the same")] * 2, (None, "no id"), (4, "long text " * 50_000)]
     docs = frame(documents.schema, [(*row, None, None, None) for row in rows])
     docs = with_clashes(docs, "score n_lines n_dropped row fingerprint leaks n_tokens cluster_id _rank")
     *filtered, packed = outputs_of(spark, docs, data_dir).values()

@@ -52,7 +52,7 @@ def test_no_division_into_zones_and_tiles_loses_a_link(frame, radius, tile_rows,
 
 def test_one_row_of_each_group_stays_despite_nulls_and_repeats(frame):
     one, two, three, four = (prose(random.Random(seed), 50) for seed in range(4))
-    rows = [(3, one), (3, one), (9, one.title()[:1] + one[1:]), (None, one), (None, two), (3, three), (4, None), (5, "")]
+    rows = [(3, one), (3, one), (9, f" {one}\n"), (None, one), (None, two), (3, three), (4, None), (5, "")]
     docs = with_clashes(frame(DOCS, [*rows, (9, four)]), "fingerprint node kept component_id _key _rank")
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns

@@ -66,8 +66,9 @@ def test_too_few_labels_give_a_model_that_rejects_nothing(frame, labels):
 
 def test_held_out_documents_are_classified_well(spark, data_root):
     larger = f"{data_root}/sf0.1"
-    judged = toxicity_scores(spark, larger).where("held_out").join(spark.read.parquet(f"{larger}/labels.parquet"), "doc_id")
-    caught, false_alarms = (judged.where(F.col("toxic") == label).agg(F.avg("predicted")).first()[0] for label in (1, 0))
+    labels = spark.read.parquet(f"{larger}/labels.parquet")
+    judged = toxicity_scores(spark, larger).where("held_out").join(labels, "doc_id")
+    (_, false_alarms), (_, caught) = sorted(judged.groupBy("toxic").avg("predicted").collect())
     # About one toxic label in twenty belongs to a text without any offensive word.
     assert caught >= 0.85 and false_alarms <= 0.01
 

@@ -130,7 +130,8 @@ def _with_segments(rows: DataFrame, turns_per_segment: int) -> DataFrame:
 
 def _merge_adjacent(turns: Column) -> Column:
     def add(messages: Column, turn: Column) -> Column:
-        role, texts, last = F.url_encode(turn["role"]), F.array(escape(turn["text"])), F.try_element_at(messages, F.lit(-1))
+        role, texts = F.url_encode(turn["role"]), F.array(escape(turn["text"]))
+        last = F.try_element_at(messages, F.lit(-1))
         earlier = F.slice(messages, 1, F.size(messages) - 1)
         continued = F.array_append(earlier, last.withField("texts", F.concat(last["texts"], texts)))
         opened = F.array_append(messages, F.struct(role.alias("role"), texts.alias("texts")))

@@ -106,7 +106,8 @@ def _hash_children(children: DataFrame, parent: tuple[Column, Column], height: i
     placed = children.select(
         "replica", parent[0].alias("file"), parent[1].alias("slot"), F.struct(*_NODE, "digest").alias("child")
     )
-    content = F.to_json(F.struct(F.lit(height).alias("height"), F.sort_array(F.collect_list("child")).alias("children")))
+    in_order = F.sort_array(F.collect_list("child"))
+    content = F.to_json(F.struct(F.lit(height).alias("height"), in_order.alias("children")))
     return placed.groupBy("replica", *_NODE).agg(F.unhex(F.sha2(content, 256)).alias("digest"))
 
 

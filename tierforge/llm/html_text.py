@@ -113,7 +113,7 @@ class _Reading:
             self._headed.add(node)
 
     def _main_branch(self, node: Node) -> Node:
-        """Descend while one container dominates. An article is taken whole, and so is a headline with its paragraphs."""
+        """Descend while one container dominates. An article is taken whole, as is a headline with its paragraphs."""
         children = [child for child in node.children if child in self._content]
         tags_with_text = {child.tag for child in children if self._content[child]}
         if node.tag == "article" or tags_with_text >= {"h1", "p"} or not children:
@@ -143,7 +143,8 @@ class _Reading:
 
     def _is_part(self, node: Node, siblings: list[Node]) -> bool:
         """True if varying siblings are of the same kind, as the sections or paragraphs of one text are."""
-        alike = [other for other in siblings if (other.tag, other.names) == (node.tag, node.names) and self._weights[other]]
+        kind = node.tag, node.names
+        alike = [other for other in siblings if (other.tag, other.names) == kind and self._weights[other]]
         return len(alike) > 1 and (node.tag == "section" or not any(other.children for other in alike))
 
     def _headline(self, region: Node) -> list[Block]:

@@ -132,12 +132,14 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
 
 def _identify(listed: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     """The licence that each distinct ``wording`` declares. A passage is scored once, however many files have it."""
-    passages = listed.select("wording", F.explode("passages").alias("passage")).withColumn("key", F.sha2("passage", 256))
+    passages = listed.select("wording", F.explode("passages").alias("passage"))
+    passages = passages.withColumn("key", F.sha2("passage", 256))
     matches = nearest_templates(passages.select("key", "passage").distinct(), templates)
     matches = matches.where(F.col("similarity") >= min_similarity)
     found = lookup(passages.select("wording", "key").distinct(), matches, ["key"], "inner")
     ranked = F.struct((F.col("license") != RESERVED).alias("grants"), "evidence", "similarity", "license")
-    return found.groupBy("wording").agg(F.max(ranked).alias("best")).select("wording", "best.license", "best.similarity")
+    best = found.groupBy("wording").agg(F.max(ranked).alias("best"))
+    return best.select("wording", "best.license", "best.similarity")
 
 
 def _nearest_grants(declared: DataFrame) -> DataFrame:

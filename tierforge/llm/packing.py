@@ -56,7 +56,8 @@ def pack_documents(
     )
     starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(capacity))
     pieces = counted.withColumn("token_start", F.explode(starts))
-    pieces = pieces.withColumn("n_tokens", F.least(F.col("total") - F.col("token_start"), F.lit(capacity))).drop("total")
+    remaining = F.col("total") - F.col("token_start")
+    pieces = pieces.withColumn("n_tokens", F.least(remaining, F.lit(capacity))).drop("total")
     shards = max(1, math.ceil(pieces.count() / shard_pieces))
     schema = pieces.withColumns({"bin_id": F.col("n_tokens"), "bin_offset": F.col("n_tokens")}).schema.toNullable()
 
@@ -76,7 +77,7 @@ def pack_documents(
 def assemble_sequences(
     docs: DataFrame, placements: DataFrame, tokenizer: Tokenizer, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The training sequences of a packing: ``bin_id``, ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+    """The training sequences of a packing: ``bin_id``, ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``.
 
     Texts are found by id, so documents without one are left out, and of texts that share one the greatest is used.
     """

@@ -65,7 +65,8 @@ def write_warc(
     write = partial(
         _write_files, folder=folder, shared_headers=shared_headers, file_bytes=file_bytes, level=compression_level
     )
-    records = rows.select(column(uri).alias("uri"), column(payload).alias("payload")).sortWithinPartitions("uri", "payload")
+    records = rows.select(column(uri).alias("uri"), column(payload).alias("payload"))
+    records = records.sortWithinPartitions("uri", "payload")
     return stage(records.mapInArrow(lambda batches: _batched(write(batches), _INDEX), from_arrow_schema(_INDEX)))
 
 
@@ -107,7 +108,8 @@ def _write_files(
 
 
 def _record(headers: dict[str, str], block: bytes) -> bytes:
-    sealed = {**headers, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = hashlib.sha256(block).hexdigest()
+    sealed = {**headers, "WARC-Block-Digest": f"sha256:{digest}", "Content-Length": len(block)}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in sealed.items())]
     return "\r\n".join(lines).encode() + BLANK_LINE + block + BLANK_LINE
 
