@@ -44,7 +44,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 2,048 tokens. Near copies are gone by now, so equal texts are the clusters."""
+    """Place every document in sequences of 2,048 tokens. With near copies gone, only equal texts can be a cluster."""
     return pack_documents(with_token_counts(docs).withColumn("cluster_id", F.md5("text")))
 
 
