@@ -1,4 +1,4 @@
-"""Loading semantic models and answering questions with them. The models and chat turns here are made up for the tests."""
+"""Semantic models and answers. All models and chat turns here are made up for the tests."""
 
 import math
 import re
@@ -99,10 +99,12 @@ def test_questions_and_their_follow_ups_get_the_figures_they_ask_for(answer):
         {"Total units of the kiln": {None: 10}, "Same for the mill and the kiln": {None: 20}, "Units": {None: 23}},
         {"Units per crew": "suggestions", "Now per line": {"1": 10, "2": 10}, "Only yesterday": {"2": 10}},
         {"Average speed": "suggestions", "Now per kind": "suggestions"},
-        {"Total units per day": {"2024-12-01": 10, "2024-12-02": 12}, "Now per kind except the mill": {"Kiln": 10, "Press": 1}},
-        {"Which machine has the most units?": {"9": 10}, "Which two kinds have the fewest units": {"Press": 1, "Kiln": 10}},
+        {"Units per day": {"2024-12-01": 10, "2024-12-02": 12}, "Now per kind except mill": {"Kiln": 10, "Press": 1}},
+        {"Which machine has the most units?": {"9": 10}},
+        {"Which two kinds have the fewest units": {"Press": 1, "Kiln": 10}},
         {"How many readings had heat at least 20?": {None: 2}, "And the maximum?": "suggestions"},
-        {"Lowest heat where units is between 6 and 10": {None: 40}, "Units from 2024-12-02 through 2024-12-09": {None: 12}},
+        {"Lowest heat where units is between 6 and 10": {None: 40}},
+        {"Units from 2024-12-02 through 2024-12-09": {None: 12}},
         {"How many readings last month": {None: 0}, "Heat last month": {None: None}, "Now per kind": "empty"},
         {"How many faults had fault code e1?": {None: 2}, "Faults per kind": {"Kiln": 2, "Mill": 1}},
         {"Faults on line 2": {None: 1}, "Faults of machine 9": {None: 2}, "Faults yesterday": "suggestions"},
@@ -129,7 +131,8 @@ def test_the_history_gains_each_question_and_reply_once(answer, frame, layer):
         answer(first)
         assert layer.table("history").load_count() == 3
     assert_rows(answer([(1, 2, "Only for the mill", "m", at(1))]).select("figure"), [(10.0,)])
-    expected = [(1, turn, "user", ["text"]) for turn in (0, 2)] + [(1, turn, "analyst", ["text", "sql"]) for turn in (1, 3)]
+    expected = [(1, turn, "user", ["text"]) for turn in (0, 2)]
+    expected += [(1, turn, "analyst", ["text", "sql"]) for turn in (1, 3)]
     expected += [(2, 0, "user", ["text"]), (2, 1, "analyst", ["text", "suggestions"])]
     expected += [(3, 0, "user", ["text"]), (3, 1, "analyst", ["text"])]
     assert_rows(layer.read("history").select("conv_id", "turn", "role", "content.type"), expected)
@@ -139,7 +142,8 @@ def test_a_chain_of_follow_ups_may_be_of_any_length(frame, plant, checked, small
     texts = ["Minimum heat of the kiln", *["Now per kind", "Now per line"] * 150]
     asked = frame(QUESTIONS, [(1, turn, text, "m", at(0)) for turn, text in enumerate(texts)])
     translated = translate(asked.withColumnRenamed("semantic_model", "model_path"), plant.read(VOCABULARY))
-    assert translated.where("turn = 300").first().interpretation == "Show the minimum heat for each line where kind is Kiln."
+    last = translated.where("turn = 300").first()
+    assert last.interpretation == "Show the minimum heat for each line where kind is Kiln."
 
 
 class PlainMeaning:
@@ -155,17 +159,21 @@ class PlainMeaning:
             for phrase in filter(None, [name, *(synonyms or [])])
         }
         self.values = {v.lower(): (entry[3], v) for entry in entries for v in entry[6] or [] if v}
-        measure, group = ("|".join(w for w, e in self.words.items() if e[0] == kind) for kind in ("measure", "dimension"))
+        kinds = "measure", "dimension"
+        measure, group = ("|".join(word for word, entry in self.words.items() if entry[0] == kind) for kind in kinds)
         value, function = "|".join(self.values), f"(?P<function>{'|'.join(self.FUNCTIONS)})"
         self.form = re.compile(
-            rf"(which (?P<top>\d+) (?P<ranked>{group}) have the (?P<end>most|highest|lowest) |show |what was the |how many )?"
+            rf"(which (?P<top>\d+) (?P<ranked>{group}) have the (?P<end>most|highest|lowest) "
+            "|show |what was the |how many )?"
             rf"({function} )?(?P<measure>{measure})( were raised)?( (per|by) (?P<group>{group}|day))?"
             rf"( (where|had) (?P<bounded>{measure})( is)? (?P<sign>{'|'.join(self.SIGNS)}) (?P<bound>[\d.]+))?"
             rf"( (with status|of the|for the|for|(?P<negated>for all machine types except the)) (?P<value>{value})"
             rf"( and (?P<second>{value}) parts)?)?( had fault code (?P<code>e\d+))?( on line (?P<line>\d+))?"
             r"( (on|from) (?P<first>[\d-]+)( through (?P<last>[\d-]+))?| (?P<relative>yesterday|last month))?"
         )
-        self.follow_up = re.compile(rf"now per (?P<group>{group})|(same|only) for the (?P<value>{value})|and the {function}")
+        self.follow_up = re.compile(
+            rf"now per (?P<group>{group})|(same|only) for the (?P<value>{value})|and the {function}"
+        )
 
     def parts(self, question: str | None, earlier: dict | None) -> dict | None:
         text = re.sub(r"^hi, |\?|( please| 🙏)$", "", (question or "").strip().lower())
@@ -207,10 +215,12 @@ def test_every_stored_question_gets_the_figures_of_its_plain_meaning(spark, data
     ).fetchall():
         entries[path].append(entry)
     models, expected, earlier = {path: PlainMeaning(rows) for path, rows in entries.items()}, [], {}
-    for conv_id, turn, question, path, sent_at in sql.execute("SELECT DISTINCT * FROM new_questions ORDER BY 1, 2").fetchall():
+    questions = sql.execute("SELECT DISTINCT * FROM new_questions ORDER BY 1, 2").fetchall()
+    for conv_id, turn, question, path, sent_at in questions:
         earlier[conv_id] = path in models and models[path].parts(question, earlier.get(conv_id))
         statement = path in models and models[path].sql(earlier[conv_id], sent_at.date())
         figures = [("rows", *row) for row in sql.execute(statement).fetchall()] if statement else []
-        expected += [(conv_id, turn, *row) for row in figures or [("empty" if statement else "suggestions", None, None)]]
+        without_figures = "empty" if statement else "suggestions", None, None
+        expected += [(conv_id, turn, *row) for row in figures or [without_figures]]
     assert {row[2] for row in expected} >= {"rows", "suggestions"}
     assert_rows(question_answer(spark, data_dir), expected)

@@ -161,7 +161,8 @@ def test_chart_rules_apply_in_order(frame, question, chart):
 
 def test_a_chart_needs_both_its_cue_and_its_columns(spark, new_layer, frame):
     data = new_layer("data")
-    data.table("t").replace(frame("machine_id int, kind string, a double, ts timestamp_ntz, b int", [(1, "k", 1.0, at(0), 2)]))
+    schema = "machine_id int, kind string, a double, ts timestamp_ntz, b int"
+    data.table("t").replace(frame(schema, [(1, "k", 1.0, at(0), 2)]))
     cases = [
         ("Breakdown and TREND", "*", ("line", "ts", "a")),
         ("a trend, or else a breakdown", "machine_id, kind, b", ("pie", "machine_id", "b")),

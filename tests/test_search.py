@@ -9,6 +9,7 @@ import regex
 
 from tests.support import assert_rows, at, duck
 from tierforge.assistant.conversations import open_questions
+from tierforge.queries.inputs import read
 from tierforge.queries.search import (
     CHUNK_DOCUMENTS_SQL,
     SEARCH_VECTOR_TOPK_SQL,
@@ -96,7 +97,7 @@ def test_every_context_has_true_scores_within_the_tolerance_of_the_best(spark, d
 
 def test_retrieval_grows_about_linearly_and_ignores_the_other_conversations(spark, data_root, layer, caplog):
     def contexts(scale: str, which: str = "true") -> tuple:
-        messages, manuals = (spark.read.parquet(f"{data_root}/{scale}/{n}.parquet") for n in ("chat_messages", "manuals"))
+        messages, manuals = (read(spark, f"{data_root}/{scale}", name) for name in ("chat_messages", "manuals"))
         caplog.clear()
         with caplog.at_level(logging.DEBUG, "tierforge.search.bm25"):
             write_contexts(messages.where(which), chunk(manuals), layer.table("contexts"))
@@ -183,7 +184,8 @@ def test_the_vector_index_is_exact_at_full_reach(embedded, layer, tile_side):
 def test_cells_grow_with_the_corpus_and_do_not_depend_on_partitioning(spark, new_layer):
     def cells(count: int, partitions: int):
         embedding = "transform(array(1, 2, 3), axis -> float(sin(hash(id, axis)))) AS embedding"
-        documents = spark.range(count, numPartitions=partitions).selectExpr("id AS doc_id", "'a' AS category", embedding)
+        ids = spark.range(count, numPartitions=partitions)
+        documents = ids.selectExpr("id AS doc_id", "'a' AS category", embedding)
         build_index(documents, index := new_layer(f"{count} in {partitions}"), dimensions=3)
         return index.read(CELLS).where("category IS NULL")
 

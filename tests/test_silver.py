@@ -104,7 +104,7 @@ def test_two_sources_that_claim_one_target_get_a_table_each(layer, silver, frame
     mapping = frame(MAPPING_SCHEMA, [("a", "dim", "x", "TRUE", None), ("b", "dim", "y", "TRUE", None)])
     for _ in range(2):
         assert {outcome.status for outcome in SilverBuild(mapping, ["a", "b"], layer, silver).load()} == {"loaded"}
-    assert_rows(silver.read("dim__b"), [(2, True)])
+    assert_rows(silver.read("dim__b").drop("source_version"), [(2, True)])
 
 
 def test_a_load_transforms_each_target_by_its_own_rules_on_request(build, silver):

@@ -215,7 +215,7 @@ def test_any_text_survives_the_landing_folder_and_files_are_read_once(spark, fra
 def test_a_new_checkpoint_s_batches_are_not_mistaken_for_old_ones(spark, layer, tmp_path):
     spark.range(30).coalesce(1).write.parquet(str(tmp_path / "data"))
     for checkpoint in ("first", "second"):
-        stream = replay(spark, str(tmp_path / "data"), "id bigint", batches=3)
+        stream = replay(spark, str(tmp_path / "data"), "id bigint", min_batches=3)
         start_batches(stream, layer, checkpoint, layer.table("t").append).awaitTermination()
     labels = {load.label for load in layer.table("t").loads() if load.label}
     assert (len(labels), layer.read("t").count()) == (6, 60)

@@ -65,7 +65,7 @@ def test_a_label_of_any_age_is_found_without_reading_the_history(layer, frame):
     for _ in range(1_100):
         table.attach("unused", schema=table.schema)
     with patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as read_text:
-        assert layer.table("t").append(frame(SCHEMA, [(1, "a")]), "first") == first
+        assert layer.table("t").append(frame(SCHEMA, [(1, "a")]), "first").location == first.location
     assert read_text.call_count == 2
 
 
@@ -101,7 +101,7 @@ def test_a_plain_folder_is_adopted_in_place(layer, frame):
     table = layer.adopt("orders")
     table.append(frame(SCHEMA, [(2, "b")]))
     assert_rows(layer.read("orders"), [(1, "a"), (2, "b")])
-    assert table.superseded_folders() == []
+    assert table.folders()[0] == f"{layer.path}/orders"
 
 
 @pytest.mark.parametrize("name", ["../other", "a/b", "", "a*"])

@@ -69,7 +69,8 @@ def test_the_sql_answers_the_question(spark, frame):
         "temperature per machine type yesterday'; --": [("Drill", 60.0)],
     }
     unanswerable = ["Lunch at the drill?", "temperature yesterday'; DROP TABLE readings; --", "Stop the drill"]
-    messages = frame(MESSAGES, [message(conv, 0, text, hours=50) for conv, text in enumerate([*expected, *unanswerable])])
+    asked = enumerate([*expected, *unanswerable])
+    messages = frame(MESSAGES, [message(conv, 0, text, hours=50) for conv, text in asked])
     replies = {row.question: row for row in translate_conversations(messages, readings).collect()}
     for question, rows in expected.items():
         answer = spark.sql(replies[question].statement.replace(FACTORY.table, "{table}"), table=readings)
@@ -84,20 +85,24 @@ def test_the_sql_answers_the_question(spark, frame):
 def test_aggregates_exceptions_dates_bounds_and_counts_give_what_hand_written_sql_gives(spark, frame, data_dir):
     expected = {
         "What was the maximum temperature of the kiln?": "max(temperature) FROM t WHERE machine_type = 'Kiln'",
-        "Average temperature for all machine types except the kiln": "avg(temperature) FROM t WHERE machine_type <> 'Kiln'",
+        "Average temperature for all machine types except the kiln": """avg(temperature) FROM t
+            WHERE machine_type <> 'Kiln'""",
         "Total power usage last month": "sum(power_usage) FROM t WHERE month(ts) = 12",
-        "Average defects per machine type": "machine_type, avg(defects_detected) FROM t GROUP BY 1 HAVING machine_type > ''",
+        "Average defects per machine type": """machine_type, avg(defects_detected) FROM t
+            WHERE machine_type IS NOT NULL GROUP BY 1""",
         "How many readings had temperature above 80?": "count(*) FROM t WHERE temperature > 80",
         "Which 5 machines have the highest vibration?": """machine_id, avg(vibration) FROM t WHERE machine_id > 0
             GROUP BY 1 ORDER BY 2 DESC LIMIT 5""",
     }
     sql, in_january = duck(data_dir), 24 * 40
-    finite = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in ("temperature", "vibration", "power_usage"))
+    sensors = "temperature", "vibration", "power_usage"
+    finite = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in sensors)
     sql.execute(f"CREATE VIEW t AS SELECT * REPLACE ({finite}) FROM raw_readings")
     messages = frame(MESSAGES, [message(conv, 0, text, hours=in_january) for conv, text in enumerate(expected)])
     for reply in translate_conversations(messages, spark.read.parquet(f"{data_dir}/raw_readings.parquet")).collect():
         assert reply.ignored is None
-        assert_rows(sql.execute(reply.statement).fetchall(), sql.execute(f"SELECT {expected[reply.question]}").fetchall())
+        by_hand = f"SELECT {expected[reply.question]}"
+        assert_rows(sql.execute(reply.statement).fetchall(), sql.execute(by_hand).fetchall())
 
 
 def test_every_conversation_gets_valid_sql_or_suggestions(spark, data_dir):

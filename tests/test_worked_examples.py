@@ -34,7 +34,11 @@ def test_a_state_that_returns_starts_a_new_period(run):
     seen += [("c", None, at(3)), ("c", "north", at(4)), ("c", "north", at(4)), (None, "west", at(0))]
     assert_rows(
         run("customer_history", raw_transactions=("customer_id state date_inserted", seen)),
-        [("c", 1, "NORTH", at(0), at(2), False), ("c", 2, "SOUTH", at(2), at(4), False), ("c", 3, "NORTH", at(4), None, True)],
+        [
+            ("c", 1, "NORTH", at(0), at(2), False),
+            ("c", 2, "SOUTH", at(2), at(4), False),
+            ("c", 3, "NORTH", at(4), None, True),
+        ],
     )
 
 
@@ -43,8 +47,16 @@ def test_a_fact_knows_only_what_was_loaded_before_its_day_began(run):
     rows = [(1, "c", "a", first, at(5)), (None, "c", "b", None, at(5)), (2, "c", "late", second, at(24))]
     rows += [(3, "c", None, None, at(6)), (4, None, "z", second, at(1))]
     assert_rows(
-        run("fact_point_in_time", raw_transactions=("transaction_id customer_id state transaction_date date_inserted", rows)),
-        [(1, "c", first, None, None), (2, "c", second, "b", at(5)), (3, "c", None, None, None), (4, None, second, None, None)],
+        run(
+            "fact_point_in_time",
+            raw_transactions=("transaction_id customer_id state transaction_date date_inserted", rows),
+        ),
+        [
+            (1, "c", first, None, None),
+            (2, "c", second, "b", at(5)),
+            (3, "c", None, None, None),
+            (4, None, second, None, None),
+        ],
     )
 
 
@@ -59,7 +71,8 @@ def test_a_stoppage_lasts_until_a_reading_that_is_not_down(run):
 
 
 def test_downtime_goes_to_the_latest_open_fault_and_falls_back_when_that_clears(run):
-    readings = [(1, at(hour), "Offline", 2.0**hour, at(0)) for hour in range(6)] + [(2, at(3), "Maintenance", None, at(0))]
+    readings = [(1, at(hour), "Offline", 2.0**hour, at(0)) for hour in range(6)]
+    readings += [(2, at(3), "Maintenance", None, at(0))]
     faults = [(1, 1, "long", at(1), None), (2, 1, "tie", at(2), at(4)), (3, 1, "winner", at(2), at(3))]
     faults += [(4, 1, "backwards", at(5), at(0)), (5, 1, "never", None, at(9)), (6, 2, None, at(0), at(9))]
     assert_rows(
@@ -69,7 +82,13 @@ def test_downtime_goes_to_the_latest_open_fault_and_falls_back_when_that_clears(
             machine_faults=("fault_id machine_id fault_code raised_at cleared_at", faults),
             machine_lines=("machine_id line_no", [(1, 7)]),
         ),
-        [(7, None, 0, 1, 1.0), (7, "long", 1, 3, 50.0), (7, "winner", 1, 1, 4.0), (7, "tie", 1, 1, 8.0), (None, None, 1, 1, 0.0)],
+        [
+            (7, None, 0, 1, 1.0),
+            (7, "long", 1, 3, 50.0),
+            (7, "winner", 1, 1, 4.0),
+            (7, "tie", 1, 1, 8.0),
+            (None, None, 1, 1, 0.0),
+        ],
     )
 
 
@@ -114,7 +133,8 @@ def test_only_the_exact_marks_give_a_column_a_key_role(run):
     catalog = [("db", "BRONZE", "SALES", name, "TEXT") for name in "ABC"] + [("other", "RAW", "SALES", "A", "TEXT")]
     mapping = [("Bronze.Sales ", "T", "a", "TRUE", None), ("sales", "t", " A", None, "foreign key")]
     mapping += [("sales", "t", "b", "true", "Foreign Key"), ("sales", "t", "c", None, "foreign key")]
-    mapping += [("sales", "t", "gone", "TRUE", "UPPER()"), ("sales", None, "a", None, None), ("none", "t", "a", None, None)]
+    mapping += [("sales", "t", "gone", "TRUE", "UPPER()")]
+    mapping += [("sales", None, "a", None, None), ("none", "t", "a", None, None)]
     roles = [("a", "both", "TEXT"), ("b", "plain", "TEXT"), ("c", "foreign", "TEXT"), ("gone", "primary", None)]
     assert_rows(
         run("key_roles", column_catalog=(CATALOG, catalog), column_mapping=(MAPPING, mapping)),
@@ -123,7 +143,7 @@ def test_only_the_exact_marks_give_a_column_a_key_role(run):
 
 
 def test_the_gate_passes_enabled_tables_once_and_checks_their_keys(run):
-    columns = [("RAW_DRAW", "ID"), ("RAW_DRAW", "N"), ("RAW_DRAW", "DATE_INSERTED"), ("B", "ID"), ("C", "ID"), ("D", "ID")]
+    columns = [("RAW_DRAW", name) for name in ("ID", "N", "DATE_INSERTED")] + [(table, "ID") for table in "BCD"]
     control = [(" raw_draw", "id, N", "Y"), ("RAW_DRAW", "x", "Y"), ("raw_draw", "a", "N"), ("b", "id,n", "Y")]
     control += [("c", None, "Y"), ("d", "id", "y")]
     assert_rows(
@@ -132,17 +152,26 @@ def test_the_gate_passes_enabled_tables_once_and_checks_their_keys(run):
             column_catalog=(CATALOG, [("db", "RAW", *column, "TEXT") for column in columns]),
             load_control=("table_name primary_key table_creation", control),
         ).drop("table_catalog"),
-        [("RAW_DRAW", "BRONZE_DBRONZE", "id, N", True, True), ("B", "B", "id,n", False, False), ("C", "C", None, False, False)],
+        [
+            ("RAW_DRAW", "BRONZE_DBRONZE", "id, N", True, True),
+            ("B", "B", "id,n", False, False),
+            ("C", "C", None, False, False),
+        ],
     )
 
 
 def test_a_column_takes_its_least_target_or_stays_unmapped(run):
     catalog = [("db", "BRONZE", "SALES", name, "TEXT") for name in "ABC"]
-    mapping = [("sales", "fct", "a", "TRUE", None), (" Sales", " DIM", "a ", "FALSE", None), ("sales", None, "b", "TRUE", None)]
+    mapping = [("sales", "fct", "a", "TRUE", None), (" Sales", " DIM", "a ", "FALSE", None)]
+    mapping += [("sales", None, "b", "TRUE", None)]
     mapping += [("sales", "dim", "c", "TRUE", None)] * 2
     assert_rows(
         run("lookup_join", column_catalog=(CATALOG, catalog), column_mapping=(MAPPING, mapping)),
-        [("db", "SALES", "A", "dim", False, 2), ("db", "SALES", "B", "unmapped", False, 0), ("db", "SALES", "C", "dim", True, 2)],
+        [
+            ("db", "SALES", "A", "dim", False, 2),
+            ("db", "SALES", "B", "unmapped", False, 0),
+            ("db", "SALES", "C", "dim", True, 2),
+        ],
     )
 
 

@@ -53,10 +53,10 @@ def write_answer_charts(choices: DataFrame, cache: ResultCache, points: Table, w
 
     def draw(pending: Row) -> DataFrame:
         plot = Plot(cache.result(pending.statement_id).read(), pending.chart_type, pending.statement)
-        labels = {name: F.lit(pending[name]) for name in ("statement", "chart_type", "x_column")}
-        return chart_points(plot, width).withColumns(labels)
+        labels = {"statement": pending.statement, "chart_type": plot.chart_type, "x_column": plot.x or F.col("measure")}
+        return chart_points(plot, width).withColumns({name: F.lit(value) for name, value in labels.items()})
 
-    wanted = choices.where(F.col("chart_type") != NO_CHART).select("statement_id", "statement", "chart_type", "x_column")
+    wanted = choices.where(F.col("chart_type") != NO_CHART).select("statement_id", "statement", "chart_type")
     drawn = points.create(POINT_SCHEMA).read().select("statement", "chart_type").distinct()
     for page in pages_of(wanted.distinct().join(drawn, drawn.columns, "left_anti")):
         points.append(union_all(run_each(choices.sparkSession, draw, page)))
@@ -74,6 +74,7 @@ def _bin(values: DataFrame, value: Column, bins: int) -> tuple[Column, Column]:
 
 def _with_shares(plot: Plot) -> DataFrame:
     categories = plot.per_category()
-    additive = categories.where(F.col("measure").isin([name for name in plot.measures if plot.aggregate(name) == "sum"]))
+    amounts = [name for name in plot.measures if plot.aggregate(name) == "sum"]
+    additive = categories.where(F.col("measure").isin(amounts))
     totals = additive.groupBy("measure").agg(F.when(F.min("y") >= 0, F.sum("y")).alias("total"))
     return lookup(categories, totals, ["measure"]).withColumn("share", F.try_divide("y", "total"))

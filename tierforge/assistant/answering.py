@@ -57,7 +57,7 @@ def with_figures(answers: DataFrame, cache: ResultCache, figures: Table) -> Data
     def listing(pending: Row) -> DataFrame:
         rows = cache.result(pending.statement_id).read()
         *groups, figure = map(column, rows.columns[: pending.group_count + 1])
-        label = F.concat_ws(" / ", *(group.cast("string") for group in groups)) if groups else F.lit(None).cast("string")
+        label = F.when(F.lit(bool(groups)), F.concat_ws(" / ", *(group.cast("string") for group in groups)))
         return rows.select(F.lit(pending.statement_id), label, figure.cast("double")).toDF(*figures.schema.names)
 
     results = answers.where(F.col("outcome") == ROWS).select("statement_id", "group_count").distinct()

@@ -80,7 +80,8 @@ def choose_charts(answers: DataFrame, messages: DataFrame, cache: ResultCache) -
         leftmost.append(small_frame(answers.sparkSession, rows, _LEFTMOST).coalesce(1))
 
     wording = F.array_join(terms(own_question()), " ")
-    cued = F.array_compact(F.array(*(F.when(wording.rlike(whole_phrase(cues)), kind) for kind, cues in CHART_CUES.items())))
+    calls = (F.when(wording.rlike(whole_phrase(cues)), kind) for kind, cues in CHART_CUES.items())
+    cued = F.array_compact(F.array(*calls))
     asked = messages.select(*MESSAGE_KEY, cued.alias("cued")).distinct()
     known = lookup(lookup(answered, leftmost.read(), ["statement_id"]), asked, MESSAGE_KEY)
 
@@ -95,7 +96,7 @@ def choose_charts(answers: DataFrame, messages: DataFrame, cache: ResultCache) -
 
 
 class Plot:
-    """A result as a chart of some type shows it: every measure along the x axis, with the other categories as series."""
+    """A result as a chart of some type shows it: every measure along the x axis, and the other categories as series."""
 
     def __init__(self, rows: DataFrame, chart_type: str, statement: str = "", model: SemanticModel = FACTORY):
         self.chart_type, self._rows, self._statement, self._model = chart_type, rows, statement, model
@@ -106,7 +107,7 @@ class Plot:
 
     def aggregate(self, name: str) -> str:
         """How several values of a measure combine. Only amounts add up; a temperature or an average never does."""
-        made_by = re.search(rf"(\w+)\s*\([^()]*\)\s+(?:as\s+)?`?{re.escape(name)}(?!\w)", self._statement, re.IGNORECASE)
+        made_by = re.search(rf"(?i)(\w+)\s*\([^()]*\)\s+(?:as\s+)?`?{re.escape(name)}(?!\w)", self._statement)
         words = re.findall("[a-z]+", f"{made_by[1] if made_by else ''} {name}".lower())
         stated = next((how for word in words for how, cues in COMBINED_BY.items() if word in cues), None)
         usual = next((measure.aggregate for measure in self._model.measures if measure.word in words), None)
@@ -115,16 +116,17 @@ class Plot:
         return stated or usual or ("sum" if isinstance(self._rows.schema[name].dataType, T.IntegralType) else "avg")
 
     def values(self) -> DataFrame:
-        """One row per result row and measure: ``measure``, ``series`` (empty if there is one), ``x`` and a finite ``y``."""
+        """One row per result row and ``measure``, with its ``series`` (empty if none), ``x`` and a finite ``y``."""
         series = F.concat_ws(" / ", *(F.coalesce(column(name).cast("string"), F.lit("(none)")) for name in self.series))
         measured = [F.struct(F.lit(name), finite(column(name).cast("double"))) for name in self.measures]
         x = column(self.x) if self.x else F.lit(None).cast("string")
-        return self._rows.select(F.inline(F.array(measured)).alias("measure", "y"), series.alias("series"), x.alias("x"))
+        unpivoted = F.inline(F.array(measured)).alias("measure", "y")
+        return self._rows.select(unpivoted, series.alias("series"), x.alias("x"))
 
     def per_category(self) -> DataFrame:
-        """``values`` combined per category and series, each measure by its own aggregate, with the number of ``rows``."""
+        """``values`` combined per category and series, each measure by its own aggregate, and counted as ``rows``."""
         combined = (
-            F.when(F.col("measure") == name, F.call_function(self.aggregate(name), F.col("y"))) for name in self.measures
+            F.when(F.col("measure") == name, F.call_function(self.aggregate(name), "y")) for name in self.measures
         )
         groups = self.values().groupBy("measure", "series", F.col("x").cast("string").alias("x"))
         return groups.agg(F.coalesce(*combined).alias("y"), F.count("*").alias("rows"))

@@ -39,12 +39,15 @@ def describe_answers(choices: DataFrame, cache: ResultCache, store: Table, model
 
     spark, described = choices.sparkSession, store.create(INSIGHT_SCHEMA).read()
     for page in pages_of(choices.select(*_CHART, "statement").distinct().join(described, _CHART, "left_anti")):
-        store.append(small_frame(spark, chain.from_iterable(run_each(spark, describe, page)), INSIGHT_SCHEMA).coalesce(1))
+        entries = chain.from_iterable(run_each(spark, describe, page))
+        store.append(small_frame(spark, entries, INSIGHT_SCHEMA).coalesce(1))
     answers = choices.select("response_id", "item_index", *MESSAGE_KEY, *_CHART)
     return lookup(answers, store.read(), _CHART).drop("statement_id")
 
 
-def describe_result(rows: DataFrame, chart_type: str, statement: str = "", model: SemanticModel = FACTORY) -> list[tuple]:
+def describe_result(
+    rows: DataFrame, chart_type: str, statement: str = "", model: SemanticModel = FACTORY
+) -> list[tuple]:
     """For each measure of a result: its name, the labels of the x and y axis, and observations."""
     plot = Plot(rows, chart_type, statement, model)
     if not plot.measures:
@@ -71,7 +74,7 @@ def axis_label(name: str, model: SemanticModel) -> str:
 
 
 def _points(plot: Plot) -> DataFrame:
-    """What is drawn: ``y`` for so many ``rows`` at an ``x``, which has a numeric ``position`` if that axis is ordered."""
+    """What is drawn: ``y`` for so many ``rows`` at an ``x``, which on an ordered axis has a numeric ``position``."""
     if plot.chart_type in (BAR, PIE):
         return plot.per_category().fillna({"x": "(none)"}).withColumn("position", F.lit(0.0))
     position = {LINE: F.col("x").cast("timestamp"), SCATTER: F.col("x")}.get(plot.chart_type, F.lit(0))

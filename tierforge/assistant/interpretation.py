@@ -23,7 +23,7 @@ _SLOTS = ("measures", "aggregate", "shape", "grouping", "ranking", "period", "cl
 
 
 def interpret(questions: DataFrame, vocabulary: DataFrame, values: DataFrame | None = None) -> DataFrame:
-    """Add slots to rows of ``conv_id``, ``turn``, ``question``, ``model_path`` and ``sent_at``, unique by the first two.
+    """Add slots to distinct messages with ``conv_id``, ``turn``, ``question``, ``model_path`` and ``sent_at``.
 
     - ``figures``: the measures' entries, each with its aggregate ``function``.
     - ``shape``, ``dimensions``, the time ``grain``, and a ``ranking`` with its ``top`` and ``direction``.
@@ -106,7 +106,8 @@ def _grouping() -> Column:
     machines = F.get("mentions", 0)["entry"]
     for name, value in {"label": "machine", "column": JOIN_KEY, "expression": JOIN_KEY, "holds": EXACT}.items():
         machines = machines.withField(name, F.lit(value))
-    dimensions = F.array_append(mentions_in(text, "dn")["entry"], F.when(F.array_contains("_ranked", "which"), machines))
+    implied = F.when(F.array_contains("_ranked", "which"), machines)
+    dimensions = F.array_append(mentions_in(text, "dn")["entry"], implied)
     grouping = F.struct(
         F.array_distinct(F.array_compact(dimensions)).alias("dimensions"),
         grain.alias("grain"),
@@ -197,7 +198,7 @@ def _follow_up(questions: DataFrame, order: SlicedOrder, columns: list[tuple[str
     """
 
     def on_column(table: str, name: str) -> Column:
-        return _if_any(F.filter("conditions", lambda c: (c["entry"]["table"] == table) & (c["entry"]["column"] == name)))
+        return _if_any(F.filter("conditions", lambda c: (c.entry["table"] == table) & (c.entry["column"] == name)))
 
     def setting(value: Column) -> Column:
         return F.when(~F.col("follows") | value.isNotNull(), F.struct("turn", value.alias("value")))
@@ -234,7 +235,8 @@ def _resolved(questions: DataFrame) -> DataFrame:
     def merged(condition: Column) -> Column:
         alike = F.filter("conditions", lambda other: other.dropFields("operands") == condition.dropFields("operands"))
         operands = F.sort_array(F.array_distinct(F.flatten(alike["operands"])))
-        return F.when(condition["operator"].endswith("IN"), condition.withField("operands", operands)).otherwise(condition)
+        is_choice = condition["operator"].endswith("IN")
+        return F.when(is_choice, condition.withField("operands", operands)).otherwise(condition)
 
     questions = questions.withColumns(
         {
@@ -244,7 +246,7 @@ def _resolved(questions: DataFrame) -> DataFrame:
     )
     first = F.get("figures", 0)
     clocks = F.concat(F.coalesce("clocks", none), "model_clocks")
-    compared = F.filter("conditions", lambda c: F.col("compares") & (c["operator"] == "IN") & (F.size(c["operands"]) > 1))
+    compared = F.filter("conditions", lambda c: F.col("compares") & (c.operator == "IN") & (F.size(c.operands) > 1))
     # Parts of a whole make no sense for a temperature, so its breakdown is its average per group.
     is_plain = F.col("shape").eqNullSafe("breakdown") & ~first["function"].isin("sum", "count")
     is_plain |= (shape == W.FREQUENCY) & (first["entry"]["holds"] == ROWS)

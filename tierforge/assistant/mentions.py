@@ -37,9 +37,9 @@ def entry_struct() -> Column:
 
 
 def tag_mentions(questions: DataFrame, vocabulary: DataFrame, values: DataFrame | None = None) -> DataFrame:
-    """Give distinct rows of ``model_path`` and ``question`` their ``mentions``, and their ``wording`` with tags for those.
+    """Give distinct rows of ``model_path`` and ``question`` their ``mentions``, and a ``wording`` with tags for those.
 
-    Of overlapping phrases the first and longest counts. ``values`` may add ``table_name``, ``column_name`` and ``value``
+    Of overlapping phrases the first and longest counts. ``values`` may add ``(table_name, column_name, value)``
     rows to the sample values of the dimensions.
     """
     lexicon = stage(_lexicon(vocabulary, values))

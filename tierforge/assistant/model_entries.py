@@ -21,6 +21,7 @@ VOCABULARY, BROKEN_ENTRIES = "semantic_vocabulary", "semantic_broken_entries"
 
 ENTRY_KEY = ["model_path", "entry_name"]
 _COLUMN = ["table_name", "column_name"]
+_TALLY = "table_name string, column_name string, value string, count bigint"
 
 
 def load_semantic_models(models: DataFrame, tables: Mapping[str, DataFrame], store: Layer) -> DataFrame:
@@ -81,7 +82,7 @@ def profile_entries(checked: DataFrame, tables: Mapping[str, DataFrame]) -> Data
     """
     usable = checked.where(F.col("status") == OK)
     used = usable.select(*_COLUMN, "holds").distinct().collect()
-    tallies = [small_frame(checked.sparkSession, [], "table_name string, column_name string, value string, count bigint")]
+    tallies = [small_frame(checked.sparkSession, [], _TALLY)]
     for name, rows in tables.items():
         if described := [(column_name, holds) for table, column_name, holds in used if table == normalize(name)]:
             tallies.append(_tally(rows, described).withColumn("table_name", F.lit(normalize(name))))
@@ -117,7 +118,8 @@ def _tally(rows: DataFrame, described: list[tuple[str | None, str]]) -> DataFram
         value = column(name) if name else F.lit(True)
         is_filled = value.isNotNull() & ~F.isnan(value) if holds == FLOAT else value.isNotNull()
         text = value if holds == TEXT else F.lit(None).cast("string")
-        return F.struct(F.lit(name).cast("string").alias("column_name"), text.alias("value"), is_filled.alias("is_filled"))
+        named = F.lit(name).cast("string").alias("column_name")
+        return F.struct(named, text.alias("value"), is_filled.alias("is_filled"))
 
     cells = rows.select(F.inline(F.array(*(cell(*entry) for entry in described))))
     return cells.where("is_filled").groupBy("column_name", "value").count()

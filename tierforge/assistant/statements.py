@@ -25,7 +25,8 @@ STATEMENTS = {
     f"MAX({{first}}) AS maximum {_FROM} GROUP BY ALL",
     SHARE: f"WITH parts AS (SELECT {{groups}}SUM({{first}}) AS total {_FROM} GROUP BY ALL) "
     "SELECT {group_names}total / NULLIF((SELECT SUM(total) FROM parts), 0) AS share FROM parts",
-    PORTION: f"SELECT COALESCE(SUM({{first}}), 0) / NULLIF((SELECT SUM({{first}}) FROM {{table}}{{whole}}), 0) AS share {_FROM}",
+    PORTION: "SELECT COALESCE(SUM({first}), 0) / NULLIF((SELECT SUM({first}) FROM {table}{whole}), 0) AS share "
+    + _FROM,
     FREQUENCY: f"SELECT {{groups}}COUNT(*) AS readings {_FROM} AND {{first}} > 0 GROUP BY ALL",
     LISTING: f"SELECT {{clock}}, {{groups}}{{names}} {_FROM}",
 }
@@ -65,11 +66,13 @@ def with_statement(questions: DataFrame) -> DataFrame:
         return F.format_string("%s(%s) AS %s", F.upper(function), F.coalesce(entry["expression"], F.lit("*")), name)
 
     def group(entry: Column) -> Column:
-        return F.when(_home(entry) == _table(), _selected(entry)).otherwise(F.concat_ws(".", entry["table"], _name(entry)))
+        joined = F.concat_ws(".", entry["table"], _name(entry))
+        return F.when(_home(entry) == _table(), _selected(entry)).otherwise(joined)
 
     grain = F.col("grain")
     period = F.when(grain == "day", day).otherwise(F.format_string("date_trunc('%s', %s)", grain, clock))
     period_name = F.concat(grain, F.lit("_start"))
+    named_period = F.concat(period, F.lit(" AS "), period_name)
     fields = {
         "table": _table(),
         "joins": listed(F.array_remove(F.array_distinct("_clauses.table"), _table()), _join, ""),
@@ -80,12 +83,13 @@ def with_statement(questions: DataFrame) -> DataFrame:
         "second": F.get(measured, 1)["expression"],
         "names": F.array_join(measured["expression"], ", "),
         "figures": listed("figures", figure, ", "),
-        "groups": F.concat_ws(", ", F.concat(period, F.lit(" AS "), period_name), F.transform("dimensions", group), F.lit("")),
+        "groups": F.concat_ws(", ", named_period, F.transform("dimensions", group), F.lit("")),
         "group_names": F.concat_ws(", ", period_name, F.transform("dimensions", _name), F.lit("")),
         "order": F.when(F.col("ranking.direction") == "lowest", "ASC").otherwise("DESC"),
         "top": F.col("ranking.top"),
     }
-    return questions.withColumn("statement", fill_chosen_template(form(), STATEMENTS, fields)).drop("_whole", "_clauses")
+    statement = fill_chosen_template(form(), STATEMENTS, fields)
+    return questions.withColumn("statement", statement).drop("_whole", "_clauses")
 
 
 def _table() -> Column:
@@ -121,7 +125,8 @@ def _join(table: Column) -> Column:
     """Another table is first reduced to distinct keys and groups, so that it cannot multiply the measured rows."""
     groups = F.transform(F.filter("dimensions", lambda entry: _home(entry) == table), _selected)
     pattern = f" JOIN (SELECT DISTINCT %s FROM %s%s) AS %s USING ({JOIN_KEY})"
-    return F.format_string(pattern, F.concat_ws(", ", F.lit(JOIN_KEY), groups), table, _where(_clauses_on(table)), table)
+    selected = F.concat_ws(", ", F.lit(JOIN_KEY), groups)
+    return F.format_string(pattern, selected, table, _where(_clauses_on(table)), table)
 
 
 def _is_usable(entry: Column) -> Column:
@@ -136,7 +141,9 @@ def _condition(condition: Column) -> Column:
         quoted = F.format_string("'%s'", F.regexp_replace(operand, r"(['\\])", "$1$1"))
         return F.when(entry["holds"].isin(EXACT, FLOAT), operand).otherwise(quoted)
 
-    value = F.when(condition["ignores_case"], F.format_string("upper(%s)", entry["expression"])).otherwise(entry["expression"])
+    value = entry["expression"]
+    value = F.when(condition["ignores_case"], F.format_string("upper(%s)", value)).otherwise(value)
     choice = F.format_string("%s %s (%s)", value, operator, listed(condition["operands"], literal, ", "))
-    bound = F.concat_ws(" ", _is_usable(entry), F.lit("AND"), value, operator, F.array_join(condition["operands"], " AND "))
+    limits = F.array_join(condition["operands"], " AND ")
+    bound = F.format_string("%s AND %s %s %s", _is_usable(entry), value, operator, limits)
     return F.when(operator.endswith("IN"), choice).otherwise(bound)

@@ -56,7 +56,7 @@ def simplify_questions(messages: DataFrame, model: SemanticModel = FACTORY) -> D
 
 
 def translate(questions: DataFrame, vocabulary: DataFrame, values: DataFrame | None = None) -> DataFrame:
-    """Give each question, as ``interpret`` takes them, a ``statement`` or else ``suggestions`` that its model can answer.
+    """Give each question, as ``interpret`` takes them, a ``statement``, or ``suggestions`` that its model can answer.
 
     ``interpretation`` says what the SQL computes, ``group_count`` how many of its columns name a group, and ``ignored``
     what could not be honoured. Only asides may be ignored by a question that gets SQL.
@@ -106,18 +106,19 @@ def _sentence() -> Column:
 
     def restriction(condition: Column) -> Column:
         operator, operands = condition["operator"], condition["operands"]
-        values = F.when(operator == "BETWEEN", F.array_join(operands, " and ")).otherwise(F.array_join(operands, " or "))
+        values = F.call_function("array_join", operands, F.when(operator == "BETWEEN", " and ").otherwise(" or "))
         return F.concat_ws(" ", condition["entry"]["label"], looked_up(operator, OPERATOR_WORDS), values)
 
     dimensions, top = F.nullif(F.array_join("dimensions.label", " and "), F.lit("")), F.col("ranking.top")
     ranked = F.coalesce(dimensions, "grain")
+    plural = F.concat(F.regexp_replace(ranked, "s$", "se"), F.lit("s"))
     period = F.regexp_replace(F.regexp_replace("period.words", r"^(?=\d)", "on "), "^(?=past)", "in the ")
     restrictions = F.nullif(listed("conditions", restriction, " and "), F.lit(""))
     fields = {
         "figures": listed("figures", figure, " and "),
         "names": _names(),
         "for_each": F.concat_ws("", F.concat(F.lit(" per "), "grain"), F.concat(F.lit(" for each "), dimensions)),
-        "ranked": F.when(top == 1, ranked).otherwise(F.format_string("%d %ss", top, F.regexp_replace(ranked, "s$", "se"))),
+        "ranked": F.when(top == 1, ranked).otherwise(F.format_string("%d %s", top, plural)),
         "direction": F.col("ranking.direction"),
         "scope": F.concat_ws("", F.concat(F.lit(" "), period), F.concat(F.lit(" where "), restrictions)),
     }

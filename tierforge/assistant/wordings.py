@@ -90,7 +90,8 @@ PARTS = {
     "groups": rf"(?:per|by|each|every|across)(?: the| all)? {_GROUPABLE}(?: and {_GROUPABLE}(?! v#))?"
     "|hourly|daily|weekly|monthly",
     "trends": "trends?|over time",
-    "choices": rf"(?:(?:all )?{_DIMENSION}{_BEING} (?={_NEGATION} ))?(?:{_NEGATION} (?:(?:for|from|in|of|on|the) ){{0,2}})?"
+    "choices": rf"(?:(?:all )?{_DIMENSION}{_BEING} (?={_NEGATION} ))?"
+    rf"(?:{_NEGATION} (?:(?:for|from|in|of|on|the) ){{0,2}})?"
     rf"(?:n#\d+{_BEING} {_list_of(WHOLE_NUMBER)}|d#\d+{_BEING} {_list_of(CODE)}"
     rf"|(?:{_DIMENSION}{_BEING} )?{_list_of(_VALUE)}(?: {_DIMENSION}(?! [a-z]*\d| v#))?)",
     "redundant": rf"all {_DIMENSION}|(?<=m#\d{{1,6}} )c#\d+"

@@ -76,7 +76,7 @@ def fill_template(template: str, fields: Mapping[str, Column]) -> Column:
 
 
 def fill_chosen_template(choice: Column, templates: Mapping[str, str], fields: Mapping[str, Column]) -> Column:
-    """``fill_template`` for the template that ``choice`` names. The fields appear once in the plan, not per template."""
+    """``fill_template`` for the template that ``choice`` names. Each field appears only once in the plan."""
 
     def fill(values: Column) -> Column:
         named = {name: values[name] for name in fields}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,7 +97,8 @@ def _action(stored: Column, newer_by: str | Rank | None) -> Column:
     unmatched = F.when(F.col("_stored").isNull(), INSERTED).when(F.col("_incoming").isNull(), KEPT)
     if newer_by is None:
         return unmatched.otherwise(UPDATED)
-    theirs, ours = (row[newer_by] if isinstance(newer_by, str) else newer_by(row) for row in (stored, F.col("_incoming")))
+    rank = itemgetter(newer_by) if isinstance(newer_by, str) else newer_by
+    theirs, ours = rank(stored), rank(F.col("_incoming"))
     is_newer = theirs.isNull() | (ours > theirs)
     return unmatched.when(is_newer, UPDATED).otherwise(STALE)
 

@@ -33,7 +33,11 @@ def source_version(order: Sequence[str], columns: Sequence[str]) -> Column:
 
 def source_order(order: Sequence[str], columns: Sequence[str]) -> Rank:
     """Ranks dimension rows as the wide rows that they came from would rank."""
-    return lambda row: F.struct(*((row if name in columns else row[SOURCE_VERSION])[name].alias(name) for name in order))
+
+    def rank(row: Column) -> Column:
+        return F.struct(*((row if name in columns else row[SOURCE_VERSION])[name].alias(name) for name in order))
+
+    return rank
 
 
 def dimension_rows(wide: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

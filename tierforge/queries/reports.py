@@ -182,7 +182,7 @@ DOWNTIME_EPISODES_SQL = f"""
 def fault_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downtime per production line and fault code, charging each down reading to the latest fault open at the time."""
     down = current_readings(spark, data_dir, "status", "downtime_minutes").where(F.col("status").isin(DOWN_STATUSES))
-    faults = read(spark, data_dir, "machine_faults").select("fault_id", "machine_id", "fault_code", "raised_at", "cleared_at")
+    faults = read(spark, data_dir, "machine_faults")
     charged = with_open_interval(down, faults, "machine_id", "ts", "raised_at", "cleared_at", "fault_id", "fault")
     lines = read(spark, data_dir, "machine_lines").select("machine_id", "line_no")
     return (

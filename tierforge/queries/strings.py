@@ -65,5 +65,5 @@ def string_split_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STRING_SPLIT_JOIN_SQL = """
     SELECT DISTINCT conv_id, semantic_model, split_part(semantic_model, '/', -1) AS model_file,
-           if('/' IN semantic_model, replace(regexp_replace(semantic_model, '/[^/]*$', ''), '/', ' > '), NULL) AS location
+           if('/' IN semantic_model, array_to_string(string_split(semantic_model, '/')[:-2], ' > '), NULL) AS location
     FROM chat_messages WHERE semantic_model IS NOT NULL"""

@@ -89,7 +89,8 @@ def _band_by_band(
         candidates = band.select("term", *CHUNK_KEY).join(profiles, CHUNK_KEY)
         hits = tiles.within_groups(probes.select("search_id", *_SAME_SEARCH, "term"), candidates, "term", sizes)
         found = [stage(tiles.best(union_all([*found, hits]).drop("hit_rank").distinct()))]
-        probes = stage(_open_probes(probes, band.where(F.col("depth") == depth), found[0], tiles.k, tolerance, min_gain))
+        band_ends = band.where(F.col("depth") == depth)
+        probes = stage(_open_probes(probes, band_ends, found[0], tiles.k, tolerance, min_gain))
         if probes.isEmpty():
             return found[0]
         depth = min(2 * depth, WIDEST_BAND)

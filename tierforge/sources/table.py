@@ -163,7 +163,9 @@ class Table:
         # The first may be attached data in partition folders, which Spark only discovers under a single root.
         return reader.parquet(*rest).unionByName(reader.parquet(first)) if rest else reader.parquet(first)
 
-    def _write(self, kind: str, rows: DataFrame, keys: Keys, label: str | None, observed: Sequence[Observation]) -> Load:
+    def _write(
+        self, kind: str, rows: DataFrame, keys: Keys, label: str | None, observed: Sequence[Observation]
+    ) -> Load:
         load = self._next_load(kind, rows.schema, keys)
         rows.write.parquet(self._path(load))
         if label:

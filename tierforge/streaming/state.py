@@ -82,7 +82,7 @@ def greatest_rows(stream: DataFrame, key: str, order: Sequence[str], count: int
     """
     schema = stream.select(*map(column, [key, *order])).schema.toNullable()
     # pandas would turn integers into floats as soon as one is null.
-    exact = {name: column(name).cast("decimal(20,0)") for name, kind in stream.dtypes if kind == "bigint" and name != key}
+    exact = {name: column(name).cast("decimal(20,0)") for name in order if dict(stream.dtypes)[name] == "bigint"}
     rows = stream.withColumns(exact).select(*map(column, schema.names))
 
     def greatest(candidates: pd.DataFrame) -> pd.DataFrame:
@@ -99,7 +99,8 @@ def greatest_rows(stream: DataFrame, key: str, order: Sequence[str], count: int
         changed = after[key][after.index < 0]
         if len(changed):
             state.update((pickle.dumps(after.reset_index(drop=True)),))
-            yield pd.concat(kept[kept[key].isin(changed)].assign(**{SIGN: sign}) for sign, kept in ((-1, before), (1, after)))
+            both = pd.concat([before.assign(**{SIGN: -1}), after.assign(**{SIGN: 1})])
+            yield both[both[key].isin(changed)]
 
     reduced = rows.mapInPandas(lambda chunks: map(greatest, chunks), rows.schema)
     neighbours = reduced.withColumn("_entry", F.shiftright(column(key), _SHARED_KEY_BITS))

@@ -7,16 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierforge.functions.numbers import sum_or_zero
 from tierforge.functions.rows import all_present
-from tierforge.operators.merge import ranked_by
+from tierforge.operators.merge import INSERTED, UPDATED, ranked_by
 from tierforge.operators.versions import newest, precedence, usable
 from tierforge.plans.merging import MergeTarget
-from tierforge.sources.frames import union_all
 from tierforge.sources.layer import Layer
 from tierforge.sources.schemas import VERSION
 from tierforge.sources.table import Keys, Table
@@ -32,7 +31,7 @@ def raw_versions(versions: DataFrame, keys: Sequence[str]) -> Versions:
 
 
 def bronze_target(versions: DataFrame, bronze: Layer, name: str, keys: Sequence[str]) -> StreamTarget:
-    """The bronze table for such versions. Its merge is guarded, so a newer row from a batch job is never overwritten."""
+    """The bronze table for such versions. Its merge is guarded, so a newer row from a batch job stays."""
     table = bronze.adopt(name, Keys(tuple(keys))).create(versions.schema, Keys(tuple(keys)))
     target = MergeTarget(table, table.keys, newer_by=ranked_by(precedence(versions, keys)))
     return StreamTarget(bronze, target, versions.schema, lambda upserts: newest(upserts, keys))
@@ -52,14 +51,15 @@ def keep_current(
     tracked = NewestRows(raw_versions(versions, keys), Versions(arrivals, arrivals.columns, []))
 
     def write(batch: DataFrame, label: str) -> None:
-        changes, arrived = tracked.changes(batch, 0), tracked.changes(batch, 1)
-        target.upserts.append(changes.drop(IS_NEW, SEEN), label)
-        entry = union_all([changes.select(IS_NEW), arrived.select("is_usable", SEEN)]).agg(
+        counts, is_new = Observation(), F.col(IS_NEW)
+        actions = F.count_if(is_new).alias(INSERTED), F.count_if(~is_new).alias(UPDATED)
+        changes = tracked.changes(batch, 0).observe(counts, *actions).drop(IS_NEW, SEEN)
+        written = target.upserts.append(changes, label, [counts]).counts
+        entry = tracked.changes(batch, 1).agg(
             F.lit(label).alias("batch"),
             sum_or_zero(SEEN).alias("source_rows"),
             sum_or_zero(F.when(~F.col("is_usable"), F.col(SEEN))).alias("dropped"),
-            F.count_if(IS_NEW).alias("inserted"),
-            F.count_if(~F.col(IS_NEW)).alias("updated"),
+            *(F.lit(count).alias(action) for action, count in written.items()),
         )
         log.append(entry, label)
 
