@@ -7,9 +7,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS, least_reachable, prose, with_clashes
-from tests.support import assert_rows, duck
+from tests.support import assert_rows, duck, final_plan
 from tierforge.llm.queries import simhash_groups
 from tierforge.llm.simhash import drop_near_copies, fingerprint, hamming_links, near_copy_groups
+from tierforge.session import overridden
 
 
 def slow_fingerprint(text: str | None) -> int:
@@ -60,3 +61,10 @@ def test_one_row_of_each_group_stays_despite_nulls_and_repeats(frame):
     expected = [(3, 3), (3, 3), (9, 3), (None, 3), (None, None), (3, 3), (4, 4), (5, 4), (9, 9)]
     assert_rows(near_copy_groups(docs).select("doc_id", "component_id"), expected)
     assert drop_near_copies(frame(DOCS, [])).isEmpty()
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark, data_dir):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(drop_near_copies(spark.read.parquet(f"{data_dir}/documents.parquet")))
+    above_the_texts = plan.partition("FileScan parquet [doc_id")[0]
+    assert above_the_texts.count("Exchange") == 1

@@ -76,10 +76,11 @@ def drop_near_copies(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_copy_groups``, that with the least id, with its columns unchanged."""
     key = unused_name(docs.columns, "_key")
-    kept = near_copy_groups(docs, radius, shingle_words, doc_id, text).where("kept")
-    keyed = docs.withColumn(key, document_key(column(doc_id), column(text)))
-    survivors = keyed.join(kept.select(F.col("document_key").alias(key)), key, "left_semi")
-    return top_per_group(survivors, [key], sort_keys(docs, docs.columns), 1).drop(key)
+    groups = near_copy_groups(docs, radius, shingle_words, doc_id, text)
+    kept = groups.where("kept").select(F.col("document_key").alias(key)).distinct()
+    # With exactly the same key type on both sides, the join reuses the shuffle that drops repeated rows.
+    keyed = docs.withColumn(key, document_key(column(doc_id), column(text)).cast(kept.schema[key].dataType))
+    return top_per_group(keyed, [key], sort_keys(docs, docs.columns), 1).join(kept, key).drop(key)
 
 
 def hamming_links(nodes: DataFrame, radius: int, tile_rows: int = 1024, zone_rows: int = 8192) -> DataFrame:
