@@ -110,4 +110,6 @@ def _without_frequent_lines(docs: DataFrame, lines: DataFrame, runs: LineRuns, d
             "n_dropped": F.zeroifnull(F.array_size(cut["numbers"])).cast("bigint"),
         }
 
-    return with_match(docs, stage(cuts), {"doc_id": column(doc_id), "text_hash": F.xxhash64(column(text))}, shortened)
+    # The cuts grow with the corpus, so they are never broadcast. Hashing them per partition spares sorting the texts.
+    same_document = {"doc_id": column(doc_id), "text_hash": F.xxhash64(column(text))}
+    return with_match(docs, cuts.hint("shuffle_hash"), same_document, shortened)
