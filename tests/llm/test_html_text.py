@@ -31,6 +31,8 @@ LAYOUTS = {
         <div><p>{legal}</p></div>""",
     "flat": """<ul><li>{menu}</ul><div class="q3">{offer}</div><h1>{title}</h1>{body}
         <div class="q7"><h3>Your views</h3>{comments}</div><div class="q8">{legal}</div>""",
+    "split": """<div class="q1">{menu}</div><div class="q2"><div class="q3"><h1>{title}</h1></div>
+        <div class="q4">{body_in_divs}</div><div class="q5"><p>{advert}</p><p>{advert} too</p></div></div>""",
     "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}<tr><td>{legal}</table></form>""",
 }
 
@@ -49,6 +51,7 @@ def site(layout: str, count: int) -> tuple[list[str], list[str]]:
             "advert": prose(draw, 12),
             "offer": ["Subscribe today", "Try our app"][number % 2],
         }
+        parts["body_in_divs"] = parts["body"].replace("<p>", '<div class="q0">').replace("</p>", "</div>")
         body = LAYOUTS[layout].format(title=title, legal=LEGAL, number=number, **parts)
         pages.append(f"<title>{title}</title>{body}")
         articles.append("\n".join([title, *paragraphs]))
@@ -79,6 +82,8 @@ def test_copies_and_shared_paragraphs_are_not_taken_for_template():
     assert extracted(*pages, *edited)[-1] == articles[0].replace("\n", "\nv29\n", 1)
     sharing = [f"<article><h1>Same</h1><p>Shared line</p><p>Own text {'x' * n}</p></article>" for n in (10, 11)]
     assert [text.splitlines()[:2] for text in extracted(*sharing)] == [["Same", "Shared line"]] * 2
+    retitled = [f"<article><h1>{title}</h1><p>One body</p></article>" for title in "AB"]
+    assert extracted(*retitled) == ["A\nOne body", "B\nOne body"]
 
 
 def test_tree_matching_aligns_around_an_optional_branch():
@@ -96,11 +101,12 @@ def test_tree_matching_aligns_around_an_optional_branch():
         ("<p> a&nbsp;&amp;\n b<b>c</b> &#233;&lt;p&gt;<p><i>d<br>e<ul><li>f<li>g</ul>h", "a & bc é<p>\nd\ne\nf\ng\nh"),
         ('<script>x="</p>"</script><style>p{}</style><!-- c --><p hidden>no<p>yes<button>no</button></p>', "yes"),
         ("</div></p><![bogus[ x ]]><p>kept<a href='cut off", "kept"),
-        ("just text", "just text"),
+        (f"just text &#{'0' * 5000}65; &#{'9' * 5000};", "just text A \N{REPLACEMENT CHARACTER}"),
+        ("".join(f'<p class="{"k" * (n % 90)} {"j" * (n // 90)}">x' for n in range(8000)), "\n".join("x" * 8000)),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>menu</nav><article></article><div>unmarked advert</div>", ""),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_broken_and_bare_markup(markup, text):
     assert extracted(markup) == [text]

@@ -43,6 +43,7 @@ FURNITURE_WORDS = frozenset(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_PAGE = re.compile(r"(has|with|no|tag|category)[-_]", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 
 
@@ -81,8 +82,9 @@ class Page:
 
 def parse_page(html: str) -> Page:
     builder = _TreeBuilder()
-    # Browsers read marked sections as comments, while Python's parser may fail on them.
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
+    # Python's parser may fail on marked sections, which browsers read as comments, and on endless numbers.
+    html = _LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<!-["))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     return Page(" ".join("".join(builder.title).split()), builder.root)
 
@@ -166,7 +168,7 @@ class _TreeBuilder(HTMLParser):
 
 
 def _new_node(tag: str, attributes: dict[str, str]) -> Node:
-    # The id of a heading or section is an anchor made from its wording, and says nothing about its role.
+    # The id of a heading is an anchor made from its wording, and says nothing about its role.
     anchor = "" if tag in HEADINGS else attributes.get("id", "")
     names = [name for name in f"{attributes.get('class', '')} {anchor}".split() if not _DESCRIBES_PAGE.match(name)]
     words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}

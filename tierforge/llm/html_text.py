@@ -70,19 +70,20 @@ def main_texts(pages: Sequence[Page]) -> list[str]:
     for page in pages:
         fold_repeats(page.root)
         alignments.append(align(wrapper, page.root))
-        if (article := _article_signature(page)) not in articles:
-            articles.add(article)
+        if articles.isdisjoint(signatures := _article_signatures(page)):
+            articles.update(signatures)
             for node, slot in alignments[-1].items():
                 slot.observe(node)
     return [_Reading(page, slots).text() for page, slots in zip(pages, alignments)]
 
 
-def _article_signature(page: Page) -> tuple:
-    """What copies of an article have in common even after small edits: titles, and the body's longest word."""
+def _article_signatures(page: Page) -> list[tuple]:
+    """What copies of an article have in common: the body, or after small edits the titles and its longest word."""
     nodes = list(_without_furniture(page.root))
     headlines = tuple(block.text for node in nodes if node.tag == "h1" for block in node.blocks)
-    body = max(nodes, key=_prose_chars)
-    return page.title, headlines, max(" ".join(block.text for block in body.blocks).split(), key=len, default="")
+    body = tuple(block.text for node in nodes if node.tag != "h1" for block in node.blocks)
+    words = " ".join(block.text for block in max(nodes, key=_prose_chars).blocks).split()
+    return [body, (page.title, headlines, max(words, key=len, default=""))]
 
 
 class _Reading:
@@ -118,14 +119,23 @@ class _Reading:
         tags_with_text = {child.tag for child in children if self._content[child]}
         if node.tag == "article" or tags_with_text >= {"h1", "p"} or not children:
             return node
-        pulls = {child: self._weights[child] * (HEADLINE_BONUS if child in self._headed else 1) for child in children}
-        pulls |= {child: 0 for child in children if child.tag == "h1"}
+        pulls = self._pulls(children)
         headed = [child for child in children if child in self._headed] or children
         marked = [child for child in children if child.tag == "main" or (child.tag == "article" and child in headed)]
         best = max(marked or children, key=pulls.get)
         dominates = best.tag in CONTAINERS and pulls[best] > MAIN_BRANCH_SHARE * (sum(pulls.values()) + self._own(node))
         return self._main_branch(best) if marked or (dominates and not self._is_part(best, children)) else node
 
+    def _pulls(self, siblings: list[Node]) -> dict[Node, float]:
+        """Weights, with a bonus for the branch that holds the headline or comes right after a lone one."""
+        pulls, follows_headline = dict.fromkeys(siblings, 0.0), False
+        for node in filter(self._weights.get, siblings):
+            is_headline = all(inner.tag == "h1" for inner in node.walk() if self._content.get(inner))
+            if not is_headline:
+                pulls[node] = self._weights[node] * (HEADLINE_BONUS if follows_headline or node in self._headed else 1)
+            follows_headline = is_headline
+        return pulls
+
     def _is_record(self, node: Node) -> bool:
         return node.tag in RECORD_TAGS and self._slots[node].repeats and len(node.children) + bool(node.blocks) > 1
 
@@ -142,10 +152,12 @@ class _Reading:
         return sum(len(block.text) - block.link_chars for block in self._content[node])
 
     def _is_part(self, node: Node, siblings: list[Node]) -> bool:
-        """True if varying siblings are of the same kind, as the sections or paragraphs of one text are."""
-        kind = node.tag, node.names
-        alike = [other for other in siblings if (other.tag, other.names) == kind and self._weights[other]]
-        return len(alike) > 1 and (node.tag == "section" or not any(other.children for other in alike))
+        """True if a container is one of the sections or paragraphs of a text that goes on in its siblings."""
+        others = [other for other in siblings if other is not node and other.tag != "h1" and self._weights[other]]
+        alike = [other for other in others if (other.tag, other.names) == (node.tag, node.names)]
+        if alike and (node.names or node.tag == "section" or not any(one.children for one in (node, *alike))):
+            return True
+        return self._slots[node].repeats and any(other.tag not in CONTAINERS for other in others)
 
     def _headline(self, region: Node) -> list[Block]:
         """The headline of an article that has none among its content, as when it stands in a header."""

@@ -16,6 +16,9 @@ from tierforge.llm.dom import Block, Node
 LAYOUT_TAGS = frozenset("div table td tr".split())
 MAX_LAYOUT_SIBLINGS = 8
 
+# No layout has more kinds of children under one node. Beyond these they are prose, which is aligned as a whole.
+MAX_SHAPES = 200
+
 CONSTANT_SHARE = 0.75
 UBIQUITOUS_SHARE, UBIQUITOUS_FROM_PAGES = 0.9, 3
 MENU_LINK_SHARE = 0.8
@@ -48,7 +51,7 @@ class Slot:
     def is_template(self) -> bool:
         """True if pages repeat this slot's text, be it one text or a few in rotation, or fill it with links."""
         recurring = sum(count for count in self.values.values() if count > 1)
-        return recurring >= CONSTANT_SHARE * self.values.total() or self.is_menu
+        return recurring >= CONSTANT_SHARE * self.values.total() > 0 or self.is_menu
 
     @property
     def is_menu(self) -> bool:
@@ -78,6 +81,8 @@ def fold_repeats(node: Node) -> Hashable:
                 target.blocks += source.blocks
                 target.repeats |= source.repeats
     node.children = list(kept.values())
+    if surplus := node.children[MAX_SHAPES:]:
+        node.children[MAX_SHAPES:] = [Node("p", blocks=[block for child in surplus for block in _prose(child)])]
     return node.tag, node.names, node.declared, node.hinted, tuple(shape for shape, _ in kept)
 
 
@@ -100,6 +105,12 @@ def align(wrapper: Slot, root: Node) -> dict[Node, Slot]:
     return slots
 
 
+def _prose(node: Node) -> list[Block]:
+    if node.declared or node.hinted:
+        return []
+    return [*node.blocks, *(block for child in node.children for block in _prose(child))]
+
+
 def _match(slot: Slot, node: Node, known: dict) -> tuple[int, dict[Node, Slot]]:
     """Simple tree matching: the score of the best mapping that keeps order and ancestry, and the children it pairs."""
     if (slot, node) in known:
