@@ -144,7 +144,8 @@ class _ItemIndex:
         windows = defaultdict(list)
         for item, words in enumerate(self._words):
             for length, fingerprints in window_fingerprints(words, matching.window_lengths(len(words))):
-                windows[length].append((fingerprints, np.full(len(fingerprints), item)))
+                distinct = np.unique(fingerprints)
+                windows[length].append((distinct, np.full(len(distinct), item)))
         self._indexes, self._owners = {}, {}
         for length, entries in windows.items():
             fingerprints, self._owners[length] = map(np.concatenate, zip(*entries))
