@@ -6,6 +6,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tierforge.llm.queries import toxicity_model, with_token_counts
 from tierforge.llm.simhash import drop_near_copies
 from tierforge.llm.toxicity import drop_toxic
 from tierforge.queries.inputs import read
+from tierforge.session import build_session
 from tierforge.sources.scratch import stage
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the placement of every document")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
