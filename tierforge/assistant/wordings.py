@@ -51,15 +51,18 @@ FILLER = """
     a about again against all also an and any are at be been between by can chart come comes compare could data did
     display do does fall falls figures for from get give had has have hello hey hi how i in instead is its just list
     making me much need now of ok okay on one only overall parts please plot quick return runs same see show tell
-    thank thanks that the their then there to us values want was we were what whats when where while with you""".split()
+    thank thanks that the their then there to us values want was we were what whats when where while wide with
+    you""".split()
 
 GREETING = r"(?:(?:hi|hello|hey|ok|okay|thanks|please|quick one) )*"
 FOLLOW_UP = rf"^{GREETING}(?:and|now|only|just|what about|how about) |(?:^| )(?:same|again|instead)(?: |$)"
 
 # A request to do something, or for advice, is none for data, whichever measures it names.
 _OPENING_VERBS = "log lower open order pause raise set start stop turn".split()
-_ACTION_OR_ADVICE = "advise delete drop email recommend restart schedule send should shut ticket why worth".split()
-NOT_FOR_DATA = f"^{GREETING}{any_of(_OPENING_VERBS)} |{whole_phrase(_ACTION_OR_ADVICE)}"
+_ACTION_OR_ADVICE = """
+    action advise delete drop email recommend restart schedule send should shut suggestion ticket why wise
+    worth""".split()
+NOT_FOR_DATA = f"(?:^| here ){GREETING}{any_of(_OPENING_VERBS)} |{whole_phrase(_ACTION_OR_ADVICE)}"
 
 # Remarks around a question: in brackets, after a closing "re", or to introduce the speaker.
 ASIDE = r"(?i)\([^()]*\)|\bre\s+\S+(?=\W*(?:please)?\W*$)|^[^.?]*\bhere\."
@@ -84,7 +87,7 @@ PARTS = {
     r"(?: (?:u#\d+|degrees|percent))?",
     "periods": rf"(?:from|between) {DATE} (?:through|to|until|and) {DATE}|(?:last|past|this) week|(?:last|this) month"
     rf"|(?:(?:since|after|before|until|through) )?(?:{DATE}|today|yesterday)|from {DATE}",
-    "shapes": any_of(*SHAPES.values()),
+    "shapes": f"(?:which )?{any_of(*SHAPES.values())}",
     "ranked": rf"(?:top|bottom) (?:{COUNT} )?{_GROUPABLE}|(?:(?:which|what|the|{COUNT}) ){{1,3}}{_GROUPABLE}{_RANKS}"
     rf"|which(?= v#){_RANKS}",
     "groups": rf"(?:per|by|each|every|across)(?: the| all)? {_GROUPABLE}(?: and {_GROUPABLE}(?! v#))?"

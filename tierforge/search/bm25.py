@@ -65,13 +65,23 @@ def search_chunks(
         hits = tiles.best(tiles.beside(weights.queries.withColumnRenamed("query", "search_id"), weights.profiles))
         return hits.select(F.col("search_id").alias(key), "hit_rank", *CHUNK_KEY, "score")
 
-    asked, profiles = stage_all(weights.queries, weights.profiles)
+    asked, profiles = stage_all(weights.queries, _without_copies(weights.profiles, k))
     searches = asked.groupBy(_SAME_SEARCH).agg(F.min("query").alias("search_id"))
     hits = _band_by_band(searches, profiles, tiles, tolerance, min_gain, seed_depth)
+    hits = lookup(hits, profiles.select(*CHUNK_KEY, "copies"), CHUNK_KEY)
+    hits = tiles.best(hits.select("search_id", "score", F.inline("copies")))
     answered = lookup(asked, hits.join(searches, "search_id"), _SAME_SEARCH, "inner", nulls_match=True)
     return answered.select(F.col("query").alias(key), "hit_rank", *CHUNK_KEY, "score")
 
 
+def _without_copies(profiles: DataFrame, k: int) -> DataFrame:
+    """The first of each set of equal chunks, with the first k as ``copies``. Otherwise copies would fill the bands."""
+    same = ["category", "text_hash", "terms", "weights"]
+    copies = F.sort_array(F.collect_list(F.struct(*CHUNK_KEY))).alias("copies")
+    distinct = top_per_group(profiles, same, CHUNK_KEY, k).groupBy(same).agg(copies)
+    return distinct.select(F.inline(F.slice("copies", 1, 1)), "category", "terms", "weights", "copies")
+
+
 def _band_by_band(
     searches: DataFrame, profiles: DataFrame, tiles: TileSearch, tolerance: float, min_gain: float | None, depth: int
 ) -> DataFrame:
@@ -86,7 +96,7 @@ def _band_by_band(
         if log.isEnabledFor(logging.DEBUG):
             log.debug("scoring %d pairs", band.agg(F.sum("search_count")).first()[0] or 0)
         sizes = band.where("depth = 1").select("term", "search_count", F.lit(depth).alias("candidate_count"))
-        candidates = band.select("term", *CHUNK_KEY).join(profiles, CHUNK_KEY)
+        candidates = band.select("term", *CHUNK_KEY).join(profiles.drop("copies"), CHUNK_KEY)
         hits = tiles.within_groups(probes.select("search_id", *_SAME_SEARCH, "term"), candidates, "term", sizes)
         found = [stage(tiles.best(union_all([*found, hits]).drop("hit_rank").distinct()))]
         band_ends = band.where(F.col("depth") == depth)

@@ -18,13 +18,15 @@ K1, B = 1.2, 0.75
 # Every chunk is given this term, so that the corpus can be measured from the occurrences of asked terms alone.
 _EVERY_CHUNK = ""
 
+_CHUNK = [*CHUNK_KEY, "category", "text_hash"]
+
 
 @dataclass(frozen=True)
 class TermWeights:
     """Queries and chunks, reduced to the terms that both use. A pair's score is the sum of its shared weights.
 
-    ``profiles`` has each chunk with its sorted ``terms`` and their ``weights``, and ``queries`` each ``query`` with its
-    ``scope`` and ``terms``.
+    ``profiles`` has each chunk with its ``text_hash``, its sorted ``terms`` and their ``weights``. ``queries`` has each
+    ``query`` with its ``scope`` and ``terms``.
     """
 
     profiles: DataFrame
@@ -42,9 +44,9 @@ def weigh_terms(chunks: DataFrame, queries: DataFrame) -> TermWeights:
     vocabulary = occurrences.where(F.col("term") != _EVERY_CHUNK).groupBy("term").agg(F.count("*").alias("holders"))
 
     weight = _weight(total, mean_length or 1.0).alias("weight")
-    postings = lookup(occurrences, vocabulary, ["term"], "inner").select("term", *CHUNK_KEY, "category", weight)
+    postings = lookup(occurrences, vocabulary, ["term"], "inner").select("term", *_CHUNK, weight)
     entries = F.sort_array(F.collect_list(F.struct("term", "weight")))
-    by_chunk = postings.groupBy(*CHUNK_KEY, "category")
+    by_chunk = postings.groupBy(_CHUNK)
     by_query = lookup(asked, vocabulary, ["term"], "left_semi").groupBy("query", "scope")
     return TermWeights(
         by_chunk.agg(entries["term"].alias("terms"), entries["weight"].alias("weights")),
@@ -54,13 +56,14 @@ def weigh_terms(chunks: DataFrame, queries: DataFrame) -> TermWeights:
 
 def _occurrences(chunks: DataFrame, asked: DataFrame) -> DataFrame:
     """How often each asked term occurs in each chunk, with the chunk's ``length``."""
+    chunks = chunks.withColumn("text_hash", F.xxhash64("chunk"))
     # As a generator the text is split once, not again for each use of the result.
-    split = chunks.select(*CHUNK_KEY, "category", F.explode(F.array(cased_terms("chunk"))).alias("cased"))
+    split = chunks.select(*_CHUNK, F.explode(F.array(cased_terms("chunk"))).alias("cased"))
     split = split.withColumn("length", F.size("cased"))
     tokens = split.withColumn("token", F.explode(F.array_append("cased", _EVERY_CHUNK)))
     wanted = asked.select("term").union(small_frame(chunks.sparkSession, [(_EVERY_CHUNK,)], "term string")).distinct()
     kept = keep_keys_of(wanted, tokens.withColumn("term", F.lower("token")), ["term"])
-    return kept.groupBy(*CHUNK_KEY, "category", "length", "term").agg(F.count("*").alias("frequency"))
+    return kept.groupBy(*_CHUNK, "length", "term").agg(F.count("*").alias("frequency"))
 
 
 def _weight(total: int, mean_length: float) -> Column:

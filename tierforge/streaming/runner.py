@@ -31,9 +31,9 @@ BatchWriter = Callable[[DataFrame, str], object]
 
 @dataclass(frozen=True)
 class Schedule:
-    """For a stream that runs until it is stopped: the time between micro-batches, and their number between merges."""
+    """The time between micro-batches, or None to end after what has arrived, and their number between merges."""
 
-    interval: str = "1 minute"
+    interval: str | None = "1 minute"
     batches_per_merge: int = 60
 
 

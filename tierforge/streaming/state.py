@@ -6,7 +6,7 @@ where they end up.
 
 from __future__ import annotations
 
-import pickle
+import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -91,14 +91,14 @@ def greatest_rows(stream: DataFrame, key: str, order: Sequence[str], count: int
         return pd.concat([candidates[~rivalled], rivals.groupby(key).tail(count)])
 
     def update(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = after = pickle.loads(state.get[0]) if state.exists else None
+        before = after = pd.read_parquet(io.BytesIO(state.get[0])) if state.exists else None
         for chunk in chunks:
             if before is None:
                 before = after = chunk[:0]
             after = greatest(pd.concat([after, chunk.set_axis([-1] * len(chunk))]))
         changed = after[key][after.index < 0]
         if len(changed):
-            state.update((pickle.dumps(after.reset_index(drop=True)),))
+            state.update((after.to_parquet(index=False),))
             both = pd.concat([before.assign(**{SIGN: -1}), after.assign(**{SIGN: 1})])
             yield both[both[key].isin(changed)]
 
