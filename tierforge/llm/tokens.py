@@ -18,8 +18,9 @@ from tierforge.llm.batches import as_strings
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# How GPT-2 vocabularies expect text to be split before byte pairs are merged.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How GPT-2 vocabularies expect text to be split before byte pairs are merged. The atomic group changes no match,
+# but lets the regex engine take all cases without look-ahead in one step.
+SPLIT_PATTERN = r"""(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 # Merging takes time quadratic in the length of an unbroken run, so long texts are encoded in stretches. These
 # end before a space where there is one, which leaves the tokens as they would be.
