@@ -52,11 +52,15 @@ def test_no_text_or_role_can_forge_a_turn_and_all_are_read_back(frame):
 
 def test_a_huge_conversation_is_formatted_in_segments_without_losing_a_turn(frame, small_slices):
     rows = [(1, turn * 1000, ["user", "assistant"][turn % 2], f"t{turn}") for turn in range(410)]
-    turns = frame(TURNS, [*rows, (2, 10**15, "user", "sparse"), (2, -5, "user", "numbers")])
+    copies = [(3, 0, "user", "once"), *[(3, 1, "assistant", "again")] * 250]
+    turns = frame(TURNS, [*rows, (2, 10**15, "user", "sparse"), (2, -5, "user", "numbers"), *copies])
     in_segments = format_conversations(turns, turns_per_segment=100)
     sizes = in_segments.select("conv_id", "segment", F.size(parse_turns(F.col("text"))))
-    assert_rows(sizes, [(1, 0, 100), (1, 1, 100), (1, 2, 100), (1, 3, 100), (1, 4, 10), (2, 0, 2)])
-    assert_rows(transcript_digests(in_segments), transcript_digests(format_conversations(turns)))
+    expected = {1: [100, 100, 100, 100, 10], 2: [2], 3: [100, 100, 51]}
+    assert_rows(sizes, [(conv, *segment) for conv, counts in expected.items() for segment in enumerate(counts)])
+    whole, split = (transcript_digests(rows) for rows in (format_conversations(turns), in_segments))
+    assert_rows(split.drop("formatted_chars", "n_messages"), whole.drop("formatted_chars", "n_messages"))
+    assert_rows(split.where("conv_id < 3"), whole.where("conv_id < 3"))
 
 
 def test_nulls_ties_repeats_and_long_texts_have_their_place(frame):

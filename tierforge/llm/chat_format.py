@@ -21,15 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.names import column
-from tierforge.llm.rows import with_match
 from tierforge.operators.ordering import SlicedOrder
-from tierforge.sources.scratch import stage
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: bigint, length: bigint>>"
-_TIE_BREAK_CHARS = 16
 
 
 def format_conversations(
@@ -52,8 +49,9 @@ def format_conversations(
     """
     said = (F.coalesce(column(name), F.lit("")).alias(alias) for name, alias in ((role, "role"), (text, "text")))
     ordered = F.struct(column(turn).isNull().alias("unnumbered"), column(turn).alias("number"), *said)
-    rows = _with_segments(turns.select(column(conv_id).alias("conv_id"), ordered.alias("turn")), turns_per_segment)
-    segments = rows.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    rows = _in_segments(turns.select(column(conv_id).alias("conv_id"), ordered.alias("turn")), turns_per_segment)
+    collected = F.flatten(F.collect_list(F.array_repeat("turn", F.col("copies"))))
+    segments = rows.groupBy("conv_id", "segment").agg(F.sort_array(collected).alias("turns"))
     merged = segments.select("conv_id", "segment", _merge_adjacent(F.col("turns")).alias("messages"))
     return merged.select(
         "conv_id",
@@ -115,17 +113,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def _with_segments(rows: DataFrame, turns_per_segment: int) -> DataFrame:
-    """Count positions on short sort keys alone, and join back only those that lie beyond the first segment."""
-    place = F.col("turn").withField("text", F.left("turn.text", F.lit(_TIE_BREAK_CHARS)))
-    places = rows.select("conv_id", place.alias("place"))
-    counted = SlicedOrder(places, ["conv_id"], "place").annotate(
-        places.groupBy("conv_id", "place").count(), running_sum={"through": F.col("count")}
+def _in_segments(rows: DataFrame, size: int) -> DataFrame:
+    """Each distinct turn with the ``segment`` that its position puts it in, and how many ``copies`` of it lie there.
+
+    Copies are counted before the shuffle, and a huge conversation is numbered in slices.
+    """
+    counted = SlicedOrder(rows, ["conv_id"], "turn").annotate(
+        rows.groupBy("conv_id", "turn").count(), running_sum={"end": F.col("count")}
     )
-    segment = F.floor((F.col("through") - F.col("count")) / turns_per_segment)
-    later = stage(counted.select("conv_id", "place", segment.alias("segment")).where("segment > 0"))
-    same_place = {"conv_id": F.col("conv_id"), "place": place}
-    return with_match(rows, later, same_place, lambda match: {"segment": F.zeroifnull(match["segment"])})
+    start, end, segment = F.col("end") - F.col("count"), F.col("end"), F.col("segment")
+    spread = counted.withColumn("segment", F.explode(F.sequence(F.floor(start / size), F.floor((end - 1) / size))))
+    copies = F.least(end, (segment + 1) * size) - F.greatest(start, segment * size)
+    return spread.select("conv_id", "segment", "turn", copies.cast("int").alias("copies"))
 
 
 def _merge_adjacent(turns: Column) -> Column:
