@@ -2,9 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import least_reachable, with_clashes
 from tests.support import assert_rows, duck
+from tierforge.llm import embedding_dedup
 from tierforge.llm.embedding_dedup import Hyperplanes, near_vector_groups
 from tierforge.llm.queries import embedding_groups
 
@@ -32,6 +34,18 @@ def test_links_and_groups_equal_those_of_comparing_all_pairs(frame, tile_rows):
     assert_rows(near_vector_groups(frame(VECTORS, rows), tile_rows=tile_rows), slow_groups(rows))
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_pairs(frame, monkeypatch):
+    draw, tiled, tile_pairs = np.random.default_rng(2), [], embedding_dedup._tile_pairs
+    monkeypatch.setattr(embedding_dedup, "_tile_pairs", lambda *given: tiled.append(tile_pairs(*given)) or tiled[0])
+    group = draw.normal(size=24) + draw.normal(scale=0.05, size=(1500, 24))
+    vectors = np.vstack([group, draw.normal(size=(500, 24))]).astype("float32")
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    groups = near_vector_groups(frame(VECTORS, rows), tile_rows=32)
+    assert_rows(groups, [(n, 1499, 0, n == 0) if n < 1500 else (n, 0, n, True) for n in range(2000)])
+    tables = Hyperplanes.sized_for(2000, 0.93, 1e-4).tables
+    assert tiled[0].agg(F.sum(F.size("members"))).first()[0] < 1.5 * tables * 2000
+
+
 def test_the_stored_embeddings_equal_brute_force(spark, data_dir):
     assert_rows(embedding_groups(spark, data_dir), slow_groups(duck(data_dir).execute("FROM embeddings").fetchall()))
 

@@ -3,6 +3,10 @@
 Each table hashes a vector to the signs of its projections. Vectors that share a bucket are compared in matrix
 tiles. A pair counts only in the first table in which it collides, so every link is counted once although no
 pair ever leaves its task.
+
+A huge group of near copies would still cost its square. But vectors within half the threshold's angle of one
+centre all link with each other, by the triangle inequality. Such a *clique* is counted, not compared, and its
+members meet only the vectors outside it.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ MIN_BITS = 8
 BUCKET_ROWS = 256
 PROJECTED_AT_ONCE = 1024
 
+# Cliques are sought around so many of the fullest buckets. All other vectors are simply compared.
+CLIQUE_CENTRES = 1024
+NO_CLIQUE = -1
+
 _BUCKET = ["label", "dimensions", "table", "signature"]
 
 
@@ -55,14 +63,10 @@ class Hyperplanes:
         return sign_hashes(vector)
 
     def _hash(self, vectors: list[np.ndarray]) -> np.ndarray:
-        lengths = np.array([len(vector) for vector in vectors])
         signatures = np.empty((len(vectors), self.tables), np.int64)
-        for length in np.unique(lengths):
-            planes = np.random.default_rng(self.seed).standard_normal((length, self.tables * self.bits))
-            alike = np.flatnonzero(lengths == length)
-            for rows in np.array_split(alike, math.ceil(len(alike) / PROJECTED_AT_ONCE)):
-                signs = _as_matrix([vectors[row] for row in rows]) @ planes > 0
-                signatures[rows] = signs.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
+        for rows, matrix in _matrices(vectors):
+            planes = np.random.default_rng(self.seed).standard_normal((matrix.shape[1], self.tables * self.bits))
+            signatures[rows] = (matrix @ planes > 0).reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
         return signatures
 
 
@@ -97,9 +101,12 @@ def near_vector_groups(
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     largest_label = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    tiles = _tile_pairs(nodes, Hyperplanes.sized_for(largest_label, threshold, miss_rate), tile_rows)
-    found = tiles.mapInArrow(partial(_verify_tiles, threshold=threshold), "node long, parent long, links long")
-    found = stage(found.groupBy("node", "parent").agg(F.sum("links").alias("links")))
+    signatures = Hyperplanes.sized_for(largest_label, threshold, miss_rate).signatures(F.col("vector"))
+    signed = nodes.drop("content", "member").withColumns({"signatures": signatures, "dimensions": F.size("vector")})
+    signed = _with_cliques(stage(signed), threshold, tile_rows)
+    verify = partial(_verify_tiles, threshold=threshold)
+    found = _tile_pairs(signed, tile_rows).mapInArrow(verify, "node long, parent long, links long")
+    found = stage(found.union(_clique_links(signed)).groupBy("node", "parent").agg(F.sum("links").alias("links")))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = with_component(nodes.drop("label", "vector"), found.where("parent < node")).join(degrees, "node", "left")
@@ -115,17 +122,64 @@ def near_vector_groups(
     return with_match(rows.select("vec_id", "content"), groups, {"content": F.col("content")}, outcome).drop("content")
 
 
-def _tile_pairs(nodes: DataFrame, planes: Hyperplanes, tile_rows: int) -> DataFrame:
-    """The members of each bucket. A crowded bucket is cut into slices and gives one row per pair of slices."""
-    signed = nodes.withColumn("signatures", planes.signatures(F.col("vector")))
-    placed = stage(signed.drop("content", "member").withColumn("dimensions", F.size("vector")))
-    placed = placed.select("*", F.posexplode("signatures").alias("table", "signature"))
-    crowded = placed.groupBy(_BUCKET).agg(F.ceil(F.count("*") / tile_rows).alias("slices")).where("slices > 1")
-    placed = lookup(placed, stage(crowded), _BUCKET).fillna({"slices": 1})
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+def _with_cliques(signed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Add each vector's ``clique``: the first centre of an overfull bucket that is within half the angle."""
+    bucket = "label", "dimensions", "signature"
+    in_first_table = signed.withColumn("signature", F.col("signatures")[0])
+    overfull = in_first_table.groupBy(*bucket).count().where(F.col("count") > tile_rows)
+    fullest = F.broadcast(overfull.orderBy(F.desc("count"), *bucket).limit(CLIQUE_CENTRES))
+    scale = F.greatest(F.array_max("vector"), -F.array_min("vector")).alias("scale")
+    values = in_first_table.join(fullest, list(bucket)).select(*bucket, "count", "vector", scale)
+    values = values.select(*bucket, "count", "scale", F.posexplode("vector").alias("axis", "value"))
+    mean = F.round(F.avg(F.col("value") / F.col("scale")), 6).alias("mean")
+    means = values.groupBy(*bucket, "count", "axis").agg(mean)
+    means = means.groupBy(*bucket, "count").agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"])
+    centres = [np.array(row[-1]) for row in sorted(means.collect(), key=lambda row: (-row["count"], row[-1]))]
+    if not centres:
+        return signed.withColumn("clique", F.lit(NO_CLIQUE))
+    within_half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    @F.arrow_udf("int")
+    def clique_of(vectors: pa.Array) -> pa.Array:
+        cliques = np.full(len(vectors), NO_CLIQUE, np.int32)
+        for rows, matrix in _matrices(as_vectors(vectors)):
+            fitting = np.array([centre if len(centre) == matrix.shape[1] else 0 * matrix[0] for centre in centres])
+            lengths = np.outer(np.linalg.norm(matrix, axis=1), np.linalg.norm(fitting, axis=1))
+            near = matrix @ fitting.T > within_half_angle * lengths
+            cliques[rows] = np.where(near.any(axis=1), near.argmax(axis=1), NO_CLIQUE)
+        return pa.array(cliques)
+
+    return stage(signed.withColumn("clique", clique_of("vector")))
+
+
+def _clique_links(signed: DataFrame) -> DataFrame:
+    """Every member links with all others of its clique and label. One link to the least of them connects it."""
+    members = signed.where(F.col("clique") != NO_CLIQUE).select("label", "clique", "node", "copies")
+    cliques = members.groupBy("label", "clique").agg(F.min("node").alias("parent"), F.sum("copies").alias("total"))
+    return lookup(members, cliques, ["label", "clique"]).selectExpr("node", "parent", "total - copies AS links")
+
+
+def _tile_pairs(signed: DataFrame, tile_rows: int) -> DataFrame:
+    """The members of each bucket. An overfull bucket is cut into slices and gives one row per pair of slices.
+
+    Its largest clique, the ``core``, has slices of its own, which are paired only with the ``outer`` ones.
+    """
+    placed = signed.select("*", F.posexplode("signatures").alias("table", "signature"))
+    core = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("count", "clique")))
+    rows, core_rows = F.sum("count"), F.zeroifnull(core["count"])
+    overfull = placed.groupBy(*_BUCKET, "clique").count().groupBy(_BUCKET).agg(
+        (rows > tile_rows).alias("is_overfull"),
+        core["clique"].alias("core"),
+        F.ceil(core_rows / tile_rows).alias("inner"),
+        F.ceil((rows - core_rows) / tile_rows).alias("outer"),
+    )
+    placed = lookup(placed, stage(overfull.where("is_overfull")), _BUCKET).fillna({"inner": 0, "outer": 1})
 
-    own = F.pmod(F.xxhash64("node"), "slices")
-    member = F.struct((own > F.col("other")).alias("upper"), "node", "copies", "vector", "signatures")
+    in_core, outer, draw = F.col("clique").eqNullSafe(F.col("core")), F.col("outer"), F.xxhash64("node")
+    own = F.when(in_core, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
+    partners = F.when(in_core, outer).otherwise(outer + F.col("inner"))
+    placed = placed.withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
+    member = F.struct((own > F.col("other")).alias("upper"), "node", "copies", "clique", "vector", "signatures")
     pairs = placed.groupBy(*_BUCKET, F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"))
     pairs = pairs.agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
     return pairs.select("table", (F.col("low") == F.col("high")).alias("one_slice"), "members")
@@ -137,13 +191,15 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterat
         members = batch["members"].flatten()
         vectors, signatures = as_vectors(members.field("vector")), as_vectors(members.field("signatures"))
         upper, nodes, copies = (np.asarray(members.field(name)) for name in ("upper", "node", "copies"))
+        # Sharing a clique counts as having met. Outside of one, a vector's own number stands in.
+        cliques = np.where(np.asarray(members.field("clique")) == NO_CLIQUE, ~nodes, members.field("clique"))
         ends = np.cumsum(batch["members"].value_lengths().to_numpy()).tolist()
         found = []
         for table, one_slice, start, end in zip(batch["table"].tolist(), batch["one_slice"].tolist(), [0, *ends], ends):
             tile = slice(start, end)
             left, right = _close_pairs(_as_matrix(vectors[tile]), None if one_slice else upper[tile], threshold)
             if len(left):
-                left, right = _not_met_before(left, right, np.array(signatures[tile])[:, :table])
+                left, right = _not_met_before(left, right, [cliques[tile], *np.array(signatures[tile]).T[:table]])
             if len(left):
                 found += _summarise(left, right, nodes[tile], copies[tile])
         if found:
@@ -160,8 +216,8 @@ def _close_pairs(matrix: np.ndarray, upper: np.ndarray | None, threshold: float)
     return low[left], high[right]
 
 
-def _not_met_before(left: np.ndarray, right: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    for signatures in earlier.T:
+def _not_met_before(left: np.ndarray, right: np.ndarray, earlier: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    for signatures in earlier:
         apart = signatures[left] != signatures[right]
         left, right = left[apart], right[apart]
     return left, right
@@ -176,6 +232,15 @@ def _summarise(left: np.ndarray, right: np.ndarray, nodes: np.ndarray, copies: n
     return [(nodes[linked], nodes[linked], links[linked]), (children, parents, np.zeros_like(children))]
 
 
+def _matrices(vectors: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Vectors of any lengths as matrices of bounded size, each with the positions of its rows."""
+    lengths = np.array([len(vector) for vector in vectors])
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for rows in np.array_split(alike, math.ceil(len(alike) / PROJECTED_AT_ONCE)):
+            yield rows, _as_matrix([vectors[row] for row in rows])
+
+
 def _as_matrix(vectors: list[np.ndarray]) -> np.ndarray:
     """Rows of doubles, each scaled by a power of two. That changes no digit and keeps squares from overflowing."""
     matrix = np.array(vectors, np.float64)
