@@ -23,7 +23,6 @@ from tierforge.operators.skew import lookup
 from tierforge.search.chunks import CHUNK_KEY, HITS
 from tierforge.search.term_weights import weigh_terms
 from tierforge.search.tiles import SCORE_DECIMALS, TILE_SIDE, Scorer, TileSearch
-from tierforge.sources.frames import union_all
 from tierforge.sources.scratch import stage, stage_all
 
 log = logging.getLogger(__name__)
@@ -85,10 +84,12 @@ def _without_copies(profiles: DataFrame, k: int) -> DataFrame:
 def _band_by_band(
     searches: DataFrame, profiles: DataFrame, tiles: TileSearch, tolerance: float, min_gain: float | None, depth: int
 ) -> DataFrame:
+    """A probe is a search following one term. It knows the last place ``passed`` and the sum of hits ``reached``."""
     postings = profiles.select(*CHUNK_KEY, F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
     postings = postings.withColumn("place", F.struct((-F.col("weight")).alias("lightness"), *CHUNK_KEY))
     probes = searches.withColumn("term", F.explode("terms")).withColumns({"reached": F.lit(0.0), "closed": F.lit(0.0)})
-    probes, found = probes.withColumn("passed", F.lit(None).cast(postings.schema["place"].dataType)), []
+    probes = probes.withColumn("passed", F.lit(None).cast(postings.schema["place"].dataType))
+    found = None
     while True:
         demands = probes.groupBy("term", "passed").agg(F.count("*").alias("search_count"))
         ahead = lookup(postings, demands, ["term"], "inner").where("passed IS NULL OR place > passed")
@@ -98,11 +99,12 @@ def _band_by_band(
         sizes = band.where("depth = 1").select("term", "search_count", F.lit(depth).alias("candidate_count"))
         candidates = band.select("term", *CHUNK_KEY).join(profiles.drop("copies"), CHUNK_KEY)
         hits = tiles.within_groups(probes.select("search_id", *_SAME_SEARCH, "term"), candidates, "term", sizes)
-        found = [stage(tiles.best(union_all([*found, hits]).drop("hit_rank").distinct()))]
+        hits = hits if found is None else hits.unionByName(found.drop("hit_rank"))
+        found = stage(tiles.best(hits.distinct()))
         band_ends = band.where(F.col("depth") == depth)
-        probes = stage(_open_probes(probes, band_ends, found[0], tiles.k, tolerance, min_gain))
+        probes = stage(_open_probes(probes, band_ends, found, tiles.k, tolerance, min_gain))
         if probes.isEmpty():
-            return found[0]
+            return found
         depth = min(2 * depth, WIDEST_BAND)
 
 
