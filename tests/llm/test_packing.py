@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS, prose, with_clashes
 from tests.support import assert_rows
-from tierforge.llm.packing import assemble_sequences, best_fit, pack_documents
+from tierforge.llm.packing import BINS_PER_SHARD, assemble_sequences, best_fit, pack_documents
 from tierforge.llm.queries import sequence_packing
 from tierforge.llm.tokens import Tokenizer
 
@@ -67,6 +67,15 @@ def test_hot_groups_are_spread_over_shards_whatever_the_partitioning(frame):
     assert_rows(first.groupBy("doc_id").sum("n_tokens"), [row[:2] for row in rows])
 
 
+@pytest.mark.parametrize("doc_id", [0, None])
+def test_copies_of_one_row_are_spread_over_shards(frame, doc_id):
+    rows = [(doc_id, 30, "hot", 0)] * 25_000 + [(doc, 70, "other", doc) for doc in range(1, 5001)]
+    pieces = pack_documents(frame(SIZED, rows), 100, shard_pieces=500).collect()
+    assert_valid(pieces, 100, 1)
+    assert Counter(piece.doc_id for piece in pieces) == Counter(row[0] for row in rows)
+    assert max(Counter(piece.bin_id // BINS_PER_SHARD for piece in pieces).values()) < 650
+
+
 def test_odd_rows_are_all_accounted_for(frame):
     rows = [(1, None, "a", 1), (2, 0, "a", 1), (None, 3, None, None), (4, 3, None, None), (5, 20, "b", 5)]
     docs = with_clashes(frame(SIZED, rows + [(6, 1, "c", 6)] * 2), "bin_id shard total token_start")

@@ -5,7 +5,7 @@ of, and one of the duplicate clusters in it. A piece starts at the tightest bin
 from successor to successor until neither bitmap objects.
 
 Pieces are dealt by hash into shards of constant size, which are packed independently. Every shard is thus a
-fair sample of the corpus, and a hot source or a huge cluster is spread over all of them.
+fair sample of the corpus, and a hot source, a huge cluster or the copies of one row are spread over all of them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.names import column
+from tierforge.llm.rows import bundle_copies, unbundle
 from tierforge.llm.tokens import Tokenizer
 from tierforge.sources.scratch import stage
 
@@ -55,11 +56,11 @@ def pack_documents(
         )
     )
     starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(capacity))
-    pieces = counted.withColumn("token_start", F.explode(starts))
+    pieces = unbundle(bundle_copies(counted, ["doc_id"])).withColumn("token_start", F.explode(starts))
     remaining = F.col("total") - F.col("token_start")
     pieces = pieces.withColumn("n_tokens", F.least(remaining, F.lit(capacity))).drop("total")
     shards = max(1, math.ceil(pieces.count() / shard_pieces))
-    schema = pieces.withColumns({"bin_id": F.col("n_tokens"), "bin_offset": F.col("n_tokens")}).schema.toNullable()
+    placed = pieces.drop("copy").withColumns({"bin_id": F.col("n_tokens"), "bin_offset": F.col("n_tokens")})
 
     def pack_shard(key: tuple, shard: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "token_start", "source", "cluster_id")]
@@ -70,8 +71,8 @@ def pack_documents(
         ids = pa.array([None if number is None else first_id + number for number in numbers], pa.int64())
         return shard.append_column("bin_id", ids).append_column("bin_offset", pa.array(offsets, pa.int64()))
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(pack_shard, schema)
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards))).drop("copy")
+    return dealt.groupBy("shard").applyInArrow(pack_shard, placed.schema.toNullable())
 
 
 def assemble_sequences(

@@ -1,13 +1,18 @@
-"""Bringing an operator's findings back to the caller's rows, whatever their other columns are called."""
+"""Working with the caller's rows, however often they repeat and whatever their other columns are called."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.names import unused_name
+from tierforge.operators.skew import lookup
+from tierforge.session import task_slots
+from tierforge.sources.scratch import stage
+
+COPIES_PER_BUNDLE = 10_000
 
 
 def with_match(
@@ -27,3 +32,23 @@ def with_match(
 def document_key(doc_id: Column, text: Column) -> Column:
     """Tells documents apart even if an id is repeated or null. Keys sort by id, null last."""
     return F.struct(doc_id.isNull().alias("anonymous"), doc_id.alias("id"), F.xxhash64(text).alias("text_hash"))
+
+
+def bundle_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Distinct rows, each of which stands for the equal rows numbered ``first_copy`` to ``last_copy``.
+
+    A hash would deal all copies of a row to one task. Bundles differ in their numbers and are of bounded size, so
+    they can be dealt freely. Only the rows that share their narrow ``key`` with another are grouped.
+    """
+    repeated = stage(rows.groupBy(*key).count().where("count > 1").drop("count"))
+    unique, alike = (lookup(rows, repeated, key, how, nulls_match=True) for how in ("left_anti", "left_semi"))
+    counted = alike.groupBy(rows.columns).agg(F.count("*").alias("last_copy"))
+    bundles = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(1), "last_copy", F.lit(COPIES_PER_BUNDLE))))
+    bundles = bundles.withColumn("last_copy", F.least("last_copy", F.col("first_copy") + COPIES_PER_BUNDLE - 1))
+    bundles = stage(bundles.repartition(task_slots(rows.sparkSession), *key, "first_copy"))
+    return unique.withColumns({"first_copy": F.lit(1), "last_copy": F.lit(1)}).unionByName(bundles)
+
+
+def unbundle(bundles: DataFrame) -> DataFrame:
+    """One row for each ``copy`` number of a bundle."""
+    return bundles.withColumn("copy", F.explode(F.sequence("first_copy", "last_copy"))).drop("first_copy", "last_copy")
