@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import prose, with_clashes
 from tests.support import assert_rows, duck
 from tierforge.llm.dom import parse_page
-from tierforge.llm.html_text import extract_main_text, main_texts
+from tierforge.llm.html_text import deal_cohorts, extract_main_text, main_texts
 from tierforge.llm.queries import page_texts
 from tierforge.llm.wrappers import Slot, align
 
@@ -124,6 +124,15 @@ def test_cohorts_odd_rows_and_long_pages(frame):
     assert extract_main_text(frame(PAGES, [])).isEmpty()
 
 
+def test_repeated_rows_and_pages_that_share_their_id_fill_no_single_cohort(frame):
+    pages, articles = site("named", 200)
+    picks, url = [*range(200), *[0] * 10_500], "https://hot.example/"
+    table = frame(PAGES, [(None, url, pages[pick]) for pick in picks])
+    assert deal_cohorts(table, 20).groupBy("cohort").count().where("count > 40").isEmpty()
+    found = extract_main_text(table, cohort_pages=20).groupBy("text").count()
+    assert_rows(found, [(articles[0], 10_501), *((article, 1) for article in articles[1:])])
+
+
 def test_every_page_gives_the_text_of_its_article_element(spark, data_dir):
     def article(markup: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])

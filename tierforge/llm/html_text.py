@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.names import column
 from tierforge.llm.batches import as_strings
 from tierforge.llm.dom import Block, Node, Page, parse_page
+from tierforge.llm.rows import bundle_copies, unbundle
 from tierforge.llm.wrappers import Slot, align, fold_repeats
 from tierforge.operators.skew import lookup
 from tierforge.sources.scratch import stage
@@ -42,26 +43,28 @@ def extract_main_text(
     host, or whose URL is null or names no host, has no constant slots, so its markup and the bulk of its text
     decide. Repeated rows each get a row, and copies of one article do not make it look like a template.
     """
-    rows = pages.select(
-        column(page_id).alias("page_id"),
-        column(url).alias("url"),
-        column(html).alias("html"),
-        F.regexp_extract(F.lower(column(url)), _HOST, 1).alias("host"),
-    ).fillna({"host": ""})
-    large_hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
-    dealt = lookup(rows, stage(large_hosts), ["host"]).withColumn("cohort", cohort).drop("cohorts")
+    rows = pages.select(column(page_id).alias("page_id"), column(url).alias("url"), column(html).alias("html"))
+    dealt, carried = deal_cohorts(rows, cohort_pages), ["page_id", "url", "first_copy", "last_copy"]
 
     def extract(key: tuple, members: pa.Table) -> pa.Table:
-        members = members.sort_by([("page_id", "ascending"), ("url", "ascending")])
+        members = members.sort_by([(name, "ascending") for name in ("page_id", "url", "html")])
         parsed = [parse_page(markup) for markup in as_strings(members["html"])]
         sites = [parsed] if key[0].as_py() else [[page] for page in parsed]
         texts = pa.array([text for site in sites for text in main_texts(site)], members["html"].type)
-        return members.select(["page_id", "url"]).append_column("text", texts)
+        return members.select(carried).append_column("text", texts)
 
-    schema = rows.select("page_id", "url", F.col("html").alias("text")).schema
+    schema = dealt.select(*carried, F.col("html").alias("text")).schema
     texts = dealt.groupBy("host", "cohort").applyInArrow(extract, schema)
-    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+    return unbundle(texts.withColumn("n_chars", F.length("text").cast("bigint"))).drop("copy")
+
+
+def deal_cohorts(rows: DataFrame, cohort_pages: int) -> DataFrame:
+    """Bundle repeated rows of ``page_id``, ``url`` and ``html``, and give each bundle a ``host`` and a ``cohort``."""
+    host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
+    bundles = bundle_copies(rows, ["page_id", "url"]).withColumn("host", host)
+    hosts = bundles.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
+    cohort = F.pmod(F.xxhash64(*bundles.columns), F.coalesce("cohorts", F.lit(1)))
+    return lookup(bundles, stage(hosts.where("cohorts > 1")), ["host"]).withColumn("cohort", cohort).drop("cohorts")
 
 
 def main_texts(pages: Sequence[Page]) -> list[str]:
