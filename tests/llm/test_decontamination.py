@@ -95,6 +95,16 @@ def test_whole_and_cut_items_are_always_found_and_edited_ones_nearly_always(fram
     assert len(missed) <= 0.05 * sum(doc >= unedited for doc, _ in expected)
 
 
+def test_several_passes_give_every_row_what_one_pass_gives(frame):
+    draw = random.Random(10)
+    items = [prose(draw, 30) for _ in range(6)]
+    rows = [(1, " ".join(items)), *[(2, items[0])] * 2, (None, items[1]), (3, None), (4, ""), (5, prose(draw, 99))]
+    docs, benchmark = with_clashes(frame(DOCS, rows), "digest leak _match"), frame(ITEMS, enumerate(items))
+    at_once, in_passes = (find_leaks(docs, benchmark, Matching(words_per_pass=size)) for size in (180, 60))
+    assert_rows(in_passes, at_once)
+    assert_rows(in_passes.select(F.size("leaks")), [(count,) for count in (6, 1, 1, 1, 0, 0, 0)])
+
+
 def test_odd_documents_and_items(frame):
     item, filler = "What is the capital of Zembla, and why?", prose(random.Random(7), 300_000)
     items = frame(ITEMS, [(7, item), (3, item.upper()), (8, None), (9, "too short"), (None, "la la la la la la")])

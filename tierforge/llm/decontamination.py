@@ -9,7 +9,8 @@ excerpt which can reach the threshold. So a verbatim item, or enough of one in a
 edited one is found if any window stays within the radius. Fingerprints are taken over single words, because
 an edit changes one word but five shingles.
 
-The index travels to the documents, which are never shuffled.
+The index travels to the documents. A large benchmark takes further passes over them, each of which stores only
+what it finds, and one join brings those findings to their rows.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tierforge.functions.names import column, unused_name
 from tierforge.llm.batches import as_vectors, in_chunks
 from tierforge.llm.hamming_index import HammingIndex, window_fingerprints
+from tierforge.llm.rows import with_match
 from tierforge.llm.words import Words, shingle_hashes
 from tierforge.operators.skew import lookup
+from tierforge.sources.frames import union_all
 from tierforge.sources.scratch import stage
 
 WINDOWS_AT_ONCE = 8192
@@ -82,12 +85,21 @@ def find_leaks(
     """
     items = _weighted_items(benchmark, matching.shingle_words, item_id, item_text)
     passes = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 1) / matching.words_per_pass)
-    name = unused_name(docs.columns, "_leaks")
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == number).toArrow()
-        found = _search(column(text), part, matching)
-        docs = stage(docs).withColumn(name, F.concat(name, found)) if number else docs.withColumn(name, found)
-    return docs.withColumn(output, F.sort_array(name)).drop(name)
+
+    def found_in_pass(number: int) -> Column:
+        part = items.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == number)
+        return _search(column(text), part.toArrow(), matching)
+
+    name, digest = unused_name(docs.columns, "_leaks"), F.sha2(column(text), 256)
+    searched = docs.withColumn(name, found_in_pass(0))
+    if passes > 1:
+        further = (F.explode(found_in_pass(number)).alias("leak") for number in range(1, passes))
+        hits = union_all(stage(docs.select(digest.alias("digest"), leak).distinct()) for leak in further)
+        hits = stage(hits.groupBy("digest").agg(F.collect_list("leak").alias("leaks")))
+        searched = with_match(
+            searched, hits, {"digest": digest}, lambda hit: {name: F.coalesce(F.concat(name, hit["leaks"]), name)}
+        )
+    return searched.withColumn(output, F.sort_array(name)).drop(name)
 
 
 def drop_contaminated(
