@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, final_plan
 from tierforge.llm.chat_format import format_conversations, parse_turns, transcript_digests
+from tierforge.session import overridden
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -58,11 +59,22 @@ def test_a_huge_conversation_is_formatted_in_segments_without_losing_a_turn(fram
     sizes = in_segments.select("conv_id", "segment", F.size(parse_turns(F.col("text"))))
     expected = {1: [100, 100, 100, 100, 10], 2: [2], 3: [100, 100, 51]}
     assert_rows(sizes, [(conv, *segment) for conv, counts in expected.items() for segment in enumerate(counts)])
+    assert_rows(in_segments.where("is_last").select("conv_id", "segment"), [(1, 4), (2, 0), (3, 2)])
     whole, split = (transcript_digests(rows) for rows in (format_conversations(turns), in_segments))
     assert_rows(split.drop("formatted_chars", "n_messages"), whole.drop("formatted_chars", "n_messages"))
     assert_rows(split.where("conv_id < 3"), whole.where("conv_id < 3"))
 
 
+def test_digests_run_on_from_one_batch_of_segments_to_the_next(spark, frame):
+    rows = [(conv, turn, "assistant", f"é{turn}") for conv in (None, 1, 2) for turn in range(25)]
+    turns_digest = sha256("".join(f"assistant\né{turn}\n" for turn in range(25)))
+    loss_digest = sha256("".join(f"é{turn}" for turn in range(25)))
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        audited = transcript_digests(format_conversations(frame(TURNS, rows), turns_per_segment=2))
+        digests = audited.select("conv_id", "n_turns", "turns_sha256", "loss_sha256")
+        assert_rows(digests, [(conv, 25, turns_digest, loss_digest) for conv in (None, 1, 2)])
+
+
 def test_nulls_ties_repeats_and_long_texts_have_their_place(frame):
     long = "word <| " * 200_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]

@@ -1,4 +1,4 @@
-"""Chat transcripts as training text with a loss mask, in Spark expressions only.
+"""Chat transcripts as training text with a loss mask, formatted by Spark expressions only.
 
 The template is ChatML. Adjacent turns of one role are merged into one message, with a separator between them,
 so the original turns can still be read back::
@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.names import column
+from tierforge.llm.digests import streamed_digests
 from tierforge.operators.ordering import SlicedOrder
+from tierforge.sources.scratch import stage
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
@@ -38,7 +40,7 @@ def format_conversations(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """Rows of ``conv_id``, ``segment``, the formatted ``text``, ``n_messages`` and ``loss_spans``.
+    """Rows of ``conv_id``, ``segment``, ``is_last``, the formatted ``text``, ``n_messages`` and ``loss_spans``.
 
     The spans (start from 0 and length, in code points) cover exactly the texts of the trained roles. A
     conversation is one row, segment 0, unless it has more than ``turns_per_segment`` turns. Then it goes on in
@@ -51,11 +53,13 @@ def format_conversations(
     ordered = F.struct(column(turn).isNull().alias("unnumbered"), column(turn).alias("number"), *said)
     rows = _in_segments(turns.select(column(conv_id).alias("conv_id"), ordered.alias("turn")), turns_per_segment)
     collected = F.flatten(F.collect_list(F.array_repeat("turn", F.col("copies"))))
-    segments = rows.groupBy("conv_id", "segment").agg(F.sort_array(collected).alias("turns"))
-    merged = segments.select("conv_id", "segment", _merge_adjacent(F.col("turns")).alias("messages"))
-    return merged.select(
+    segments = rows.groupBy("conv_id", "segment").agg(
+        F.bool_or("is_last").alias("is_last"), F.sort_array(collected).alias("turns")
+    )
+    return segments.withColumn("messages", _merge_adjacent(F.col("turns"))).select(
         "conv_id",
         "segment",
+        "is_last",
         F.array_join(F.transform("messages", _render), "").alias("text"),
         F.size("messages").cast("bigint").alias("n_messages"),
         _loss_spans(F.col("messages"), trained_roles).alias("loss_spans"),
@@ -66,23 +70,35 @@ def transcript_digests(formatted: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests per conversation, read back from formatted text, to audit it against its source.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed, and ``loss_sha256`` the text
-    under the mask. SHA-256 is sequential, so here the segments of one conversation meet in one task.
+    under the mask. A conversation of one segment is hashed where it is. The segments of a longer one are streamed
+    through the hash, so no task ever holds them all.
     """
     turns = formatted.withColumn("turns", parse_turns(F.col("text")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read_back = turns.withColumns(
         {"said": F.array_join(lines, ""), "trained": masked_text(F.col("text"), F.col("loss_spans"))}
     )
-
-    def digest(name: str) -> Column:
-        return F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("segment", name)))[name], ""), 256)
-
-    return read_back.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest("said").alias("turns_sha256"),
-        F.sum(F.length("trained")).alias("loss_chars"),
-        digest("trained").alias("loss_sha256"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    hashed, is_whole = {"turns_sha256": "said", "loss_sha256": "trained"}, F.expr("segment = 0 AND is_last")
+    segments = stage(
+        read_back.select(
+            "conv_id",
+            "segment",
+            "n_messages",
+            F.size("turns").alias("n_turns"),
+            F.length("trained").alias("loss_chars"),
+            F.length("text").alias("formatted_chars"),
+            *(F.when(is_whole, F.sha2(text, 256)).alias(digest) for digest, text in hashed.items()),
+            *(F.when(~is_whole, F.col(text)).alias(text) for text in hashed.values()),
+        )
+    )
+    streamed = streamed_digests(segments.dropna(subset="said"), "conv_id", "segment", hashed)
+    conversations = segments.unionByName(streamed, allowMissingColumns=True).groupBy("conv_id")
+    return conversations.agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        F.max("loss_sha256").alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
         F.sum("n_messages").alias("n_messages"),
     )
 
@@ -119,12 +135,13 @@ def _in_segments(rows: DataFrame, size: int) -> DataFrame:
     Copies are counted before the shuffle, and a huge conversation is numbered in slices.
     """
     counted = SlicedOrder(rows, ["conv_id"], "turn").annotate(
-        rows.groupBy("conv_id", "turn").count(), running_sum={"end": F.col("count")}
+        rows.groupBy("conv_id", "turn").count(), following={"next": F.col("count")}, running_sum={"end": F.col("count")}
     )
     start, end, segment = F.col("end") - F.col("count"), F.col("end"), F.col("segment")
     spread = counted.withColumn("segment", F.explode(F.sequence(F.floor(start / size), F.floor((end - 1) / size))))
     copies = F.least(end, (segment + 1) * size) - F.greatest(start, segment * size)
-    return spread.select("conv_id", "segment", "turn", copies.cast("int").alias("copies"))
+    is_last = F.col("next").isNull() & (end <= (segment + 1) * size)
+    return spread.select("conv_id", "segment", "turn", copies.cast("int").alias("copies"), is_last.alias("is_last"))
 
 
 def _merge_adjacent(turns: Column) -> Column:
