@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import with_clashes
 from tests.support import assert_rows
-from tierforge.llm.license_templates import APACHE, MIT, RESERVED, TEMPLATES, TEXTS
+from tierforge.llm.license_templates import APACHE, MIT, RESERVED, TEMPLATES, TEXTS, TITLES
 from tierforge.llm.licenses import nearest_templates, scan_licenses
 
 FILES = "doc_id bigint, repo string, path string, text string"
@@ -56,6 +56,17 @@ def test_headers_and_notices_are_told_apart_wherever_they_stand(frame):
     assert [row.license for row in sorted(scan_licenses(files).collect())] == [name for _, name in cases]
 
 
+def test_a_licence_file_is_named_for_what_it_opens_with_not_for_what_it_quotes_or_bundles(frame):
+    terms = "".join(f"{number}. This License says so.\n\n" for number in range(40))
+    bundled = f"{terms}These works are bundled:\n\n{MIT}\n\n{TEXTS['BSD-2-Clause']}\n\n{TEXTS['GPL-3.0']}"
+    holder = "Copyright 2020 Ann\nAll rights reserved.\n\n"
+    cases = [(f"\n   {title.upper()}\n\n{bundled}", name) for name, title in TITLES.items()]
+    cases += [(f"{holder}{TEXTS[name]}\n\n{bundled}", name) for name in ("BSD-3-Clause", "ISC")]
+    cases += [(f"{holder}{terms}{APACHE}", "Apache-2.0")]
+    files = frame(FILES, [(number, str(number), "LICENSE", text) for number, (text, _) in enumerate(cases)])
+    assert [row.license for row in sorted(scan_licenses(files).collect())] == [name for _, name in cases]
+
+
 def test_files_inherit_from_the_nearest_licensed_ancestor_in_their_repository(frame):
     tree = [
         ("a", "LICENSE", f"MIT License\n\nCopyright 2020 Ann\n\n{MIT}", "MIT", False, "LICENSE"),

@@ -28,6 +28,24 @@ _NAMES = {
 }
 _NOTICES = "Licensed under {}.", "Released under {}.", "This work is licensed under {}."
 
+# The published titles of the long licences. Their texts quote each other, so only the title tells relatives apart.
+TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "PSF-2.0": "Python Software Foundation License Version 2",
+}
+
 # The published texts of the short licences, and the standard file headers of the long ones.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -110,6 +128,7 @@ TEXTS = {
 
 TEMPLATES = (
     *TEXTS.items(),
+    *TITLES.items(),
     ("Apache-2.0", APACHE.partition("\n\n")[0]),
     *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in _NAMES),
     *((spdx_id, notice.format(name)) for spdx_id, names in _NAMES.items() for name in names for notice in _NOTICES),

@@ -23,6 +23,9 @@ from tierforge.sources.scratch import stage
 UNRECOGNISED = "NOASSERTION"
 MAX_TEMPLATE_CHARS = 20_000_000
 
+# Room for a title, some holders and the longest template. Matches further on count too, but rank lower.
+OPENING_PARAGRAPHS = 12
+
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying|copyright)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
 _CUE = r"(?i)licen[sc]|copyright|rights\s+reserved|public\s+domain|released\s+under|creative\s+commons"
 _HEADER = r"(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|(?:#|//|--|;)[^\n]*+))++"
@@ -41,10 +44,11 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per file: ``doc_id``, ``repo``, ``path``, ``license``, ``similarity``, ``inherited`` and ``declared_in``.
 
-    Compared are a file's leading comment, every paragraph and sentence that speaks of licensing, and the whole
-    of a licence file. Each passage takes its nearest template. Of those, the one that matched most wording wins,
-    and any licence wins over a bare reservation of rights. A file without a match inherits from the nearest
-    directory above it, in its repository, that has licence files; several there are joined by ``AND``.
+    Compared are a file's leading comment, every paragraph and sentence that speaks of licensing, and a licence
+    file as a whole and up to each of its first paragraphs. Each passage takes its nearest template. Any licence
+    wins over a bare reservation of rights, that with which a licence file opens over those of bundled works, and
+    otherwise the one that matched most wording. A file without a match inherits from the nearest directory above
+    it, in its repository, that has licence files; several there are joined by ``AND``.
 
     A licence file that matches nothing, even an empty one, is ``NOASSERTION`` and hides those further up. Other
     null or empty texts just inherit. Without any source the licence is null. A null path inherits nothing, null
@@ -98,9 +102,20 @@ def nearest_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
+    """Each ``passage`` that speaks of licensing, and whether it ``opens`` a licence file."""
+
+    def openings(first: Column) -> Column:
+        return F.transform(first, lambda _, last: F.array_join(F.slice(first, 1, last + 1), "\n\n"))
+
+    def on_topic(pieces: Column, opens: bool) -> Column:
+        kept = F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(_CUE)))
+        return F.transform(kept, lambda piece: F.struct(piece.alias("passage"), F.lit(opens).alias("opens")))
+
+    paragraphs = F.split(text, _PARAGRAPH_BREAK)
+    from_start = let(F.slice(paragraphs, 1, F.when(is_license_file, OPENING_PARAGRAPHS).otherwise(0)), openings)
     wholes = F.array(F.when(is_license_file, text), F.regexp_extract(text, _HEADER, 0))
-    pieces = F.concat(wholes, F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
-    return F.when(text.rlike(_CUE), F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(_CUE))))
+    anywhere = F.concat(wholes, paragraphs, F.split(text, _SENTENCE_BREAK))
+    return F.when(text.rlike(_CUE), F.concat(on_topic(from_start, True), on_topic(anywhere, False)))
 
 
 def _features(passage: Column) -> Column:
@@ -132,12 +147,11 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
 
 def _identify(listed: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     """The licence that each distinct ``wording`` declares. A passage is scored once, however many files have it."""
-    passages = listed.select("wording", F.explode("passages").alias("passage"))
-    passages = passages.withColumn("key", F.sha2("passage", 256))
+    passages = listed.select("wording", F.inline("passages")).withColumn("key", F.sha2("passage", 256))
     matches = nearest_templates(passages.select("key", "passage").distinct(), templates)
     matches = matches.where(F.col("similarity") >= min_similarity)
-    found = lookup(passages.select("wording", "key").distinct(), matches, ["key"], "inner")
-    ranked = F.struct((F.col("license") != RESERVED).alias("grants"), "evidence", "similarity", "license")
+    found = lookup(passages.select("wording", "key", "opens").distinct(), matches, ["key"], "inner")
+    ranked = F.struct((F.col("license") != RESERVED).alias("grants"), "opens", "evidence", "similarity", "license")
     best = found.groupBy("wording").agg(F.max(ranked).alias("best"))
     return best.select("wording", "best.license", "best.similarity")
 
