@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import regex
 
-from tests.support import assert_rows, at, duck
+from tests.support import assert_rows, at, duck, message
 from tierforge.assistant.conversations import open_questions
 from tierforge.queries.inputs import read
 from tierforge.queries.search import (
@@ -22,6 +22,7 @@ from tierforge.search.context import write_contexts
 from tierforge.search.term_index import refresh_term_index, term_statistics
 from tierforge.search.vector_index import CELLS, build_index, search_index
 from tierforge.search.vectors import nearest_documents
+from tierforge.sources.schemas import MESSAGES
 
 DOCUMENTS = "doc_id bigint, relative_path string, category string, body string, uploaded_at timestamp_ntz"
 
@@ -95,6 +96,19 @@ def test_every_context_has_true_scores_within_the_tolerance_of_the_best(spark, d
     assert not hits
 
 
+def test_a_context_is_found_behind_bands_that_improve_nothing(frame, layer):
+    # The question and the manuals are made up for the test. The best chunks come last among each term's chunks.
+    asked = ["kiln", "valve", "pressure", "alarm"]
+    bodies = [f"{term} {term} {term} {term} page{number}" for term in asked for number in range(300)]
+    bodies += [" ".join([*asked, f"page{number}"]) for number in range(3)]
+    manuals = frame(DOCUMENTS, [(doc, "path", None, body, None) for doc, body in enumerate(bodies)])
+    write_contexts(frame(MESSAGES, [message(1, 0, " ".join(asked))]), chunk(manuals), layer.table("contexts"))
+
+    scores = BruteForceBm25(dict(enumerate(bodies))).scores(" ".join(asked))
+    expected = [(rank, doc, scores[doc]) for rank, doc in enumerate([1_200, 1_201, 1_202], start=1)]
+    assert_rows(layer.read("contexts").select("hit_rank", "doc_id", "score"), expected)
+
+
 def test_retrieval_grows_about_linearly_and_ignores_the_other_conversations(spark, data_root, layer, caplog):
     def contexts(scale: str, which: str = "true") -> tuple:
         messages, manuals = (read(spark, f"{data_root}/{scale}", name) for name in ("chat_messages", "manuals"))

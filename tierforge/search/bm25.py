@@ -43,7 +43,6 @@ def search_chunks(
     key: str,
     k: int = HITS,
     tolerance: float = 1.0,
-    min_gain: float | None = None,
     seed_depth: int = SEED_DEPTH,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
@@ -51,22 +50,21 @@ def search_chunks(
 
     Queries have a unique ``key``, a ``query_text`` and optionally a ``category`` that their hits must have.
     The result is exact by default. With a ``tolerance`` below 1, a search ends once no unseen chunk could beat
-    its hits by more than that factor. With ``min_gain`` it also ends when a band has raised the sum of its k
-    hits by no more than that share. That gives up the guarantee, but its work then hardly grows with the corpus.
+    its hits by more than that factor.
     """
     if not 0 < tolerance <= 1:
         raise ValueError("the tolerance must be above 0 and at most 1")
     scope = F.col("category") if "category" in queries.columns else F.lit(None).cast("string")
     weights = weigh_terms(chunks, queries.select(F.col(key).alias("query"), scope.alias("scope"), "query_text"))
     tiles = TileSearch(_sum_of_shared_weights(), CHUNK_KEY, k, tile_side)
-    if tolerance == 1 and min_gain is None and queries.count() <= tile_side:
+    if tolerance == 1 and queries.count() <= tile_side:
         # One tile of exact searches is sent to the chunks, which gives the same hits in a single pass.
         hits = tiles.best(tiles.beside(weights.queries.withColumnRenamed("query", "search_id"), weights.profiles))
         return hits.select(F.col("search_id").alias(key), "hit_rank", *CHUNK_KEY, "score")
 
     asked, profiles = stage_all(weights.queries, _without_copies(weights.profiles, k))
     searches = asked.groupBy(_SAME_SEARCH).agg(F.min("query").alias("search_id"))
-    hits = _band_by_band(searches, profiles, tiles, tolerance, min_gain, seed_depth)
+    hits = _band_by_band(searches, profiles, tiles, tolerance, seed_depth)
     hits = lookup(hits, profiles.select(*CHUNK_KEY, "copies"), CHUNK_KEY)
     hits = tiles.best(hits.select("search_id", "score", F.inline("copies")))
     answered = lookup(asked, hits.join(searches, "search_id"), _SAME_SEARCH, "inner", nulls_match=True)
@@ -82,12 +80,12 @@ def _without_copies(profiles: DataFrame, k: int) -> DataFrame:
 
 
 def _band_by_band(
-    searches: DataFrame, profiles: DataFrame, tiles: TileSearch, tolerance: float, min_gain: float | None, depth: int
+    searches: DataFrame, profiles: DataFrame, tiles: TileSearch, tolerance: float, depth: int
 ) -> DataFrame:
-    """A probe is a search following one term. It knows the last place ``passed`` and the sum of hits ``reached``."""
+    """A probe is a search following one term. It knows the last place ``passed``."""
     postings = profiles.select(*CHUNK_KEY, F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
     postings = postings.withColumn("place", F.struct((-F.col("weight")).alias("lightness"), *CHUNK_KEY))
-    probes = searches.withColumn("term", F.explode("terms")).withColumns({"reached": F.lit(0.0), "closed": F.lit(0.0)})
+    probes = searches.withColumn("term", F.explode("terms")).withColumn("closed", F.lit(0.0))
     probes = probes.withColumn("passed", F.lit(None).cast(postings.schema["place"].dataType))
     found = None
     while True:
@@ -102,33 +100,29 @@ def _band_by_band(
         hits = hits if found is None else hits.unionByName(found.drop("hit_rank"))
         found = stage(tiles.best(hits.distinct()))
         band_ends = band.where(F.col("depth") == depth)
-        probes = stage(_open_probes(probes, band_ends, found, tiles.k, tolerance, min_gain))
+        probes = stage(_open_probes(probes, band_ends, found, tiles.k, tolerance))
         if probes.isEmpty():
             return found
         depth = min(2 * depth, WIDEST_BAND)
 
 
-def _open_probes(
-    probes: DataFrame, band_ends: DataFrame, hits: DataFrame, k: int, tolerance: float, min_gain: float | None
-) -> DataFrame:
+def _open_probes(probes: DataFrame, band_ends: DataFrame, hits: DataFrame, k: int, tolerance: float) -> DataFrame:
     """The terms through which a search could still find a chunk that reaches its bar.
 
     No unseen chunk has more of a term than the last one of that term's band. So the weakest terms are closed for
     as long as their ceilings, with those ``closed`` earlier, add up to less than the bar.
     """
     bar = (F.max(F.when(F.col("hit_rank") == k, F.col("score"))) - 2 * 10.0**-SCORE_DECIMALS) / tolerance
-    standings = hits.groupBy("search_id").agg(bar.alias("bar"), F.sum("score").alias("total"))
+    standings = hits.groupBy("search_id").agg(bar.alias("bar"))
     ceilings = band_ends.select("term", F.col("weight").alias("ceiling"), F.col("place").alias("passed"))
     probes = lookup(probes.drop("passed"), ceilings, ["term"], "inner").join(standings, "search_id", "left")
-    if min_gain is not None:
-        probes = probes.where(F.col("bar").isNull() | (F.col("total") > (1 + min_gain) * F.col("reached")))
 
     search = Window.partitionBy("search_id")
     probes = probes.withColumn("reach", F.col("closed") + F.sum("ceiling").over(search.orderBy("ceiling", "term")))
     is_open = F.col("bar").isNull() | (F.col("reach") >= F.col("bar"))
     closed = F.coalesce(F.max(F.when(~is_open, F.col("reach"))).over(search), "closed")
-    probes = probes.withColumns({"closed": closed, "reached": F.zeroifnull("total")}).where(is_open)
-    return probes.select("search_id", *_SAME_SEARCH, "term", "reached", "closed", "passed")
+    probes = probes.withColumn("closed", closed).where(is_open)
+    return probes.select("search_id", *_SAME_SEARCH, "term", "closed", "passed")
 
 
 def _sum_of_shared_weights() -> Scorer:
