@@ -86,6 +86,32 @@ def test_copies_and_shared_paragraphs_are_not_taken_for_template():
     assert extracted(*retitled) == ["A\nOne body", "B\nOne body"]
 
 
+SECTION = '<div class="section"><h2>{text}</h2><p>{text}</p></div>'
+STEP = "<li>{text}<p>{text}</p></li>"
+COMMENT = '<div class="q9"><div class="u">{other}</div><p>{other}</p></div>'
+QUOTING_COMMENT = COMMENT.replace("<p>", "<blockquote>{other}</blockquote><p>")
+TEASER = '<div class="q8"><h2><a href="/">{other}</a></h2><p>{other}</p></div>'
+
+
+@pytest.mark.parametrize("count", [1, 12])
+@pytest.mark.parametrize(
+    ("tag", "leads", "rest"),
+    [
+        pytest.param("article", 1, SECTION * 2, id="sectioned body"),
+        pytest.param("article", 9, SECTION * 2, id="sections after a long lead"),
+        pytest.param("div", 1, SECTION * 2, id="sections without an article element"),
+        pytest.param("article", 1, f"<ol>{STEP * 3}</ol>", id="body of steps"),
+        pytest.param("article", 12, "<p>{text}</p>" + COMMENT * 2 + QUOTING_COMMENT, id="ending beside comments"),
+        pytest.param("div", 2, "<p>{text}</p>" + TEASER * 2, id="ending beside teasers"),
+    ],
+)
+def test_a_text_that_goes_on_in_a_container_is_kept_whole(tag, leads, rest, count):
+    draw, layout = random.Random(1), f"<{tag}><h1>{{text}}</h1>{'<p>{text}</p>' * leads}<div>{rest}</div></{tag}>"
+    articles = [[prose(draw, 12) for _ in range(layout.count("{text}"))] for _ in range(count)]
+    pages = [layout.replace("{text}", "{}").format(*lines, other=prose(draw, 12)) for lines in articles]
+    assert extracted(*pages) == ["\n".join(lines) for lines in articles]
+
+
 def test_tree_matching_aligns_around_an_optional_branch():
     wrapper = Slot("body")
     shared = "<div><h1>t</h1><p>x</p></div><div>end</div>"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tierforge.functions.names import column
 from tierforge.llm.batches import as_strings
-from tierforge.llm.dom import Block, Node, Page, parse_page
+from tierforge.llm.dom import HEADINGS, Block, Node, Page, parse_page
 from tierforge.llm.rows import bundle_copies, unbundle
 from tierforge.llm.wrappers import Slot, align, fold_repeats
 from tierforge.operators.skew import lookup
@@ -143,13 +143,40 @@ class _Reading:
         return node.tag in RECORD_TAGS and self._slots[node].repeats and len(node.children) + bool(node.blocks) > 1
 
     def _trailing_records(self, region: Node) -> Iterator[Node]:
-        """Lists of records, such as unmarked comments, that follow the last of the region's own paragraphs."""
+        """Records, such as unmarked comments, in the containers that follow the last of the region's own paragraphs.
+
+        A container with most of an article's varying text is its body, whatever it is made of.
+        """
         paragraphs = [block.position for child in region.children if child.tag == "p" for block in child.blocks]
+        in_article, all_chars = region.tag == "article", self._varying_chars(region)
         for child in region.children if paragraphs else ():
-            nodes = list(child.walk())
-            start = min((block.position for node in nodes for block in node.blocks), default=0)
-            if child.tag in CONTAINERS and start > max(paragraphs) and any(map(self._is_record, nodes[1:])):
+            start = min((block.position for node in child.walk() for block in node.blocks), default=0)
+            is_body = in_article and 2 * self._varying_chars(child) > all_chars
+            if child.tag in CONTAINERS and start > max(paragraphs) and not is_body:
+                # Outside an article, a lesser heading may as well name the author of a comment.
+                yield from self._records(child, HEADINGS if in_article else frozenset(["h2"]))
+
+    def _records(self, node: Node, headings: frozenset[str]) -> Iterator[Node]:
+        """The outermost records below a node, with the siblings of their kind. Sections of the text are left whole."""
+        children = [child for child in node.children if not self._is_section(child, headings)]
+        kinds = {(child.tag, child.names) for child in children if self._is_record(child)}
+        for child in children:
+            if (child.tag, child.names) in kinds:
                 yield child
+            else:
+                yield from self._records(child, headings)
+
+    def _is_section(self, node: Node, headings: frozenset[str]) -> bool:
+        """True if a branch opens with a heading that is no link, as a teaser's is, and that heads no mere list."""
+        blocks = [(block, inner) for inner in node.walk() for block in inner.blocks]
+        if not blocks:
+            return False
+        first, opener = min(blocks, key=lambda pair: pair[0].position)
+        has_prose = self._is_record(node) or any(part.tag == "p" and self._content.get(part) for part in node.children)
+        return opener.tag in headings and 2 * first.link_chars < len(first.text) and has_prose
+
+    def _varying_chars(self, branch: Node) -> int:
+        return sum(self._own(node) for node in branch.walk() if node in self._content)
 
     def _own(self, node: Node) -> int:
         return sum(len(block.text) - block.link_chars for block in self._content[node])
