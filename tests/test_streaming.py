@@ -15,7 +15,7 @@ from tierforge.queries import all_queries, sql_of
 from tierforge.sources.schemas import MESSAGES, RESPONSES
 from tierforge.sources.streams import csv_stream, drop_csv, parquet_stream, replay
 from tierforge.sources.table import Table
-from tierforge.streaming.chat import memories, remember_conversations, timely_replies
+from tierforge.streaming.chat import MEMORIES, memories, remember_conversations, timely_replies
 from tierforge.streaming.layers import sync_new_files
 from tierforge.streaming.propagate import propagate
 from tierforge.streaming.runner import Schedule, append_stream, start_batches
@@ -115,7 +115,8 @@ def test_a_micro_batch_reads_no_table_and_touches_only_its_own_keys(feed, layer)
     assert state.numRowsUpdated == 3 and state.numRowsTotal > 1_000
     target = bronze_target(raw.stream, layer, "items", ["id"])
     assert_rows(target.upserts.read_since(2), [(7, "new", 2)])
-    assert_rows(target.latest().where("id IN (7, 8)"), [(7, "new", 2), (8, "old", 1)])
+    target.merge()
+    assert_rows(layer.read("items").where("id IN (7, 8)"), [(7, "new", 2), (8, "old", 1)])
 
 
 PARTITION_COLUMNS = {
@@ -163,9 +164,9 @@ def test_a_reading_counts_once_however_often_it_arrives(feed, layer):
     raw.deliver((1, at(0.1), "Maintenance", 4.0, None), (1, at(0.2), None, 6.0, None))
     with stop_before_writing(f"_{HOURLY_READINGS}_upserts", skip=1):
         track_hourly_readings(raw.stream, layer).awaitTermination()
-    assert_rows(hourly_readings(layer).latest(), [(1, at(0), 2, 1, 5.0, None)])
     for _ in range(2):
         hourly_readings(layer).merge()
+        assert_rows(layer.read(HOURLY_READINGS), [(1, at(0), 2, 1, 5.0, None)])
     with stop_before_writing(HOURLY_READINGS):
         track_hourly_readings(raw.stream, layer).awaitTermination()
     raw.deliver((1, at(0.2), "Offline", None, float("inf")), (1, at(1), None, None, 2.0))
@@ -202,6 +203,18 @@ def test_memory_keeps_the_highest_turns_whatever_their_order(feed, layer):
     assert_rows(memories(layer), [(1, 3, 2, 7, "user: t2\nuser: t4\nanalyst: t7")])
 
 
+def test_memories_are_a_plain_scan_of_a_table_that_every_micro_batch_updates(feed, layer):
+    chat = feed(MESSAGES)
+    for turn in (0, 2):
+        chat.deliver(message(1, turn, f"t{turn}"))
+    with stop_before_writing(MEMORIES, skip=1):
+        remember_conversations(chat.stream, layer, schedule=Schedule(None)).awaitTermination()
+    assert_rows(memories(layer), [(1, 1, 0, 0, "user: t0")])
+    remember_conversations(chat.stream, layer, schedule=Schedule(None)).awaitTermination()
+    assert_rows(memories(layer), [(1, 2, 0, 2, "user: t0\nuser: t2")])
+    assert set(memories(layer).inputFiles()) == set(layer.read(MEMORIES).inputFiles())
+
+
 def test_any_text_survives_the_landing_folder_and_files_are_read_once(spark, frame, layer, tmp_path):
     texts = ["a,b", 'say "hi"', '"', '""', "back\\", '\\"', "two\nlines", "crlf\r\nend\r", "  padded\t", "#no comment"]
     texts += ["é🙂", "\0", "lone\rreturn", "return\r", " ", "", None]

@@ -61,10 +61,6 @@ class MergeTarget:
         rows = self.stored_form(self._merged(source).observe(counts, *action_counts(), *self.totals))
         return self.table.replace(rows, self.keys, label, [counts, *observed]).counts
 
-    def preview(self, source: DataFrame) -> DataFrame:
-        """What the table would hold after ``merge_unique``."""
-        return self.stored_form(self._merged(source))
-
     def _merged(self, source: DataFrame) -> DataFrame:
         reserved = [name for name in source.columns if name.lower() in AUDIT_COLUMNS]
         if reserved:

@@ -55,20 +55,24 @@ def timely_replies(
 def remember_conversations(
     messages: DataFrame, layer: Layer, length: int = HISTORY_LENGTH, schedule: Schedule | None = None
 ) -> StreamingQuery:
-    """Keep each conversation's ``length`` messages with the highest turns, in whatever order they arrive."""
+    """Keep each conversation's ``length`` messages with the highest turns, in whatever order they arrive.
+
+    A reply needs the messages just before it, so every micro-batch is merged, whatever the schedule's merge rate.
+    """
     lines, target = messages.select(*MESSAGE_KEY, transcript_line(message_text()).alias("line")), _memory_table(layer)
     remembered = greatest_rows(lines, "conv_id", ["turn", "line"], length).where(F.col(SIGN) > 0)
 
     def write(batch: DataFrame, label: str) -> None:
         newest_first = F.sort_array(F.collect_list(F.struct("turn", "line")), asc=False)
         target.upserts.append(batch.groupBy("conv_id").agg(newest_first.alias("messages")), label)
+        target.merge()
 
     return start_updates(remembered, layer, MEMORIES, write, [[target]], schedule)
 
 
 def memories(layer: Layer) -> DataFrame:
     """Each conversation's remembered messages as a transcript, as of the last micro-batch."""
-    return _memory_table(layer).latest().select(
+    return _memory_table(layer).table.read().select(
         "conv_id",
         F.size("messages").alias("kept_messages"),
         F.array_min("messages.turn").alias("first_turn"),

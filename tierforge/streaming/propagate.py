@@ -63,10 +63,10 @@ def _dimension_target(silver: Layer, dimension: StarTable, members: Versions) ->
 
 
 def _fact_target(silver: Layer, fact: StarTable, wide: StreamTarget) -> StreamTarget:
-    """A fact keeps no versions. For each key that was upserted, it takes the row that has won in bronze."""
+    """A fact keeps no versions. For each key that was upserted, it takes the row that has won in bronze's merge."""
 
     def winners(upserts: DataFrame) -> DataFrame:
-        return fact.rows_from(keep_keys_of(upserts, wide.latest(), [fact.key]))
+        return fact.rows_from(keep_keys_of(upserts, wide.table.read(), [fact.key]))
 
     table = silver.adopt(fact.name, fact.keys)
     schema = StructType([wide.upserts.schema[name] for name in fact.columns])

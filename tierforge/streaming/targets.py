@@ -18,20 +18,14 @@ class StreamTarget:
 
     Parquet cannot be updated in place, so folding the feed into the table is an ordinary batch merge, run as
     often as its cost is worth. ``source`` reduces waiting upserts to the one row per key that the merge needs.
+    Readers scan the plain ``table``.
     """
 
     def __init__(
         self, layer: Layer, target: MergeTarget, schema: StructType, source: Callable[[DataFrame], DataFrame]
     ):
         self.upserts = layer.table(f"_{target.table.name}_upserts").create(schema)
-        self._target, self._source = target, source
-
-    def latest(self) -> DataFrame:
-        """The table as of the last micro-batch, for readers who cannot wait for the next merge."""
-        merged = self._merged_loads()
-        if merged == self.upserts.load_count():
-            return self._target.table.read()
-        return self._target.preview(self._source(self.upserts.read_since(merged)))
+        self.table, self._target, self._source = target.table, target, source
 
     def merge(self) -> None:
         """Merge the waiting upserts, exactly once. The table's own receipt says how far it has come."""
