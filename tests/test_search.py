@@ -109,6 +109,33 @@ def test_a_context_is_found_behind_bands_that_improve_nothing(frame, layer):
     assert_rows(layer.read("contexts").select("hit_rank", "doc_id", "score"), expected)
 
 
+def logged_search(frame, caplog, texts: list[str], query: str, **options) -> list[int]:
+    """Compare a search with brute force, and return the number of pairs that each of its passes scored."""
+    rows = [(doc, 0, None, text) for doc, text in enumerate(texts)]
+    chunks = frame("doc_id bigint, chunk_index int, category string, chunk string", rows)
+    with caplog.at_level(logging.DEBUG, "tierforge.search.bm25"):
+        hits = search_chunks(chunks, frame("id int, query_text string", [(1, query)]), "id", **options)
+    scores = BruteForceBm25(dict(enumerate(texts))).scores(query)
+    best = sorted(scores, key=lambda doc: (-round(scores[doc], 6), doc))[:3]
+    assert_rows(hits, [(1, rank, doc, 0, scores[doc]) for rank, doc in enumerate(best, start=1)])
+    return [record.args[0] for record in caplog.records if "pairs" in record.msg]
+
+
+def test_long_lists_of_chunks_take_few_passes(frame, caplog):
+    # The texts are made up for the test. The best chunks come last among each term's chunks.
+    texts = [f"{term} {term} page{number}" for term in ("kiln", "valve") for number in range(6_000)]
+    texts += [f"kiln valve page{number}" for number in range(3)]
+    passes = logged_search(frame, caplog, texts, "kiln valve", tolerance=0.8, seed_depth=1_000)
+    assert len(passes) == 3
+
+
+def test_a_search_with_many_terms_does_not_score_a_chunk_once_per_term(frame, caplog):
+    draw, vocabulary = random.Random(5), [f"term{number}" for number in range(80)]
+    texts = [" ".join(draw.sample(vocabulary, 20)) for _ in range(400)]
+    passes = logged_search(frame, caplog, texts, " ".join(vocabulary), tolerance=0.8, seed_depth=2)
+    assert sum(passes) < 2 * len(texts)
+
+
 def test_retrieval_grows_about_linearly_and_ignores_the_other_conversations(spark, data_root, layer, caplog):
     def contexts(scale: str, which: str = "true") -> tuple:
         messages, manuals = (read(spark, f"{data_root}/{scale}", name) for name in ("chat_messages", "manuals"))
