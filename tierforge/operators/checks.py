@@ -19,10 +19,14 @@ def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``distinct_rows`` tells exact repeats from conflicting rows. Pass only the key columns to check cheaply.
     """
-    distinct_rows = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
-    counted = distinct_rows.groupBy(*map(column, keys)).agg(
-        F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
-    )
+    if set(rows.columns) == set(keys):
+        counted = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("row_count"))
+        counted = counted.withColumn("distinct_rows", F.lit(1).cast("bigint"))
+    else:
+        distinct_rows = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
+        counted = distinct_rows.groupBy(*map(column, keys)).agg(
+            F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
+        )
     problem = F.when(~all_present(keys), "null_key").when(F.col("row_count") > 1, "repeated")
     findings = counted.select(*map(column, keys), problem.alias("problem"), "row_count", "distinct_rows")
     return findings.where(F.col("problem").isNotNull())
@@ -31,10 +35,18 @@ def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null foreign key values that no parent row holds, with their number of child rows.
 
-    Both sides are reduced to one row per value before they meet, so a dominant value costs nothing extra.
+    Both sides are reduced to one row per value before they meet, so a dominant value costs nothing extra. They meet
+    in one aggregation, which holds each value once, where a join's task would hold two hash tables and two sorts.
+    Only keys of different types are joined, because a union converts them by other rules than a comparison.
     """
-    values = child.where(all_present(keys)).groupBy(*map(column, keys)).agg(F.count("*").alias("row_count"))
-    return values.join(parent.select(*map(column, keys)).distinct(), list(keys), "left_anti")
+    key_columns = [column(key) for key in keys]
+    values, held = child.where(all_present(keys)).select(key_columns), parent.select(key_columns)
+    if [field.dataType for field in values.schema] != [field.dataType for field in held.schema]:
+        counted = values.groupBy(key_columns).agg(F.count("*").alias("row_count"))
+        return counted.join(held.distinct(), list(keys), "left_anti")
+    both = values.withColumn("_held", F.lit(False)).union(held.withColumn("_held", F.lit(True)))
+    counted = both.groupBy(key_columns).agg(F.count("*").alias("row_count"), F.bool_or("_held").alias("_held"))
+    return counted.where(~F.col("_held")).drop("_held")
 
 
 def attribute_conflicts(rows: DataFrame, dimensions: Mapping[str, tuple[str, Sequence[str]]]) -> DataFrame:
