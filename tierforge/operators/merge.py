@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.names import by_normalized_name, column, normalize
 from tierforge.functions.rows import is_comparable
 from tierforge.operators.conform import align
-from tierforge.operators.skew import SALT, SALT_COUNT, copy_hot_rows, deal_hot_rows
+from tierforge.operators.skew import SALT, SALT_COUNT, copy_hot_rows, deal_hot_rows, split_by_keys_of
 
 ACTION = "merge_action"
 CHANGED = "is_changed"
@@ -34,6 +34,7 @@ def merge(
     newer_by: str | Rank | None = None,
     hot_keys: DataFrame | None = None,
     bookkeeping: Sequence[str] = (),
+    source_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The target after upserting a source that has one row per key, with ``merge_action`` and ``is_changed``.
 
@@ -44,7 +45,8 @@ def merge(
     in those is no change.
 
     Each side is shuffled once. Spark cannot split a full outer join, so the ``hot_keys`` of the target, as
-    ``find_hot_keys`` gives them, are salted.
+    ``find_hot_keys`` gives them, are salted. ``source_keys`` are rows that are cheap to read and hold every key of
+    the source, repeats allowed. Given those, nearly all target rows without a match are kept without being shuffled.
     """
     gained = (field for field in source.schema if field.name in bookkeeping and field.name not in target.columns)
     target = target.drop(*AUDIT_COLUMNS).withColumns({field.name: F.lit(None).cast(field.dataType) for field in gained})
@@ -59,10 +61,15 @@ def merge(
     own_values = F.struct(*map(column, values))
     stored = target.withColumn("_stored", F.lit(True))
     incoming = source.select(*map(column, keys), own_values.alias("_incoming"))
+    if source_keys is not None:
+        wanted = align(source_keys, target.schema, fill_missing=False)
+        stored, untouched = split_by_keys_of(wanted, stored, keys)
     if hot_keys is None:
         joined = stored.join(incoming, keys, "full_outer")
     else:
         joined = _salted_join(stored, incoming, keys, hot_keys)
+    if source_keys is not None:
+        joined = joined.unionByName(untouched, allowMissingColumns=True)
 
     action = F.col(ACTION)
     applied = action.isin(INSERTED, UPDATED)

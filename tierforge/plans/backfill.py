@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.dates import month_of
 from tierforge.functions.names import quote
 from tierforge.operators.merge import INSERTED, KEPT, UPDATED
-from tierforge.operators.versions import current
+from tierforge.operators.versions import current, usable
 from tierforge.plans.merging import MergeTarget
 from tierforge.sources.frames import small_frame
 from tierforge.sources.schemas import VERSION
@@ -26,8 +26,9 @@ def replay_by_month(
     """Merge each month of versions in time order, and return the history with one row per month.
 
     A history row has the merge's counts and the aggregates ``totals`` of the table after it, which are measured
-    as it is written. The log is scanned once, however many months it spans. After a stop, calling again
-    continues with the first unfinished month.
+    as it is written. The log is scanned and shuffled once, however many months it spans, and a month shuffles little
+    more of the table than the rows that it updates. After a stop, calling again continues with the first unfinished
+    month.
     """
     totals = [F.count("*").alias("table_rows"), *totals]
     measured = table.create(raw.schema).read().agg(*totals).dtypes
@@ -38,12 +39,13 @@ def replay_by_month(
     as_text = ", ".join(f"{quote(name)} string" for name in history.schema.names)
     named = [total.cast("string").alias(name) for total, (name, _) in zip(totals, measured, strict=True)]
     target = MergeTarget(table, keys, totals=named)
-    batches = stage(current(raw.withColumn(MONTH, month_of(F.col(VERSION))), [*keys.primary, MONTH]), MONTH)
+    batches = stage(usable(raw, keys.primary).withColumn(MONTH, month_of(F.col(VERSION))), MONTH)
     for (month,) in sorted(batches.select(MONTH).distinct().collect()):
         label = f"{history.name}-{month}"
         if history.find(label):
             continue
-        counts = target.merge_unique(batches.where(F.col(MONTH) == month).drop(MONTH), label)
+        batch = batches.where(F.col(MONTH) == month).drop(MONTH)
+        counts = target.merge_unique(current(batch, keys.primary), label, source_keys=batch)
         entry = [month, *(counts[name] for name, _ in figures)]
         texts = [None if value is None else str(value) for value in entry]
         history.append(small_frame(raw.sparkSession, [texts], as_text), label)

@@ -51,23 +51,29 @@ class MergeTarget:
         return self.merge_unique(require_unique(source, self.keys.primary), label)
 
     def merge_unique(
-        self, source: DataFrame, label: str | None = None, observed: Sequence[Observation] = ()
+        self,
+        source: DataFrame,
+        label: str | None = None,
+        observed: Sequence[Observation] = (),
+        source_keys: DataFrame | None = None,
     ) -> dict[str, int]:
         """``merge`` without the check, for a source that was just reduced to one row per key.
 
-        The figures ``observed`` on the source are returned too.
+        The figures ``observed`` on the source are returned too. ``source_keys`` are those of ``merge``.
         """
         counts = Observation()
-        rows = self.stored_form(self._merged(source).observe(counts, *action_counts(), *self.totals))
+        rows = self.stored_form(self._merged(source, source_keys).observe(counts, *action_counts(), *self.totals))
         return self.table.replace(rows, self.keys, label, [counts, *observed]).counts
 
-    def _merged(self, source: DataFrame) -> DataFrame:
+    def _merged(self, source: DataFrame, source_keys: DataFrame | None) -> DataFrame:
         reserved = [name for name in source.columns if name.lower() in AUDIT_COLUMNS]
         if reserved:
             raise ValueError(f"the column name {', '.join(reserved)} is reserved for the merge's audit")
         if not self.table.exists():
             return source.withColumns({ACTION: F.lit(INSERTED), CHANGED: F.lit(False)})
-        return merge(self.table.read(), source, self.keys.primary, self.newer_by, self._hot_keys, self.bookkeeping)
+        return merge(
+            self.table.read(), source, self.keys.primary, self.newer_by, self._hot_keys, self.bookkeeping, source_keys
+        )
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
